@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.forecast.datasets import FEATURES
+from tickframe.functions.frames import running, whole
 from tickframe.schemas import DOUBLE, INT, STRING, struct_of
 from tickframe.session import local_frame, materialize
 
@@ -27,6 +28,9 @@ IMPORTANCE = struct_of(feature=STRING, feature_no=INT, importance=DOUBLE, import
 # random sample takes or leaves the other lots of a cell separately.
 _LOTS = 10
 _CELLS_PER_TASK = 50_000
+# Bin edges lie on a grid with this relative step, for all prices above the smallest.
+_GRID_STEP = 1e-4
+_SMALLEST_PRICE = 1e-12
 _SCALED = [f"{name}_scaled" for name in FEATURES]
 _BINNED = [f"{name}_bin" for name in FEATURES]
 
@@ -73,10 +77,12 @@ def training_cells(rows: DataFrame) -> TrainingCells:
     key = [*_BINNED, "lot"]
     # Without their metadata, bin numbers count as ordered values and not as categories.
     ordinal = [F.col(name).alias(name, metadata={"ordinal": True}) for name in _BINNED]
+    # Single precision hides the order of summation, whose last bits could decide between splits.
+    target = F.avg("target").cast("float").cast("double")
     cells = materialize(
         bins.transform(scaler.transform(rows))
         .groupBy(*ordinal, (F.col("row_no") % _LOTS).alias("lot"))
-        .agg(F.avg("target").alias("target"), F.count("*").cast("double").alias("weight"))
+        .agg(target.alias("target"), F.count("*").cast("double").alias("weight"))
     )
     # A fixed layout makes the seeded samples repeatable.
     tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
@@ -126,28 +132,47 @@ def load_model(folder: str) -> PipelineModel:
 
 
 def _fit_encoding(rows: DataFrame) -> tuple[SQLTransformer, Bucketizer]:
-    """A z-score scaler and quantile bins of its output, from one pass over the rows.
+    """A z-score scaler and quantile bins of its output.
 
     MLlib's own scaler works on vectors, which ``Bucketizer`` cannot take.
     """
-    levels = F.expr(f"array({', '.join(f'{k / FEATURE_BINS}D' for k in range(1, FEATURE_BINS))})")
-    statistics = rows.agg(
-        *[F.struct(F.avg(x), F.stddev_pop(x), F.percentile_approx(x, levels)) for x in FEATURES]
-    ).first()
+    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
+    if moments[0][0] is None:
+        raise NoTrainingRows("There are no training rows after the cutoff")
     scores, splits = [], []
-    for name, scaled, (mean, deviation, quantiles) in zip(FEATURES, _SCALED, statistics):
-        if mean is None:
-            raise NoTrainingRows("There are no training rows after the cutoff")
+    for name, scaled, (mean, deviation), edges in zip(FEATURES, _SCALED, moments, _bin_edges(rows)):
         deviation = deviation or 1.0
         scores.append(f"({name} - ({mean!r}D)) / {deviation!r}D AS {scaled}")
-        edges = {(quantile - mean) / deviation for quantile in quantiles}
-        splits.append([-math.inf, *sorted(edges), math.inf])
+        splits.append([-math.inf, *sorted({(edge - mean) / deviation for edge in edges}), math.inf])
     return (
         SQLTransformer(statement=f"SELECT *, {', '.join(scores)} FROM __THIS__"),
         Bucketizer(inputCols=_SCALED, outputCols=_BINNED, splitsArray=splits),
     )
 
 
+def _bin_edges(rows: DataFrame) -> list[list[float]]:
+    """Per feature, the upper edges of bins that hold about equally many rows.
+
+    They come from exact counts on a fine logarithmic grid of prices. A quantile sketch would make
+    the bins, and so the model, depend on how the rows happen to be partitioned.
+    """
+    grid_no = F.rint(F.signum("price") * F.log1p(F.abs("price") / _SMALLEST_PRICE) / _GRID_STEP)
+    top = (F.max("grid_no") + 0.5) * _GRID_STEP
+    ascending = Window.partitionBy("feature_no").orderBy("grid_no")
+    rows_below = F.sum("count").over(running(ascending)) - F.col("count")
+    bin_no = F.floor(rows_below * FEATURE_BINS / F.sum("count").over(whole(ascending)))
+    edges = (
+        rows.select(F.posexplode(F.array(*FEATURES)).alias("feature_no", "price"))
+        .groupBy("feature_no", grid_no.alias("grid_no"))
+        .count()
+        .withColumn("bin_no", bin_no)
+        .groupBy("feature_no", "bin_no")
+        .agg((F.signum(top) * F.expm1(F.abs(top)) * _SMALLEST_PRICE).alias("edge"))
+        .collect()
+    )
+    return [[row.edge for row in edges if row.feature_no == no] for no in range(len(FEATURES))]
+
+
 def _regressor(settings: Boosting) -> GBTRegressor:
     return GBTRegressor(
         labelCol="target",

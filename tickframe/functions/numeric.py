@@ -1,6 +1,6 @@
 """Arithmetic that gives null, never NaN, infinity or an error, where a value is undefined."""
 
-import sys
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -12,13 +12,21 @@ ROUNDING_NOISE = 1e-12
 
 def finite(value: Column) -> Column:
     """``value``, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    # The remainder is the value itself if that is finite, and else NaN. Unlike a CASE, this names
+    # the value once, which matters because Spark evaluates a window function for each mention.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinity by null in every double column."""
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: finite(F.col(name)) for name in doubles})
+
+    def cleaned(name: str, kind: str) -> str:
+        column = "`" + name.replace("`", "``") + "`"
+        if kind != "double":
+            return column
+        return f"if(abs({column}) < double('inf'), {column}, NULL) AS {column}"
+
+    return rows.selectExpr(*[cleaned(name, kind) for name, kind in rows.dtypes])
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -58,18 +66,16 @@ def varies(
     value: Column | str, over: WindowSpec | None = None, tolerance: float = ROUNDING_NOISE
 ) -> Column:
     """Aggregate: whether the values of a group, or of the window ``over``, are not all equal."""
-    return exceeds(_scoped(F.max(value), over), _scoped(F.min(value), over), tolerance)
+    high, low = F.max(value), F.min(value)
+    if over is not None:
+        high, low = high.over(over), low.over(over)
+    return exceeds(high, low, tolerance)
 
 
-def pearson(x: Column, y: Column, over: WindowSpec | None = None) -> Column:
+def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: the correlation of two columns that are null on the same rows.
 
-    Unlike the built-in ``corr``, which fails in ANSI mode, a constant column gives null.
+    A constant column gives null, where the built-in ``corr`` fails in ANSI mode.
     """
-    scale = _scoped(F.stddev_pop(x), over) * _scoped(F.stddev_pop(y), over)
-    correlation = ratio(_scoped(F.covar_pop(x, y), over), scale)
-    return F.when(varies(x, over) & varies(y, over), clamp(correlation, -1.0, 1.0))
-
-
-def _scoped(aggregate: Column, over: WindowSpec | None) -> Column:
-    return aggregate if over is None else aggregate.over(over)
+    correlation = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), clamp(correlation, -1.0, 1.0))

@@ -8,14 +8,6 @@ from tickframe.operators.skew import spread_by
 from tickframe.session import materialize
 from tickframe.sources.tables import save_table
 
-# The text is CSV already, so the writer must neither quote nor trim it.
-_VERBATIM = {
-    "quote": "",
-    "escape": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def convert_json_dumps(files: DataFrame, output_folder: str) -> DataFrame:
     """Write one CSV file per convertible dump in ``files`` and return all their cells.
@@ -28,6 +20,7 @@ def convert_json_dumps(files: DataFrame, output_folder: str) -> DataFrame:
         dumps.where(F.col("status") != CONVERTED).select("file_path", "status"),
         f"{output_folder}/skipped",
     )
+    # Every dump has its own columns, so its finished CSV text is written as it is.
     writer = dump_csv(dumps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("file_path").options(**_VERBATIM).csv(f"{output_folder}/csv")
+    writer.partitionBy("file_path").text(f"{output_folder}/csv")
     return dump_cells(dumps)

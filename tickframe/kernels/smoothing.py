@@ -1,4 +1,4 @@
-"""Exponential averages and wide moving frames of one ordered array. NaN marks a missing value."""
+"""Exponential averages of one ordered array. NaN marks a missing value."""
 
 from collections.abc import Callable
 
@@ -50,29 +50,6 @@ def macd(values: np.ndarray, fast: int, slow: int, signal: int) -> tuple[np.ndar
     return line, ema(np.where(np.isnan(values), np.nan, line), signal)
 
 
-def trailing_moments(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and sample deviation of the last ``length`` values, at constant cost per row.
-
-    The array is cut into segments of ``length``, so each frame is the end of one segment and the
-    start of the next. Both parts are summed around the first value of the later segment. As that
-    value lies in the frame, nothing cancels and equal values give exactly zero deviation.
-    """
-    padded = np.pad(values, (length, -len(values) % length), constant_values=np.nan)
-    segments = padded.reshape(-1, length)
-    centre = segments[1:, :1]
-    earlier, later = segments[:-1] - centre, segments[1:] - centre
-
-    def frame_sums(power: int) -> np.ndarray:
-        sums = np.cumsum(later**power, axis=1)
-        sums[:, :-1] += np.cumsum(earlier[:, :0:-1] ** power, axis=1)[:, ::-1]
-        return sums
-
-    total, squares = frame_sums(1), frame_sums(2)
-    mean = centre + total / length
-    variance = np.maximum(squares - total * total / length, 0) / (length - 1)
-    return mean.ravel()[: len(values)], np.sqrt(variance).ravel()[: len(values)]
-
-
 def _follow(values: np.ndarray, rates: Callable[[np.ndarray], np.ndarray | float]) -> np.ndarray:
     """Move toward each present value at the given rates; a missing value repeats the average."""
     is_present = ~np.isnan(values)

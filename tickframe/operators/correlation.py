@@ -7,11 +7,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.frames import trailing_correlation, whole
-from tickframe.functions.numeric import clamp, exceeds, nan_to_null, pearson, ratio, varies
+from tickframe.functions.frames import whole
+from tickframe.functions.numeric import (
+    ROUNDING_NOISE,
+    clamp,
+    exceeds,
+    nan_to_null,
+    pearson,
+    ratio,
+    varies,
+)
 from tickframe.kernels.autoregression import DegenerateFit, granger_p_value
 from tickframe.kernels.information import neighbour_information
-from tickframe.operators.grouped import summarize_groups
+from tickframe.kernels.moving import trailing_correlation
+from tickframe.operators.grouped import extend_groups, summarize_groups
 from tickframe.operators.resample import day_order
 from tickframe.operators.volatility import (
     QUANTILE_TIE,
@@ -100,7 +109,7 @@ def cross_correlation(
     x = F.get("neighbours", F.col("own_index") + F.col("lag_days"))[pair_no]
     overlap = shifted.withColumns({"x": x, "y": F.when(x.isNotNull(), F.col("y"))})
     lags = overlap.groupBy("symbol", "day_count", pair_no, "lag_days").agg(
-        F.count("x").alias("pair_count"), pearson(F.col("x"), F.col("y")).alias("correlation")
+        F.count("x").alias("pair_count"), pearson("x", "y").alias("correlation")
     )
     x_names, y_names = zip(*pairs)
     return lags.select(
@@ -206,12 +215,13 @@ def rolling_correlation(
     daily: DataFrame, pair: Pair = LEAD_PAIRS[0], lengths: Sequence[int] = (30, 90, 180)
 ) -> DataFrame:
     """``corr_<days>d``: the trailing correlation of a pair, by default volume and volatility."""
-    x, y = map(F.col, pair)
-    return daily.select(
-        "symbol",
-        "bar_date",
-        *[trailing_correlation(x, y, day_order(), days).alias(f"corr_{days}d") for days in lengths],
-    )
+    frames = {f"corr_{days}d": days for days in lengths}
+
+    def correlate(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: trailing_correlation(x, y, frames[name], ROUNDING_NOISE) for name in frames}
+
+    values = daily.select("symbol", "bar_date", *pair)
+    return extend_groups(values, ["symbol"], "bar_date", pair, correlate, list(frames)).drop(*pair)
 
 
 def spread_profile(daily: DataFrame, bins: int = 10) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.frames import whole
 from tickframe.functions.normal import normal_quantile
 from tickframe.functions.numeric import finite, nan_to_null, varies
+from tickframe.operators.resample import stack_series
 
 RETURN_SERIES = ["daily_return", "log_return"]
 _SERIES_KEY = ["symbol", "series"]
@@ -79,7 +80,7 @@ def qq_points(daily: DataFrame) -> DataFrame:
     top = F.pow(0.5, 1 / size)
     position = F.when(rank == size, top).when(rank == 1, 1 - top)
     ranked = (
-        _stacked_returns(daily)
+        stack_series(daily, *RETURN_SERIES)
         .withColumn("value_rank", F.row_number().over(ascending).cast("long"))
         .withColumn("size", F.count("*").over(whole(ascending)))
         .where(size >= 2)
@@ -98,10 +99,6 @@ def qq_points(daily: DataFrame) -> DataFrame:
     )
 
 
-def _stacked_returns(daily: DataFrame) -> DataFrame:
-    return daily.unpivot("symbol", RETURN_SERIES, "series", "value").dropna(subset="value")
-
-
 def _varying_returns(daily: DataFrame) -> DataFrame:
     """Stacked returns with their series' ``low`` and ``high``; constant series are left out."""
     series = Window.partitionBy(*_SERIES_KEY)
@@ -110,4 +107,4 @@ def _varying_returns(daily: DataFrame) -> DataFrame:
         "high": F.max("value").over(series),
         "varies": varies("value", series),
     }
-    return _stacked_returns(daily).withColumns(extent).where("varies")
+    return stack_series(daily, *RETURN_SERIES).withColumns(extent).where("varies")

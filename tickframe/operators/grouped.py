@@ -32,6 +32,7 @@ def extend_groups(
     ``kernel`` gets the ``inputs`` as ordered arrays with NaN for null. For each output it returns
     an array of that length or one number; values that are not finite become null.
     """
+    schema = struct_of(rows.schema, **dict.fromkeys(outputs, DOUBLE))
 
     def extend(group: pa.Table) -> pa.Table:
         group = group.sort_by(order)
@@ -39,9 +40,8 @@ def extend_groups(
         for name in outputs:
             values = np.full(group.num_rows, results[name], dtype=float)
             group = group.append_column(name, pa.array(values, mask=~np.isfinite(values)))
-        return group
+        return conform(group, schema)
 
-    schema = struct_of(rows.schema, **dict.fromkeys(outputs, DOUBLE))
     return rows.groupBy(*keys).applyInArrow(extend, schema)
 
 
@@ -89,6 +89,11 @@ def sweep(rows: DataFrame, key: str, order: Sequence[str], rule: Rule) -> DataFr
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(visit, rows.schema)
 
 
+def conform(group: pa.Table, schema: StructType) -> pa.Table:
+    """Fit a result to its schema: timestamps arrive in the session's zone but must leave in UTC."""
+    return group.cast(to_arrow_schema(schema))
+
+
 def _run(kernel: Kernel, group: pa.Table, inputs: Sequence[str]) -> Mapping[str, Any]:
     with np.errstate(all="ignore"):
         return kernel(*[group[name].to_numpy() for name in inputs])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tickframe.functions.calendar import time_features
 from tickframe.functions.clock import MINUTES_PER_DAY
 from tickframe.functions.frames import trailing_deviation, trailing_mean
-from tickframe.kernels.smoothing import ema, macd, trailing_moments
+from tickframe.kernels.moving import trailing_moments
+from tickframe.kernels.smoothing import ema, macd
 from tickframe.operators.blocks import (
     BLOCK_KEY,
     BLOCK_ROWS,

@@ -25,6 +25,14 @@ def day_order() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("bar_date")
 
 
+def stack_series(daily: DataFrame, *names: str) -> DataFrame:
+    """The non-null values of some columns as rows (symbol, bar_date, series, value)."""
+    # A generator keeps the partitioning by symbol, which ``unpivot`` would give up.
+    labelled = [column for name in names for column in (F.lit(name), F.col(name))]
+    stacked = F.stack(F.lit(len(names)), *labelled).alias("series", "value")
+    return daily.select("symbol", "bar_date", stacked).dropna(subset="value")
+
+
 def daily_bars(bars: DataFrame) -> DataFrame:
     """One row per symbol and UTC day, ``bar_date``, from its first day to its last, with returns.
 

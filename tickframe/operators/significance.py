@@ -11,6 +11,7 @@ from tickframe.functions.normal import normal_quantile, normal_upper_tail
 from tickframe.functions.numeric import clamp, nan_to_null, polynomial, varies
 from tickframe.kernels.autoregression import DegenerateFit, dickey_fuller
 from tickframe.operators.grouped import summarize_groups
+from tickframe.operators.resample import stack_series
 from tickframe.schemas import DOUBLE, INT, LONG
 
 # Polynomials of the Shapiro-Wilk test, from the constant term upwards (Royston 1995, AS R94).
@@ -59,11 +60,8 @@ def normality_tests(daily: DataFrame) -> DataFrame:
 
 def stationarity_tests(daily: DataFrame) -> DataFrame:
     """Augmented Dickey-Fuller tests of closes and returns; a degenerate series gives no row."""
-    stacked = daily.unpivot(
-        ["symbol", "bar_date"], ["close_price", "daily_return"], "series", "value"
-    ).dropna(subset="value")
     tests = summarize_groups(
-        stacked,
+        stack_series(daily, "close_price", "daily_return"),
         ["symbol", "series"],
         "bar_date",
         ["value"],

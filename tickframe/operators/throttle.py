@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.operators.grouped import summarize_groups, sweep
+from tickframe.operators.grouped import conform, summarize_groups, sweep
 from tickframe.operators.skew import first_per_key
-from tickframe.schemas import LONG, struct_of
+from tickframe.schemas import LONG, TIMESTAMP, struct_of
 
 ARRIVAL_ORDER = ["received_at", "message_id", "position"]
 PHASE_BANDS = 16
@@ -56,7 +56,8 @@ def throttle(trades: DataFrame, interval: timedelta, bands: int = PHASE_BANDS) -
                 previous_of[index] = previous
                 index, previous = following[index], instants[index]
         picked = band.take(pa.array(list(previous_of), pa.int64()))
-        return picked.append_column("previous", pa.array(list(previous_of.values()), pa.int64()))
+        before = pa.array(list(previous_of.values()), pa.int64())
+        return conform(picked.append_column("previous_at", before), schema)
 
     # Of the trades that arrive together, only the first can be picked.
     instant = F.unix_micros("received_at")
@@ -67,11 +68,12 @@ def throttle(trades: DataFrame, interval: timedelta, bands: int = PHASE_BANDS) -
         firsts, _BAND_KEY, "instant", ["instant"], routes, enters_at=LONG, leaves_at=LONG
     ).withColumn("previous", F.lit(None).cast(LONG))
     actual = sweep(possible, "symbol", ["enters_at"], taken)
+    schema = struct_of(firsts.schema, previous_at=TIMESTAMP)
     return (
         firsts.groupBy(*_BAND_KEY)
         .cogroup(actual.groupBy(*_BAND_KEY))
-        .applyInArrow(picks, struct_of(firsts.schema, previous=LONG))
-        .select(*trades.columns, F.timestamp_micros("previous").alias("previous_at"))
+        .applyInArrow(picks, schema)
+        .drop("instant", "band")
     )
 
 

@@ -28,12 +28,13 @@ def stream_live_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_json_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``body`` of every non-empty JSON file under ``folder``."""
+    """``file_path`` and ``body`` of every JSON file under ``folder``."""
     root = Folder(spark, folder)
-    files = spark.read.text(
+    scan = spark.read.text(
         literal_path(root.path), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    return files.select(
+    bodies = scan.select(
         root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("value").alias("body"),
     )
+    return root.file_paths(scan).join(bodies, "file_path", "left").fillna({"body": ""})

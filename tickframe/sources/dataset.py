@@ -1,6 +1,7 @@
 """A market dataset: a folder that holds one Parquet table, ``<name>.parquet``, per input."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickframe import schemas
 from tickframe.functions.numeric import nan_to_null
@@ -20,10 +21,15 @@ TABLES = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The ``schema`` columns of a Parquet file or folder, with NaN and infinity read as null."""
+    rows = spark.read.schema(schema).parquet(literal_path(path))
+    return nan_to_null(rows.selectExpr(*schema.names))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the dataset, with NaN and infinity read as null."""
-    path = literal_path(f"{data_dir}/{name}.parquet")
-    return nan_to_null(spark.read.schema(TABLES[name]).parquet(path))
+    """One table of the dataset."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

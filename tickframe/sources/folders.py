@@ -3,10 +3,11 @@
 import re
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.session import setting
+from tickframe.schemas import STRING, struct_of
+from tickframe.session import local_frame, setting
 
 
 def literal_path(path: str) -> str:
@@ -48,6 +49,12 @@ class Folder:
         """Remove the working folder ``name``, which the caller has just created."""
         self._system.delete(self._path_class(f"{self.path}/{name}"), True)
 
+    def file_paths(self, scan: DataFrame) -> DataFrame:
+        """The ``file_path`` of each file behind a scan of this folder, even of those without rows."""
+        listed = [(uri,) for uri in scan.inputFiles()]
+        uris = local_frame(scan.sparkSession, listed, struct_of(uri=STRING))
+        return uris.select(self.relative_path(F.col("uri")).alias("file_path"))
+
     def relative_path(self, uri: Column) -> Column:
         """The plain path, inside this folder, of a percent-encoded file URI."""
         root = self._root.toUri()

@@ -17,12 +17,14 @@ from tickframe.schemas import LONG, struct_of
 from tickframe.session import empty_frame
 from tickframe.sources.folders import Folder, batched_listing, literal_path
 
-# CSV with a header in which every string survives a round trip.
+# CSV with a header in which every string and timestamp survives a round trip.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
 }
 # With a null marker that never occurs, a bare empty field is null and a quoted one stays empty.
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.schemas import STRING, TIMESTAMP, struct_of
-from tickframe.session import empty_frame, local_frame
+from tickframe.session import empty_frame
 from tickframe.sources.folders import Folder, batched_listing, literal_path
 
 _LINES = struct_of(file_path=STRING, modified_at=TIMESTAMP, line_text=STRING)
@@ -30,8 +30,7 @@ class TickStore:
     def listing(self) -> DataFrame:
         """The ``file_path`` of every file that may be a tick file, empty ones included."""
         scan = self.spark.read.options(**_LOOKUP).text(literal_path(self.folder.path))
-        uris = local_frame(self.spark, [(uri,) for uri in scan.inputFiles()], struct_of(uri=STRING))
-        return uris.select(self.folder.relative_path(F.col("uri")).alias("file_path"))
+        return self.folder.file_paths(scan)
 
     def read_lines(self, file_paths: Sequence[str]) -> DataFrame:
         """The lines of some files. Large files are split over several tasks."""
