@@ -66,7 +66,7 @@ def loess(values, span, targets):
 
 def test_seasonal_decomposition(result, stated):
     found = result(analysis.seasonal_decomposition)
-    closes = stated("daily_bars").dropna(subset="close_price")[["symbol", "bar_date", "close_price"]]
+    closes = stated("daily_bars")[["symbol", "bar_date", "close_price"]].dropna()
     long_enough = closes.groupby("symbol").filter(lambda days: len(days) >= 730)
     assert_same(found, long_enough, ["symbol", "bar_date"])
     np.testing.assert_allclose(found.trend + found.seasonal + found.residual, found.close_price)

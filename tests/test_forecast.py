@@ -114,7 +114,8 @@ def test_scaling_uses_training_rows_only(result, labelled):
 
 def test_folds(result, labelled):
     key = ["symbol", "fold_no", "timestamp_min"]
-    assert_same(result(forecasts.time_series_folds), folds_of(labelled, 10)[[*key, "fold_role"]], key)
+    expected = folds_of(labelled, 10)[[*key, "fold_role"]]
+    assert_same(result(forecasts.time_series_folds), expected, key)
 
 
 def test_last_close_baseline(result, labelled):
@@ -162,7 +163,8 @@ def test_no_training_rows(rows):
 def test_validation_and_tuning(rows, labelled):
     report = to_pandas(evaluation.cross_validate(rows, SHORT, fold_count=2))
     for fold_no, fold in folds_of(labelled, 2).groupby("fold_no"):
-        train, validation = (fold.target[fold.fold_role == role] for role in ("train", "validation"))
+        train = fold.target[fold.fold_role == "train"]
+        validation = fold.target[fold.fold_role == "validation"]
         found = report.iloc[fold_no]
         assert (found.train_rows, found.validation_rows) == (len(train), len(validation))
         assert found.baseline_rmse**2 == pytest.approx(((validation - train.mean()) ** 2).mean())

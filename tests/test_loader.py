@@ -127,7 +127,7 @@ def test_a_stop_between_writes_counts_no_tick_twice(
     assert_holds(warehouse, [1, 2, 3, 4, 20], ["A-trades-1.csv", "A-trades-2.csv"])
 
 
-def test_backfill_stops_each_symbol_at_its_first_bad_file(spark, store, warehouse, deliver, tmp_path):
+def test_backfill_stops_a_symbol_at_its_first_bad_file(spark, store, warehouse, deliver, tmp_path):
     files = {
         "A-trades-2022-01.csv": ([1, 2], "loaded"),
         "B-trades-2022-01.csv": ([3, None], "malformed"),

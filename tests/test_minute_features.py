@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests import plain
@@ -45,6 +44,11 @@ def test_indicator_table(result, expected_indicators):
     assert_same(found, expected_indicators, BAR_KEY)
 
 
+def test_latest_indicator_rows(result, expected_indicators):
+    expected = expected_indicators.groupby("symbol").tail(1)
+    assert_same(result(minutes.latest_indicator_rows), expected, "symbol")
+
+
 def test_small_blocks_give_the_values_of_one_pass(spark, long_series):
     bars = frame(spark, MINUTE_BARS, long_series)
     expected = plain_indicators(bars)
@@ -115,7 +119,11 @@ def test_bar_returns_have_exact_moments_and_close_quartiles(result, stated):
 
     found = result(minutes.minute_return_quartiles_approx)
     moments = changes.agg(
-        return_count="size", mean_return="mean", std_return="std", min_return="min", max_return="max"
+        return_count="size",
+        mean_return="mean",
+        std_return="std",
+        min_return="min",
+        max_return="max",
     )
     assert_same(found, moments.reset_index(), "symbol")
     for row in found.itertuples():

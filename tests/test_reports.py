@@ -90,7 +90,7 @@ def test_correlation_report(report, result):
         "peak_lag": (analysis.peak_lags, {**pair, "lag_days": "lag_days", "figure": "correlation"}),
         "granger": (
             analysis.granger_causality,
-            {"x_name": "cause", "y_name": "effect", "lag_days": "best_lag", "figure": "min_p_value"},
+            dict(x_name="cause", y_name="effect", lag_days="best_lag", figure="min_p_value"),
         ),
     }
     for section, (query, columns) in sections.items():

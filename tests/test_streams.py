@@ -74,8 +74,10 @@ def test_collector(spark, tmp_path, replay_feed, stated):
 
     bars = stated("collect_live_feed")[LIVE_BARS.names]
     assert_same(read_live_bars(spark, job.bars.path), bars, ["symbol", "epoch_seconds"], rtol=1e-15)
-    assert_same(job.latest_trades.read(), stated("latest_trade").drop(columns="conditions"), "symbol")
-    assert_same(progress.read(), bars.groupby("symbol").size().reset_index(name="rows_seen"), "symbol")
+    latest = stated("latest_trade").drop(columns="conditions")
+    assert_same(job.latest_trades.read(), latest, "symbol")
+    bar_counts = bars.groupby("symbol").size().reset_index(name="rows_seen")
+    assert_same(progress.read(), bar_counts, "symbol")
 
 
 def test_minute_bars_of_the_feed(spark, tmp_path, replay_feed, stated):

@@ -78,7 +78,8 @@ def test_clusters(result):
     found = result(analysis.volatility_clusters)
     fits = result(analysis.garch_volatility)
     expected = fits[["symbol", "bar_date", "conditional_volatility"]]
-    assert_same(found, expected.assign(abs_return=fits.return_fraction.abs()), ["symbol", "bar_date"])
+    expected = expected.assign(abs_return=fits.return_fraction.abs())
+    assert_same(found, expected, ["symbol", "bar_date"])
 
     coordinates, by_cluster = ["conditional_volatility", "abs_return"], found.groupby("cluster_id")
     centres = by_cluster[["center_volatility", "center_abs_return"]].first()

@@ -48,11 +48,11 @@ def training_set(
     """
     columns = [*FEATURES, "close_price"]
     usable = materialize(indicators.where(is_after(cutoff)).select(*BAR_KEY, *columns).dropna())
-    share = 1 - test_share
+    labelled_rows, train_share = F.col("series_rows") - horizon, 1 - test_share
     labels = {
         "target": F.lead("close_price", horizon).over(block_order()),
         "row_no": series_row_no(),
-        "train_rows": floor_div((F.col("series_rows") - horizon) * share.numerator, share.denominator),
+        "train_rows": floor_div(labelled_rows * train_share.numerator, train_share.denominator),
     }
     blocks = split_series(usable, Overlap(rows_after=horizon), block_rows=block_rows)
     split = F.when(F.col("row_no") <= F.col("train_rows"), "train").otherwise("test")
@@ -79,7 +79,7 @@ def fold_role(fold_no: Column | int, fold_count: int) -> Column:
 
 
 def time_series_folds(rows: DataFrame, fold_count: int = 10) -> DataFrame:
-    """One row per ``training_set`` row and fold that it is in, with ``fold_no`` and ``fold_role``."""
+    """Each ``training_set`` row once per fold it is in, with ``fold_no`` and ``fold_role``."""
     return (
         rows.withColumn("fold_no", F.explode(F.sequence(F.lit(0), F.lit(fold_count - 1))))
         .withColumn("fold_role", fold_role(F.col("fold_no"), fold_count))

@@ -5,6 +5,7 @@ import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from operator import attrgetter
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -104,9 +105,10 @@ def tune(rows: DataFrame, trials: Sequence[Boosting], fold_count: int = 5) -> Da
     errors = map_concurrently(spark, lambda fit: fit[1].rmse(fit[0]), fits)
     means = [fmean(errors[start : start + fold_count]) for start in range(0, len(fits), fold_count)]
     best, baseline = means.index(min(means)), fmean(fold.baseline_rmse for fold in folds)
+    searched = attrgetter("tree_count", "learning_rate", "max_depth", "subsample")
     report = [
-        (i + 1, t.tree_count, t.learning_rate, t.max_depth, t.subsample, means[i], baseline, i == best)
-        for i, t in enumerate(trials)
+        (index + 1, *searched(trial), means[index], baseline, index == best)
+        for index, trial in enumerate(trials)
     ]
     return local_frame(spark, report, TRIAL_ERRORS)
 

@@ -86,11 +86,12 @@ def training_cells(rows: DataFrame) -> TrainingCells:
     )
     # A fixed layout makes the seeded samples repeatable.
     tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
-    cells = materialize(assembler.transform(cells.repartition(tasks, *key).sortWithinPartitions(key)))
-    is_held_out = F.col("lot") == 0
-    return TrainingCells(
-        PipelineModel([scaler, bins, assembler]), cells.where(~is_held_out), cells.where(is_held_out)
+    arranged = assembler.transform(cells.repartition(tasks, *key).sortWithinPartitions(key))
+    fitting, held_out = (
+        materialize(arranged.where(is_in_part).select("features", "target", "weight"))
+        for is_in_part in (F.col("lot") != 0, F.col("lot") == 0)
     )
+    return TrainingCells(PipelineModel([scaler, bins, assembler]), fitting, held_out)
 
 
 def boost(cells: TrainingCells, settings: Boosting) -> tuple[GBTRegressionModel, int]:

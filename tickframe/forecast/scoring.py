@@ -66,11 +66,12 @@ def forecast_latest(
 def timeline_points(forecasts: DataFrame) -> DataFrame:
     """Two chart points per scored window: the observed open and the forecast, each at its time."""
     is_observed = F.col("kind") == "observed"
+    point_time = F.when(is_observed, F.col("human_time")).otherwise(F.col("forecast_time"))
     return forecasts.withColumn("kind", F.explode(F.lit(["observed", "forecast"]))).select(
         "symbol",
         "batch_id",
         "kind",
-        F.when(is_observed, F.col("human_time")).otherwise(F.col("forecast_time")).alias("point_time"),
+        point_time.alias("point_time"),
         F.when(is_observed, F.col("open_price")).alias("observed_open"),
         F.when(~is_observed, F.col("predicted_close")).alias("predicted_close"),
     )

@@ -29,17 +29,20 @@ def ingest_new_files(store: TickStore, warehouse: Warehouse) -> DataFrame:
     files = materialize(new_files(store.listing(), warehouse.ledger.read()))
     # Only names are fetched, which Spark's file index needs in any case to plan the scan.
     file_paths = [row.file_path for row in files.select("file_path").collect()]
-    return load_files(files, store.read_lines(file_paths), warehouse)
+    with cached(parse_lines(store.read_lines(file_paths))) as lines:
+        return load_files(files, lines, warehouse)
 
 
 def load_files(files: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Judge new tick ``files`` by their ``lines``, load the good ones and return all verdicts."""
-    with cached(parse_lines(lines)) as parsed:
-        judged = judge_files(parsed, warehouse.ticks.read(), turn="modified_at")
-        verdicts = materialize(_with_empty_files(judged, files))
-        if _log_statuses(verdicts).get(LOADED):
-            loaded = _loaded_files(verdicts)
-            warehouse.load(join_lookup(parsed, loaded, ["file_path"]), loaded)
+    """Judge new tick ``files``, load the good ones and return all verdicts.
+
+    ``lines`` are the files' parsed lines. They are read several times, so pass them cached.
+    """
+    judged = judge_files(lines, warehouse.ticks.read(), turn="modified_at")
+    verdicts = materialize(_with_empty_files(judged, files))
+    if _log_statuses(verdicts).get(LOADED):
+        loaded = _loaded_files(verdicts)
+        warehouse.load(join_lookup(lines, loaded, ["file_path"]), loaded)
     return verdicts.select(VERDICT_COLUMNS)
 
 

@@ -81,7 +81,8 @@ def correlation_report(
 ) -> DataFrame:
     """One ``figure`` per symbol, ``section`` and pair: correlations, peak lags and causality."""
     with _daily(bars, time_range) as daily, cached(correlation.cross_correlation(daily)) as lagged:
-        matrix, granger = correlation.correlation_matrix(daily), correlation.granger_causality(daily)
+        matrix = correlation.correlation_matrix(daily)
+        granger = correlation.granger_causality(daily)
         summary = _stack_sections(
             ["x_name", "y_name", "lag_days", "figure"],
             correlation=(matrix, "x_name", "y_name", F.lit(0), "correlation"),

@@ -14,8 +14,8 @@ _BACKCAST_DECAY = 0.94
 # that sum). In these coordinates the allowed parameters form a box.
 _LOWER = np.array([-np.inf, -60.0, 0.0, 0.0])
 _UPPER = np.array([np.inf, 10.0, 1.0, 1.0])
-# Starting values of (alpha, beta); the likelihood can have several local maxima.
-_STARTS = ((0.1, 0.8), (0.02, 0.97), (0.3, 0.2))
+# Starting values of (alpha, alpha + beta); the likelihood can have several local maxima.
+_STARTS = ((0.1, 0.9), (0.02, 0.99), (0.3, 0.5))
 _MAX_STEPS = 500
 _NEGLIGIBLE_GAIN = 1e-7
 
@@ -25,8 +25,8 @@ def fit_garch(returns: np.ndarray) -> tuple[dict[str, float], np.ndarray]:
     scale = returns.std()
     standard = returns / scale
     starts = [
-        np.array([standard.mean(), math.log(1 - alpha - beta), alpha + beta, alpha / (alpha + beta)])
-        for alpha, beta in _STARTS
+        np.array([standard.mean(), math.log(1 - persistence), persistence, alpha / persistence])
+        for alpha, persistence in _STARTS
     ]
     peaks = [_climb(standard, start) for start in starts]
     best = max(peaks, key=lambda point: _evaluate(standard, point)[0])

@@ -62,7 +62,8 @@ def judge_files(lines: DataFrame, stored: DataFrame, turn: str) -> DataFrame:
 
 def stop_at_first_rejection(verdicts: DataFrame, turn: str) -> DataFrame:
     """Mark every file that follows its symbol's first rejected one as not reached."""
-    stops = verdicts.where(F.col("status") != LOADED).groupBy("symbol").agg(F.min(turn).alias("stop"))
+    rejected = verdicts.where(F.col("status") != LOADED)
+    stops = rejected.groupBy("symbol").agg(F.min(turn).alias("stop"))
     status = F.when(F.col(turn) > F.col("stop"), NOT_REACHED).otherwise(F.col("status"))
     stopped = verdicts.join(stops, "symbol", "left").withColumn("status", status)
     return _count_loaded_only(stopped.select(verdicts.columns))
@@ -94,7 +95,8 @@ def _stored_keys_near(new: DataFrame, stored: DataFrame) -> DataFrame:
 
     The tick table dwarfs any load, so its other keys are dropped at the scan and never shuffled.
     """
-    ranges = new.groupBy("symbol").agg(F.min("trade_id").alias("low"), F.max("trade_id").alias("high"))
+    ends = [F.min("trade_id").alias("low"), F.max("trade_id").alias("high")]
+    ranges = new.groupBy("symbol").agg(*ends)
     symbols, lowest, highest = ranges.agg(F.count("*"), F.min("low"), F.max("high")).first()
     keys = stored.where(F.col("trade_id").between(lowest, highest))
     if symbols <= BROADCAST_ROWS:

@@ -137,15 +137,16 @@ def merge_bars(stored: DataFrame, fresh: DataFrame, load_id: str) -> DataFrame:
     )
 
 
+def load_bars(bars: DataFrame, time_range: TimeRange = ANALYSIS_RANGE) -> DataFrame:
+    """The bars of a time range, with the start of their minute as ``bar_time``."""
+    return time_range.select(bars).withColumn("bar_time", minute_start(F.col("timestamp_min")))
+
+
 def first_bars(bars: DataFrame, limit: int = 1000) -> DataFrame:
     """A preview: the earliest ``limit`` bars of all symbols, numbered in time order."""
     order = ["timestamp_min", "symbol"]
-    return (
-        bars.orderBy(*order)
-        .limit(limit)
-        .withColumn("bar_time", minute_start(F.col("timestamp_min")))
-        .withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-    )
+    earliest = bars.orderBy(*order).limit(limit)
+    return earliest.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
 
 
 def _range_measures(high: Column, low: Column) -> dict[str, Column]:

@@ -72,7 +72,8 @@ def _plan_blocks(
 ) -> DataFrame:
     """One row per block, with the days that it owns and those that it borrows."""
     series = Window.partitionBy("symbol").orderBy("day")
-    rows_so_far, series_rows = F.sum("rows").over(running(series)), F.sum("rows").over(whole(series))
+    rows_so_far = F.sum("rows").over(running(series))
+    series_rows = F.sum("rows").over(whole(series))
     days = (
         dated.groupBy("symbol", "day")
         .agg(

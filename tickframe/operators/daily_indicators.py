@@ -87,16 +87,16 @@ def with_adx(daily: DataFrame, days: int = ADX_DAYS) -> DataFrame:
     moves = {"up": change(high, series), "down": -change(low, series)}
     atr = trailing_mean(F.col("true_range"), series, days)
 
-    def directional(move: Column) -> Column:
-        return percent_of(trailing_mean(F.when(move < 0, 0.0).otherwise(move), series, days), atr)
+    def directional(name: str) -> Column:
+        move = F.when(F.col(name) < 0, 0.0).otherwise(F.col(name))
+        return percent_of(trailing_mean(move, series, days), atr)
 
     plus, minus = F.col("plus_di"), F.col("minus_di")
+    imbalance = percent_of(F.abs(plus - minus), plus + minus)
     return (
         daily.withColumns({"true_range": finite(true_range), **moves})
-        .withColumns(
-            {"atr": atr, "plus_di": directional(F.col("up")), "minus_di": directional(F.col("down"))}
-        )
-        .withColumn("adx", trailing_mean(percent_of(F.abs(plus - minus), plus + minus), series, days))
+        .withColumns({"atr": atr, "plus_di": directional("up"), "minus_di": directional("down")})
+        .withColumn("adx", trailing_mean(imbalance, series, days))
         .drop(*moves)
     )
 

@@ -41,7 +41,8 @@ def return_histogram(daily: DataFrame, bins: int = 50) -> DataFrame:
     place = F.floor((F.col("value") - low) / width + _EDGE_SLACK) + 1
     counts = (
         _varying_returns(daily)
-        .groupBy(*_SERIES_KEY, "low", "high", F.least(place, F.lit(bins)).cast("int").alias("bin_no"))
+        .withColumn("bin_no", F.least(place, F.lit(bins)).cast("int"))
+        .groupBy(*_SERIES_KEY, "low", "high", bin_no)
         .count()
         .groupBy(*_SERIES_KEY, "low", "high")
         .agg(F.map_from_entries(F.collect_list(F.struct(bin_no, "count"))).alias("counts"))

@@ -6,7 +6,7 @@ table, so the same code serves a recorded feed and the micro-batches of a stream
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -115,14 +115,16 @@ def sample_trades(
 
     ``sample_no`` counts on from ``last_samples``, the latest earlier sample of each symbol.
     """
-    seen = None
-    if last_samples is not None:
-        seen = last_samples.select("symbol", F.col("sample_no").alias("rows_seen"))
-        due = last_samples.select("symbol", _due_after("received_at", interval).alias("due"))
-        trades = join_lookup(trades, due, ["symbol"], "left").where(_is_due()).drop("due")
-    samples = materialize(throttle(trades, interval).drop("previous_at"))
-    numbered = number_rows(samples, ["symbol"], ["received_at"], seen)
-    return numbered.withColumnRenamed("row_no", "sample_no")
+    if last_samples is None:
+        candidates = trades.withColumn("sample_no", F.lit(0))
+    else:
+        due = _due_after("received_at", interval).alias("due")
+        earlier = last_samples.select("symbol", "sample_no", due)
+        candidates = join_lookup(trades, earlier, ["symbol"], "left").where(_is_due())
+    # However busy a symbol is, it has only one sample per interval to number.
+    in_batch = F.row_number().over(Window.partitionBy("symbol").orderBy("received_at"))
+    sample_no = F.coalesce("sample_no", F.lit(0)) + in_batch.cast("long")
+    return throttle(candidates, interval).select(*trades.columns, sample_no.alias("sample_no"))
 
 
 def elapsed_bars(

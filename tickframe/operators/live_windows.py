@@ -23,13 +23,23 @@ FEATURE_VALUES = struct_of(
 )
 WINDOW_FEATURES = struct_of(WINDOW_KEY, FEATURE_VALUES)
 WINDOW_PROGRESS = struct_of(
-    symbol=STRING, rows_seen=LONG, processed_batches=LONG, waiting_rows=LONG, last_bar_time=TIMESTAMP
+    symbol=STRING,
+    rows_seen=LONG,
+    processed_batches=LONG,
+    waiting_rows=LONG,
+    last_bar_time=TIMESTAMP,
 )
 WINDOW_STATE = struct_of(
     symbol=STRING, rows_seen=LONG, last_bar_time=TIMESTAMP, waiting=ArrayType(_PLACED_BAR)
 )
 
 
+def with_bar_time(live_bars: DataFrame) -> DataFrame:
+    """Add ``bar_time``, when each bar closed, and give the volume its name in other bar tables."""
+    timed = live_bars.withColumn("bar_time", from_float_seconds(F.col("epoch_seconds")))
+    return timed.withColumnRenamed("volume_sum", "total_volume")
+
+
 def count_windows(
     live_bars: DataFrame, state: DataFrame | None = None, size: int = WINDOW_ROWS
 ) -> DataFrame:
@@ -39,17 +49,12 @@ def count_windows(
     With the ``window_state`` of the previous batch, its waiting bars come first.
     """
     index = F.col("row_no") - 1
-    placed = number_rows(live_bars, ["symbol"], ["epoch_seconds"], seen=state).select(
+    position = (index % size + 1).cast("int").alias("position")
+    numbered = with_bar_time(number_rows(live_bars, ["symbol"], ["epoch_seconds"], seen=state))
+    placed = numbered.select(
         "symbol",
         (floor_div(index, size) + 1).alias("batch_id"),
-        F.struct(
-            (index % size + 1).cast("int").alias("position"),
-            from_float_seconds(F.col("epoch_seconds")).alias("bar_time"),
-            "human_time",
-            F.col("volume_sum").alias("total_volume"),
-            "max_price",
-            "open_price",
-        ).alias("bar"),
+        F.struct(position, *_BAR.names).alias("bar"),
     )
     if state is not None:
         unfinished = floor_div(F.col("rows_seen"), size) + 1

@@ -20,7 +20,14 @@ from tickframe.operators.blocks import (
     split_series,
 )
 from tickframe.operators.grouped import extend_groups
-from tickframe.schemas import BAR_MEASURES, CLOSE_LAGS, INDICATOR_TABLE, MINUTE_INDICATORS
+from tickframe.operators.skew import spread_by
+from tickframe.schemas import (
+    BAR_MEASURES,
+    CLOSE_LAGS,
+    INDICATOR_TABLE,
+    MINUTE_INDICATORS,
+    lag_columns,
+)
 
 # Periods of the minute indicators, in bars.
 BAND_ROWS = 50
@@ -46,7 +53,8 @@ def with_close_lags(
 ) -> DataFrame:
     """Add ``close_price_lag_1`` and so on: the closes of the symbol's previous rows."""
     blocks = split_series(bars, Overlap(rows_before=lags), block_rows=block_rows)
-    return drop_overlap(blocks.withColumns(_close_lags(lags)))
+    earlier = {name: F.lag("close_price", k).over(block_order()) for name, k in lag_columns(lags)}
+    return drop_overlap(blocks.withColumns(earlier))
 
 
 def with_bollinger_bands(
@@ -60,7 +68,7 @@ def with_bollinger_bands(
     middle = trailing_mean(F.col("close_price"), block_order(), length)
     width = deviations * trailing_deviation(F.col("close_price"), block_order(), length)
     bands = {"bb_middle": middle, "bb_upper": middle + width, "bb_lower": middle - width}
-    return drop_overlap(blocks.withColumns(bands))
+    return drop_overlap(spread_by(blocks, *BLOCK_KEY).withColumns(bands))
 
 
 def with_indicators(
@@ -71,10 +79,15 @@ def with_indicators(
     With ``start``, each symbol's output begins on the first day that has a row meeting this
     condition; its values still reflect the earlier history.
     """
-    blocks = split_series(bars, _WARM_UP, start, block_rows).withColumns(_close_lags(lags))
-    outputs = MINUTE_INDICATORS.names
+
+    def compute(close: np.ndarray) -> dict[str, np.ndarray]:
+        earlier = {name: np.append([np.nan] * k, close)[:-k] for name, k in lag_columns(lags)}
+        return earlier | _indicators(close)
+
+    blocks = split_series(bars, _WARM_UP, start, block_rows)
+    outputs = [*dict(lag_columns(lags)), *MINUTE_INDICATORS.names]
     return drop_overlap(
-        extend_groups(blocks, BLOCK_KEY, "timestamp_min", ["close_price"], _indicators, outputs)
+        extend_groups(blocks, BLOCK_KEY, "timestamp_min", ["close_price"], compute, outputs)
     )
 
 
@@ -107,13 +120,6 @@ def first_changes(bars: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _close_lags(lags: int) -> dict[str, Column]:
-    return {
-        f"close_price_lag_{lag}": F.lag("close_price", lag).over(block_order())
-        for lag in range(1, lags + 1)
-    }
-
-
 def _indicators(close: np.ndarray) -> dict[str, np.ndarray]:
     """All indicators of one block.
 

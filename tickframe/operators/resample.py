@@ -57,7 +57,9 @@ def daily_bars(bars: DataFrame) -> DataFrame:
 def weekly_bars(bars: DataFrame) -> DataFrame:
     """One row per symbol and week from Monday to Sunday; ``week_end`` is the Sunday."""
     week_no = floor_div(F.col("timestamp_min") + _THURSDAY * MINUTES_PER_DAY, 7 * MINUTES_PER_DAY)
-    return _resample(bars, week_no, "week_end", lambda no: F.date_from_unix_date(no * 7 + _THURSDAY))
+    return _resample(
+        bars, week_no, "week_end", lambda no: F.date_from_unix_date(no * 7 + _THURSDAY)
+    )
 
 
 def monthly_bars(bars: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def monthly_return_pivot(daily: DataFrame) -> DataFrame:
 def weekday_returns(daily: DataFrame, days_per_year: int = CALENDAR_DAYS) -> DataFrame:
     """Mean, deviation and annualised volatility of returns per weekday, Monday being 0."""
     by_weekday = _returns_by(daily, F.weekday("bar_date").alias("day_of_week"))
-    return by_weekday.withColumn("annual_volatility", F.col("std_return") * math.sqrt(days_per_year))
+    annualised = F.col("std_return") * math.sqrt(days_per_year)
+    return by_weekday.withColumn("annual_volatility", annualised)
 
 
 def month_returns(daily: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins, numbering and top-n that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.frames import running
@@ -47,7 +47,8 @@ def number_rows(
         rows.withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "origin")
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .withColumn("range_no", F.spark_partition_id())
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     ranges = ranged.groupBy(*keys, "range_no").agg(
         F.count("*").alias("size"), F.min("serial").alias("first_serial")
@@ -65,14 +66,12 @@ def number_rows(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row. Being an aggregate, it is reduced before the shuffle and can stream."""
-    first = F.min_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(first.alias("row")).select("row.*")
+    return _pick_per_key(F.min_by, rows, keys, order)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row; see ``first_per_key``."""
-    last = F.max_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("row")).select("row.*")
+    return _pick_per_key(F.max_by, rows, keys, order)
 
 
 def last_n_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
@@ -89,3 +88,11 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     A stated partition count stops adaptive execution from merging the small partitions.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _pick_per_key(
+    pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("row"))
+    return picked.select(*[name if name in keys else f"row.{name}" for name in rows.columns])

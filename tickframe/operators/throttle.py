@@ -27,7 +27,7 @@ _BAND_KEY = ["symbol", "band"]
 
 
 def throttle(trades: DataFrame, interval: timedelta, bands: int = PHASE_BANDS) -> DataFrame:
-    """The rows of ``trades`` picked by arrival time, each with ``previous_at`` of the pick before."""
+    """The trades picked by arrival time, each with ``previous_at`` of the pick before."""
     gap = interval // timedelta(microseconds=1)
     if gap <= 0:
         raise ValueError("The interval must be positive")
@@ -78,7 +78,7 @@ def throttle(trades: DataFrame, interval: timedelta, bands: int = PHASE_BANDS) -
 
 
 def _next_in_band(instants: np.ndarray, gap: int) -> np.ndarray:
-    """For each instant, the index of the pick that would follow it; its own if that is elsewhere."""
+    """For each instant, the index of the pick that would follow; its own if that is elsewhere."""
     due = instants + gap
     found = np.minimum(np.searchsorted(instants, due), len(instants) - 1)
     in_band = (instants[found] >= due) & (instants[found] // gap == due // gap)

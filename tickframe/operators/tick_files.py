@@ -4,13 +4,13 @@ A tick file is called ``SYMBOL-trades-*.csv``. It has no header, and each line h
 comma-separated fields of ``schemas.TICK_FIELDS``.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.numeric import finite
-from tickframe.schemas import BOOLEAN, DOUBLE, LONG, TICK_FIELDS
+from tickframe.schemas import BOOLEAN, DOUBLE, LONG, STRING, TICK_FIELDS, struct_of
 
 # The months of the history backfill, in loading order.
 HISTORY_MONTHS = tuple(
@@ -22,6 +22,12 @@ HISTORY_MONTHS = tuple(
 
 _TICK_FILE_NAME = r"(?s)\A[A-Z0-9]+-trades-.*\.csv\z"
 _MONTHLY_FILE_NAME = r"\A[A-Z0-9]+-trades-(\d{4}-\d\d)\.csv\z"
+_CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "true",
+    "ignoreTrailingWhiteSpace": "true",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+# The CSV parser alone would also accept quotes, NaN, hexadecimal numbers and non-ASCII digits.
 _FIELD_SYNTAX = {
     LONG: r"[+-]?\d++",
     DOUBLE: r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?",
@@ -61,24 +67,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     must be given. All seven fields of an invalid line are null.
     """
     carried = [name for name in lines.columns if name != "line_text"] + ["symbol"]
-    text = F.col("line_text")
-    split = tick_files(lines.where(text != "")).select(
-        *carried, F.when(text.rlike(_LINE_SYNTAX), F.split(text, ",")).alias("fields")
-    )
-    texts = [F.trim(F.col("fields")[position]) for position in range(len(TICK_FIELDS))]
-    typed = split.withColumns(
-        {field.name: raw.try_cast(field.dataType) for field, raw in zip(TICK_FIELDS, texts)}
+    text, tick = F.col("line_text"), F.col("tick")
+    fields = F.from_csv(text, struct_of(TICK_FIELDS, unparsed=STRING).toDDL(), _CSV_OPTIONS)
+    parsed = tick_files(lines.where(text != "")).select(
+        *carried, F.when(text.rlike(_LINE_SYNTAX), fields).alias("tick")
     )
 
     # What passes the syntax check can still be too large for its type.
-    is_valid = F.col("trade_id").isNotNull()
-    for field, raw in zip(TICK_FIELDS, texts):
-        value = finite(F.col(field.name)) if field.dataType == DOUBLE else F.col(field.name)
-        is_valid &= value.isNotNull() | (raw == "")
-    return typed.withColumn("is_valid", is_valid).select(
+    is_valid = tick["trade_id"].isNotNull() & tick["unparsed"].isNull()
+    for field in TICK_FIELDS:
+        if field.dataType == DOUBLE:
+            is_valid &= ~F.abs(tick[field.name]).eqNullSafe(math.inf)
+    return parsed.withColumn("is_valid", is_valid).select(
         *carried,
         "is_valid",
-        *[F.when(F.col("is_valid"), F.col(name)).alias(name) for name in TICK_FIELDS.names],
+        *[F.when(F.col("is_valid"), tick[name]).alias(name) for name in TICK_FIELDS.names],
     )
 
 

@@ -39,10 +39,12 @@ def with_rolling_volatility(
     daily: DataFrame, lengths: Sequence[int] = (7, 30, 90), days_per_year: int = CALENDAR_DAYS
 ) -> DataFrame:
     """Add ``volatility_<days>d``: the annualised deviation of the trailing returns."""
-    returns, annualise = F.col("daily_return"), math.sqrt(days_per_year)
-    return daily.withColumns(
-        {f"volatility_{n}d": trailing_deviation(returns, day_order(), n) * annualise for n in lengths}
-    )
+
+    def volatility(days: int) -> Column:
+        deviation = trailing_deviation(F.col("daily_return"), day_order(), days)
+        return deviation * math.sqrt(days_per_year)
+
+    return daily.withColumns({f"volatility_{days}d": volatility(days) for days in lengths})
 
 
 def with_market_condition(daily: DataFrame, low: float = 0.25, high: float = 0.75) -> DataFrame:

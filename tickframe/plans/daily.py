@@ -94,7 +94,9 @@ def _daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_bars(spark, data_dir).select("symbol", "bar_date", "close_price")
 
 
-def _added_by(operator: Callable[[DataFrame], DataFrame], daily: DataFrame, *kept: str) -> DataFrame:
+def _added_by(
+    operator: Callable[[DataFrame], DataFrame], daily: DataFrame, *kept: str
+) -> DataFrame:
     """The key, the ``kept`` columns and whatever ``operator`` adds to ``daily``."""
     unwanted = set(daily.columns) - {"symbol", "bar_date", *kept}
     return operator(daily).drop(*unwanted)

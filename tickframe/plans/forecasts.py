@@ -31,7 +31,8 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_by_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features, standardised with each symbol's statistics of its training rows."""
-    rows = materialize(_labelled_rows(spark, data_dir).select(*BAR_KEY, "split", *FEATURES, "target"))
+    labelled = _labelled_rows(spark, data_dir)
+    rows = materialize(labelled.select(*BAR_KEY, "split", *FEATURES, "target"))
     scaler = fit_scaler(rows.where(datasets.is_training()), FEATURES)
     return apply_scaler(rows, save_table(scaler, scratch_folder(spark, "scaler")))
 
@@ -69,7 +70,10 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's RMSE, MAE, MAPE and R-squared on the training and the test rows."""
-    predictions = scoring.predict(_labelled_rows(spark, data_dir), saved_model(spark, data_dir))
+    try:
+        predictions = scoring.predict(_labelled_rows(spark, data_dir), saved_model(spark, data_dir))
+    except model.NoTrainingRows:
+        predictions = empty_frame(spark, training.PREDICTIONS)
     return evaluation.regression_metrics(predictions, ["split"])
 
 

@@ -1,4 +1,4 @@
-"""Queries that stream the recorded feed, or the recorded live bars, to its end."""
+"""Queries on the recorded feed, live bars and JSON dumps. Streams run to the end of their input."""
 
 from collections.abc import Callable
 
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.functions.clock import from_float_seconds
 from tickframe.jobs.json_export import convert_json_dumps
 from tickframe.operators import feed
+from tickframe.operators.live_windows import with_bar_time
 from tickframe.session import scratch_folder
 from tickframe.sources.dataset import read_table, stream_table
 from tickframe.sources.tables import BatchLog, Snapshot, Table
@@ -56,6 +57,11 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def load_live_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recorded live bars as a table, with their closing times as timestamps."""
+    return with_bar_time(read_table(spark, data_dir, "live_bars"))
+
+
 def live_bar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live bars in numbered windows of exactly 50 per symbol."""
     sink = monitor.WindowBarLog(spark, scratch_folder(spark, "windows"))
@@ -76,7 +82,8 @@ def latest_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the CSV files that the collector's JSON dumps convert to."""
-    return convert_json_dumps(read_table(spark, data_dir, "json_files"), scratch_folder(spark, "csv"))
+    dumps = read_table(spark, data_dir, "json_files")
+    return convert_json_dumps(dumps, scratch_folder(spark, "csv"))
 
 
 def fresh_run(spark: SparkSession) -> StreamRun:

@@ -8,10 +8,9 @@ import re
 from pathlib import Path
 
 
-def statement(name: str, *extra_folders: Path) -> str:
+def statement(name: str) -> str:
     """The file ``<name>.sql`` as one statement, with the files that it selects from as CTEs."""
-    folders = (Path(__file__).parent, *extra_folders)
-    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+    files = {path.stem: path for path in Path(__file__).parent.glob("*.sql")}
     definitions: dict[str, str] = {}
 
     def define(table: str) -> None:

@@ -4,6 +4,7 @@ WITH means AS (
     GROUP BY symbol, day_offset
 )
 SELECT *,
-    if(mean_return IS NULL, NULL, product(1 + mean_return / 100) OVER curve - 1) AS cumulative_return
+    if(mean_return IS NULL, NULL, product(1 + mean_return / 100) OVER curve - 1)
+        AS cumulative_return
 FROM means
 WINDOW curve AS (PARTITION BY symbol ORDER BY day_offset)

@@ -1,12 +1,8 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY epoch_seconds) - 1 AS place
-    FROM live_bars
+    FROM load_live_bars
 )
 SELECT symbol, place // 50 + 1 AS batch_id, (place % 50 + 1)::INT AS position,
-    make_timestamp(round(epoch_seconds * 1e6)::BIGINT) AS bar_time,
-    human_time,
-    if(isfinite(volume_sum), volume_sum, NULL) AS total_volume,
-    if(isfinite(max_price), max_price, NULL) AS max_price,
-    if(isfinite(open_price), open_price, NULL) AS open_price
+    bar_time, human_time, total_volume, max_price, open_price
 FROM numbered
 QUALIFY count(*) OVER (PARTITION BY symbol, batch_id) = 50

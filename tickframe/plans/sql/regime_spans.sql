@@ -1,6 +1,7 @@
 WITH islands AS (
     SELECT *,
-        bar_date - (row_number() OVER (PARTITION BY symbol, regime ORDER BY bar_date))::INT AS island
+        bar_date - (row_number() OVER (PARTITION BY symbol, regime ORDER BY bar_date))::INT
+            AS island
     FROM trend_regimes
     WHERE regime <> 'neutral'
 )

@@ -29,6 +29,11 @@ def struct_of(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def lag_columns(count: int) -> list[tuple[str, int]]:
+    """The names of ``count`` lagged closes, each with the number of rows that it looks back."""
+    return [(f"close_price_lag_{lag}", lag) for lag in range(1, count + 1)]
+
+
 # The seven fields of a tick file, in file order.
 TICK_FIELDS = struct_of(
     trade_id=LONG,
@@ -88,7 +93,7 @@ MINUTE_INDICATORS = struct_of(
 CLOSE_LAGS = 5
 INDICATOR_TABLE = struct_of(
     struct_of(MINUTE_BARS, bar_time=TIMESTAMP, hour=INT, day_of_week=INT, month=INT),
-    struct_of(**{f"close_price_lag_{lag}": DOUBLE for lag in range(1, CLOSE_LAGS + 1)}),
+    struct_of(**{name: DOUBLE for name, _ in lag_columns(CLOSE_LAGS)}),
     MINUTE_INDICATORS,
 )
 

@@ -80,7 +80,7 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 10
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 16
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that short jobs do not idle the cluster."""
     with ThreadPoolExecutor(width) as pool:

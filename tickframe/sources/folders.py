@@ -35,6 +35,12 @@ class Folder:
         """Whether the entry ``name``, or the folder itself, exists."""
         return self._system.exists(self._path_class(f"{self.path}/{name}"))
 
+    def entries(self) -> list[str]:
+        """Names of the files and folders directly inside, apart from hidden ones."""
+        listed = self._system.listStatus(self._root) if self.has() else []
+        names = [status.getPath().getName() for status in listed]
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def folders_with(self, pattern: str, marker: str) -> list[str]:
         """Names of the folders that match the glob ``pattern`` and hold the file ``marker``."""
         glob = self._path_class(f"{literal_path(self.path)}/{pattern}/{marker}")
@@ -50,7 +56,7 @@ class Folder:
         self._system.delete(self._path_class(f"{self.path}/{name}"), True)
 
     def file_paths(self, scan: DataFrame) -> DataFrame:
-        """The ``file_path`` of each file behind a scan of this folder, even of those without rows."""
+        """The ``file_path`` of each file behind a scan of this folder, even of empty ones."""
         listed = [(uri,) for uri in scan.inputFiles()]
         uris = local_frame(scan.sparkSession, listed, struct_of(uri=STRING))
         return uris.select(self.relative_path(F.col("uri")).alias("file_path"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickframe.functions.clock import minute_date
-from tickframe.schemas import LONG, struct_of
+from tickframe.schemas import DOUBLE, LONG, struct_of
 from tickframe.session import empty_frame
 from tickframe.sources.folders import Folder, batched_listing, literal_path
 
@@ -30,7 +30,6 @@ _CSV_DIALECT = {
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
 
 _READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 _COMPLETE = "_SUCCESS"
 
 
@@ -78,9 +77,17 @@ class Table:
         """Create or replace a catalog view over the table and return the view's rows."""
         self.refresh_statistics()
         columns = ", ".join(self.schema.names)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {self.catalog_name}")
+        query = f"SELECT {columns} FROM {self.catalog_name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
+    def _check_replaceable(self) -> None:
+        """Keep a mistyped path from costing files that are not an older version of the table."""
+        own_entry = f"{self.partition_column}=" if self.partition_column else "part-"
+        foreign = [name for name in self.folder.entries() if not name.startswith(own_entry)]
+        if foreign:
+            raise FileExistsError(f"{self.path} holds {foreign[0]!r}, which is not of this table")
+
     def _stored_schema(self) -> StructType:
         partition = {self.partition_column: LONG} if self.partition_column else {}
         return struct_of(self.schema, **partition)
@@ -96,10 +103,13 @@ class Table:
             return self.spark.read.load(literal_path(path), self.file_format, schema, **options)
 
     def _writer(self, rows: DataFrame, partition_mode: str = "static") -> DataFrameWriter:
+        # Prices rarely repeat, and trying to build dictionaries of them doubles the writing time.
+        doubles = [field.name for field in self.schema if field.dataType == DOUBLE]
+        plain_doubles = {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
         return (
             rows.write.format(self.file_format)
             .mode("overwrite")
-            .options(**_WRITE_OPTIONS[self.file_format])
+            .options(**(_CSV_DIALECT if self.file_format == "csv" else plain_doubles))
             .option("partitionOverwriteMode", partition_mode)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         )
@@ -110,6 +120,7 @@ class Snapshot(Table):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the present ones and return them as stored."""
+        self._check_replaceable()
         self._writer(rows.select(self.schema.names)).save(self.path)
         return self.read()
 
@@ -124,6 +135,11 @@ class BatchLog(Table):
 
     partition_column = "batch_no"
 
+    def read(self) -> DataFrame:
+        """The rows of all complete batches; only the last can be incomplete."""
+        is_complete = F.col(self.partition_column) <= max(self.batch_numbers(), default=-1)
+        return self._scan().where(is_complete).select(self.schema.names)
+
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is complete already, and return its rows as stored."""
         name = f"{self.partition_column}={batch_no}"
@@ -186,7 +202,8 @@ class MonthlyTable(Table):
     """Minute rows partitioned by month, so that a change rewrites only the months it touches.
 
     The new content of those months is first written to a staging folder and only then copied
-    over them. A change that is interrupted while copying is finished by the next one.
+    over them. A change that is interrupted while copying is finished by the next one, which then
+    leaves the old staging folder in place.
     """
 
     partition_column = "year_month"
@@ -208,10 +225,12 @@ class MonthlyTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the whole table."""
+        self._check_replaceable()
         self._write_months(rows, "static")
 
     def rewrite_months(self, rows: DataFrame, change_id: str = "") -> None:
         """Make ``rows`` the whole content of their months. They may be derived from this table."""
+        self._check_replaceable()
         staged = f"{uuid.uuid4().hex}.{change_id}"
         self._writer(rows.select(self.schema.names)).save(f"{self.path}/_staged/{staged}")
         self._copy_staged(staged)

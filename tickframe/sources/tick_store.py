@@ -18,9 +18,9 @@ _ANY_AGE = "36500d"
 class TickStore:
     """Tick files at any depth under ``root``, identified by their path inside it.
 
-    Files are read as lines, which ``operators.tick_files`` checks against the tick schema; Spark's
-    CSV reader is too lenient for that. As everywhere in Spark, files and folders whose names start
-    with ``_`` or ``.`` are hidden, which lets a sender upload under such a name and then rename.
+    Files are read as lines, which ``tick_files.parse_lines`` checks and parses as headerless CSV
+    with the tick schema. As everywhere in Spark, files and folders whose names start with ``_`` or
+    ``.`` are hidden, which lets a sender upload under such a name and then rename.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

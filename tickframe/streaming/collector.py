@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.clock import MILLIS_PER_MINUTE, floor_div
 from tickframe.operators import feed
-from tickframe.operators.skew import last_per_key
+from tickframe.operators.skew import last_per_key, spread_by
 from tickframe.schemas import LIVE_BARS, LONG, MINUTE_BARS, STRING, struct_of
 from tickframe.session import cached
 from tickframe.sources.tables import BatchLog, Snapshot, StateTable
@@ -18,6 +18,8 @@ from tickframe.streaming.runner import StreamRun
 
 logger = logging.getLogger(__name__)
 
+_SYMBOL_COUNTS = struct_of(symbol=STRING, count=LONG)
+
 
 class LiveCollector:
     """Closes a bar per symbol whenever 60 seconds have passed on the arrival clock.
@@ -53,7 +55,7 @@ class LiveCollector:
             if sinks:
                 monitor(closed, batch_no)
 
-        return run.start(feed.instrument_trades(messages), collect)
+        return run.start(_trades(messages), collect)
 
 
 class MinuteBarBuilder:
@@ -67,11 +69,11 @@ class MinuteBarBuilder:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.finished = BatchLog(spark, f"{folder}/finished", MINUTE_BARS, "csv")
         self.unfinished = StateTable(spark, f"{folder}/unfinished", feed.TRADE_TIME_BARS)
-        self.set_aside = BatchLog(spark, f"{folder}/set_aside", struct_of(symbol=STRING, count=LONG))
+        self.set_aside = BatchLog(spark, f"{folder}/set_aside", _SYMBOL_COUNTS)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow the feed."""
-        return run.start(feed.instrument_trades(messages), self._build)
+        return run.start(_trades(messages), self._build)
 
     def read(self) -> DataFrame:
         """All bars so far, the unfinished last minutes included."""
@@ -84,8 +86,9 @@ class MinuteBarBuilder:
                 floor_div(earliest, MILLIS_PER_MINUTE), F.count_if(~feed.is_timely())
             ).first()
             if late_count:
-                logger.warning("Batch %d: set aside %d late or untimed trades", batch_no, late_count)
-                self.set_aside.append(batch_no, trades.where(~feed.is_timely()).groupBy("symbol").count())
+                logger.warning("Batch %d: set aside %d trades", batch_no, late_count)
+                late = trades.where(~feed.is_timely())
+                self.set_aside.append(batch_no, late.groupBy("symbol").count())
 
             is_finished = (F.col("timestamp_min") < F.lit(first_open_minute)).eqNullSafe(True)
             timely = trades.where(feed.is_timely())
@@ -96,18 +99,19 @@ class MinuteBarBuilder:
 
 def log_trades(messages: DataFrame, log: BatchLog, run: StreamRun) -> StreamingQuery:
     """Append every decoded trade to ``log``, a table of ``feed.FEED_TRADES``."""
-    return run.start(feed.decode_trades(messages), lambda trades, no: log.append(no, trades))
+    trades = feed.decode_trades(_spread(messages))
+    return run.start(trades, lambda batch, batch_no: log.append(batch_no, batch))
 
 
 def track_latest_trades(messages: DataFrame, table: Snapshot, run: StreamRun) -> StreamingQuery:
     """Keep each symbol's most recently received trade in a table of ``feed.LATEST_TRADES``."""
-    latest = feed.with_human_time(feed.latest_trades(feed.instrument_trades(messages)))
+    latest = feed.with_human_time(feed.latest_trades(_trades(messages)))
     return run.start(latest, lambda rows, _: table.replace(rows), mode="complete")
 
 
 def track_opening_prices(messages: DataFrame, table: Snapshot, run: StreamRun) -> StreamingQuery:
     """Keep each symbol's first price in a table of ``feed.OPENING_PRICES``."""
-    opening = feed.opening_prices(feed.instrument_trades(messages))
+    opening = feed.opening_prices(_trades(messages))
     return run.start(opening, lambda rows, _: table.replace(rows), mode="complete")
 
 
@@ -115,9 +119,21 @@ def log_hourly_samples(messages: DataFrame, log: BatchLog, run: StreamRun) -> St
     """Append one trade per symbol and elapsed hour to a table of ``feed.TRADE_SAMPLES``."""
     last_samples = run.state(messages.sparkSession, "last_samples", feed.TRADE_SAMPLES)
 
+    def newest(samples: DataFrame) -> DataFrame:
+        return last_per_key(samples, ["symbol"], ["sample_no"])
+
     def sample(batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as trades:
-            samples = log.append(batch_no, feed.sample_trades(trades, last_samples.before(batch_no)))
-        last_samples.merge(batch_no, samples, lambda rows: last_per_key(rows, ["symbol"], ["sample_no"]))
+            samples = feed.sample_trades(trades, last_samples.before(batch_no))
+            last_samples.merge(batch_no, log.append(batch_no, samples), newest)
+
+    return run.start(_trades(messages), sample)
+
+
+def _trades(messages: DataFrame) -> DataFrame:
+    return feed.instrument_trades(_spread(messages))
+
 
-    return run.start(feed.instrument_trades(messages), sample)
+def _spread(messages: DataFrame) -> DataFrame:
+    """A micro-batch is often a single file, and parsing a payload costs more than moving it."""
+    return spread_by(messages, "message_id")

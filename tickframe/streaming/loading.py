@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.jobs.loader import load_files
 from tickframe.jobs.warehouse import Warehouse, upsert_bars
 from tickframe.operators.skew import join_lookup
-from tickframe.operators.tick_files import new_files
+from tickframe.operators.tick_files import new_files, parse_lines
 from tickframe.session import cached, materialize
 from tickframe.sources.tables import MonthlyTable
 from tickframe.sources.tick_store import TickStore
@@ -16,13 +16,13 @@ from tickframe.streaming.runner import StreamRun
 def watch_tick_files(store: TickStore, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Load each arriving tick file once, by the rules of ``loader.ingest_new_files``.
 
-    A stream offers each path once and passes over files of zero bytes. Those files and rejected
+    A stream offers each path once and passes over files without text. Those files and rejected
     ones stay out of the ledger, so a batch pass of the loader picks them up.
     """
 
     def load(arrived: DataFrame, _batch_no: int) -> None:
         warehouse.finish_interrupted()
-        with cached(arrived) as lines:
+        with cached(parse_lines(arrived)) as lines:
             listing = lines.select("file_path").distinct()
             files = materialize(new_files(listing, warehouse.ledger.read()))
             load_files(files, join_lookup(lines, files.drop("symbol"), ["file_path"]), warehouse)

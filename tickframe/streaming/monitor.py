@@ -140,6 +140,8 @@ def window_step(spark: SparkSession, sinks: Sequence[WindowSink], run: StreamRun
     return step
 
 
-def monitor_live_bars(bars: DataFrame, sinks: Sequence[WindowSink], run: StreamRun) -> StreamingQuery:
+def monitor_live_bars(
+    bars: DataFrame, sinks: Sequence[WindowSink], run: StreamRun
+) -> StreamingQuery:
     """Follow a stream of live bars and keep ``sinks`` up to date."""
     return run.start(bars, window_step(bars.sparkSession, sinks, run))
