@@ -19,7 +19,7 @@ from tickframe.functions.clock import (
 from tickframe.functions.numeric import finite
 from tickframe.functions.text import strict_json
 from tickframe.operators.bars import combine_bars
-from tickframe.operators.skew import first_per_key, join_lookup, last_per_key, number_rows
+from tickframe.operators.skew import first_per_key, join_lookup, last_per_key
 from tickframe.operators.throttle import ARRIVAL_ORDER, throttle
 from tickframe.schemas import (
     DOUBLE,
