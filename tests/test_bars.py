@@ -42,13 +42,17 @@ def test_worked_example(spark, options, bars):
     assert_same(minute_bars(frame(spark, TICKS, TICK_ROWS), **options), expected, "timestamp_min")
 
 
-def test_late_ticks_correct_open_and_close_and_a_replay_changes_nothing(spark, tmp_path):
-    table = bar_table(spark, str(tmp_path / "bars"))
+@pytest.mark.parametrize(
+    ("period", "partition"), [("month", "year_month=202401"), ("day", "year_month_day=20240101")]
+)
+def test_late_ticks_correct_a_bar_and_a_replay_changes_nothing(spark, tmp_path, period, partition):
+    upsert_bars(bar_table(spark, str(tmp_path), period), frame(spark, TICKS, TICK_ROWS[1:3]), "mid")
+    table = bar_table(spark, str(tmp_path))
     late = frame(spark, TICKS, [TICK_ROWS[0], *TICK_ROWS[3:]])
-    upsert_bars(table, frame(spark, TICKS, TICK_ROWS[1:3]), "middle")
     upsert_bars(table, late, "late")
     upsert_bars(table, late, "late")
     assert_same(table.read(), minute_bars(frame(spark, TICKS, TICK_ROWS)), BAR_KEY)
+    assert table.folder.entries() == [partition]
 
 
 def test_daily_returns_from_ticks_equal_a_pandas_resampling(result, stated):

@@ -20,7 +20,7 @@ from tickframe.forecast.model import (
     feature_importance,
     fit_forecaster,
     load_model,
-    rounds_until_stop,
+    trees_until_stop,
 )
 from tickframe.jobs.feature_tables import indicator_table
 from tickframe.plans import forecasts
@@ -149,9 +149,9 @@ def test_boosting_stops_when_the_held_out_rows_gain_nothing(spark, rows):
     assert to_pandas(feature_importance(spark, fitted)).importance.tolist() == [0] * 5
 
 
-def test_patience_counts_rounds_since_the_best_error():
-    assert rounds_until_stop([5, 4, 4, 6, 3, 3, 3, 3, 1], patience=3) == 8
-    assert rounds_until_stop([5, 4, 3], patience=3) == 3
+def test_patience_counts_trees_since_the_best_error():
+    assert trees_until_stop([5, 4, 4, 6, 3, 3, 3, 3, 1], patience=3) == 8
+    assert trees_until_stop([5, 4, 3], patience=3) == 3
 
 
 def test_no_training_rows(rows):

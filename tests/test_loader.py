@@ -15,7 +15,7 @@ from tickframe.jobs.warehouse import Warehouse
 from tickframe.operators.bars import minute_bars
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.folders import Folder
-from tickframe.sources.tables import BatchLog, MonthlyTable
+from tickframe.sources.tables import BatchLog, MinuteTable
 from tickframe.sources.tick_store import TickStore
 
 DAY_SECONDS = 86_400
@@ -101,7 +101,7 @@ def test_verdicts_equal_those_of_loading_file_by_file(spark, store, warehouse, d
 @pytest.mark.parametrize(
     ("owner", "method", "table"),
     [
-        (MonthlyTable, "rewrite_months", "minute_bars"),
+        (MinuteTable, "rewrite_periods", "minute_bars"),
         (Folder, "touch", "minute_bars"),
         (BatchLog, "append", "ledger"),
     ],

@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, physical_plan, to_pandas
-from tickframe.operators import skew
+from tickframe.operators import admission, skew
 from tickframe.operators.blocks import Overlap, drop_overlap, series_row_no, split_series
 from tickframe.operators.throttle import throttle
 from tickframe.operators.ticks import rank_in_minute
+from tickframe.plans.ticks import repeated_trade_ids
 from tickframe.schemas import INT, LONG, STRING, TIMESTAMP, struct_of
 from tickframe.session import local_frame, setting
 from tickframe.sources.dataset import read_table
@@ -101,3 +102,9 @@ def test_throttle_equals_one_pass_over_all_trades(spark, bands):
     picked = throttle(local_frame(spark, trades[::-1], schema), interval, bands)
     wanted = local_frame(spark, expected, struct_of(schema, previous_at=TIMESTAMP))
     assert_same(picked, wanted, ["symbol", "received_at"])
+
+
+def test_the_key_check_gives_the_same_rows_without_broadcasts(spark, data_dir, stated, monkeypatch):
+    monkeypatch.setattr(admission, "BROADCAST_ROWS", 0)
+    found = repeated_trade_ids(spark, data_dir)
+    assert_same(found, stated("repeated_trade_ids"), ["symbol", "trade_id"])

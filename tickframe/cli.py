@@ -168,7 +168,7 @@ def convert_json(spark: SparkSession, options: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.ticks, options.bars, options.ledger)
+    return Warehouse(spark, options.ticks, options.bars, options.ledger, options.partition_by)
 
 
 def _bars(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -193,6 +193,13 @@ def _parser() -> ArgumentParser:
         command.set_defaults(job=job)
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if "ledger" in locations:
+            command.add_argument(
+                "--partition-by",
+                choices=["month", "day"],
+                default="month",
+                help="partitions of a new bar table; a load rewrites those that it touches",
+            )
         if "checkpoint" in locations:
             command.add_argument("--interval", default="60 seconds", help="time between batches")
             command.add_argument("--once", action="store_true", help="stop after the present input")

@@ -41,7 +41,7 @@ class NoTrainingRows(ValueError):
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees. Boosting stops after ``patience`` rounds without gain."""
+    """Settings of the boosted trees. Boosting stops after ``patience`` trees without gain."""
 
     tree_count: int = 178
     learning_rate: float = 0.045
@@ -100,11 +100,11 @@ def boost(cells: TrainingCells, settings: Boosting) -> tuple[GBTRegressionModel,
     if cells.held_out.isEmpty():
         return trees, settings.tree_count
     errors = trees.evaluateEachIteration(cells.held_out, "squared")
-    return trees, rounds_until_stop(list(errors), settings.patience)
+    return trees, trees_until_stop(list(errors), settings.patience)
 
 
-def rounds_until_stop(errors: Sequence[float], patience: int) -> int:
-    """How many rounds run before ``patience`` in a row have failed to lower the best error."""
+def trees_until_stop(errors: Sequence[float], patience: int) -> int:
+    """How many trees grow before ``patience`` in a row have failed to lower the best error."""
     best = 0
     for index, error in enumerate(errors):
         if error < errors[best]:

@@ -11,7 +11,8 @@ _BACKCAST_DAYS = 75
 _BACKCAST_DECAY = 0.94
 
 # The search runs on returns of unit variance, over (mu, ln omega, alpha + beta, alpha's share of
-# that sum). In these coordinates the allowed parameters form a box.
+# that sum). In these coordinates the allowed parameters form a box. The lower limit of omega is
+# reached only by returns that end in a run of equal values, whose likelihood has no maximum.
 _LOWER = np.array([-np.inf, -60.0, 0.0, 0.0])
 _UPPER = np.array([np.inf, 10.0, 1.0, 1.0])
 # Starting values of (alpha, alpha + beta); the likelihood can have several local maxima.

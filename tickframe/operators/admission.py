@@ -23,17 +23,16 @@ _COUNTS = ("tick_count", "minute_count")
 
 def repeated_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that are on two valid ones of the parsed ``lines``, or on one and in ``stored``."""
-    per_file = materialize(lines.groupBy(*TICK_KEY, "file_path").count()).dropna(subset="trade_id")
-    per_id = per_file.groupBy(*TICK_KEY).agg(
-        F.sum("count").alias("line_count"),
-        F.count("*").alias("file_count"),
-        F.min("file_path").alias("first_file"),
-    )
+    ticks = materialize(lines.select(*TICK_KEY, "file_path")).dropna(subset="trade_id")
     return (
-        per_id.join(_stored_keys_near(per_file, stored), TICK_KEY, "left")
-        .fillna({"is_stored": False})
-        .where((F.col("line_count") > 1) | F.col("is_stored"))
-        .select(*TICK_KEY, "line_count", "file_count", "is_stored", "first_file")
+        _repeats_per_file(ticks, _stored_keys_near(ticks, stored))
+        .groupBy(*TICK_KEY)
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.count("*").alias("file_count"),
+            F.bool_or("is_stored").alias("is_stored"),
+            F.min("file_path").alias("first_file"),
+        )
     )
 
 
@@ -105,17 +104,14 @@ def _stored_keys_near(new: DataFrame, stored: DataFrame) -> DataFrame:
     return keys.select(*TICK_KEY, F.lit(True).alias("is_stored"))
 
 
-def _contested_claims(ticks: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
-    """Reduce all repeated keys to a few rows per file.
+def _repeats_per_file(ticks: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """For every repeated key and every file that holds it, the ``count`` of its lines there.
 
-    Keys that the same files hold form one ``contest``, named by a hash of those files, so a file
-    sent twice gives two rows however long it is. ``is_barred`` marks a claim that fails whatever
-    the other files do, because the key is stored or occurs twice in the file.
+    ``contest`` is a hash of the files that hold the key, and so the same for all keys they share.
     """
-    id_ends = files.select("symbol", F.explode("id_range").alias("trade_id"))
     holders = ticks.select(*TICK_KEY, F.xxhash64("file_path").alias("holder"))
-    repeats = (
-        holders.unionByName(_stored_keys_near(id_ends, stored), allowMissingColumns=True)
+    repeats = materialize(
+        holders.unionByName(stored_keys, allowMissingColumns=True)
         .groupBy(*TICK_KEY)
         .agg(
             F.count("*").alias("copies"),
@@ -124,13 +120,23 @@ def _contested_claims(ticks: DataFrame, files: DataFrame, stored: DataFrame) ->
         )
         .where(F.col("copies") > 1)
     )
-    is_barred = (F.col("count") > 1) | F.col("is_stored")
+    # Repeats are usually rare, and then the other ticks need not be shuffled a second time.
+    if repeats.count() <= BROADCAST_ROWS:
+        ticks = ticks.join(F.broadcast(repeats), TICK_KEY, "left_semi")
+    return ticks.groupBy(*TICK_KEY, "file_path").count().join(repeats, TICK_KEY)
+
+
+def _contested_claims(ticks: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per file and contest, so a file sent twice gives two rows however long it is.
+
+    ``is_barred`` marks a claim that fails whatever the other files do, because one of its keys is
+    stored or occurs twice in the file.
+    """
+    id_ends = files.select("symbol", F.explode("id_range").alias("trade_id"))
     return (
-        ticks.groupBy(*TICK_KEY, "file_path")
-        .count()
-        .join(repeats, TICK_KEY)
+        _repeats_per_file(ticks, _stored_keys_near(id_ends, stored))
         .groupBy("symbol", "file_path", "contest")
-        .agg(F.bool_or(is_barred).alias("is_barred"))
+        .agg(F.bool_or((F.col("count") > 1) | F.col("is_stored")).alias("is_barred"))
     )
 
 

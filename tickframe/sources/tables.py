@@ -6,7 +6,9 @@ Each table expects one writer at a time.
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from contextlib import nullcontext
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
 _READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS}
 _COMPLETE = "_SUCCESS"
 
+Period = Literal["month", "day"]
+_PERIOD_COLUMNS = {"month": "year_month", "day": "year_month_day"}
+
 
 class Table:
     """Rows of a fixed schema in a folder. A table that was never written reads as empty."""
@@ -95,12 +100,12 @@ class Table:
     def _scan(self) -> DataFrame:
         if not self.folder.has():
             return empty_frame(self.spark, self._stored_schema())
-        return self._load(self.path, self._stored_schema())
+        with batched_listing(self.spark) if self.partition_column else nullcontext():
+            return self._load(self.path, self._stored_schema())
 
     def _load(self, path: str, schema: StructType) -> DataFrame:
         options = _READ_OPTIONS[self.file_format]
-        with batched_listing(self.spark):
-            return self.spark.read.load(literal_path(path), self.file_format, schema, **options)
+        return self.spark.read.load(literal_path(path), self.file_format, schema, **options)
 
     def _writer(self, rows: DataFrame, partition_mode: str = "static") -> DataFrameWriter:
         # Prices rarely repeat, and trying to build dictionaries of them doubles the writing time.
@@ -198,38 +203,37 @@ class StateTable:
         return [int(name.removeprefix("_batch-")) for name in names]
 
 
-class MonthlyTable(Table):
-    """Minute rows partitioned by month, so that a change rewrites only the months it touches.
+class MinuteTable(Table):
+    """Minute rows partitioned by month or by day; a change rewrites only the periods it touches.
+
+    Days suit a large table that changes often. A table that exists already keeps its ``period``.
 
-    The new content of those months is first written to a staging folder and only then copied
-    over them. A change that is interrupted while copying is finished by the next one, which then
+    The new content of the periods is first written to a staging folder and only then copied over
+    them. A change that is interrupted while copying is finished by the next one, which then
     leaves the old staging folder in place.
     """
 
-    partition_column = "year_month"
-
-    @staticmethod
-    def month() -> Column:
-        """The partition that a minute row belongs to, as ``yyyyMM``."""
-        day = minute_date(F.col("timestamp_min"))
-        return (F.year(day) * 100 + F.month(day)).cast("long")
-
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to: at most twelve numbers per year."""
-        return [month for (month,) in rows.select(self.month()).distinct().collect()]
-
-    def read_months(self, months: Iterable[int]) -> DataFrame:
-        """The rows of some partitions; the others are not read."""
-        wanted = F.col(self.partition_column).isin(list(months))
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, period: Period = "month"
+    ) -> None:
+        super().__init__(spark, path, schema)
+        in_use = {name.partition("=")[0] for name in self.folder.entries()}
+        self.period = next((p for p in _PERIOD_COLUMNS if _PERIOD_COLUMNS[p] in in_use), period)
+        self.partition_column = _PERIOD_COLUMNS[self.period]
+
+    def read_periods_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the periods that ``rows`` fall in; the others are not read."""
+        periods = [number for (number,) in rows.select(self._period_number()).distinct().collect()]
+        wanted = F.col(self.partition_column).isin(periods)
         return self._scan().where(wanted).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the whole table."""
         self._check_replaceable()
-        self._write_months(rows, "static")
+        self._write_periods(rows, "static")
 
-    def rewrite_months(self, rows: DataFrame, change_id: str = "") -> None:
-        """Make ``rows`` the whole content of their months. They may be derived from this table."""
+    def rewrite_periods(self, rows: DataFrame, change_id: str = "") -> None:
+        """Make ``rows`` the whole content of their periods. They may be derived from this table."""
         self._check_replaceable()
         staged = f"{uuid.uuid4().hex}.{change_id}"
         self._writer(rows.select(self.schema.names)).save(f"{self.path}/_staged/{staged}")
@@ -237,12 +241,12 @@ class MonthlyTable(Table):
         self.folder.discard(f"_staged/{staged}")
 
     def apply_once(self, change_id: str, build: Callable[[], DataFrame]) -> None:
-        """Rewrite months with the rows from ``build``, unless that change was applied before."""
+        """Rewrite periods with the rows from ``build``, unless that change was applied before."""
         if not re.fullmatch(r"[\w-]+", change_id):
             raise ValueError(f"A change id holds only letters, digits, '_' and '-': {change_id!r}")
         self.finish_interrupted()
         if not self.folder.has(f"_applied/{change_id}"):
-            self.rewrite_months(build(), change_id)
+            self.rewrite_periods(build(), change_id)
 
     def finish_interrupted(self) -> None:
         """Complete a change that was staged but not fully copied."""
@@ -251,16 +255,22 @@ class MonthlyTable(Table):
                 self._copy_staged(staged)
 
     def _copy_staged(self, staged: str) -> None:
-        self._write_months(self._load(f"{self.path}/_staged/{staged}", self.schema), "dynamic")
+        self._write_periods(self._load(f"{self.path}/_staged/{staged}", self.schema), "dynamic")
         change_id = staged.partition(".")[2]
         if change_id:
             self.folder.touch(f"_applied/{change_id}")
         self.folder.touch(f"_staged/{staged}/_COPIED")
 
-    def _write_months(self, rows: DataFrame, partition_mode: str) -> None:
+    def _period_number(self) -> Column:
+        """The period of a minute row, as ``yyyyMM`` or ``yyyyMMdd``."""
+        day = minute_date(F.col("timestamp_min"))
+        month = F.year(day).cast("long") * 100 + F.month(day)
+        return month if self.period == "month" else month * 100 + F.dayofmonth(day)
+
+    def _write_periods(self, rows: DataFrame, partition_mode: str) -> None:
         # Rebalancing gathers small months and splits large ones over several tasks.
         arranged = (
-            rows.select(*self.schema.names, self.month().alias(self.partition_column))
+            rows.select(*self.schema.names, self._period_number().alias(self.partition_column))
             .hint("rebalance", self.partition_column)
             .sortWithinPartitions(self.partition_column, "symbol", "timestamp_min")
         )

@@ -8,7 +8,7 @@ from tickframe.jobs.warehouse import Warehouse, upsert_bars
 from tickframe.operators.skew import join_lookup
 from tickframe.operators.tick_files import new_files, parse_lines
 from tickframe.session import cached, materialize
-from tickframe.sources.tables import MonthlyTable
+from tickframe.sources.tables import MinuteTable
 from tickframe.sources.tick_store import TickStore
 from tickframe.streaming.runner import StreamRun
 
@@ -30,7 +30,7 @@ def watch_tick_files(store: TickStore, warehouse: Warehouse, run: StreamRun) ->
     return run.start(store.stream_lines(), load)
 
 
-def upsert_tick_stream(ticks: DataFrame, bars: MonthlyTable, run: StreamRun) -> StreamingQuery:
+def upsert_tick_stream(ticks: DataFrame, bars: MinuteTable, run: StreamRun) -> StreamingQuery:
     """Fold streamed ticks into a bar table. They may come in any order and however late."""
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
