@@ -1,9 +1,11 @@
 """Training rows against pandas, and the model by its accuracy on rows that it never saw.
 
-Boosting costs several Spark jobs per tree, so these tests grow short ensembles.
+MLlib runs several Spark jobs per tree, so the models that these tests save are short.
 """
 
+from dataclasses import replace
 from datetime import timedelta
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -13,16 +15,17 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.support import assert_same, per_symbol, to_pandas
 from tickframe.cli import main
-from tickframe.forecast import datasets, evaluation, scoring
+from tickframe.forecast import datasets, scoring, validation
+from tickframe.forecast.cells import BIN_COLUMNS, NoTrainingRows
 from tickframe.forecast.model import (
     Boosting,
-    NoTrainingRows,
     feature_importance,
     fit_forecaster,
     load_model,
     trees_until_stop,
 )
 from tickframe.jobs.feature_tables import indicator_table
+from tickframe.kernels.boosting import boosted_predictions
 from tickframe.plans import forecasts
 from tickframe.plans.live import fresh_run
 from tickframe.schemas import BAR_KEY
@@ -157,33 +160,69 @@ def test_patience_counts_trees_since_the_best_error():
 def test_no_training_rows(rows):
     with pytest.raises(NoTrainingRows):
         fit_forecaster(rows.limit(0))
-    assert evaluation.cross_validate(rows.limit(0)).isEmpty()
+    assert validation.cross_validate(rows.limit(0)).isEmpty()
 
 
-def test_validation_and_tuning(rows, labelled):
-    report = to_pandas(evaluation.cross_validate(rows, SHORT, fold_count=2))
-    for fold_no, fold in folds_of(labelled, 2).groupby("fold_no"):
-        train = fold.target[fold.fold_role == "train"]
-        validation = fold.target[fold.fold_role == "validation"]
+def test_ten_folds_at_full_settings(result, labelled):
+    report = result(forecasts.cross_validate_forecaster)
+    for fold_no, fold in folds_of(labelled, 10).groupby("fold_no"):
+        train, later = (fold.target[fold.fold_role == role] for role in ("train", "validation"))
         found = report.iloc[fold_no]
-        assert (found.train_rows, found.validation_rows) == (len(train), len(validation))
-        assert found.baseline_rmse**2 == pytest.approx(((validation - train.mean()) ** 2).mean())
+        assert (found.train_rows, found.validation_rows) == (len(train), len(later))
+        assert found.baseline_rmse**2 == pytest.approx(((later - train.mean()) ** 2).mean())
         assert found.rmse < found.baseline_rmse / 3
+    assert report.mean_rmse.tolist() == pytest.approx([report.rmse.mean()] * 10)
 
+
+def test_a_large_fold_reports_the_error_of_a_model_fitted_to_it(rows, monkeypatch):
+    monkeypatch.setattr(validation, "SMALL_FOLD_CELLS", 0)
+    report = to_pandas(validation.cross_validate(rows, SHORT, fold_count=2))
     role = datasets.fold_role(1, 2)
     refitted = fit_forecaster(rows.where(role == "train"), SHORT)
     scored = to_pandas(scoring.predict(rows.where(role == "validation"), refitted))
     assert report.rmse[1] == pytest.approx(errors_of(scored, "predicted_close").rmse)
 
+
+def test_small_and_large_folds_grow_the_same_trees_from_the_same_rows(spark, monkeypatch):
+    random, count = np.random.default_rng(8), 3000
+    rows = pd.DataFrame(random.uniform(1, 9, (count, 5)), columns=FEATURES)
+    rows["target"] = rows.ema_50 * rows.open_price + rows.min_price + random.normal(size=count)
+    rows = rows.assign(row_no=rows.index + 1, split="train", train_rows=count)
+    rows = spark.createDataFrame(rows)
+    unsampled = replace(SHORT, subsample=1.0)
+
+    fitted = fit_forecaster(rows, unsampled).transform(rows.where("row_no % 10 != 0"))
+    cells = to_pandas(fitted.select(*BIN_COLUMNS, F.col("target").cast("float"), "prediction"))
+    inputs = cells[BIN_COLUMNS].to_numpy().T, cells.target.to_numpy(float), np.ones(len(cells))
+    stages = boosted_predictions(*inputs, SHORT.max_depth, SHORT.learning_rate, 1.0, SHORT.seed)
+    *_, final = islice(stages, SHORT.tree_count)
+    np.testing.assert_allclose(final, cells.prediction, rtol=1e-9)
+
+    # Features tie in a node of very few rows, and which one wins decides where an unseen row goes.
+    side_by_side = to_pandas(validation.cross_validate(rows, unsampled, fold_count=2))
+    monkeypatch.setattr(validation, "SMALL_FOLD_CELLS", 0)
+    across_cluster = validation.cross_validate(rows, unsampled, fold_count=2)
+    assert_same(across_cluster, side_by_side, "fold_no", rtol=1e-3)
+
+
+def test_tuning_marks_the_first_of_the_best_trials(rows):
     stump = Boosting(tree_count=1, max_depth=1)
-    trials = to_pandas(evaluation.tune(rows, [stump, SHORT, SHORT], fold_count=2))
+    trials = to_pandas(validation.tune(rows, [stump, SHORT, SHORT], fold_count=2))
     assert trials.is_best.tolist() == [False, True, False]
-    assert trials.mean_rmse[1] == pytest.approx(report.mean_rmse[0])
+    alone = to_pandas(validation.cross_validate(rows, SHORT, fold_count=2))
+    assert trials.mean_rmse[1] == pytest.approx(alone.mean_rmse[0])
+
+
+def test_ten_trials_at_full_settings(result):
+    trials = result(forecasts.tune_forecaster)
+    assert trials.trial_no.tolist() == list(range(1, 11))
+    assert trials[trials.is_best].mean_rmse.tolist() == [trials.mean_rmse.min()]
+    assert (trials.mean_rmse < trials.baseline_rmse / 3).all()
 
 
 def test_trials_are_distinct_repeatable_and_in_range():
-    trials = evaluation.draw_trials()
-    assert trials == evaluation.draw_trials() and len(set(trials)) == 10
+    trials = validation.draw_trials()
+    assert trials == validation.draw_trials() and len(set(trials)) == 10
     for trial in trials:
         assert 100 <= trial.tree_count <= 300 and 0.01 <= trial.learning_rate <= 0.1
         assert 3 <= trial.max_depth <= 5 and 0.7 <= trial.subsample <= 0.9

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.forecast import evaluation, scoring
+from tickframe.forecast import scoring, validation
 from tickframe.forecast.datasets import TRAINING_CUTOFF, training_set
 from tickframe.forecast.model import Boosting, load_model
 from tickframe.jobs import feature_tables, loader, reports
@@ -119,7 +119,7 @@ def train(spark: SparkSession, options: Namespace) -> None:
 def tune(spark: SparkSession, options: Namespace) -> None:
     """Score random settings of the forecaster on time folds."""
     rows = training_set(_indicators(spark, options), options.cutoff)
-    save_table(evaluation.tune(rows, evaluation.draw_trials(options.trials)), options.output)
+    save_table(validation.tune(rows, validation.draw_trials(options.trials)), options.output)
 
 
 def score(spark: SparkSession, options: Namespace) -> None:

@@ -1,0 +1,109 @@
+"""Reducing labelled rows to weighted cells, so that boosting does not rescan them.
+
+Boosting passes over its input once per tree level, several hundred times in all. Trees see only
+the bin of each feature, though, and under squared error the rows of one combination of bins act
+as a single row with their mean target and their count as its weight. One aggregation makes these
+cells, and all later passes read the far smaller cell table.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, SQLTransformer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickframe.forecast.datasets import FEATURES
+from tickframe.functions.frames import running, whole
+from tickframe.session import materialize
+
+FEATURE_BINS = 256
+BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
+# Training rows are dealt into lots. One is held out for early stopping, and each tree's random
+# sample takes or leaves the other lots of a cell separately.
+LOTS = 10
+HELD_OUT_LOT = 0
+
+# Bin edges lie on a grid with this relative step, for all prices above the smallest.
+_GRID_STEP = 1e-4
+_SMALLEST_PRICE = 1e-12
+_SCALED = [f"{name}_scaled" for name in FEATURES]
+
+
+class NoTrainingRows(ValueError):
+    """There is nothing to fit a model to."""
+
+
+@dataclass(frozen=True)
+class TrainingCells:
+    """Training rows as a ``table`` of ``size`` cells, and the scaler and bins fitted to them."""
+
+    encoder: PipelineModel
+    table: DataFrame
+    size: int
+
+
+def training_cells(rows: DataFrame) -> TrainingCells:
+    """Fit the scaler and the bins to rows of a ``training_set`` and reduce the rows to cells."""
+    encoder = _fit_encoder(rows)
+    cells = to_cells(rows, encoder, lot=F.col("row_no") % LOTS)
+    # Single precision hides the order of summation, whose last bits could decide between splits.
+    table = materialize(cells.withColumn("target", F.col("target").cast("float").cast("double")))
+    return TrainingCells(encoder, table, table.count())
+
+
+def to_cells(rows: DataFrame, encoder: PipelineModel, lot: Column) -> DataFrame:
+    """Per combination of bins and ``lot``: mean ``target``, its ``variance`` and a ``weight``."""
+    # Without their metadata, bin numbers count as ordered values and not as categories.
+    ordinal = [F.col(name).alias(name, metadata={"ordinal": True}) for name in BIN_COLUMNS]
+    return (
+        encoder.transform(rows)
+        .groupBy(*ordinal, lot.alias("lot"))
+        .agg(
+            F.avg("target").alias("target"),
+            F.var_pop("target").alias("variance"),
+            F.count("*").cast("double").alias("weight"),
+        )
+    )
+
+
+def _fit_encoder(rows: DataFrame) -> PipelineModel:
+    """A z-score scaler and quantile bins of its output.
+
+    MLlib's own scaler works on vectors, which ``Bucketizer`` cannot take.
+    """
+    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
+    if moments[0][0] is None:
+        raise NoTrainingRows("There are no training rows after the cutoff")
+    scores, splits = [], []
+    for name, scaled, (mean, deviation), edges in zip(FEATURES, _SCALED, moments, _bin_edges(rows)):
+        deviation = deviation or 1.0
+        scores.append(f"({name} - ({mean!r}D)) / {deviation!r}D AS {scaled}")
+        splits.append([-math.inf, *sorted({(edge - mean) / deviation for edge in edges}), math.inf])
+    scaler = SQLTransformer(statement=f"SELECT *, {', '.join(scores)} FROM __THIS__")
+    bins = Bucketizer(inputCols=_SCALED, outputCols=BIN_COLUMNS, splitsArray=splits)
+    return PipelineModel([scaler, bins])
+
+
+def _bin_edges(rows: DataFrame) -> list[list[float]]:
+    """Per feature, the upper edges of bins that hold about equally many rows.
+
+    They come from exact counts on a fine logarithmic grid of prices. A quantile sketch would make
+    the bins, and so the model, depend on how the rows happen to be partitioned.
+    """
+    grid_no = F.rint(F.signum("price") * F.log1p(F.abs("price") / _SMALLEST_PRICE) / _GRID_STEP)
+    top = (F.max("grid_no") + 0.5) * _GRID_STEP
+    ascending = Window.partitionBy("feature_no").orderBy("grid_no")
+    rows_below = F.sum("count").over(running(ascending)) - F.col("count")
+    bin_no = F.floor(rows_below * FEATURE_BINS / F.sum("count").over(whole(ascending)))
+    edges = (
+        rows.select(F.posexplode(F.array(*FEATURES)).alias("feature_no", "price"))
+        .groupBy("feature_no", grid_no.alias("grid_no"))
+        .count()
+        .withColumn("bin_no", bin_no)
+        .groupBy("feature_no", "bin_no")
+        .agg((F.signum(top) * F.expm1(F.abs(top)) * _SMALLEST_PRICE).alias("edge"))
+        .collect()
+    )
+    return [[row.edge for row in edges if row.feature_no == no] for no in range(len(FEATURES))]

@@ -1,53 +1,11 @@
-"""Error metrics, validation on expanding time folds and a search over the model's settings."""
+"""Error metrics of forecasts."""
 
-import math
-import random
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
-from operator import attrgetter
-from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.forecast.datasets import fold_role, is_training
-from tickframe.forecast.model import Boosting, TrainingCells, boost, training_cells
 from tickframe.functions.numeric import nan_to_null, percent_of, ratio, varies
-from tickframe.schemas import BOOLEAN, DOUBLE, INT, LONG, struct_of
-from tickframe.session import local_frame, map_concurrently, materialize
-
-FOLD_ERRORS = struct_of(
-    fold_no=INT,
-    train_rows=LONG,
-    validation_rows=LONG,
-    rmse=DOUBLE,
-    mean_rmse=DOUBLE,
-    baseline_rmse=DOUBLE,
-)
-TRIAL_ERRORS = struct_of(
-    trial_no=INT,
-    tree_count=INT,
-    learning_rate=DOUBLE,
-    max_depth=INT,
-    subsample=DOUBLE,
-    mean_rmse=DOUBLE,
-    baseline_rmse=DOUBLE,
-    is_best=BOOLEAN,
-)
-
-
-@dataclass(frozen=True)
-class _Fold:
-    cells: TrainingCells
-    validation: DataFrame
-    train_rows: int
-    validation_rows: int
-    baseline_rmse: float
-
-    def rmse(self, settings: Boosting) -> float:
-        trees, useful = boost(self.cells, settings)
-        return math.sqrt(trees.evaluateEachIteration(self.validation, "squared")[useful - 1])
 
 
 def regression_metrics(
@@ -64,73 +22,3 @@ def regression_metrics(
         F.when(varies("target"), 1 - ratio(F.avg(error * error), variance)).alias("r2"),
     )
     return nan_to_null(metrics)
-
-
-def cross_validate(
-    rows: DataFrame, settings: Boosting = Boosting(), fold_count: int = 10
-) -> DataFrame:
-    """Each fold's validation error for a model fitted afresh to that fold of a ``training_set``.
-
-    ``baseline_rmse`` is the error of always predicting the fold's mean training target.
-    """
-    folds = _prepare_folds(rows, fold_count)
-    errors = map_concurrently(rows.sparkSession, lambda fold: fold.rmse(settings), folds)
-    report = [
-        (fold_no, fold.train_rows, fold.validation_rows, rmse, fmean(errors), fold.baseline_rmse)
-        for fold_no, (fold, rmse) in enumerate(zip(folds, errors))
-    ]
-    return local_frame(rows.sparkSession, report, FOLD_ERRORS)
-
-
-def draw_trials(count: int = 10, seed: int = 42) -> list[Boosting]:
-    """A repeatable random choice of settings; the learning rate is uniform on a log scale."""
-    draw = random.Random(seed)
-    return [
-        Boosting(
-            tree_count=draw.randint(100, 300),
-            learning_rate=10 ** draw.uniform(-2, -1),
-            max_depth=draw.randint(3, 5),
-            subsample=draw.uniform(0.7, 0.9),
-        )
-        for _ in range(count)
-    ]
-
-
-def tune(rows: DataFrame, trials: Sequence[Boosting], fold_count: int = 5) -> DataFrame:
-    """Each trial's mean validation error on a ``training_set``, with the least one marked."""
-    spark, folds = rows.sparkSession, _prepare_folds(rows, fold_count)
-    if not folds:
-        return local_frame(spark, [], TRIAL_ERRORS)
-    fits = list(product(trials, folds))
-    errors = map_concurrently(spark, lambda fit: fit[1].rmse(fit[0]), fits)
-    means = [fmean(errors[start : start + fold_count]) for start in range(0, len(fits), fold_count)]
-    best, baseline = means.index(min(means)), fmean(fold.baseline_rmse for fold in folds)
-    searched = attrgetter("tree_count", "learning_rate", "max_depth", "subsample")
-    report = [
-        (index + 1, *searched(trial), means[index], baseline, index == best)
-        for index, trial in enumerate(trials)
-    ]
-    return local_frame(spark, report, TRIAL_ERRORS)
-
-
-def _prepare_folds(rows: DataFrame, fold_count: int) -> list[_Fold]:
-    """Encode each fold once, from its own training rows, for any number of fits."""
-    rows = materialize(rows.where(is_training() & (F.col("train_rows") > fold_count)))
-
-    def prepare(fold_no: int) -> _Fold:
-        role = fold_role(fold_no, fold_count)
-        by_role = rows.groupBy(role).agg(F.count("*"), F.avg("target"), F.var_pop("target"))
-        moments = {name: values for name, *values in by_role.collect()}
-        train_rows, train_mean, _ = moments["train"]
-        validation_rows, mean, variance = moments["validation"]
-        cells = training_cells(rows.where(role == "train"))
-        validation = cells.encoder.transform(rows.where(role == "validation"))
-        return _Fold(
-            cells,
-            validation.withColumn("weight", F.lit(1.0)),
-            train_rows,
-            validation_rows,
-            baseline_rmse=math.sqrt(variance + (mean - train_mean) ** 2),
-        )
-
-    return [] if rows.isEmpty() else map_concurrently(rows.sparkSession, prepare, range(fold_count))

@@ -1,42 +1,29 @@
-"""Fitting, saving and loading the forecaster: a pipeline of scaler, bins and boosted trees.
-
-Boosting passes over its input once per tree level, several hundred times in all. Trees see only
-the bin of each feature, though, and under squared error the rows of one combination of bins act
-as a single row with their mean target and their count as its weight. The rows are therefore
-reduced to such cells in one aggregation, and all later passes read the far smaller cell table.
-"""
+"""Fitting, saving and loading the forecaster: an MLlib pipeline of scaler, bins and trees."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.forecast.cells import (
+    BIN_COLUMNS,
+    FEATURE_BINS,
+    HELD_OUT_LOT,
+    TrainingCells,
+    training_cells,
+)
 from tickframe.forecast.datasets import FEATURES
-from tickframe.functions.frames import running, whole
 from tickframe.schemas import DOUBLE, INT, STRING, struct_of
 from tickframe.session import local_frame, materialize
 
-FEATURE_BINS = 256
 IMPORTANCE = struct_of(feature=STRING, feature_no=INT, importance=DOUBLE, importance_rank=INT)
 
-# Rows are dealt into this many lots. One lot is held out for early stopping, and each tree's
-# random sample takes or leaves the other lots of a cell separately.
-_LOTS = 10
 _CELLS_PER_TASK = 50_000
-# Bin edges lie on a grid with this relative step, for all prices above the smallest.
-_GRID_STEP = 1e-4
-_SMALLEST_PRICE = 1e-12
-_SCALED = [f"{name}_scaled" for name in FEATURES]
-_BINNED = [f"{name}_bin" for name in FEATURES]
-
-
-class NoTrainingRows(ValueError):
-    """There is nothing to fit a model to."""
 
 
 @dataclass(frozen=True)
@@ -51,56 +38,32 @@ class Boosting:
     patience: int = 10
 
 
-@dataclass(frozen=True)
-class TrainingCells:
-    """Training rows as weighted cells, with the scaler and bins that were fitted to them."""
-
-    encoder: PipelineModel
-    fitting: DataFrame
-    held_out: DataFrame
-
-
 def fit_forecaster(rows: DataFrame, settings: Boosting = Boosting()) -> PipelineModel:
     """Fit one model to all of ``rows``, which come from ``training_set``."""
     cells = training_cells(rows)
     trees, useful = boost(cells, settings)
     if useful < settings.tree_count:
         # MLlib cannot shorten an ensemble, but the same seed grows the same first trees again.
-        trees = _regressor(replace(settings, tree_count=useful)).fit(cells.fitting)
-    return PipelineModel([*cells.encoder.stages, trees])
-
-
-def training_cells(rows: DataFrame) -> TrainingCells:
-    """Fit the scaler and the bins to ``rows`` and reduce the rows to cells."""
-    scaler, bins = _fit_encoding(rows)
-    assembler = VectorAssembler(inputCols=_BINNED, outputCol="features")
-    key = [*_BINNED, "lot"]
-    # Without their metadata, bin numbers count as ordered values and not as categories.
-    ordinal = [F.col(name).alias(name, metadata={"ordinal": True}) for name in _BINNED]
-    # Single precision hides the order of summation, whose last bits could decide between splits.
-    target = F.avg("target").cast("float").cast("double")
-    cells = materialize(
-        bins.transform(scaler.transform(rows))
-        .groupBy(*ordinal, (F.col("row_no") % _LOTS).alias("lot"))
-        .agg(target.alias("target"), F.count("*").cast("double").alias("weight"))
-    )
-    # A fixed layout makes the seeded samples repeatable.
-    tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
-    arranged = assembler.transform(cells.repartition(tasks, *key).sortWithinPartitions(key))
-    fitting, held_out = (
-        materialize(arranged.where(is_in_part).select("features", "target", "weight"))
-        for is_in_part in (F.col("lot") != 0, F.col("lot") == 0)
-    )
-    return TrainingCells(PipelineModel([scaler, bins, assembler]), fitting, held_out)
+        trees, _ = boost(cells, replace(settings, tree_count=useful))
+    return PipelineModel([*cells.encoder.stages, _assembler(), trees])
 
 
 def boost(cells: TrainingCells, settings: Boosting) -> tuple[GBTRegressionModel, int]:
     """Grow all trees, and count those that come before the early stop."""
-    trees = _regressor(settings).fit(cells.fitting)
-    if cells.held_out.isEmpty():
+    key, is_held_out = [*BIN_COLUMNS, "lot"], F.col("lot") == HELD_OUT_LOT
+    # A fixed layout makes the seeded samples repeatable.
+    tasks = math.ceil(cells.size / _CELLS_PER_TASK)
+    arranged = cells.table.where(~is_held_out).repartition(tasks, *key).sortWithinPartitions(key)
+    fitting = materialize(_assembler().transform(arranged).select("features", "target", "weight"))
+    trees, held_out = _regressor(settings).fit(fitting), cells.table.where(is_held_out)
+    if held_out.isEmpty():
         return trees, settings.tree_count
-    errors = trees.evaluateEachIteration(cells.held_out, "squared")
-    return trees, trees_until_stop(list(errors), settings.patience)
+    return trees, trees_until_stop(errors_by_tree(trees, held_out), settings.patience)
+
+
+def errors_by_tree(trees: GBTRegressionModel, cells: DataFrame) -> list[float]:
+    """The weighted mean squared error on ``cells`` after each tree."""
+    return list(trees.evaluateEachIteration(_assembler().transform(cells), "squared"))
 
 
 def trees_until_stop(errors: Sequence[float], patience: int) -> int:
@@ -132,46 +95,8 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/pipeline")
 
 
-def _fit_encoding(rows: DataFrame) -> tuple[SQLTransformer, Bucketizer]:
-    """A z-score scaler and quantile bins of its output.
-
-    MLlib's own scaler works on vectors, which ``Bucketizer`` cannot take.
-    """
-    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
-    if moments[0][0] is None:
-        raise NoTrainingRows("There are no training rows after the cutoff")
-    scores, splits = [], []
-    for name, scaled, (mean, deviation), edges in zip(FEATURES, _SCALED, moments, _bin_edges(rows)):
-        deviation = deviation or 1.0
-        scores.append(f"({name} - ({mean!r}D)) / {deviation!r}D AS {scaled}")
-        splits.append([-math.inf, *sorted({(edge - mean) / deviation for edge in edges}), math.inf])
-    return (
-        SQLTransformer(statement=f"SELECT *, {', '.join(scores)} FROM __THIS__"),
-        Bucketizer(inputCols=_SCALED, outputCols=_BINNED, splitsArray=splits),
-    )
-
-
-def _bin_edges(rows: DataFrame) -> list[list[float]]:
-    """Per feature, the upper edges of bins that hold about equally many rows.
-
-    They come from exact counts on a fine logarithmic grid of prices. A quantile sketch would make
-    the bins, and so the model, depend on how the rows happen to be partitioned.
-    """
-    grid_no = F.rint(F.signum("price") * F.log1p(F.abs("price") / _SMALLEST_PRICE) / _GRID_STEP)
-    top = (F.max("grid_no") + 0.5) * _GRID_STEP
-    ascending = Window.partitionBy("feature_no").orderBy("grid_no")
-    rows_below = F.sum("count").over(running(ascending)) - F.col("count")
-    bin_no = F.floor(rows_below * FEATURE_BINS / F.sum("count").over(whole(ascending)))
-    edges = (
-        rows.select(F.posexplode(F.array(*FEATURES)).alias("feature_no", "price"))
-        .groupBy("feature_no", grid_no.alias("grid_no"))
-        .count()
-        .withColumn("bin_no", bin_no)
-        .groupBy("feature_no", "bin_no")
-        .agg((F.signum(top) * F.expm1(F.abs(top)) * _SMALLEST_PRICE).alias("edge"))
-        .collect()
-    )
-    return [[row.edge for row in edges if row.feature_no == no] for no in range(len(FEATURES))]
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=BIN_COLUMNS, outputCol="features")
 
 
 def _regressor(settings: Boosting) -> GBTRegressor:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.forecast.datasets import TRAINING_CUTOFF, is_training, training_set
-from tickframe.forecast.evaluation import cross_validate, regression_metrics
+from tickframe.forecast.evaluation import regression_metrics
 from tickframe.forecast.model import (
     Boosting,
     feature_importance,
@@ -15,6 +15,7 @@ from tickframe.forecast.model import (
     save_model,
 )
 from tickframe.forecast.scoring import predict
+from tickframe.forecast.validation import cross_validate
 from tickframe.jobs.feature_tables import indicator_table
 from tickframe.schemas import DOUBLE, LONG, STRING, struct_of
 from tickframe.session import materialize

@@ -1,0 +1,52 @@
+"""The boosting of MLlib's ``GBTRegressor`` on a table of weighted cells that fits one task."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+
+def boosted_predictions(
+    bins: np.ndarray,
+    target: np.ndarray,
+    weight: np.ndarray,
+    depth: int,
+    learning_rate: float,
+    subsample: float,
+    seed: int,
+) -> Iterator[np.ndarray]:
+    """Every cell's prediction after each further tree. Cells of weight 0 are only predicted.
+
+    ``bins`` has one row per feature. As in MLlib, the first tree counts in full.
+    """
+    fitted, random = weight > 0, np.random.default_rng(seed)
+    levels = [np.unique(feature[fitted]) for feature in bins]
+    codes = np.array([np.searchsorted((x[1:] + x[:-1]) / 2, row) for x, row in zip(levels, bins)])
+    prediction, step = np.zeros(len(target)), 1.0
+    while True:
+        sample = weight.copy()
+        sample[fitted] *= random.random(fitted.sum()) < subsample
+        prediction = prediction + step * _tree_values(codes, target - prediction, sample, depth)
+        step = learning_rate
+        yield prediction
+
+
+def _tree_values(
+    codes: np.ndarray, residual: np.ndarray, weight: np.ndarray, depth: int
+) -> np.ndarray:
+    """Grow one least-squares tree level by level, and give each cell the mean of its leaf."""
+    (features, cells), width = codes.shape, codes.max() + 1
+    node, weighted = np.zeros(cells, int), weight * residual
+    for level in range(depth):
+        shape = (2**level, features, width)
+        slots = ((node * features + np.arange(features)[:, None]) * width + codes).ravel()
+        left_rows, left_sum = (
+            np.bincount(slots, np.tile(values, features), np.prod(shape)).reshape(shape).cumsum(2)
+            for values in (weight, weighted)
+        )
+        right_rows, right_sum = left_rows[..., -1:] - left_rows, left_sum[..., -1:] - left_sum
+        fit = left_sum**2 / np.maximum(left_rows, 1) + right_sum**2 / np.maximum(right_rows, 1)
+        fit = np.where((left_rows > 0) & (right_rows > 0), fit, -1).reshape(2**level, -1)
+        feature, cut = np.divmod(fit.argmax(axis=1), width)
+        cut[fit.max(axis=1) < 0] = width
+        node = 2 * node + (codes[feature[node], np.arange(cells)] > cut[node])
+    return (np.bincount(node, weighted) / np.maximum(np.bincount(node, weight), 1))[node]

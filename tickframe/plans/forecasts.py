@@ -4,7 +4,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.forecast import datasets, evaluation, model, scoring
+from tickframe.forecast import datasets, evaluation, model, scoring, validation
+from tickframe.forecast.cells import NoTrainingRows
 from tickframe.forecast.datasets import FEATURES
 from tickframe.jobs import training
 from tickframe.jobs.feature_tables import build_indicator_table
@@ -52,19 +53,19 @@ def last_close_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecaster's error on each of ten expanding time folds."""
-    return evaluation.cross_validate(_labelled_rows(spark, data_dir))
+    return validation.cross_validate(_labelled_rows(spark, data_dir))
 
 
 def tune_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten settings of the forecaster, each scored on five time folds."""
-    return evaluation.tune(_labelled_rows(spark, data_dir), evaluation.draw_trials())
+    return validation.tune(_labelled_rows(spark, data_dir), validation.draw_trials())
 
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the dataset's model anew, and give its prediction for every labelled row."""
     try:
         return _train(spark, data_dir, _model_folder(spark, data_dir))
-    except model.NoTrainingRows:
+    except NoTrainingRows:
         return empty_frame(spark, training.PREDICTIONS)
 
 
@@ -72,7 +73,7 @@ def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's RMSE, MAE, MAPE and R-squared on the training and the test rows."""
     try:
         predictions = scoring.predict(_labelled_rows(spark, data_dir), saved_model(spark, data_dir))
-    except model.NoTrainingRows:
+    except NoTrainingRows:
         predictions = empty_frame(spark, training.PREDICTIONS)
     return evaluation.regression_metrics(predictions, ["split"])
 
