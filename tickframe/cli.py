@@ -14,13 +14,14 @@ from tickframe.jobs import feature_tables, loader, reports
 from tickframe.jobs.json_export import convert_json_dumps
 from tickframe.jobs.training import train_forecaster
 from tickframe.jobs.warehouse import Warehouse, tick_table
-from tickframe.operators import daily_indicators, resample
+from tickframe.operators import daily_indicators, feed, resample
 from tickframe.operators.bars import ANALYSIS_RANGE, TimeRange
+from tickframe.operators.live_windows import WINDOW_ROWS
 from tickframe.schemas import DATE, FORECAST_REQUESTS, INDICATOR_TABLE, MINUTE_BARS, struct_of
 from tickframe.session import build_session, local_frame
 from tickframe.sources.collector_files import read_json_dumps, stream_live_bars, stream_messages
 from tickframe.sources.dataset import read_parquet
-from tickframe.sources.tables import save_table
+from tickframe.sources.tables import BatchLog, Snapshot, save_table
 from tickframe.sources.tick_store import TickStore
 from tickframe.streaming import collector, loading, monitor
 from tickframe.streaming.runner import StreamRun
@@ -42,6 +43,12 @@ _LOCATIONS = {
     "checkpoint": "folder in which the stream keeps its progress",
     "output": "folder for the results",
 }
+_FEED_TABLES = {
+    "trades": (collector.log_trades, BatchLog, feed.FEED_TRADES),
+    "samples": (collector.log_hourly_samples, BatchLog, feed.TRADE_SAMPLES),
+    "latest": (collector.track_latest_trades, Snapshot, feed.LATEST_TRADES),
+    "opening": (collector.track_opening_prices, Snapshot, feed.OPENING_PRICES),
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -146,6 +153,13 @@ def feed_bars(spark: SparkSession, options: Namespace) -> None:
     job.start(stream_messages(spark, options.messages), _run(options)).awaitTermination()
 
 
+def track_feed(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of the feed's trades, hourly samples, latest trades or opening prices."""
+    start, table_kind, schema = _FEED_TABLES[options.table]
+    table = table_kind(spark, options.output, schema)
+    start(stream_messages(spark, options.messages), table, _run(options)).awaitTermination()
+
+
 def monitor_bars(spark: SparkSession, options: Namespace) -> None:
     """Keep features, progress and, given a model, forecasts for every 50 live bars."""
     sinks: list[monitor.WindowSink] = [
@@ -159,7 +173,7 @@ def monitor_bars(spark: SparkSession, options: Namespace) -> None:
         sinks.append(monitor.ForecastLog(spark, f"{options.output}/forecasts", model))
         sinks.append(monitor.ForecastTimeline(spark, f"{options.output}/timeline", model))
     bars = stream_live_bars(spark, options.live_bars)
-    monitor.monitor_live_bars(bars, sinks, _run(options)).awaitTermination()
+    monitor.monitor_live_bars(bars, sinks, _run(options), options.window).awaitTermination()
 
 
 def convert_json(spark: SparkSession, options: Namespace) -> None:
@@ -239,7 +253,10 @@ def _parser() -> ArgumentParser:
     collecting = add(collect, "messages", "output", "checkpoint")
     collecting.add_argument("--zone", default="UTC", help="time zone of the readable times")
     add(feed_bars, "messages", "output", "checkpoint")
+    tracking = add(track_feed, "messages", "output", "checkpoint")
+    tracking.add_argument("table", choices=_FEED_TABLES)
     monitoring = add(monitor_bars, "live-bars", "output", "checkpoint")
     monitoring.add_argument("--model", help=_LOCATIONS["model"])
+    monitoring.add_argument("--window", type=int, default=WINDOW_ROWS, help="bars per window")
     add(convert_json, "dumps", "output")
     return parser

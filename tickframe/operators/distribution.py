@@ -39,6 +39,7 @@ def return_histogram(daily: DataFrame, bins: int = 50) -> DataFrame:
     low, bin_no = F.col("low"), F.col("bin_no")
     width = (F.col("high") - low) / bins
     place = F.floor((F.col("value") - low) / width + _EDGE_SLACK) + 1
+    # The counts of a series are gathered into a map of at most ``bins`` entries.
     counts = (
         _varying_returns(daily)
         .withColumn("bin_no", F.least(place, F.lit(bins)).cast("int"))

@@ -105,16 +105,17 @@ def window_features(windows: DataFrame) -> DataFrame:
     """The last bar of every full window, with indicators of the window's opens.
 
     Live bars have no close or low, so the opens stand in for both. The exponential average starts
-    anew in each window and passes over nulls; the mean and the band need every open.
+    anew in each window and passes over nulls; the mean and the band need all of the last 50 opens.
     """
     opens, mean = F.col("bars.open_price"), F.col("sma_50")
+    recent = F.when(F.size(opens) >= BAND_ROWS, F.slice(opens, -BAND_ROWS, BAND_ROWS))
     present, rate, zero = F.array_compact(opens), 2 / (EMA_SPAN + 1), F.lit(0.0)
     ema = F.aggregate(present, F.get(present, 0), lambda level, x: level + rate * (x - level))
-    squares = F.aggregate(opens, zero, lambda total, x: total + (x - mean) ** 2)
+    squares = F.aggregate(recent, zero, lambda total, x: total + (x - mean) ** 2)
     features = (
         windows.where("is_full")
         .withColumn("last_bar", F.element_at("bars", -1))
-        .withColumn("sma_50", F.aggregate(opens, zero, lambda total, x: total + x) / F.size(opens))
+        .withColumn("sma_50", F.aggregate(recent, zero, lambda total, x: total + x) / BAND_ROWS)
         .select(
             *WINDOW_KEY.names,
             "last_bar.*",
@@ -122,7 +123,7 @@ def window_features(windows: DataFrame) -> DataFrame:
             mean,
             ema.alias("ema_50"),
             mean.alias("bb_middle"),
-            (mean + BAND_DEVIATIONS * F.sqrt(squares / (F.size(opens) - 1))).alias("bb_upper"),
+            (mean + BAND_DEVIATIONS * F.sqrt(squares / (BAND_ROWS - 1))).alias("bb_upper"),
         )
     )
     return nan_to_null(features.select(WINDOW_FEATURES.names))

@@ -223,6 +223,7 @@ class MinuteTable(Table):
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods that ``rows`` fall in; the others are not read."""
+        # The list is bounded by the calendar, however many rows there are.
         periods = [number for (number,) in rows.select(self._period_number()).distinct().collect()]
         wanted = F.col(self.partition_column).isin(periods)
         return self._scan().where(wanted).select(self.schema.names)

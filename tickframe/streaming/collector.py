@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,10 @@ class MinuteBarBuilder:
     future would make it drop good ones. ``set_aside`` counts the late trades of each batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, allowed_delay: timedelta = feed.ALLOWED_DELAY
+    ) -> None:
+        self.allowed_delay = allowed_delay
         self.finished = BatchLog(spark, f"{folder}/finished", MINUTE_BARS, "csv")
         self.unfinished = StateTable(spark, f"{folder}/unfinished", feed.TRADE_TIME_BARS)
         self.set_aside = BatchLog(spark, f"{folder}/set_aside", _SYMBOL_COUNTS)
@@ -80,19 +84,20 @@ class MinuteBarBuilder:
         return self.finished.read().union(self.unfinished.read().select(MINUTE_BARS.names))
 
     def _build(self, batch: DataFrame, batch_no: int) -> None:
+        is_timely = feed.is_timely(self.allowed_delay)
+        still_to_come = feed.earliest_timely(F.max("received_at"), self.allowed_delay)
         with cached(batch) as trades:
-            earliest = feed.earliest_timely(F.max("received_at"))
             first_open_minute, late_count = trades.agg(
-                floor_div(earliest, MILLIS_PER_MINUTE), F.count_if(~feed.is_timely())
+                floor_div(still_to_come, MILLIS_PER_MINUTE), F.count_if(~is_timely)
             ).first()
             if late_count:
                 logger.warning("Batch %d: set aside %d trades", batch_no, late_count)
-                late = trades.where(~feed.is_timely())
-                self.set_aside.append(batch_no, late.groupBy("symbol").count())
+                self.set_aside.append(batch_no, trades.where(~is_timely).groupBy("symbol").count())
 
+            # A batch without trades has no clock and finishes nothing.
             is_finished = (F.col("timestamp_min") < F.lit(first_open_minute)).eqNullSafe(True)
-            timely = trades.where(feed.is_timely())
-            with cached(feed.trade_time_bars(timely, self.unfinished.before(batch_no))) as bars:
+            earlier = self.unfinished.before(batch_no)
+            with cached(feed.trade_time_bars(trades.where(is_timely), earlier)) as bars:
                 self.finished.append(batch_no, bars.where(is_finished))
                 self.unfinished.store(batch_no, bars.where(~is_finished))
 

@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.forecast.scoring import score_requests, timeline_points
 from tickframe.operators import live_windows
+from tickframe.operators.live_windows import WINDOW_ROWS
 from tickframe.operators.skew import last_n_per_key, last_per_key
 from tickframe.schemas import DOUBLE, INT, STRING, struct_of
-from tickframe.session import cached
+from tickframe.session import cached, map_concurrently
 from tickframe.sources.tables import BatchLog, Snapshot, StateTable
 from tickframe.streaming.runner import BatchStep, StreamRun
 
@@ -34,6 +35,7 @@ class WindowBatch:
     number: int
     windows: DataFrame
     state: DataFrame
+    window_rows: int
 
     def features(self) -> DataFrame:
         """The features of the windows that this batch finished."""
@@ -92,7 +94,7 @@ class ProgressTable(Snapshot):
         super().__init__(spark, path, live_windows.WINDOW_PROGRESS)
 
     def update(self, batch: WindowBatch) -> None:
-        self.replace(live_windows.window_progress(batch.state))
+        self.replace(live_windows.window_progress(batch.state, batch.window_rows))
 
 
 class LatestFeatures(StateTable):
@@ -102,7 +104,7 @@ class LatestFeatures(StateTable):
         super().__init__(spark, path, _LATEST)
 
     def update(self, batch: WindowBatch) -> None:
-        sized = batch.features().withColumn("batch_size", F.lit(live_windows.WINDOW_ROWS))
+        sized = batch.features().withColumn("batch_size", F.lit(batch.window_rows))
         self.merge(batch.number, sized, lambda rows: last_per_key(rows, ["symbol"], ["batch_id"]))
 
 
@@ -126,22 +128,24 @@ class ForecastTimeline(StateTable):
         return timeline_points(super().read())
 
 
-def window_step(spark: SparkSession, sinks: Sequence[WindowSink], run: StreamRun) -> BatchStep:
+def window_step(
+    spark: SparkSession, sinks: Sequence[WindowSink], run: StreamRun, size: int = WINDOW_ROWS
+) -> BatchStep:
     """The step that cuts a micro-batch of live bars into windows and feeds ``sinks``."""
-    carried = run.state(spark, "windows", live_windows.WINDOW_STATE)
+    carried = run.state(spark, f"windows_of_{size}", live_windows.WINDOW_STATE)
 
     def step(bars: DataFrame, batch_no: int) -> None:
         earlier = carried.before(batch_no)
-        with cached(live_windows.count_windows(bars, earlier)) as windows:
-            state = carried.store(batch_no, live_windows.window_state(windows, earlier))
-            for sink in sinks:
-                sink.update(WindowBatch(batch_no, windows, state))
+        with cached(live_windows.count_windows(bars, earlier, size)) as windows:
+            state = carried.store(batch_no, live_windows.window_state(windows, earlier, size))
+            batch = WindowBatch(batch_no, windows, state, size)
+            map_concurrently(bars.sparkSession, lambda sink: sink.update(batch), sinks)
 
     return step
 
 
 def monitor_live_bars(
-    bars: DataFrame, sinks: Sequence[WindowSink], run: StreamRun
+    bars: DataFrame, sinks: Sequence[WindowSink], run: StreamRun, size: int = WINDOW_ROWS
 ) -> StreamingQuery:
-    """Follow a stream of live bars and keep ``sinks`` up to date."""
-    return run.start(bars, window_step(bars.sparkSession, sinks, run))
+    """Follow a stream of live bars in windows of ``size`` and keep ``sinks`` up to date."""
+    return run.start(bars, window_step(bars.sparkSession, sinks, run, size))
