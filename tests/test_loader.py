@@ -8,12 +8,12 @@ import pytest
 
 from tests import plain
 from tests.odd_rows import NEW_YEAR_MILLIS
-from tests.support import assert_same
+from tests.support import assert_same, frame
 from tickframe.cli import main
 from tickframe.jobs import loader
 from tickframe.jobs.warehouse import Warehouse
 from tickframe.operators.bars import minute_bars
-from tickframe.schemas import BAR_KEY
+from tickframe.schemas import BAR_KEY, LOADED_TICKS
 from tickframe.sources.folders import Folder
 from tickframe.sources.tables import BatchLog, MinuteTable
 from tickframe.sources.tick_store import TickStore
@@ -101,11 +101,12 @@ def test_verdicts_equal_those_of_loading_file_by_file(spark, store, warehouse, d
 @pytest.mark.parametrize(
     ("owner", "method", "table"),
     [
+        (BatchLog, "append", "id_ranges"),
         (MinuteTable, "rewrite_periods", "minute_bars"),
         (Folder, "touch", "minute_bars"),
         (BatchLog, "append", "ledger"),
     ],
-    ids=["after the ticks", "while copying the bars", "before the ledger"],
+    ids=["after the ticks", "before the bars", "while copying the bars", "before the ledger"],
 )
 def test_a_stop_between_writes_counts_no_tick_twice(
     store, warehouse, deliver, monkeypatch, owner, method, table
@@ -123,7 +124,9 @@ def test_a_stop_between_writes_counts_no_tick_twice(
         loader.ingest_new_files(store, warehouse)
 
     deliver("A-trades-2.csv", [2, 4], 2)
-    assert statuses(loader.ingest_new_files(store, warehouse)) == {"A-trades-2.csv": "loaded"}
+    deliver("A-trades-3.csv", [20], 3)
+    expected = {"A-trades-2.csv": "loaded", "A-trades-3.csv": "repeated_id"}
+    assert statuses(loader.ingest_new_files(store, warehouse)) == expected
     assert_holds(warehouse, [1, 2, 3, 4, 20], ["A-trades-1.csv", "A-trades-2.csv"])
 
 
@@ -165,3 +168,25 @@ def test_watcher_resumes_and_leaves_rejected_files_to_a_retry(
     deliver("A-trades-2.csv", [5, 6], 102 * DAY_SECONDS)
     main(["ingest", *locations(store, warehouse)], spark)
     assert_holds(warehouse, [1, 2, 3, 4, 5, 6], [*loaded, "A-trades-2.csv"])
+
+
+def test_the_key_check_reads_only_loads_whose_ids_overlap(spark, warehouse):
+    def ticks(symbol, *ids):
+        return frame(spark, LOADED_TICKS, [{"symbol": symbol, "trade_id": no} for no in ids])
+
+    for load in (ticks("A", 1, 5), ticks("A", 6, 9), ticks("B", 1, 99)):
+        warehouse.ticks.append_load(load)
+    assert_same(warehouse.ticks.read_overlapping(ticks("A", 9, 12)), ticks("A", 6, 9), "trade_id")
+    assert not warehouse.ticks.read_overlapping(ticks("A", 10, 12)).inputFiles()
+
+
+def test_adopted_tables_are_taken_as_they_are(spark, store, warehouse, data_dir, stated):
+    names = ("trades", "stored_bars", "processed_files")
+    exports = [f"{data_dir}/{name}.parquet" for name in names]
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, *exports)
+
+    main(["adopt", *locations(store, warehouse)[1:], *exports], spark)
+    warehouse.finish_interrupted()
+    assert_same(warehouse.bars.read(), stated("finite_bars"), BAR_KEY)
+    assert warehouse.ticks.read().count() == len(stated("normalize_trade_times"))

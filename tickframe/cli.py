@@ -7,17 +7,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe import schemas
 from tickframe.forecast import scoring, validation
 from tickframe.forecast.datasets import TRAINING_CUTOFF, training_set
 from tickframe.forecast.model import Boosting, load_model
 from tickframe.jobs import feature_tables, loader, reports
 from tickframe.jobs.json_export import convert_json_dumps
 from tickframe.jobs.training import train_forecaster
-from tickframe.jobs.warehouse import Warehouse, tick_table
+from tickframe.jobs.warehouse import TickTable, Warehouse
 from tickframe.operators import daily_indicators, feed, resample
 from tickframe.operators.bars import ANALYSIS_RANGE, TimeRange
 from tickframe.operators.live_windows import WINDOW_ROWS
-from tickframe.schemas import DATE, FORECAST_REQUESTS, INDICATOR_TABLE, MINUTE_BARS, struct_of
 from tickframe.session import build_session, local_frame
 from tickframe.sources.collector_files import read_json_dumps, stream_live_bars, stream_messages
 from tickframe.sources.dataset import read_parquet
@@ -59,6 +59,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options.job(spark or build_session(f"tickframe {options.command}"), options)
 
 
+def adopt(spark: SparkSession, options: Namespace) -> None:
+    """Start the loader's tables from Parquet exports of existing ticks, bars and ledger."""
+    exports = zip(options.exports, (schemas.TICKS, schemas.MINUTE_BARS, schemas.LEDGER))
+    _warehouse(spark, options).adopt(*[read_parquet(spark, *export) for export in exports])
+
+
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the tick files that the ledger lacks and update the minute bars."""
     verdicts = loader.ingest_new_files(TickStore(spark, options.store), _warehouse(spark, options))
@@ -74,7 +80,7 @@ def watch(spark: SparkSession, options: Namespace) -> None:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Append listed history files to the tick table."""
-    table = tick_table(spark, options.ticks)
+    table = TickTable(spark, options.ticks)
     verdicts = loader.backfill(TickStore(spark, options.store), options.files, table)
     if options.verdicts:
         save_table(verdicts, options.verdicts)
@@ -107,7 +113,7 @@ def report(spark: SparkSession, options: Namespace) -> None:
             reports.distribution_report(bars, options.output, time_range)
         case "seasonality":
             dates = [(day,) for day in options.events]
-            events = local_frame(spark, dates, struct_of(event_date=DATE))
+            events = local_frame(spark, dates, schemas.struct_of(event_date=schemas.DATE))
             reports.seasonality_report(bars, events, options.output, time_range)
         case "correlation":
             reports.correlation_report(bars, options.output, time_range)
@@ -131,7 +137,7 @@ def tune(spark: SparkSession, options: Namespace) -> None:
 
 def score(spark: SparkSession, options: Namespace) -> None:
     """Validate forecast requests and score the good ones."""
-    requests = read_parquet(spark, options.requests, FORECAST_REQUESTS)
+    requests = read_parquet(spark, options.requests, schemas.FORECAST_REQUESTS)
     save_table(scoring.score_requests(requests, load_model(options.model)), options.output)
 
 
@@ -186,11 +192,11 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _bars(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_parquet(spark, options.bars, MINUTE_BARS)
+    return read_parquet(spark, options.bars, schemas.MINUTE_BARS)
 
 
 def _indicators(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_parquet(spark, options.indicators, INDICATOR_TABLE)
+    return read_parquet(spark, options.indicators, schemas.INDICATOR_TABLE)
 
 
 def _run(options: Namespace) -> StreamRun:
@@ -219,6 +225,8 @@ def _parser() -> ArgumentParser:
             command.add_argument("--once", action="store_true", help="stop after the present input")
         return command
 
+    adopting = add(adopt, "ticks", "bars", "ledger")
+    adopting.add_argument("exports", nargs=3, help="the exported ticks, bars and ledger, in turn")
     ingesting = add(ingest, "store", "ticks", "bars", "ledger")
     add(watch, "store", "ticks", "bars", "ledger", "checkpoint")
     backfilling = add(backfill, "store", "ticks")

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.jobs.warehouse import Warehouse, append_ticks
+from tickframe.jobs.warehouse import TickTable, Warehouse
 from tickframe.operators.admission import LOADED, judge_files, stop_at_first_rejection
 from tickframe.operators.skew import join_lookup
 from tickframe.operators.tick_files import new_files, parse_lines, tick_files
 from tickframe.schemas import LONG, STRING, struct_of
 from tickframe.session import cached, local_frame, materialize
-from tickframe.sources.tables import BatchLog
 from tickframe.sources.tick_store import TickStore
 
 logger = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ def load_files(files: DataFrame, lines: DataFrame, warehouse: Warehouse) -> Data
 
     ``lines`` are the files' parsed lines. They are read several times, so pass them cached.
     """
-    judged = judge_files(lines, warehouse.ticks.read(), turn="modified_at")
+    judged = judge_files(lines, warehouse.ticks.read_overlapping(lines), turn="modified_at")
     verdicts = materialize(_with_empty_files(judged, files))
     if _log_statuses(verdicts).get(LOADED):
         loaded = _loaded_files(verdicts)
@@ -46,7 +45,7 @@ def load_files(files: DataFrame, lines: DataFrame, warehouse: Warehouse) -> Data
     return verdicts.select(VERDICT_COLUMNS)
 
 
-def backfill(store: TickStore, file_paths: Sequence[str], table: BatchLog) -> DataFrame:
+def backfill(store: TickStore, file_paths: Sequence[str], table: TickTable) -> DataFrame:
     """Append the listed files to a tick table in the given order and return their verdicts.
 
     Each symbol stops at its first bad file, whose status says why; its later files are
@@ -60,10 +59,10 @@ def backfill(store: TickStore, file_paths: Sequence[str], table: BatchLog) -> Da
 
     lines = join_lookup(store.read_lines(file_paths), files.drop("symbol"), ["file_path"])
     with cached(parse_lines(lines)) as parsed:
-        judged = materialize(judge_files(parsed, table.read(), turn="turn"))
+        judged = materialize(judge_files(parsed, table.read_overlapping(parsed), turn="turn"))
         verdicts = materialize(stop_at_first_rejection(_with_empty_files(judged, files), "turn"))
         if _log_statuses(verdicts).get(LOADED):
-            append_ticks(table, join_lookup(parsed, _loaded_files(verdicts), ["file_path"]))
+            table.append_load(join_lookup(parsed, _loaded_files(verdicts), ["file_path"]))
             table.refresh_statistics()
     return verdicts.select(VERDICT_COLUMNS)
 

@@ -21,6 +21,12 @@ NOT_REACHED = "not_reached"
 _COUNTS = ("tick_count", "minute_count")
 
 
+def id_ranges(ticks: DataFrame) -> DataFrame:
+    """Each symbol's ``low`` and ``high`` trade id."""
+    ends = [F.min("trade_id").alias("low"), F.max("trade_id").alias("high")]
+    return ticks.groupBy("symbol").agg(*ends)
+
+
 def repeated_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that are on two valid ones of the parsed ``lines``, or on one and in ``stored``."""
     ticks = materialize(lines.select(*TICK_KEY, "file_path")).dropna(subset="trade_id")
@@ -94,8 +100,7 @@ def _stored_keys_near(new: DataFrame, stored: DataFrame) -> DataFrame:
 
     The tick table dwarfs any load, so its other keys are dropped at the scan and never shuffled.
     """
-    ends = [F.min("trade_id").alias("low"), F.max("trade_id").alias("high")]
-    ranges = new.groupBy("symbol").agg(*ends)
+    ranges = id_ranges(new)
     symbols, lowest, highest = ranges.agg(F.count("*"), F.min("low"), F.max("high")).first()
     keys = stored.where(F.col("trade_id").between(lowest, highest))
     if symbols <= BROADCAST_ROWS:

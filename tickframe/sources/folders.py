@@ -1,7 +1,9 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
 import re
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,16 @@ class Folder:
         """Create the empty file ``name``."""
         self._system.create(self._path_class(f"{self.path}/{name}")).close()
 
-    def discard(self, name: str) -> None:
-        """Remove the working folder ``name``, which the caller has just created."""
-        self._system.delete(self._path_class(f"{self.path}/{name}"), True)
+    @contextmanager
+    def working_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Create a folder of a new name inside ``parent``, and remove it if the block succeeds."""
+        if not re.fullmatch(r"[\w-]*", label):
+            raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
+        name = f"{uuid.uuid4().hex}.{label}"
+        created = self._path_class(f"{self.path}/{parent}/{name}")
+        self._system.mkdirs(created)
+        yield name
+        self._system.delete(created, True)
 
     def file_paths(self, scan: DataFrame) -> DataFrame:
         """The ``file_path`` of each file behind a scan of this folder, even of empty ones."""

@@ -5,9 +5,7 @@ Each table expects one writer at a time.
 
 import hashlib
 import re
-import uuid
 from collections.abc import Callable
-from contextlib import nullcontext
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -41,8 +39,6 @@ _PERIOD_COLUMNS = {"month": "year_month", "day": "year_month_day"}
 class Table:
     """Rows of a fixed schema in a folder. A table that was never written reads as empty."""
 
-    partition_column: str | None = None
-
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
     ) -> None:
@@ -54,58 +50,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan().select(self.schema.names)
-
-    @property
-    def catalog_name(self) -> str:
-        """The table's name in the catalog: its folder's name and a digest of its location."""
-        stem = re.sub(r"[^a-z0-9]+", "_", self.path.rsplit("/", 1)[-1].lower())
-        return f"{stem}_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
+        return self._scan(self.schema)
 
-    def refresh_statistics(self) -> None:
-        """Register the folder as an external table and update its partitions and size."""
-        name = self.catalog_name
-        partitioning = f"PARTITIONED BY ({self.partition_column})" if self.partition_column else ""
-        options = {"path": self.path, **_READ_OPTIONS[self.file_format]}
-        listed = ", ".join(f"{key} {_sql_string(value)}" for key, value in options.items())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema().toDDL()}) "
-            f"USING {self.file_format} OPTIONS ({listed}) {partitioning}"
-        )
-        if self.partition_column:
-            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(name)
-        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
-
-    def publish_view(self, view: str) -> DataFrame:
-        """Create or replace a catalog view over the table and return the view's rows."""
-        self.refresh_statistics()
-        columns = ", ".join(self.schema.names)
-        query = f"SELECT {columns} FROM {self.catalog_name}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return self.spark.table(view)
-
-    def _check_replaceable(self) -> None:
-        """Keep a mistyped path from costing files that are not an older version of the table."""
-        own_entry = f"{self.partition_column}=" if self.partition_column else "part-"
-        foreign = [name for name in self.folder.entries() if not name.startswith(own_entry)]
+    def _require_only(self, entry_prefix: str) -> None:
+        """Keep a mistyped path from costing, or hiding, files that are not of this table."""
+        foreign = [name for name in self.folder.entries() if not name.startswith(entry_prefix)]
         if foreign:
             raise FileExistsError(f"{self.path} holds {foreign[0]!r}, which is not of this table")
 
-    def _stored_schema(self) -> StructType:
-        partition = {self.partition_column: LONG} if self.partition_column else {}
-        return struct_of(self.schema, **partition)
-
-    def _scan(self) -> DataFrame:
-        if not self.folder.has():
-            return empty_frame(self.spark, self._stored_schema())
-        with batched_listing(self.spark) if self.partition_column else nullcontext():
-            return self._load(self.path, self._stored_schema())
+    def _scan(self, schema: StructType) -> DataFrame:
+        return self._load([self.path] if self.folder.has() else [], schema)
 
-    def _load(self, path: str, schema: StructType) -> DataFrame:
-        options = _READ_OPTIONS[self.file_format]
-        return self.spark.read.load(literal_path(path), self.file_format, schema, **options)
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.options(**_READ_OPTIONS[self.file_format])
+        return reader.load([literal_path(path) for path in paths], self.file_format, schema)
 
     def _writer(self, rows: DataFrame, partition_mode: str = "static") -> DataFrameWriter:
         # Prices rarely repeat, and trying to build dictionaries of them doubles the writing time.
@@ -125,7 +85,7 @@ class Snapshot(Table):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the present ones and return them as stored."""
-        self._check_replaceable()
+        self._require_only("part-")
         self._writer(rows.select(self.schema.names)).save(self.path)
         return self.read()
 
@@ -135,26 +95,72 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return Snapshot(rows.sparkSession, path, rows.schema).replace(rows)
 
 
-class BatchLog(Table):
+class PartitionedTable(Table):
+    """A table with one folder per value of a numeric column, which is not part of its schema."""
+
+    partition_column: str
+
+    def read(self) -> DataFrame:
+        return self._read_partitions(F.lit(True))
+
+    @property
+    def catalog_name(self) -> str:
+        """The table's name in the catalog: its folder's name and a digest of its location."""
+        stem = re.sub(r"[^a-z0-9]+", "_", self.path.rsplit("/", 1)[-1].lower())
+        return f"{stem}_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
+
+    def refresh_statistics(self) -> None:
+        """Register the folder as an external table and update its partitions and size."""
+        name = self.catalog_name
+        options = {"path": self.path, **_READ_OPTIONS[self.file_format]}
+        listed = ", ".join(f"{key} {_sql_string(value)}" for key, value in options.items())
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING {self.file_format} "
+            f"OPTIONS ({listed}) PARTITIONED BY ({self.partition_column} BIGINT)"
+        )
+        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+
+    def publish_view(self, view: str) -> DataFrame:
+        """Create or replace a catalog view over the table and return the view's rows."""
+        self.refresh_statistics()
+        query = f"SELECT {', '.join(self.schema.names)} FROM {self.catalog_name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        return self.spark.table(view)
+
+    def _read_partitions(self, wanted: Column) -> DataFrame:
+        with batched_listing(self.spark):
+            scan = self._scan(struct_of(self.schema, **{self.partition_column: LONG}))
+        return scan.where(wanted).select(self.schema.names)
+
+
+class BatchLog(PartitionedTable):
     """An append-only table with one folder per numbered batch."""
 
     partition_column = "batch_no"
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+    ) -> None:
+        super().__init__(spark, path, schema, file_format)
+        self._require_only(f"{self.partition_column}=")
+
     def read(self) -> DataFrame:
         """The rows of all complete batches; only the last can be incomplete."""
-        is_complete = F.col(self.partition_column) <= max(self.batch_numbers(), default=-1)
-        return self._scan().where(is_complete).select(self.schema.names)
+        last_complete = max(self.batch_numbers(), default=-1)
+        return self._read_partitions(F.col(self.partition_column) <= last_complete)
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is complete already, and return its rows as stored."""
         name = f"{self.partition_column}={batch_no}"
         if not self.folder.has(f"{name}/{_COMPLETE}"):
             self._writer(rows.select(self.schema.names)).save(f"{self.path}/{name}")
-        return self.read_batch(batch_no)
+        return self.read_batches(batch_no)
 
-    def read_batch(self, batch_no: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._load(f"{self.path}/{self.partition_column}={batch_no}", self.schema)
+    def read_batches(self, *numbers: int) -> DataFrame:
+        """The rows of some batches; the others are not even listed."""
+        paths = [f"{self.path}/{self.partition_column}={number}" for number in numbers]
+        return self._load(paths, self.schema)
 
     def batch_numbers(self) -> set[int]:
         """The numbers of all complete batches."""
@@ -203,7 +209,7 @@ class StateTable:
         return [int(name.removeprefix("_batch-")) for name in names]
 
 
-class MinuteTable(Table):
+class MinuteTable(PartitionedTable):
     """Minute rows partitioned by month or by day; a change rewrites only the periods it touches.
 
     Days suit a large table that changes often. A table that exists already keeps its ``period``.
@@ -220,31 +226,28 @@ class MinuteTable(Table):
         in_use = {name.partition("=")[0] for name in self.folder.entries()}
         self.period = next((p for p in _PERIOD_COLUMNS if _PERIOD_COLUMNS[p] in in_use), period)
         self.partition_column = _PERIOD_COLUMNS[self.period]
+        self._require_only(f"{self.partition_column}=")
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods that ``rows`` fall in; the others are not read."""
         # The list is bounded by the calendar, however many rows there are.
         periods = [number for (number,) in rows.select(self._period_number()).distinct().collect()]
-        wanted = F.col(self.partition_column).isin(periods)
-        return self._scan().where(wanted).select(self.schema.names)
+        return self._read_partitions(F.col(self.partition_column).isin(periods))
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the whole table."""
-        self._check_replaceable()
         self._write_periods(rows, "static")
 
     def rewrite_periods(self, rows: DataFrame, change_id: str = "") -> None:
         """Make ``rows`` the whole content of their periods. They may be derived from this table."""
-        self._check_replaceable()
-        staged = f"{uuid.uuid4().hex}.{change_id}"
-        self._writer(rows.select(self.schema.names)).save(f"{self.path}/_staged/{staged}")
-        self._copy_staged(staged)
-        self.folder.discard(f"_staged/{staged}")
+        with self.folder.working_folder("_staged", change_id) as staged:
+            self._writer(rows.select(self.schema.names)).save(f"{self.path}/_staged/{staged}")
+            self._copy_staged(staged)
 
     def apply_once(self, change_id: str, build: Callable[[], DataFrame]) -> None:
         """Rewrite periods with the rows from ``build``, unless that change was applied before."""
-        if not re.fullmatch(r"[\w-]+", change_id):
-            raise ValueError(f"A change id holds only letters, digits, '_' and '-': {change_id!r}")
+        if not change_id:
+            raise ValueError("A change that is to be applied once needs an id")
         self.finish_interrupted()
         if not self.folder.has(f"_applied/{change_id}"):
             self.rewrite_periods(build(), change_id)
@@ -256,7 +259,7 @@ class MinuteTable(Table):
                 self._copy_staged(staged)
 
     def _copy_staged(self, staged: str) -> None:
-        self._write_periods(self._load(f"{self.path}/_staged/{staged}", self.schema), "dynamic")
+        self._write_periods(self._load([f"{self.path}/_staged/{staged}"], self.schema), "dynamic")
         change_id = staged.partition(".")[2]
         if change_id:
             self.folder.touch(f"_applied/{change_id}")
@@ -269,7 +272,7 @@ class MinuteTable(Table):
         return month if self.period == "month" else month * 100 + F.dayofmonth(day)
 
     def _write_periods(self, rows: DataFrame, partition_mode: str) -> None:
-        # Rebalancing gathers small months and splits large ones over several tasks.
+        # Rebalancing gathers small periods and splits large ones over several tasks.
         arranged = (
             rows.select(*self.schema.names, self._period_number().alias(self.partition_column))
             .hint("rebalance", self.partition_column)
