@@ -104,7 +104,7 @@ def unit_root_test(x):
     criteria = [(len(steps) - most) * math.log(fit(p, most)[1]) + 2 * p for p in range(most + 1)]
     lags = int(np.argmin(criteria))
     coefficients, residual, design = fit(lags, lags)
-    variance = residual / (len(design) - lags - 2) * np.linalg.inv(design.T @ design)[1, 1]
+    variance = residual / (len(design) - lags - 2) * np.sum(np.linalg.pinv(design)[1] ** 2)
     s = coefficients[1] / math.sqrt(variance)
     if s <= -1.61:
         p_value = NORMAL.cdf(2.1659 + 1.4412 * s + 0.038269 * s**2) * (s >= -18.83)

@@ -85,9 +85,12 @@ def last_n_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int)
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of work that is heavy for its size.
 
-    A stated partition count stops adaptive execution from merging the small partitions.
+    A stated partition count stops adaptive execution from merging the small partitions. It is the
+    session's number of shuffle partitions if that was set, and else one per core.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return rows.repartition(int(chosen or spark.sparkContext.defaultParallelism), *keys)
 
 
 def _pick_per_key(

@@ -63,10 +63,14 @@ def tune_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the dataset's model anew, and give its prediction for every labelled row."""
+    indicator_path, folder = scratch_folder(spark, "indicators"), _model_folder(spark, data_dir)
+    build_indicator_table(read_table(spark, data_dir, "stored_bars"), indicator_path)
     try:
-        return _train(spark, data_dir, _model_folder(spark, data_dir))
+        predictions = training.train_forecaster(spark, indicator_path, folder.path)
     except NoTrainingRows:
         return empty_frame(spark, training.PREDICTIONS)
+    folder.touch(_TRAINED)
+    return predictions
 
 
 def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +126,9 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Load the model that this application saved for these bars, training it first if need be."""
     folder = _model_folder(spark, data_dir)
     if not folder.has(_TRAINED):
-        _train(spark, data_dir, folder)
+        rows = materialize(_labelled_rows(spark, data_dir).where(datasets.is_training()))
+        model.save_model(model.fit_forecaster(rows), folder.path)
+        folder.touch(_TRAINED)
     return model.load_model(folder.path)
 
 
@@ -140,11 +146,3 @@ def _model_folder(spark: SparkSession, data_dir: str) -> Folder:
     row_hash = F.xxhash64(*BAR_KEY, *_PRICES, *[F.isnull(name) for name in _PRICES])
     count, checksum = _stored_prices(spark, data_dir).agg(F.count("*"), F.bit_xor(row_hash)).first()
     return Folder(spark, f"{application_folder(spark)}/model_{count}_{checksum}")
-
-
-def _train(spark: SparkSession, data_dir: str, folder: Folder) -> DataFrame:
-    indicator_path = scratch_folder(spark, "indicators")
-    build_indicator_table(read_table(spark, data_dir, "stored_bars"), indicator_path)
-    predictions = training.train_forecaster(spark, indicator_path, folder.path)
-    folder.touch(_TRAINED)
-    return predictions
