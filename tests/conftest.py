@@ -11,12 +11,14 @@ from tests import plain
 from tests.odd_rows import write_dataset
 from tests.support import connect, per_symbol, to_pandas
 from tickframe.plans.sql import statement
+from tickframe.session import RECOMMENDED_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         # An awkward zone shows that no result depends on the session's.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -27,8 +29,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions",
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         )
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -46,9 +46,8 @@ def test_row_numbers_equal_those_of_a_window_and_carry_on(spark, lopsided):
 
 def test_copies_of_one_row_are_numbered_in_several_tasks(spark):
     copies = spark.range(0, 8000, 1, 8).selectExpr("'BUSY' AS symbol", "1 AS time")
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        numbered = skew.number_rows(copies, ["symbol"], ["time"])
-        found = to_pandas(numbered.withColumn("task", F.spark_partition_id()))
+    numbered = skew.number_rows(copies, ["symbol"], ["time"])
+    found = to_pandas(numbered.withColumn("task", F.spark_partition_id()))
     assert sorted(found.row_no) == list(range(1, 8001))
     assert found.task.value_counts().max() <= 2000
 
@@ -76,14 +75,15 @@ def test_crowded_minutes_are_ranked_like_the_others(spark, data_dir, stated):
     assert_same(ranked, stated("ticks_with_open_close"), ["symbol", "trade_id"])
 
 
-@pytest.mark.parametrize("bands", [1, 7, 60])
-def test_throttle_equals_one_pass_over_all_trades(spark, bands):
-    draw, interval = random.Random(bands), timedelta(seconds=60)
+@pytest.mark.parametrize("band_rows", [100_000, 1000, 60])
+def test_throttle_equals_one_pass_over_all_trades(spark, band_rows):
+    draw, interval = random.Random(band_rows), timedelta(seconds=60)
     start = datetime(1969, 12, 31, 23, 30, tzinfo=timezone.utc)
     seconds = {
         "DENSE": [draw.uniform(0, 3600) for _ in range(6000)],
         "SPARSE": [draw.uniform(0, 36_000) for _ in range(400)],
         "TIED": [draw.randrange(0, 3600, 20) for _ in range(900)],
+        "BURST": [0, *(draw.uniform(59.9, 60.1) for _ in range(3000)), 120, 120.05],
         "ONCE": [5],
     }
     trades = sorted(
@@ -99,7 +99,7 @@ def test_throttle_equals_one_pass_over_all_trades(spark, bands):
             last_pick[symbol] = received_at
 
     schema = struct_of(symbol=STRING, received_at=TIMESTAMP, message_id=LONG, position=INT)
-    picked = throttle(local_frame(spark, trades[::-1], schema), interval, bands)
+    picked = throttle(local_frame(spark, trades[::-1], schema), interval, band_rows)
     wanted = local_frame(spark, expected, struct_of(schema, previous_at=TIMESTAMP))
     assert_same(picked, wanted, ["symbol", "received_at"])
 

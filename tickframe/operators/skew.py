@@ -45,7 +45,7 @@ def number_rows(
     ranged = materialize(
         # The input partition breaks ties, so that even a long run of equal rows is split.
         rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "origin")
+        .repartitionByRange(_task_count(rows), *keys, *order, "origin")
         .sortWithinPartitions(*keys, *order)
         .withColumn("range_no", F.spark_partition_id())
         .withColumn("serial", F.monotonically_increasing_id())
@@ -83,14 +83,18 @@ def last_n_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int)
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of work that is heavy for its size.
+    """Partition by ``keys`` ahead of work that is heavy for its size."""
+    return rows.repartition(_task_count(rows), *keys)
 
-    A stated partition count stops adaptive execution from merging the small partitions. It is the
-    session's number of shuffle partitions if that was set, and else one per core.
+
+def _task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions if that was set, and else one per core.
+
+    Stating a count stops adaptive execution from merging partitions that merely compress well.
     """
     spark = rows.sparkSession
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return rows.repartition(int(chosen or spark.sparkContext.defaultParallelism), *keys)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def _pick_per_key(

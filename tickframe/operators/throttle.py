@@ -2,79 +2,102 @@
 
 Every pick depends on the one before, yet no task needs to see a whole symbol. The next pick is
 due at the same phase (time modulo the interval) as the last one, so in a busy symbol the chain of
-picks stays within a narrow band of phases for many steps. Trades are therefore split by band:
+picks stays within a narrow band of phases for many steps. Trades are therefore split into bands
+that hold equally many of them:
 
 1. Each band follows the chain from every place where it could enter to the place where it leaves.
-2. One pass over those routes, at most ``bands`` per interval, finds the ones really taken.
+2. One pass over those routes, at most one per band and interval, finds the ones really taken.
 3. Each band lists the picks along these routes.
 """
 
+import math
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.grouped import conform, summarize_groups, sweep
 from tickframe.operators.skew import first_per_key
 from tickframe.schemas import LONG, TIMESTAMP, struct_of
+from tickframe.session import materialize
 
 ARRIVAL_ORDER = ["received_at", "message_id", "position"]
-PHASE_BANDS = 16
+ROWS_PER_BAND = 50_000
 _BAND_KEY = ["symbol", "band"]
 
 
-def throttle(trades: DataFrame, interval: timedelta, bands: int = PHASE_BANDS) -> DataFrame:
+def throttle(trades: DataFrame, interval: timedelta, band_rows: int = ROWS_PER_BAND) -> DataFrame:
     """The trades picked by arrival time, each with ``previous_at`` of the pick before."""
     gap = interval // timedelta(microseconds=1)
     if gap <= 0:
         raise ValueError("The interval must be positive")
 
-    def routes(instants: np.ndarray) -> dict[str, np.ndarray]:
-        destination = _next_in_band(instants, gap)
-        for _ in range(len(instants).bit_length()):
-            destination = destination[destination]
-        _, entrances = np.unique(instants // gap, return_index=True)
-        return {"enters_at": instants[entrances], "leaves_at": instants[destination[entrances]]}
-
-    def taken(candidates: Iterator[dict]) -> Iterator[dict]:
-        last_pick = None
-        for route in candidates:
-            if last_pick is None or route["enters_at"] >= last_pick + gap:
-                yield {**route, "previous": last_pick}
-                last_pick = route["leaves_at"]
-
-    def picks(band: pa.Table, band_routes: pa.Table) -> pa.Table:
-        band = band.sort_by("instant")
-        instants = band["instant"].to_numpy()
-        following, previous_of = _next_in_band(instants, gap), {}
-        entrances = np.searchsorted(instants, band_routes["enters_at"].to_numpy())
-        for index, previous in zip(entrances, band_routes["previous"].to_pylist()):
-            while index not in previous_of:
-                previous_of[index] = previous
-                index, previous = following[index], instants[index]
-        picked = band.take(pa.array(list(previous_of), pa.int64()))
-        before = pa.array(list(previous_of.values()), pa.int64())
-        return conform(picked.append_column("previous_at", before), schema)
-
     # Of the trades that arrive together, only the first can be picked.
-    instant = F.unix_micros("received_at")
-    firsts = first_per_key(trades, ["symbol", "received_at"], ARRIVAL_ORDER).withColumns(
-        {"instant": instant, "band": F.floor(F.pmod(instant, gap) * bands / gap)}
-    )
-    possible = summarize_groups(
-        firsts, _BAND_KEY, "instant", ["instant"], routes, enters_at=LONG, leaves_at=LONG
-    ).withColumn("previous", F.lit(None).cast(LONG))
-    actual = sweep(possible, "symbol", ["enters_at"], taken)
-    schema = struct_of(firsts.schema, previous_at=TIMESTAMP)
-    return (
-        firsts.groupBy(*_BAND_KEY)
-        .cogroup(actual.groupBy(*_BAND_KEY))
-        .applyInArrow(picks, schema)
-        .drop("instant", "band")
+    firsts = materialize(first_per_key(trades, ["symbol", "received_at"], ARRIVAL_ORDER))
+    banded = _with_bands(firsts.withColumn("instant", F.unix_micros("received_at")), gap, band_rows)
+    schema = struct_of(banded.schema, previous_at=TIMESTAMP)
+
+    def picks(band: pa.Table, routes: pa.Table) -> pa.Table:
+        return conform(_picks_along(band, routes, gap), schema)
+
+    ends = {"enters_at": LONG, "leaves_at": LONG, "previous_at": LONG}
+    routes = summarize_groups(
+        banded, _BAND_KEY, "instant", ["instant"], partial(_routes, gap), **ends
     )
+    taken = sweep(routes, "symbol", ["enters_at"], partial(_routes_taken, gap))
+    paired = banded.groupBy(*_BAND_KEY).cogroup(taken.groupBy(*_BAND_KEY))
+    return paired.applyInArrow(picks, schema).select(*trades.columns, "previous_at")
+
+
+def _with_bands(rows: DataFrame, gap: int, band_rows: int) -> DataFrame:
+    """Add ``band``. Its edges are rough quantiles of the phase; any edges give the same picks."""
+    bands = math.ceil(rows.count() / band_rows)
+    if bands <= 1:
+        return rows.withColumn("band", F.lit(0))
+    phased = rows.withColumn("phase", F.pmod("instant", gap))
+    edges = phased.approxQuantile("phase", [k / bands for k in range(1, bands)], 0.1 / bands)
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    banded = Bucketizer(splits=splits, inputCol="phase", outputCol="band").transform(phased)
+    return banded.select(*rows.columns, F.col("band").cast("int"))
+
+
+def _routes(gap: int, instants: np.ndarray) -> dict[str, object]:
+    """For the band's first instant in each interval, the last pick before the chain leaves."""
+    destination = _next_in_band(instants, gap)
+    for _ in range(len(instants).bit_length()):
+        destination = destination[destination]
+    _, entrances = np.unique(instants // gap, return_index=True)
+    return {
+        "enters_at": instants[entrances],
+        "leaves_at": instants[destination[entrances]],
+        "previous_at": [None] * len(entrances),
+    }
+
+
+def _routes_taken(gap: int, routes: Iterator[dict]) -> Iterator[dict]:
+    last_pick = None
+    for route in routes:
+        if last_pick is None or route["enters_at"] >= last_pick + gap:
+            yield {**route, "previous_at": last_pick}
+            last_pick = route["leaves_at"]
+
+
+def _picks_along(band: pa.Table, routes: pa.Table, gap: int) -> pa.Table:
+    band = band.sort_by("instant")
+    instants = band["instant"].to_numpy()
+    following, previous_of = _next_in_band(instants, gap), {}
+    entrances = np.searchsorted(instants, routes["enters_at"].to_numpy())
+    for index, previous in zip(entrances, routes["previous_at"].to_pylist()):
+        while index not in previous_of:
+            previous_of[index] = previous
+            index, previous = following[index], instants[index]
+    picked = band.take(pa.array(list(previous_of), pa.int64()))
+    return picked.append_column("previous_at", pa.array(list(previous_of.values()), pa.int64()))
 
 
 def _next_in_band(instants: np.ndarray, gap: int) -> np.ndarray:
