@@ -8,6 +8,7 @@ import pytest
 from tests import plain
 from tests.odd_rows import NEW_YEAR_MINUTE, bar
 from tests.support import assert_same, frame, per_symbol, to_pandas
+from tickframe.cli import main
 from tickframe.jobs import feature_tables
 from tickframe.operators.minute_indicators import indicator_rows, with_bollinger_bands
 from tickframe.operators.scaling import apply_scaler
@@ -94,8 +95,11 @@ def test_ml_ready_table(result, expected_indicators):
 
 
 def test_the_saved_scaler_reproduces_the_ml_ready_table(spark, tmp_path, long_series):
-    rows = materialize(indicator_rows(frame(spark, MINUTE_BARS, long_series[:2_000])))
-    stored = feature_tables.build_ml_ready_table(rows, f"{tmp_path}/ready", f"{tmp_path}/scaler")
+    bars = frame(spark, MINUTE_BARS, long_series[:2_000])
+    rows = feature_tables.build_indicator_table(bars, f"{tmp_path}/indicators")
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("indicators", "output", "scaler")]
+    main(["ml-ready", *folders], spark)
+    stored = spark.table(feature_tables.ML_READY_VIEW)
     assert stored.count() == 201
     reloaded = spark.read.parquet(f"{tmp_path}/scaler")
     assert_same(apply_scaler(rows.dropna(), reloaded), stored, BAR_KEY)

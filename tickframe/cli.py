@@ -205,7 +205,7 @@ def _run(options: Namespace) -> StreamRun:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickframe", description="Market-data jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="job", required=True)
 
     def add(job: Job, *locations: str) -> ArgumentParser:
         name = job.__name__.replace("_", "-")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import floor_div, minutes_since_epoch
+from tickframe.functions.numeric import drop_incomplete
 from tickframe.operators.blocks import (
     BLOCK_ROWS,
     Overlap,
@@ -47,7 +48,8 @@ def training_set(
     'train' and the last ``test_share``, rounded up, have 'test'.
     """
     columns = [*FEATURES, "close_price"]
-    usable = materialize(indicators.where(is_after(cutoff)).select(*BAR_KEY, *columns).dropna())
+    recent = indicators.where(is_after(cutoff)).select(*BAR_KEY, *columns)
+    usable = materialize(drop_incomplete(recent))
     labelled_rows, train_share = F.col("series_rows") - horizon, 1 - test_share
     labels = {
         "target": F.lead("close_price", horizon).over(block_order()),

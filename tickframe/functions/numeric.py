@@ -1,7 +1,9 @@
 """Arithmetic that gives null, never NaN, infinity or an error, where a value is undefined."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -29,6 +31,20 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*[cleaned(name, kind) for name, kind in rows.dtypes])
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """The rows without a null in any column.
+
+    ``dropna`` makes one predicate of all columns, for which the optimizer derives a variant per
+    subset of the aliased ones. On a wide frame that exhausts its memory.
+    """
+    return rows.where(all_present(rows.columns))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or null where it does not exist."""
     return finite(F.try_divide(numerator, denominator))

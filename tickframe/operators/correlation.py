@@ -11,6 +11,7 @@ from tickframe.functions.frames import whole
 from tickframe.functions.numeric import (
     ROUNDING_NOISE,
     clamp,
+    drop_incomplete,
     exceeds,
     nan_to_null,
     pearson,
@@ -62,7 +63,7 @@ def complete_days(daily: DataFrame) -> DataFrame:
     return (
         with_rolling_volatility(with_spread(daily), [7])
         .select("symbol", "bar_date", *[F.col(name).cast("double") for name in VARIABLES])
-        .dropna()
+        .transform(drop_incomplete)
         .withColumn("day_count", F.count("*").over(whole(day_order())))
     )
 

@@ -209,6 +209,7 @@ def _assemble_bars(
     )
     if open_bars is not None:
         started = started.unionByName(open_bars, allowMissingColumns=True)
+    # Nothing after this join needs its partitioning, so adaptive execution can split a hot slot.
     within = (
         trades.withColumn("slot", slot_of("received_at"))
         .join(slots, ["symbol", "slot"], "left")

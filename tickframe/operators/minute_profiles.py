@@ -1,13 +1,11 @@
 """Summaries of whole minute histories. Quantiles come from mergeable sketches."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.numeric import nan_to_null, percent_change, percent_of
+from tickframe.functions.numeric import all_present, nan_to_null, percent_change, percent_of
 from tickframe.operators.minute_indicators import with_close_lags
 from tickframe.operators.skew import join_lookup
 from tickframe.schemas import BAR_KEY
@@ -20,10 +18,9 @@ SKETCH_ACCURACY = 10_000
 def missing_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per symbol and column, the null count, next to the symbol's total and complete rows."""
     columns = list(columns or [name for name in rows.columns if name not in BAR_KEY])
-    is_complete = reduce(and_, [F.col(name).isNotNull() for name in columns])
     counts = rows.groupBy("symbol").agg(
         F.count("*").alias("row_count"),
-        F.count_if(is_complete).alias("complete_rows"),
+        F.count_if(all_present(columns)).alias("complete_rows"),
         *[(F.count("*") - F.count(name)).alias(name) for name in columns],
     )
     return counts.unpivot(

@@ -12,7 +12,7 @@ from tickframe.functions.clock import MILLIS_PER_MINUTE, floor_div
 from tickframe.operators import feed
 from tickframe.operators.skew import last_per_key, spread_by
 from tickframe.schemas import LIVE_BARS, LONG, MINUTE_BARS, STRING, struct_of
-from tickframe.session import cached
+from tickframe.session import cached, materialize
 from tickframe.sources.tables import BatchLog, Snapshot, StateTable
 from tickframe.streaming.monitor import WindowSink, window_step
 from tickframe.streaming.runner import StreamRun
@@ -47,10 +47,10 @@ class LiveCollector:
 
         def collect(batch: DataFrame, batch_no: int) -> None:
             with cached(batch) as trades:
-                with cached(feed.elapsed_bars(trades, open_bars.before(batch_no))) as bars:
-                    closed = self.bars.append(batch_no, feed.as_live_bars(bars, self.zone))
-                    open_bars.store(batch_no, bars.where(F.col("closed_at").isNull()))
+                bars = materialize(feed.elapsed_bars(trades, open_bars.before(batch_no)))
                 latest = last_trades.merge(batch_no, trades, feed.latest_trades)
+            closed = self.bars.append(batch_no, feed.as_live_bars(bars, self.zone))
+            open_bars.store(batch_no, bars.where(F.col("closed_at").isNull()))
             readable = feed.with_human_time(latest, self.zone)
             self.latest_trades.replace(readable.withColumn("conditions", F.to_json("conditions")))
             if sinks:
@@ -93,13 +93,13 @@ class MinuteBarBuilder:
             if late_count:
                 logger.warning("Batch %d: set aside %d trades", batch_no, late_count)
                 self.set_aside.append(batch_no, trades.where(~is_timely).groupBy("symbol").count())
-
-            # A batch without trades has no clock and finishes nothing.
-            is_finished = (F.col("timestamp_min") < F.lit(first_open_minute)).eqNullSafe(True)
             earlier = self.unfinished.before(batch_no)
-            with cached(feed.trade_time_bars(trades.where(is_timely), earlier)) as bars:
-                self.finished.append(batch_no, bars.where(is_finished))
-                self.unfinished.store(batch_no, bars.where(~is_finished))
+            bars = materialize(feed.trade_time_bars(trades.where(is_timely), earlier))
+
+        # A batch without trades has no clock and finishes nothing.
+        is_finished = (F.col("timestamp_min") < F.lit(first_open_minute)).eqNullSafe(True)
+        self.finished.append(batch_no, bars.where(is_finished))
+        self.unfinished.store(batch_no, bars.where(~is_finished))
 
 
 def log_trades(messages: DataFrame, log: BatchLog, run: StreamRun) -> StreamingQuery:

@@ -18,7 +18,7 @@ from tickframe.operators import live_windows
 from tickframe.operators.live_windows import WINDOW_ROWS
 from tickframe.operators.skew import last_n_per_key, last_per_key
 from tickframe.schemas import DOUBLE, INT, STRING, struct_of
-from tickframe.session import cached, map_concurrently
+from tickframe.session import map_concurrently, materialize
 from tickframe.sources.tables import BatchLog, Snapshot, StateTable
 from tickframe.streaming.runner import BatchStep, StreamRun
 
@@ -136,10 +136,10 @@ def window_step(
 
     def step(bars: DataFrame, batch_no: int) -> None:
         earlier = carried.before(batch_no)
-        with cached(live_windows.count_windows(bars, earlier, size)) as windows:
-            state = carried.store(batch_no, live_windows.window_state(windows, earlier, size))
-            batch = WindowBatch(batch_no, windows, state, size)
-            map_concurrently(bars.sparkSession, lambda sink: sink.update(batch), sinks)
+        windows = materialize(live_windows.count_windows(bars, earlier, size))
+        state = carried.store(batch_no, live_windows.window_state(windows, earlier, size))
+        batch = WindowBatch(batch_no, windows, state, size)
+        map_concurrently(bars.sparkSession, lambda sink: sink.update(batch), sinks)
 
     return step
 
