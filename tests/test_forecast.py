@@ -9,6 +9,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,11 +28,11 @@ from tickframe.forecast.model import (
 from tickframe.jobs.feature_tables import indicator_table
 from tickframe.kernels.boosting import boosted_predictions
 from tickframe.plans import forecasts
-from tickframe.plans.live import fresh_run
 from tickframe.schemas import BAR_KEY
 from tickframe.session import materialize
 from tickframe.sources.dataset import stream_table
 from tickframe.streaming import monitor
+from tickframe.streaming.runner import StreamRun
 
 FEATURES = list(datasets.FEATURES)
 SHORT = Boosting(tree_count=12, learning_rate=0.5)
@@ -257,8 +258,13 @@ def test_forecasts_from_the_latest_usable_rows(spark, folder, tmp_path, expected
 def test_streamed_forecasts_equal_batch_scoring(spark, data_dir, tmp_path, model, stated):
     log = monitor.ForecastLog(spark, f"{tmp_path}/log", model)
     timeline = monitor.ForecastTimeline(spark, f"{tmp_path}/timeline", model, points=3)
-    bars = stream_table(spark, data_dir, "live_bars")
-    monitor.monitor_live_bars(bars, [log, timeline], fresh_run(spark)).awaitTermination()
+    recorded = pq.read_table(f"{data_dir}/live_bars.parquet").sort_by("epoch_seconds")
+    (tmp_path / "live_bars.parquet").mkdir()
+    # The second run finishes few windows, so the timeline has to keep points of the first.
+    for wave, rows in enumerate([recorded[:-200], recorded[-200:]]):
+        pq.write_table(rows, tmp_path / f"live_bars.parquet/{wave}.parquet")
+        bars, run = stream_table(spark, str(tmp_path), "live_bars"), StreamRun(f"{tmp_path}/run")
+        monitor.monitor_live_bars(bars, [log, timeline], run).awaitTermination()
 
     key = ["symbol", "batch_id"]
     windows = stated("window_features")[[*key, "human_time", *FEATURES]]
