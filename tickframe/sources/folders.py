@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,19 @@ class Folder:
         """Create the empty file ``name``."""
         self._system.create(self._path_class(f"{self.path}/{name}")).close()
 
+    def write_note(self, name: str, line: str) -> None:
+        """Make one short line the content of the file ``name``."""
+        with closing(self._system.create(self._path_class(f"{self.path}/{name}"))) as stream:
+            stream.write(f"{line}\n".encode())
+
+    def read_note(self, name: str) -> str | None:
+        """The line in the file ``name``, or None if it is absent or was not written to its end."""
+        if not self.has(name):
+            return None
+        with closing(self._system.open(self._path_class(f"{self.path}/{name}"))) as stream:
+            line, line_end, _ = bytes(stream.readAllBytes()).decode().partition("\n")
+        return line if line_end else None
+
     @contextmanager
     def working_folder(self, parent: str, label: str) -> Iterator[str]:
         """Create a folder of a new name inside ``parent``, and remove it if the block succeeds."""

@@ -31,6 +31,7 @@ CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
 
 _READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS}
 _COMPLETE = "_SUCCESS"
+_LATEST = "_LATEST"
 
 Period = Literal["month", "day"]
 _PERIOD_COLUMNS = {"month": "year_month", "day": "year_month_day"}
@@ -147,16 +148,32 @@ class BatchLog(PartitionedTable):
 
     def read(self) -> DataFrame:
         """The rows of all complete batches; only the last can be incomplete."""
-        last_complete = max(self.batch_numbers(), default=-1)
-        return self._read_partitions(F.col(self.partition_column) <= last_complete)
+        return self._read_partitions(F.col(self.partition_column) <= self.last_batch())
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is complete already, and return its rows as stored."""
-        name = f"{self.partition_column}={batch_no}"
-        if not self.folder.has(f"{name}/{_COMPLETE}"):
-            self._writer(rows.select(self.schema.names)).save(f"{self.path}/{name}")
+        if not self.has_batch(batch_no):
+            self.folder.write_note(_LATEST, f"{self.last_batch()} {batch_no}")
+            path = f"{self.path}/{self.partition_column}={batch_no}"
+            self._writer(rows.select(self.schema.names)).save(path)
         return self.read_batches(batch_no)
 
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether a batch is complete."""
+        return self.folder.has(f"{self.partition_column}={batch_no}/{_COMPLETE}")
+
+    def last_batch(self) -> int:
+        """The number of the last complete batch, or -1, at a cost that does not grow with the log.
+
+        Each append first notes the last complete batch and its own. Only a log without a readable
+        note is listed.
+        """
+        note = self.folder.read_note(_LATEST)
+        if note is None:
+            return max(self.batch_numbers(), default=-1)
+        complete, begun = map(int, note.split())
+        return max(complete, begun) if self.has_batch(begun) else complete
+
     def read_batches(self, *numbers: int) -> DataFrame:
         """The rows of some batches; the others are not even listed."""
         paths = [f"{self.path}/{self.partition_column}={number}" for number in numbers]
