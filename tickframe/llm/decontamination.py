@@ -24,10 +24,13 @@ UNITS = """
     minute minutes hour hours day days week weeks month months year years cent cents dollar dollars
     euro euros percent degree degrees
 """.split()
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# The placeholders, which stand in a template where other words have their hashes.
+NUMBER, NAME, UNIT = 1, 2, 3
 
 _TEMPLATES = ("caseless", "named")
-_TOKEN = rf"[0-9]++(?:[.,][0-9]++)*+|[{UNSPACED}]|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
+# The first branch only makes the second faster for plain letters.
+_TOKEN = rf"[A-Za-z]++{_LETTER}*+|{_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|[{UNSPACED}]"
 
 
 def find_contamination(
@@ -67,30 +70,34 @@ def remove_contaminated(
 
 
 def with_templates(rows: DataFrame) -> DataFrame:
-    """Add the lower-case ``words`` of ``text`` and two templates of the same length.
+    """Add the lower-case ``words`` of ``text`` and two templates: each word's hash or placeholder.
 
     In ``named``, every capitalised word is a name. ``caseless`` has no names, and so still matches
     a copy whose case was changed.
     """
 
-    def is_number(word: Column) -> Column:
-        begins_with_digit = word < ":"
-        return begins_with_digit | word.isin(NUMBER_WORDS)
+    def is_among(code: Column, words: list[str]) -> Column:
+        return code.isin([F.xxhash64(F.lit(word)) for word in words])
 
-    def quantity(word: Column, at: Column) -> Column:
-        is_unit = word.isin(UNITS) & is_number(F.get("words", at - 1))
-        return F.when(is_number(word), NUMBER).when(is_unit, UNIT).otherwise(word)
+    def number(word: Column) -> Column:
+        begins_with_digit, code = word < ":", F.xxhash64(word)
+        return F.when(begins_with_digit | is_among(code, NUMBER_WORDS), NUMBER).otherwise(code)
 
-    def name(token: Column, plain: Column) -> Column:
-        is_name = (token != plain) & ~_is_slot(plain) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
-        return F.when(is_name, NAME).otherwise(plain)
+    def unit(code: Column, at: Column) -> Column:
+        follows_number = F.get("numbered", at - 1) == NUMBER
+        return F.when(follows_number & is_among(code, UNITS), UNIT).otherwise(code)
+
+    def name(token: Column, code: Column) -> Column:
+        is_capitalised = ~token.between("a", "{") & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
+        return F.when(is_capitalised & ~_is_slot(code), NAME).otherwise(code)
 
     return (
         rows.withColumn("tokens", F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("caseless", F.transform("words", quantity))
+        .withColumn("numbered", F.transform("words", number))
+        .withColumn("caseless", F.transform("numbered", unit))
         .withColumn("named", F.zip_with("tokens", "caseless", name))
-        .drop("tokens")
+        .drop("tokens", "numbered")
     )
 
 
@@ -143,7 +150,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .withColumn("item_tokens", F.size("words"))
         .withColumn("width", F.least("item_tokens", F.lit(window)))
         .withColumn("template", F.explode(F.array(*_TEMPLATES)))
-        .withColumn("codes", _codes("template"))
         .withColumn("at", F.explode(indices(F.col("item_tokens") - F.col("width") + 1)))
     )
 
@@ -153,10 +159,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         return F.struct(at.alias("at"), kind.alias("kind"), word.alias("word"))
 
     slots = F.filter(F.transform(indices(F.col("width")), token), lambda slot: _is_slot(slot.kind))
-    by_width = F.array(*[_window_hash("codes", width) for width in range(1, window + 1)])
+    by_width = F.array(*[_window_hash("template", width) for width in range(1, window + 1)])
     return (
         windows.withColumns({"window_hash": F.get(by_width, F.col("width") - 1), "slots": slots})
-        .select("window_hash", "item", "item_tokens", F.col("at").alias("item_at"), "width", "slots")
+        .withColumnRenamed("at", "item_at")
+        .select("window_hash", "item", "item_tokens", "item_at", "width", "slots")
         .where(2 * (F.col("width") - F.size("slots")) >= window)
         .distinct()
     )
@@ -167,24 +174,19 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     hashes = [_window_hash(template, width) for template in _TEMPLATES for width in widths]
     found = F.array(*[F.get("words", F.col("at") + step) for step in range(max(widths))])
     return (
-        texts.withColumns({template: _codes(template) for template in _TEMPLATES})
-        .withColumn("at", F.explode(indices(F.size("words") - min(widths) + 1)))
+        texts.withColumn("at", F.explode(indices(F.size("words") - min(widths) + 1)))
         .withColumn("window_hash", F.explode(F.array(*hashes)))
         .select("doc", "at", "window_hash", found.alias("found"))
     )
 
 
-def _codes(template: str) -> Column:
-    """Each token is hashed once, and not again for every window that holds it."""
-    return F.transform(template, lambda token: F.xxhash64(token))
-
-
-def _window_hash(codes: str, width: int) -> Column:
-    return F.xxhash64(F.lit(width), *[F.get(codes, F.col("at") + step) for step in range(width)])
+def _window_hash(template: str, width: int) -> Column:
+    codes = [F.get(template, F.col("at") + step) for step in range(width)]
+    return F.xxhash64(F.lit(width), *codes)
 
 
-def _is_slot(token: Column) -> Column:
-    return token.startswith("<")
+def _is_slot(code: Column) -> Column:
+    return code.isin(NUMBER, NAME, UNIT)
 
 
 def _is_consistent(slots: Column) -> Column:
