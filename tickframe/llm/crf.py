@@ -1,8 +1,9 @@
 """A skip-chain conditional random field, with loopy belief propagation on arrays.
 
-Beside the edges between neighbouring tokens, a skip edge ties each mention of a word to one leading
-mention in the same text. That makes one edge per mention where tying all pairs would make quadratically
-many, and evidence still reaches every mention in two steps. All skip edges share one potential.
+Beside the edges between neighbouring tokens, a skip edge ties each mention of a word to that word's
+lead: its mention in the same text that the chain alone finds least ordinary. Tying all pairs would
+make quadratically many edges; this way evidence still reaches every mention in two steps. All skip
+edges share one potential. Label 0 is that of ordinary tokens.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tickframe.llm.tasks import run_starts
+
 ROUNDS = 6
+_CHAIN_ONLY_ROUNDS = 2
 
 
 @dataclass(frozen=True)
@@ -18,13 +22,13 @@ class Graph:
     """The tokens of several texts in a row.
 
     ``features`` has one row per template, holding each token's index into the weights. ``chained``
-    says whether a token is tied to the next. Each of ``mentions`` is tied to its entry in ``leads``.
+    says whether a token is tied to the next. ``mentions`` with equal ``words`` are alike.
     """
 
     features: np.ndarray
     chained: np.ndarray
     mentions: np.ndarray
-    leads: np.ndarray
+    words: np.ndarray
 
 
 class Weights(NamedTuple):
@@ -38,36 +42,27 @@ class Weights(NamedTuple):
 class Beliefs:
     """The state after some rounds in which every edge passes a message each way at once.
 
-    Arrays have one row per label. A lead takes the geometric mean of its mentions' messages, so that
-    a word's mere frequency cannot outvote the context of the lead.
+    Arrays have one row per label. Skip edges run from ``leads`` to ``followers``. A lead takes the
+    geometric mean of its followers' messages, so that mere frequency cannot outvote its context.
     """
 
     def __init__(self, graph: Graph, weights: Weights, rounds: int = ROUNDS) -> None:
-        self._graph = graph
+        self._chained, self._breaks = graph.chained, np.flatnonzero(~graph.chained)
         self._chain, self._skip = np.exp(weights.chain), np.exp(weights.skip)
         scores = sum(weights.unary.take(row, axis=0) for row in graph.features).T.copy()
-        evidence = np.exp(np.maximum(scores - scores.max(axis=0), -40))
-        breaks = np.flatnonzero(~graph.chained)
-        leads, slot, degree = np.unique(graph.leads, return_inverse=True, return_counts=True)
-
-        local, forward, backward = evidence.copy(), np.ones_like(evidence), np.ones_like(evidence)
-        upward = np.ones((len(evidence), len(slot)), evidence.dtype)
-        for _ in range(rounds):
-            self._from_left = (local * forward)[:, :-1]
-            self._from_right = (local * backward)[:, 1:]
-            forward[:, 1:] = _normalized(self._chain.T @ self._from_left)
-            backward[:, :-1] = _normalized(self._chain @ self._from_right)
-            forward[:, breaks + 1] = backward[:, breaks] = 1
-
-            self._from_mention = _product([evidence, forward, backward], graph.mentions)
-            self._from_lead = _product([local, forward, backward], graph.leads) / upward
-            downward = _normalized(self._skip.T @ self._from_lead)
-            shares = np.log(_normalized(self._skip @ self._from_mention)) / degree[slot]
-            upward = np.exp(shares, dtype=evidence.dtype)
-            pooled = np.exp([np.bincount(slot, share, len(leads)) for share in shares])
-            local[:, graph.mentions] = evidence.take(graph.mentions, axis=1) * downward
-            local[:, leads] = evidence.take(leads, axis=1) * pooled
-        self.marginals = _normalized(local * forward * backward)
+        self._evidence = np.exp(np.maximum(scores - scores.max(axis=0), -40))
+        # The evidence times all messages that arrive over skip edges.
+        self._local = self._evidence.copy()
+        self._forward, self._backward = np.ones_like(scores), np.ones_like(scores)
+
+        for _ in range(_CHAIN_ONLY_ROUNDS):
+            self._pass_along_chain()
+        self.leads, self.followers = self._skip_edges(graph)
+        self._upward = np.ones((len(scores), len(self.leads)), scores.dtype)
+        for _ in range(rounds - _CHAIN_ONLY_ROUNDS):
+            self._pass_along_skips()
+            self._pass_along_chain()
+        self.marginals = _normalized(self._local * self._forward * self._backward)
 
     def expected_pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """How often each pair of labels is expected on the chain edges and on the skip edges."""
@@ -76,11 +71,43 @@ class Beliefs:
             totals = (first * (potential @ second)).sum(axis=0)
             return potential * ((first / totals) @ second.T)
 
-        chained = self._graph.chained
+        chained = self._chained
         return (
             expected(self._chain, self._from_left[:, chained], self._from_right[:, chained]),
-            expected(self._skip, self._from_lead, self._from_mention),
+            expected(self._skip, self._from_lead, self._from_follower),
+        )
+
+    def _skip_edges(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
+        ordinary = _normalized(self._with_chain(self._evidence, graph.mentions))[0]
+        order = np.lexsort((ordinary, graph.words))
+        tokens, firsts = graph.mentions[order], run_starts(graph.words[order])
+        leads = np.repeat(tokens[firsts], np.diff(firsts, append=len(tokens)))
+        return leads[tokens != leads], tokens[tokens != leads]
+
+    def _pass_along_chain(self) -> None:
+        self._from_left = (self._local * self._forward)[:, :-1]
+        self._from_right = (self._local * self._backward)[:, 1:]
+        self._forward[:, 1:] = _normalized(self._chain.T @ self._from_left)
+        self._backward[:, :-1] = _normalized(self._chain @ self._from_right)
+        self._forward[:, self._breaks + 1] = self._backward[:, self._breaks] = 1
+
+    def _pass_along_skips(self) -> None:
+        leads, slot, degree = np.unique(self.leads, return_inverse=True, return_counts=True)
+        self._from_follower = self._with_chain(self._evidence, self.followers)
+        self._from_lead = self._with_chain(self._local, self.leads) / self._upward
+        downward = _normalized(self._skip.T @ self._from_lead)
+        shares = np.log(_normalized(self._skip @ self._from_follower)) / degree[slot]
+        self._upward = np.exp(shares, dtype=downward.dtype)
+        pooled = np.exp([np.bincount(slot, share, len(leads)) for share in shares])
+        self._local[:, self.followers] = self._evidence.take(self.followers, axis=1) * downward
+        self._local[:, leads] = self._evidence.take(leads, axis=1) * pooled
+
+    def _with_chain(self, values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Some tokens' ``values`` times the messages from their two neighbours."""
+        own, left, right = (
+            each.take(tokens, axis=1) for each in (values, self._forward, self._backward)
         )
+        return own * left * right
 
 
 def train(
@@ -97,7 +124,6 @@ def train(
     weights = Weights(*[np.zeros((size, label_count), np.float32) for size in sizes])
     truth = np.eye(label_count, dtype=np.float32)[:, labels]
     seen_chain = truth[:, :-1][:, graph.chained] @ truth[:, 1:][:, graph.chained].T
-    seen_skip = truth[:, graph.leads] @ truth[:, graph.mentions].T
     indices, templates = graph.features.ravel(), len(graph.features)
     energies = [np.ones_like(values) for values in weights]
     for _ in range(steps):
@@ -105,6 +131,7 @@ def train(
         errors = np.tile(truth - beliefs.marginals, templates)
         unary = np.array([np.bincount(indices, error, feature_count) for error in errors]).T
         chain, skip = beliefs.expected_pairs()
+        seen_skip = truth[:, beliefs.leads] @ truth[:, beliefs.followers].T
         slopes = (unary, seen_chain - chain, seen_skip - skip)
         for values, slope, energy in zip(weights, slopes, energies):
             slope = slope - penalty * values
@@ -113,11 +140,6 @@ def train(
     return weights
 
 
-def _product(factors: list[np.ndarray], tokens: np.ndarray) -> np.ndarray:
-    first, second, third = (factor.take(tokens, axis=1) for factor in factors)
-    return first * second * third
-
-
 def _normalized(messages: np.ndarray) -> np.ndarray:
     messages *= 1 / messages.sum(axis=0)
     return messages

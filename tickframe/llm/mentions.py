@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tickframe.llm.crf import Graph
-from tickframe.llm.tasks import all_characters, code_points, offsets_of, run_starts
+from tickframe.llm.tasks import all_characters, code_points, offsets_of
 
 # Words that announce or accompany personal data. Each group is one class of token.
 CUES = {
@@ -21,7 +21,9 @@ CUES = {
     "street_first": "rue calle avenida chemin",
 }
 MARKS = ".,:@-'\n=<("
-SHAPES = ("edge", "other", "pattern", "lower", "initial", "capital", "upper", "small", "long", "mixed")
+# The shapes of words and numbers. Those that could name a person get skip edges.
+_NAME_LIKE = ("capital", "upper", "long", "mixed")
+SHAPES = ("edge", "other", "pattern", "lower", "initial", "small", *_NAME_LIKE)
 CLASSES = (*SHAPES, *MARKS, *CUES, *(group.capitalize() for group in CUES))
 # Each template joins the classes at these distances from a token.
 TEMPLATES = ((0,), (0, -1), (0, 1), (0, -3), (0, -1, -2), (0, 1, 2))
@@ -70,7 +72,7 @@ class Featurizer:
         self._cue_hashes, self._cue_classes = np.sort(hashes), np.array(groups)[hashes.argsort()]
 
     def tokens(self, texts: list[str], patterns: list[list[tuple[str, int, int]]]) -> Tokens:
-        """The graph of some texts. Tokens inside each text's ``patterns`` form a class of their own."""
+        """The graph of some texts. Tokens inside a text's ``patterns`` have their own class."""
         text_starts = offsets_of([len(text) + 1 for text in texts])
         points = code_points("\n".join(texts) + "\n")
         kinds, starts, ends = self._split(points)
@@ -82,13 +84,13 @@ class Featurizer:
                 classes[first : starts.searchsorted(offset + end)] = _CLASS["pattern"]
 
         text_no = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(text_starts)))
-        near = _neighbours(classes, text_no)
-        # Mentions are alike if they differ only in case, accents or a final "s".
+        # Mentions in one text are alike if they differ only in case, accents or a final "s".
         has_s = self._folded.take(points.take(ends - 1)) == ord("s")
         stems = hashes - has_s * np.uint64(ord("s")) * self._powers.take((ends - starts - 1) & 63)
-        graph = Graph(
-            _features(near), text_no[1:] == text_no[:-1], *_skip_edges(near, stems, text_no)
-        )
+        mentions = np.flatnonzero(np.isin(classes, [_CLASS[shape] for shape in _NAME_LIKE]))
+        words = stems[mentions] + text_no[mentions].astype(np.uint64)
+        features = _features(_neighbours(classes, text_no))
+        graph = Graph(features, text_no[1:] == text_no[:-1], mentions, words)
         is_word, in_pattern = kinds.take(starts) != _MARK, classes == _CLASS["pattern"]
         return Tokens(text_starts, starts, ends, is_word, in_pattern, graph)
 
@@ -146,17 +148,3 @@ def _features(near: dict[int, np.ndarray]) -> np.ndarray:
         rows.append(sum(digits, first))
         first += len(CLASSES) ** len(template)
     return np.array(rows, np.intp)
-
-
-def _skip_edges(
-    near: dict[int, np.ndarray], stems: np.ndarray, text_no: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Tie name-like tokens to the like one in their text that has the most cues close by."""
-    name_like = [_CLASS[shape] for shape in ("capital", "upper", "long", "mixed")]
-    tokens = np.flatnonzero(np.isin(near[0], name_like))
-    cues = sum((near[step][tokens] >= _CLASS["title"]) / abs(step) for step in near if step)
-    groups = stems[tokens] + text_no[tokens].astype(np.uint64)
-    order = np.lexsort((-cues, groups))
-    tokens, firsts = tokens[order], run_starts(groups[order])
-    leads = np.repeat(tokens[firsts], np.diff(firsts, append=len(tokens)))
-    return tokens[tokens != leads], leads[tokens != leads]

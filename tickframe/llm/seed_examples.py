@@ -37,7 +37,9 @@ _INTRODUCTIONS = {
     ),
     "ADDRESS": ("{words} {ADDRESS}", "{Word}: {ADDRESS},"),
 }
-_REPEATS = ("{%s_AGAIN}", "{words} {%s_AGAIN}", "{words}, {%s_AGAIN}")
+# Later mentions have no cue. The same sentences also repeat harmless words, their lookalikes.
+_REPEATS = ("{%s}", "{words} {%s}", "{words}, {%s}", "{words} {%s}'s", "{words} {%s} {cue}")
+_LOOKALIKES = {"NAME": "Topic", "HANDLE": "label", "ID": "serial"}
 # Sentences that look much the same but hold no personal data.
 _DECOYS = (
     "{words}",
@@ -45,15 +47,21 @@ _DECOYS = (
     "{words} {Word}",
     "{words} {Word} {Word}",
     "{words} {Shout} {Word} {Word}, {Word} {small}.{small}",
-    "{Topic}",
-    "{words} {Topic}",
-    "{Topic} {Topic} {Topic} {Topic}",
+    "{Topic} {Topic} {Topic} {Topic} {Topic} {Topic}",
+    *[" ".join([field] * 14) for field in ("{Word}", "{Refrain}", "{Shout}", "{small}")],
+    "{Letter} {word}",
+    "{words} {Letter}. {Word}",
+    "{Letter} {Letter} {Letter} {Letter} {Letter} {Letter}",
+    "{word}, {word},\n{Word}",
+    "{word},\n{Word}, {word}",
+    "{Word}: {Word}",
     "{Shout}!! {Shout} {Shout},!! {Shout}",
     "{word} | {Word} | {word}",
     "{words} {small}",
     "{words} {small} {Word} {Word}",
     "{words} {small}-{small}-{small}",
     "{words} {long}",
+    "{words} ({small}) {small}-{small} {long}",
     "{words} {code}",
     "{words}={code}",
     "{words} {email} {Word}",
@@ -76,12 +84,12 @@ def seed_examples(count: int = 400, seed: int = 7) -> list[tuple[str, list[tuple
 
 
 def _example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
-    sentences = chance.choices(_DECOYS, k=5)
     subject = chance.choice(["NAME", "NAME", "NAME", "HANDLE", "ID", "ADDRESS"])
-    sentences.append(chance.choice(_INTRODUCTIONS[subject]))
+    sentences = [*chance.choices(_DECOYS, k=5), chance.choice(_INTRODUCTIONS[subject])]
     fields = _fields(chance)
-    if f"{subject}_AGAIN" in fields:
-        sentences += [each % subject for each in chance.choices(_REPEATS, k=chance.randint(0, 3))]
+    for field, count in (f"{subject}_AGAIN", chance.randint(0, 2)), (_LOOKALIKES.get(subject), 4):
+        if field in fields:
+            sentences += [each % field for each in chance.choices(_REPEATS, k=count)]
     chance.shuffle(sentences)
     endings = [". ", ".\n", " {word}. ", " {word} {word}.\n", ", {word}. "]
     template = "".join(sentence + chance.choice(endings) for sentence in sentences)
@@ -108,14 +116,15 @@ def _fields(chance: random.Random) -> dict:
     def cue(group: str) -> str:
         return chance.choice(CUES[group].split())
 
-    first, middle, last, topic = (word().capitalize() for _ in range(4))
+    first, middle, last, topic, other = (word().capitalize() for _ in range(5))
+    middle = chance.choice([middle, middle, f"{middle[0]}."])
     name = chance.choice([last, f"{first} {last}", f"{first} {last}", f"{first} {middle} {last}"])
-    handle = word() + digits(1, 4)
+    handle, label, serial = word() + digits(1, 4), word() + digits(1, 4), digits(7, 11)
     grouped = f"{digits(3, 3)}-{digits(2, 2)}-{digits(4, 4)}"
     number = chance.choice([digits(7, 11), first[0] + digits(7, 8), grouped])
     plain = {"word": word, "cue": lambda: cue(chance.choice(list(CUES)))}
     plain |= {group: lambda group=group: cue(group) for group in CUES}
-    fields = {key.capitalize(): lambda make=make: make().capitalize() for key, make in plain.items()}
+    fields = {key.capitalize(): lambda key=key: plain[key]().capitalize() for key in plain}
     addresses = [
         f"{digits(1, 4)} {first} {fields['Street']()}",
         f"{digits(1, 4)} {first} {last} {fields['Street']()}",
@@ -127,14 +136,18 @@ def _fields(chance: random.Random) -> dict:
         fields["ID_AGAIN"] = lambda: number
     return fields | plain | {
         "words": lambda: " ".join(word() for _ in range(chance.randint(1, 3))).capitalize(),
-        "Topic": lambda: topic,
+        "Topic": lambda: chance.choice([topic, topic, f"{other} {topic}", other, topic.upper()]),
+        "Refrain": lambda: topic,
+        "Letter": lambda: word()[0].upper(),
+        "label": lambda: label,
+        "serial": lambda: serial,
         "Shout": lambda: word().upper(),
         "small": lambda: digits(1, 4),
         "long": lambda: digits(6, 16),
         "code": lambda: digits(1, 2) + word() + digits(1, 3),
         "email": lambda: f"{word()}@example.org",
         "NAME": lambda: name,
-        "NAME_AGAIN": lambda: chance.choice([last, last, name, name.split()[0], last.upper()]),
+        "NAME_AGAIN": lambda: chance.choice([last, last, name.split()[0], last.upper()]),
         "HANDLE": lambda: handle,
         "HANDLE_AGAIN": lambda: handle,
         "ID": lambda: number,
