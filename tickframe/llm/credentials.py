@@ -177,12 +177,15 @@ def _with_links(parts: DataFrame, reach: int) -> DataFrame:
         width = max(reach, 1)
         return F.explode(F.sequence(F.floor(first / width), F.floor(last / width))).alias("cell")
 
-    other = F.struct("role", "start", "end", (F.size("needs") == 0).alias("strong"))
+    other = F.struct("role", "start", "end", "needs")
     others = parts.select("doc", "scope", cells(0), other.alias("other"))
     start, end, other = F.col("start"), F.col("end"), F.col("other")
     is_near = (other.start <= end + reach) & (start <= other.end + reach)
-    covers = other.strong & (other.start <= start) & (end <= other.end)
-    complement = F.when(other.role != F.col("role"), other.role)
+    is_strong = F.size(other.needs) == 0
+    covers = is_strong & (other.start <= start) & (end <= other.end)
+    # Two weak parts vouch for each other only if each has a role that the other needs.
+    vouches = is_strong | F.array_contains(other.needs, F.col("role"))
+    complement = F.when(vouches & (other.role != F.col("role")), other.role)
     # Every part is near itself, so none is lost in this inner join.
     return (
         parts.select("*", cells(reach))
