@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same
-from tickframe.kernels.garch import fit_garch
+from tickframe.kernels.garch import MIN_OMEGA, fit_garch
 from tickframe.operators.volatility import with_volatility_clusters
 from tickframe.plans import analysis
 
@@ -29,7 +29,7 @@ def likelihood_and_variances(returns, mu, omega, alpha, beta):
 
 def assert_is_maximum(returns, fit):
     best = {name: fit[name] for name in PARAMETERS}
-    assert best["omega"] > 0 and best["alpha"] >= 0 and best["beta"] >= 0
+    assert best["omega"] >= MIN_OMEGA and best["alpha"] >= 0 and best["beta"] >= 0
     assert best["alpha"] + best["beta"] <= 1
     reached, variances = likelihood_and_variances(returns, **best)
     assert fit["log_likelihood"] == pytest.approx(reached, rel=1e-9)
@@ -38,7 +38,7 @@ def assert_is_maximum(returns, fit):
     assert reached >= likelihood_and_variances(returns, *usual)[0]
     for name, factor in product(PARAMETERS, (0.99, 1.01)):
         nudged = {**best, name: best[name] * factor}
-        if nudged["alpha"] + nudged["beta"] <= 1:
+        if nudged["alpha"] + nudged["beta"] <= 1 and nudged["omega"] >= MIN_OMEGA:
             assert likelihood_and_variances(returns, **nudged)[0] < reached + 0.01, name
     return variances
 
@@ -74,6 +74,15 @@ def test_garch_reaches_a_maximum_on_awkward_series(seed, size):
         assert_is_maximum(returns, fit_garch(returns)[0])
 
 
+@pytest.mark.parametrize("last_return", [0, 0.0123])
+@pytest.mark.parametrize("tail", [2, 10, 45, 60, 90, 200, 1000])
+def test_garch_reaches_a_maximum_on_series_that_end_flat(tail, last_return):
+    for size in (1, 30, 200):
+        lively = np.random.default_rng([tail, size]).normal(0, 0.02, size)
+        returns = np.append(lively, np.full(max(tail, 30 - size), last_return))
+        assert_is_maximum(returns, fit_garch(returns)[0])
+
+
 def test_clusters(result):
     found = result(analysis.volatility_clusters)
     fits = result(analysis.garch_volatility)

@@ -1,6 +1,8 @@
 """Maximum-likelihood GARCH(1,1) with a constant mean and normal errors (Bollerslev 1986)."""
 
 import math
+from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 
@@ -10,37 +12,62 @@ from tickframe.kernels.smoothing import linear_recurrence
 _BACKCAST_DAYS = 75
 _BACKCAST_DECAY = 0.94
 
-# The search runs on returns of unit variance, over (mu, ln omega, alpha + beta, alpha's share of
-# that sum). In these coordinates the allowed parameters form a box. The lower limit of omega is
-# reached only by returns that end in a run of equal values, whose likelihood has no maximum.
-_LOWER = np.array([-np.inf, -60.0, 0.0, 0.0])
-_UPPER = np.array([np.inf, 10.0, 1.0, 1.0])
+# Returns that end in a run of equal values gain without end as omega falls, so omega has a floor.
+MIN_OMEGA = 1e-150
 # Starting values of (alpha, alpha + beta); the likelihood can have several local maxima.
 _STARTS = ((0.1, 0.9), (0.02, 0.99), (0.3, 0.5))
 _MAX_STEPS = 500
 _NEGLIGIBLE_GAIN = 1e-7
+_NUDGES = (0.99, 1.01)
+_NOTABLE_GAIN = 1e-3
 
 
 def fit_garch(returns: np.ndarray) -> tuple[dict[str, float], np.ndarray]:
-    """The fitted parameters with their log-likelihood, and each day's conditional variance."""
-    scale = returns.std()
+    """The fitted parameters with their log-likelihood, and each day's conditional variance.
+
+    The search runs on returns of about unit variance, over (mu, ln omega, alpha + beta, alpha's
+    share of that sum). In these coordinates the allowed parameters form a box.
+    """
+    # A power of two scales without rounding, so that mu can equal a return exactly.
+    scale = 2.0 ** round(math.log2(returns.std()))
     standard = returns / scale
+    lower = np.array([-np.inf, math.log(MIN_OMEGA) - 2 * math.log(scale), 0, 0])
+    upper = np.array([np.inf, 10, 1, 1])
     starts = [
-        np.array([standard.mean(), math.log(1 - persistence), persistence, alpha / persistence])
-        for alpha, persistence in _STARTS
+        np.array([standard.mean(), math.log(standard.var() * (1 - total)), total, alpha / total])
+        for alpha, total in _STARTS
     ]
-    peaks = [_climb(standard, start) for start in starts]
-    best = max(peaks, key=lambda point: _evaluate(standard, point)[0])
-    likelihood, variance = _evaluate(standard, best)
-    mu, omega, alpha, beta = _parameters(best)
-    fit = {
-        "mu": mu * scale,
-        "omega": omega * scale**2,
-        "alpha": alpha,
-        "beta": beta,
-        "log_likelihood": likelihood - len(returns) * math.log(scale),
-    }
-    return fit, variance * scale**2
+
+    def height(point: np.ndarray) -> float:
+        return _evaluate(standard, _parameters(point))[0]
+
+    best = max((_climb(standard, start, lower, upper) for start in starts), key=height)
+    if returns[-1] == returns[-2]:
+        # The peak at the final return is too narrow for a search to land on.
+        lower[0] = upper[0] = standard[-1]
+        best = max(best, _climb(standard, np.clip(best, lower, upper), lower, upper), key=height)
+    found = _settle(returns, np.array(_parameters(best)) * [scale, scale**2, 1, 1])
+    likelihood, variance = _evaluate(returns, found)
+    fit = dict(zip(("mu", "omega", "alpha", "beta"), found.tolist()))
+    return fit | {"log_likelihood": likelihood}, variance
+
+
+def _settle(returns: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """Scale single parameters for as long as that gains; scoring can stall near the floor."""
+    parameters[1] = max(parameters[1], MIN_OMEGA)
+    likelihood, settled = _evaluate(returns, parameters)[0], False
+    while not settled:
+        settled = True
+        for index, factor in product(range(len(parameters)), _NUDGES):
+            while True:
+                trial = parameters.copy()
+                trial[index] *= factor
+                trial[1] = max(trial[1], MIN_OMEGA)
+                reached = _evaluate(returns, trial)[0]
+                if trial[2] + trial[3] > 1 or not reached > likelihood + _NOTABLE_GAIN:
+                    break
+                parameters, likelihood, factor, settled = trial, reached, factor * factor, False
+    return parameters
 
 
 def _parameters(point: np.ndarray) -> tuple[float, float, float, float]:
@@ -53,9 +80,9 @@ def _backcast(returns: np.ndarray) -> float:
     return np.average(squares, weights=_BACKCAST_DECAY ** np.arange(len(squares)))
 
 
-def _evaluate(returns: np.ndarray, point: np.ndarray) -> tuple[float, np.ndarray]:
-    """The log-likelihood and the variance path at a point."""
-    mu, omega, alpha, beta = _parameters(point)
+def _evaluate(returns: np.ndarray, parameters: Sequence[float]) -> tuple[float, np.ndarray]:
+    """The log-likelihood and the variance path of some parameters."""
+    mu, omega, alpha, beta = parameters
     squares = (returns - mu) ** 2
     news = np.append((alpha + beta) * _backcast(returns), alpha * squares[:-1])
     variance = linear_recurrence(beta, omega + news)
@@ -85,19 +112,21 @@ def _slope(
     return gradient, information
 
 
-def _climb(returns: np.ndarray, point: np.ndarray) -> np.ndarray:
+def _climb(
+    returns: np.ndarray, point: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> np.ndarray:
     """Damped Fisher scoring inside the box, until no step improves the likelihood."""
-    likelihood, variance = _evaluate(returns, point)
+    likelihood, variance = _evaluate(returns, _parameters(point))
     damping = 1.0
     for _ in range(_MAX_STEPS):
         gradient, information = _slope(returns, point, variance)
-        free = np.where(gradient < 0, point > _LOWER, point < _UPPER)
+        free = np.where(gradient < 0, point > lower, point < upper)
         curvature = information * np.outer(free, free)
         ridge = np.diag(1 + 1e-6 * np.diagonal(curvature))
         while damping < 1e14:
             step = np.linalg.solve(curvature + damping * ridge, gradient * free)
-            trial = np.clip(point + step, _LOWER, _UPPER)
-            trial_likelihood, trial_variance = _evaluate(returns, trial)
+            trial = np.clip(point + step, lower, upper)
+            trial_likelihood, trial_variance = _evaluate(returns, _parameters(trial))
             if trial_likelihood - likelihood > max(gradient @ (trial - point) / 4, 0):
                 break
             damping *= 4
