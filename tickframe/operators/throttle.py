@@ -1,34 +1,35 @@
 """Picking each symbol's first trade, and then the first one a fixed interval after each pick.
 
-Every pick depends on the one before, yet no task needs to see a whole symbol. The next pick is
-due at the same phase (time modulo the interval) as the last one, so in a busy symbol the chain of
-picks stays within a narrow band of phases for many steps. Trades are therefore split into bands
-that hold equally many of them:
+Every pick depends on the one before, so a symbol with few trades is handled as one group. Yet no task
+needs to see the whole of a busy one. The next pick is due at the same phase (time modulo the
+interval) as the last, so its chain of picks stays within a narrow band of phases for many steps. Its
+trades are therefore split into bands that hold equally many of them:
 
 1. Each band follows the chain from every place where it could enter to the place where it leaves.
-2. One pass over those routes, at most one per band and interval, finds the ones really taken.
+2. The chain of those routes, at most one per band and interval, finds the ones really taken.
 3. Each band lists the picks along these routes.
 """
 
 import math
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.operators.grouped import conform, summarize_groups, sweep
-from tickframe.operators.skew import first_per_key
+from tickframe.operators.grouped import conform, summarize_groups
+from tickframe.operators.skew import first_per_key, join_lookup
 from tickframe.schemas import LONG, TIMESTAMP, struct_of
 from tickframe.session import materialize
 
 ARRIVAL_ORDER = ["received_at", "message_id", "position"]
 ROWS_PER_BAND = 50_000
+WHOLE_SYMBOL = -1
+
 _BAND_KEY = ["symbol", "band"]
+_NO_PICK = np.iinfo(np.int64).min
 
 
 def throttle(trades: DataFrame, interval: timedelta, band_rows: int = ROWS_PER_BAND) -> DataFrame:
@@ -39,70 +40,103 @@ def throttle(trades: DataFrame, interval: timedelta, band_rows: int = ROWS_PER_B
 
     # Of the trades that arrive together, only the first can be picked.
     firsts = materialize(first_per_key(trades, ["symbol", "received_at"], ARRIVAL_ORDER))
-    banded = _with_bands(firsts.withColumn("instant", F.unix_micros("received_at")), gap, band_rows)
-    schema = struct_of(banded.schema, previous_at=TIMESTAMP)
-
-    def picks(band: pa.Table, routes: pa.Table) -> pa.Table:
-        return conform(_picks_along(band, routes, gap), schema)
+    timed = firsts.withColumn("instant", F.unix_micros("received_at"))
+    thin, busy = split_into_bands(timed, gap, band_rows)
+    schema = struct_of(thin.schema, previous_at=TIMESTAMP)
+
+    def from_start(series: pa.Table) -> pa.Table:
+        first = series["instant"].to_numpy().min(keepdims=True)
+        return conform(_picks_along(series, first, np.array([_NO_PICK]), gap), schema)
+
+    def along_routes(band: pa.Table, routes: pa.Table) -> pa.Table:
+        entered = (routes[name].to_numpy() for name in ("enters_at", "previous_at"))
+        return conform(_picks_along(band, *entered, gap, same_interval=True), schema)
+
+    picks = thin.groupBy("symbol").applyInArrow(from_start, schema)
+    if busy is not None:
+        paired = busy.groupBy(*_BAND_KEY).cogroup(_routes_taken(busy, gap).groupBy(*_BAND_KEY))
+        picks = picks.union(paired.applyInArrow(along_routes, schema))
+    return picks.select(*trades.columns, "previous_at")
+
+
+def split_into_bands(
+    rows: DataFrame, gap: int, band_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of thin symbols, and of those with over ``band_rows`` if any, each with a ``band``.
+
+    Bands are ranges of the phase of ``instant``; any such ranges give the same picks.
+    """
+    unsplit = rows.withColumn("band", F.lit(WHOLE_SYMBOL).cast("long"))
+    crowded = rows.groupBy("symbol").agg(F.count("*").alias("crowd")).where(F.col("crowd") > band_rows)
+    (busy_rows,) = crowded.agg(F.sum("crowd")).first()
+    if not busy_rows:
+        return unsplit, None
+    marked = join_lookup(unsplit, crowded, ["symbol"], "left")
+    order = ["symbol", F.pmod("instant", gap), "instant"]
+    ranged = marked.dropna(subset="crowd").repartitionByRange(math.ceil(busy_rows / band_rows), *order)
+    banded = ranged.withColumn("band", F.spark_partition_id().cast("long"))
+    thin = marked.where(F.col("crowd").isNull())
+    return thin.select(unsplit.columns), materialize(banded.select(unsplit.columns))
+
+
+def _routes_taken(busy: DataFrame, gap: int) -> DataFrame:
+    """Where the chain enters each band, and the pick that comes just before."""
+
+    def follow(band: np.ndarray, enters_at: np.ndarray, leaves_at: np.ndarray) -> dict:
+        following = np.searchsorted(enters_at, leaves_at + gap)
+        last = following == len(following)
+        taken = _reached(np.where(last, np.arange(len(following)), following), np.array([0]))
+        previous_at = np.append(_NO_PICK, leaves_at[taken[:-1]])
+        return {"band": band[taken], "enters_at": enters_at[taken], "previous_at": previous_at}
 
-    ends = {"enters_at": LONG, "leaves_at": LONG, "previous_at": LONG}
     routes = summarize_groups(
-        banded, _BAND_KEY, "instant", ["instant"], partial(_routes, gap), **ends
+        busy, _BAND_KEY, "instant", ["instant"], partial(_routes, gap), enters_at=LONG, leaves_at=LONG
+    )
+    inputs, outputs = ["band", "enters_at", "leaves_at"], ["band", "enters_at", "previous_at"]
+    return summarize_groups(
+        routes, ["symbol"], "enters_at", inputs, follow, **dict.fromkeys(outputs, LONG)
     )
-    taken = sweep(routes, "symbol", ["enters_at"], partial(_routes_taken, gap))
-    paired = banded.groupBy(*_BAND_KEY).cogroup(taken.groupBy(*_BAND_KEY))
-    return paired.applyInArrow(picks, schema).select(*trades.columns, "previous_at")
-
-
-def _with_bands(rows: DataFrame, gap: int, band_rows: int) -> DataFrame:
-    """Add ``band``. Its edges are rough quantiles of the phase; any edges give the same picks."""
-    bands = math.ceil(rows.count() / band_rows)
-    if bands <= 1:
-        return rows.withColumn("band", F.lit(0))
-    phased = rows.withColumn("phase", F.pmod("instant", gap))
-    edges = phased.approxQuantile("phase", [k / bands for k in range(1, bands)], 0.1 / bands)
-    splits = [-math.inf, *sorted(set(edges)), math.inf]
-    banded = Bucketizer(splits=splits, inputCol="phase", outputCol="band").transform(phased)
-    return banded.select(*rows.columns, F.col("band").cast("int"))
 
 
-def _routes(gap: int, instants: np.ndarray) -> dict[str, object]:
+def _routes(gap: int, instants: np.ndarray) -> dict[str, np.ndarray]:
     """For the band's first instant in each interval, the last pick before the chain leaves."""
-    destination = _next_in_band(instants, gap)
+    destination = _next_pick(instants, gap, same_interval=True)
     for _ in range(len(instants).bit_length()):
         destination = destination[destination]
     _, entrances = np.unique(instants // gap, return_index=True)
-    return {
-        "enters_at": instants[entrances],
-        "leaves_at": instants[destination[entrances]],
-        "previous_at": [None] * len(entrances),
-    }
-
-
-def _routes_taken(gap: int, routes: Iterator[dict]) -> Iterator[dict]:
-    last_pick = None
-    for route in routes:
-        if last_pick is None or route["enters_at"] >= last_pick + gap:
-            yield {**route, "previous_at": last_pick}
-            last_pick = route["leaves_at"]
-
-
-def _picks_along(band: pa.Table, routes: pa.Table, gap: int) -> pa.Table:
-    band = band.sort_by("instant")
-    instants = band["instant"].to_numpy()
-    following, previous_of = _next_in_band(instants, gap), {}
-    entrances = np.searchsorted(instants, routes["enters_at"].to_numpy())
-    for index, previous in zip(entrances, routes["previous_at"].to_pylist()):
-        while index not in previous_of:
-            previous_of[index] = previous
-            index, previous = following[index], instants[index]
-    picked = band.take(pa.array(list(previous_of), pa.int64()))
-    return picked.append_column("previous_at", pa.array(list(previous_of.values()), pa.int64()))
-
-
-def _next_in_band(instants: np.ndarray, gap: int) -> np.ndarray:
-    """For each instant, the index of the pick that would follow; its own if that is elsewhere."""
+    return {"enters_at": instants[entrances], "leaves_at": instants[destination[entrances]]}
+
+
+def _picks_along(
+    rows: pa.Table, enters_at: np.ndarray, before: np.ndarray, gap: int, same_interval: bool = False
+) -> pa.Table:
+    """The rows on the chains that begin at ``enters_at``, each following a pick at ``before``."""
+    rows = rows.sort_by("instant")
+    instants = rows["instant"].to_numpy()
+    entrances = np.searchsorted(instants, enters_at)
+    picked = _reached(_next_pick(instants, gap, same_interval), entrances)
+    previous = np.roll(instants[picked], 1)
+    previous[np.searchsorted(picked, entrances)] = before
+    previous_at = pa.array(previous, mask=previous == _NO_PICK)
+    return rows.take(picked).append_column("previous_at", previous_at)
+
+
+def _reached(following: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """All indices on the chains from ``starts``, in order, found by doubling the stride."""
+    reached = np.sort(starts)
+    while len(more := np.union1d(reached, following[reached])) > len(reached):
+        reached, following = more, following[following]
+    return reached
+
+
+def _next_pick(instants: np.ndarray, gap: int, same_interval: bool) -> np.ndarray:
+    """For each instant, the index of the pick that would follow; its own if that is elsewhere.
+
+    A band can vouch only for a pick that falls into the ``same_interval`` in which it was due.
+    """
     due = instants + gap
     found = np.minimum(np.searchsorted(instants, due), len(instants) - 1)
-    in_band = (instants[found] >= due) & (instants[found] // gap == due // gap)
-    return np.where(in_band, found, np.arange(len(instants)))
+    is_here = instants[found] >= due
+    if same_interval:
+        is_here &= instants[found] // gap == due // gap
+    return np.where(is_here, found, np.arange(len(instants)))
