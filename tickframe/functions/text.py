@@ -1,5 +1,7 @@
 """Strict JSON parsing and CSV formatting."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -17,19 +19,20 @@ def strict_json(text: Column, kind: DataType) -> Column:
     """Parse text that is exactly one JSON value of type ``kind``; anything else gives null.
 
     On its own, ``from_json`` keeps what it read before an error and ignores whatever follows the
-    first value. Wrapping the text in an envelope exposes both cases.
+    first value. Wrapping the text in an envelope exposes both cases. The text cannot close that
+    envelope itself: it does not know the seal, and any key that it adds is counted.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"envelope_closed":true}')),
-        struct_of(values=ArrayType(kind), envelope_closed=BOOLEAN, unparsed=STRING),
-        _STANDARD_JSON,
-    )
+    seal = f"sealed_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{seal}":true}}'))
+    fields = {"values": ArrayType(kind), seal: BOOLEAN, "unparsed": STRING}
+    adds_no_key = F.size(F.json_object_keys(wrapped)) == 2
 
     def sole_value(parsed: Column) -> Column:
-        intact = parsed["envelope_closed"] & parsed["unparsed"].isNull()
+        intact = parsed[seal] & parsed["unparsed"].isNull() & adds_no_key
         return F.when(intact & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
-    # Passing the envelope as a lambda argument makes sure that the text is parsed only once.
+    # Passing the envelope as a lambda argument makes sure that its values are parsed only once.
+    envelope = F.from_json(wrapped, struct_of(**fields), _STANDARD_JSON)
     return F.transform(F.array(envelope), sole_value)[0]
 
 
