@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tickframe.functions.clock import MINUTES_PER_DAY, floor_div
 from tickframe.functions.frames import running, whole
 from tickframe.operators.skew import join_lookup
+from tickframe.session import materialize
 
 BLOCK_ROWS = 50_000
 BLOCK_KEY = ["symbol", "block"]
+_DAY_KEY = ["symbol", "day"]
 
 
 @dataclass(frozen=True)
@@ -45,14 +47,13 @@ def split_series(
     ``bars`` is read twice, so pass a stored or materialised table.
     """
     dated = bars.withColumn("day", floor_div(F.col("timestamp_min"), MINUTES_PER_DAY))
-    day = F.col("day")
-    needed = day >= F.col("rows_from")
+    needed = F.col("takes_all")
     if overlap.closes_before:
-        needed |= (day >= F.col("closes_from")) & F.col("close_price").isNotNull()
+        needed |= F.col("close_price").isNotNull()
+    # A symbol's day is never a hot key, so a plan too large to broadcast needs no salt.
     return (
-        join_lookup(dated, _plan_blocks(dated, overlap, start, block_rows), ["symbol"])
-        .where(needed & (day <= F.col("rows_until")))
-        .withColumn("is_own", day.between(F.col("first_day"), F.col("last_day")))
+        join_lookup(dated, _plan_blocks(dated, overlap, start, block_rows), _DAY_KEY, salts=1)
+        .where(needed)
         .select(*bars.columns, "block", "is_own", "block_offset", "series_rows")
     )
 
@@ -70,28 +71,26 @@ def drop_overlap(blocks: DataFrame) -> DataFrame:
 def _plan_blocks(
     dated: DataFrame, overlap: Overlap, start: Column | None, block_rows: int
 ) -> DataFrame:
-    """One row per block, with the days that it owns and those that it borrows."""
+    """One row per block and day that it owns or borrows: all rows of, or else only the closes."""
     series = Window.partitionBy("symbol").orderBy("day")
     rows_so_far = F.sum("rows").over(running(series))
     series_rows = F.sum("rows").over(whole(series))
-    days = (
-        dated.groupBy("symbol", "day")
-        .agg(
+    per_day = materialize(
+        dated.groupBy(*_DAY_KEY).agg(
             F.count("*").alias("rows"),
             F.count("close_price" if overlap.closes_before else "*").alias("closes"),
             F.bool_or(F.lit(True) if start is None else start).alias("starts"),
         )
-        .select(
-            "symbol",
-            "day",
-            series_rows.alias("series_rows"),
-            (rows_so_far - F.col("rows")).alias("rows_before"),
-            (series_rows - rows_so_far).alias("rows_after"),
-            (F.sum("closes").over(running(series)) - F.col("closes")).alias("closes_before"),
-            F.bool_or("starts").over(running(series)).alias("started"),
-            F.min("day").over(whole(series)).alias("series_start"),
-            F.max("day").over(whole(series)).alias("series_end"),
-        )
+    )
+    days = per_day.select(
+        *_DAY_KEY,
+        series_rows.alias("series_rows"),
+        (rows_so_far - F.col("rows")).alias("rows_before"),
+        (series_rows - rows_so_far).alias("rows_after"),
+        (F.sum("closes").over(running(series)) - F.col("closes")).alias("closes_before"),
+        F.bool_or("starts").over(running(series)).alias("started"),
+        F.min("day").over(whole(series)).alias("series_start"),
+        F.max("day").over(whole(series)).alias("series_end"),
     )
 
     def reach(counter: str, count: int, nearest: Column, series_edge: str) -> Column:
@@ -106,7 +105,7 @@ def _plan_blocks(
         "closes_from": reach("closes_before", overlap.closes_before, F.max("day"), "series_start"),
         "rows_until": reach("rows_after", overlap.rows_after, F.min("day"), "series_end"),
     }
-    return (
+    blocks = (
         days.withColumns(borrowed)
         .where("started")
         .groupBy("symbol", "series_rows", F.floor(F.col("rows_before") / block_rows).alias("block"))
@@ -119,3 +118,11 @@ def _plan_blocks(
             F.max("rows_until").alias("rows_until"),
         )
     )
+    day = F.col("day")
+    return (
+        per_day.join(blocks, "symbol")
+        .where(day.between(F.least("rows_from", "closes_from"), F.col("rows_until")))
+        .withColumn("is_own", day.between(F.col("first_day"), F.col("last_day")))
+        .withColumn("takes_all", day >= F.col("rows_from"))
+        .select(*_DAY_KEY, "block", "is_own", "takes_all", "block_offset", "series_rows")
+    )

@@ -19,17 +19,18 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Inner or left join of ``rows`` with a table of a few rows per key.
 
     The lookup is computed and counted now. It is broadcast if it is small enough; otherwise each
-    key is salted over several tasks.
+    key is salted over ``salts`` tasks.
     """
     lookup = materialize(lookup)
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), SALTS))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
