@@ -10,16 +10,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tickframe.session import default_setting
+
 Tool = TypeVar("Tool")
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
     """Unless the session chose a size, keep Arrow batches small: steps need many times as much."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Tool], *plain: Any) -> Callable[[], Tool]:
@@ -63,6 +63,12 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def to_packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The same runs of ids as bytes, each id a little-endian unsigned 32-bit integer."""
+    buffers = [None, pa.py_buffer((4 * offsets).astype("i8")), pa.py_buffer(ids.astype("<u4"))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of lists of numbers; a null list counts as empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
