@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,38 +12,35 @@ from tickframe.operators.admission import LOADED, judge_files, stop_at_first_rej
 from tickframe.operators.skew import join_lookup
 from tickframe.operators.tick_files import new_files, parse_lines, tick_files
 from tickframe.schemas import LONG, STRING, struct_of
-from tickframe.session import cached, local_frame, materialize
+from tickframe.session import cached, empty_frame, local_frame, materialize
 from tickframe.sources.tick_store import TickStore
 
 logger = logging.getLogger(__name__)
 
-VERDICT_COLUMNS = ["file_path", "symbol", "status", "tick_count", "minute_count"]
+VERDICTS = struct_of(
+    file_path=STRING, symbol=STRING, status=STRING, tick_count=LONG, minute_count=LONG
+)
 
 
-def ingest_new_files(store: TickStore, warehouse: Warehouse) -> DataFrame:
+def ingest_new_files(
+    store: TickStore, warehouse: Warehouse, arrived: DataFrame | None = None
+) -> DataFrame:
     """Load the store's tick files that the ledger lacks, oldest first, and return their verdicts.
 
-    A rejected file stays out of the ledger, so every pass tries it again.
+    A rejected file stays out of the ledger, so every pass tries it again. ``arrived`` may hold the
+    lines of files that a stream has delivered; those files are not opened a second time.
     """
     warehouse.finish_interrupted()
     files = materialize(new_files(store.listing(), warehouse.ledger.read()))
-    # Only names are fetched, which Spark's file index needs in any case to plan the scan.
-    file_paths = [row.file_path for row in files.select("file_path").collect()]
-    with cached(parse_lines(store.read_lines(file_paths))) as lines:
-        return load_files(files, lines, warehouse)
-
-
-def load_files(files: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Judge new tick ``files``, load the good ones and return all verdicts.
-
-    ``lines`` are the files' parsed lines. They are read several times, so pass them cached.
-    """
-    judged = judge_files(lines, warehouse.ticks.read_overlapping(lines), turn="modified_at")
-    verdicts = materialize(_with_empty_files(judged, files))
-    if _log_statuses(verdicts).get(LOADED):
-        loaded = _loaded_files(verdicts)
-        warehouse.load(join_lookup(lines, loaded, ["file_path"]), loaded)
-    return verdicts.select(VERDICT_COLUMNS)
+    if files.isEmpty():
+        return empty_frame(store.spark, VERDICTS)
+    with cached(parse_lines(_lines_of(store, files.select("file_path"), arrived))) as lines:
+        judged = judge_files(lines, warehouse.ticks.read_overlapping(lines), turn="modified_at")
+        verdicts = materialize(_with_empty_files(judged, files))
+        if _log_statuses(verdicts).get(LOADED):
+            loaded = _loaded_files(verdicts)
+            warehouse.load(join_lookup(lines, loaded, ["file_path"]), loaded)
+    return verdicts.select(VERDICTS.names)
 
 
 def backfill(store: TickStore, file_paths: Sequence[str], table: TickTable) -> DataFrame:
@@ -64,12 +62,43 @@ def backfill(store: TickStore, file_paths: Sequence[str], table: TickTable) -> D
         if _log_statuses(verdicts).get(LOADED):
             table.append_load(join_lookup(parsed, _loaded_files(verdicts), ["file_path"]))
             table.refresh_statistics()
-    return verdicts.select(VERDICT_COLUMNS)
+    return verdicts.select(VERDICTS.names)
+
+
+def backfill_bars(store: TickStore, file_paths: Sequence[str], warehouse: Warehouse) -> DataFrame:
+    """A ``backfill`` whose ticks are then folded into the bars, and its files put in the ledger."""
+    verdicts = backfill(store, file_paths, warehouse.ticks)
+    warehouse.finish_interrupted()
+    return verdicts
+
+
+def retry_report(first: DataFrame, second: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each file's status in two passes, whether it is now in the ledger, and what it added."""
+    parts = [
+        first.withColumnRenamed("status", "first_status"),
+        second.withColumnRenamed("status", "second_status"),
+        ledger.select("file_path", F.lit(True).alias("in_ledger")),
+    ]
+    mentions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return mentions.groupBy("file_path").agg(
+        *[F.max(name).alias(name) for name in ("first_status", "second_status")],
+        (F.count("in_ledger") > 0).alias("in_ledger"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("tick_count", "minute_count")],
+    )
+
+
+def _lines_of(store: TickStore, files: DataFrame, arrived: DataFrame | None) -> DataFrame:
+    unread = files if arrived is None else files.subtract(arrived.select("file_path").distinct())
+    # These are the names of this pass's files only, which Spark needs in order to plan the scan.
+    lines = store.read_lines([file_path for (file_path,) in unread.collect()])
+    if arrived is None:
+        return lines
+    return lines.unionByName(join_lookup(arrived, files, ["file_path"]))
 
 
 def _with_empty_files(judged: DataFrame, files: DataFrame) -> DataFrame:
     """A file without lines has no verdict yet; it loads and adds nothing."""
-    verdicts = files.join(judged.select(VERDICT_COLUMNS).drop("symbol"), "file_path", "left")
+    verdicts = files.join(judged.select(VERDICTS.names).drop("symbol"), "file_path", "left")
     return verdicts.fillna({"status": LOADED, "tick_count": 0, "minute_count": 0})
 
 

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,18 +61,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the duration of a block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+def default_setting(spark: SparkSession, key: str, value: str) -> None:
+    """Set an option, for good, unless the session has chosen a value of its own."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -95,6 +89,13 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def java_array(spark: SparkSession, kind: JavaClass, items: JavaArray, count: int) -> JavaArray:
+    """The first items of a JVM array as an array of ``kind``, copied without entering Python."""
+    copy = spark.sparkContext._gateway.new_array(kind, count)
+    spark._jvm.java.lang.System.arraycopy(items, 0, copy, 0, count)
+    return copy
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The configured shared folder; only a local session may fall back to a temporary one."""
     context = spark.sparkContext

@@ -12,6 +12,8 @@ TABLES = {
     "stored_bars": schemas.MINUTE_BARS,
     "bucket_files": schemas.FILE_LISTING,
     "tick_lines": schemas.FILE_LINES,
+    "reuploaded_files": schemas.FILE_LISTING,
+    "reuploaded_lines": schemas.FILE_LINES,
     "processed_files": schemas.LEDGER,
     "feed_messages": schemas.FEED_MESSAGES,
     "live_bars": schemas.LIVE_BARS,

@@ -3,13 +3,14 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, closing, contextmanager
+from contextlib import closing, contextmanager
+from functools import partial
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.schemas import STRING, struct_of
-from tickframe.session import local_frame, setting
+from tickframe.session import default_setting, java_array
 
 
 def literal_path(path: str) -> str:
@@ -17,16 +18,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, Spark checks a list of paths with one task per core, not one per path."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-
-
 class Folder:
     """A folder, addressed by a path or URI. Credentials come from the Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        # Spark would otherwise list a table's folders with one task for each of them.
+        cores = str(spark.sparkContext.defaultParallelism)
+        default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+        self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_class(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -37,18 +36,31 @@ class Folder:
         """Whether the entry ``name``, or the folder itself, exists."""
         return self._system.exists(self._path_class(f"{self.path}/{name}"))
 
-    def entries(self) -> list[str]:
-        """Names of the files and folders directly inside, apart from hidden ones."""
-        listed = self._system.listStatus(self._root) if self.has() else []
-        names = [status.getPath().getName() for status in listed]
-        return [name for name in names if not name.startswith(("_", "."))]
+    def count(self, pattern: str) -> int:
+        """How many entries match the glob ``pattern``."""
+        return len(self._glob(pattern))
+
+    def holds_only(self, prefix: str) -> bool:
+        """Whether this is no file, and the name of every entry that is not hidden begins so."""
+        is_file = self._system.isFile(self._root)
+        return not is_file and self.count("[!_.]*") == self.count(f"{prefix}*")
+
+    def version(self) -> str:
+        """A digest of the location, size and time of last change, made without reading a file."""
+        content = self._system.getContentSummary(self._root)
+        changed_at = self._system.getFileStatus(self._root).getModificationTime()
+        facts = (self.path, content.getFileCount(), content.getLength(), changed_at)
+        return uuid.uuid5(uuid.NAMESPACE_URL, repr(facts)).hex
 
     def folders_with(self, pattern: str, marker: str) -> list[str]:
         """Names of the folders that match the glob ``pattern`` and hold the file ``marker``."""
-        glob = self._path_class(f"{literal_path(self.path)}/{pattern}/{marker}")
-        found = self._system.globStatus(glob) or []
+        found = self._glob(f"{pattern}/{marker}")
         return sorted(status.getPath().getParent().getName() for status in found)
 
+    def create(self) -> None:
+        """Create the folder if it does not exist."""
+        self._system.mkdirs(self._root)
+
     def touch(self, name: str) -> None:
         """Create the empty file ``name``."""
         self._system.create(self._path_class(f"{self.path}/{name}")).close()
@@ -77,11 +89,26 @@ class Folder:
         yield name
         self._system.delete(created, True)
 
-    def file_paths(self, scan: DataFrame) -> DataFrame:
-        """The ``file_path`` of each file behind a scan of this folder, even of empty ones."""
-        listed = [(uri,) for uri in scan.inputFiles()]
-        uris = local_frame(scan.sparkSession, listed, struct_of(uri=STRING))
-        return uris.select(self.relative_path(F.col("uri")).alias("file_path"))
+    def file_paths(self, prefix: str = "") -> DataFrame:
+        """The ``file_path`` of every file, at any depth, whose path in this folder has the prefix.
+
+        Spark's readers pass over empty files and over folders whose names begin with ``_`` or ``.``;
+        this listing does not. It is handed to Spark inside the JVM, with a few calls per level.
+        """
+        jvm, session = self._spark._jvm, self._spark._jsparkSession
+        names, pattern = jvm.java.util.ArrayList(), f"{literal_path(prefix)}*"
+        objects = partial(java_array, self._spark, jvm.java.lang.Object)
+        while count := len(level := self._glob(pattern)):
+            paths = objects(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(level), count)
+            texts = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(paths)
+            jvm.java.util.Collections.addAll(names, objects(texts, count))
+            pattern += "/*"
+        spread = self._spark._jsc.parallelize(names).rdd()
+        listed = session.createDataset(spread, jvm.org.apache.spark.sql.Encoders.STRING())
+        inside = F.substr("value", F.lit(len(self.path) + 2)).alias("file_path")
+        entries = DataFrame(listed.toDF(), self._spark).select(inside)
+        parents = entries.select(F.regexp_extract("file_path", r"(?s)(.*)/", 1).alias("file_path"))
+        return entries.join(parents.distinct(), "file_path", "left_anti")
 
     def relative_path(self, uri: Column) -> Column:
         """The plain path, inside this folder, of a percent-encoded file URI."""
@@ -90,3 +117,7 @@ class Folder:
         encoded = F.substr(uri, F.instr(uri, prefix) + len(prefix))
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+    def _glob(self, pattern: str) -> JavaArray | list:
+        found = self._system.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}"))
+        return [] if found is None else found

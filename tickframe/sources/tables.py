@@ -5,7 +5,7 @@ Each table expects one writer at a time.
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from tickframe.functions.clock import minute_date
 from tickframe.schemas import DOUBLE, LONG, struct_of
-from tickframe.session import empty_frame
-from tickframe.sources.folders import Folder, batched_listing, literal_path
+from tickframe.session import default_setting, empty_frame
+from tickframe.sources.folders import Folder, literal_path
 
 # CSV with a header in which every string and timestamp survives a round trip.
 _CSV_DIALECT = {
@@ -55,9 +55,8 @@ class Table:
 
     def _require_only(self, entry_prefix: str) -> None:
         """Keep a mistyped path from costing, or hiding, files that are not of this table."""
-        foreign = [name for name in self.folder.entries() if not name.startswith(entry_prefix)]
-        if foreign:
-            raise FileExistsError(f"{self.path} holds {foreign[0]!r}, which is not of this table")
+        if not self.folder.holds_only(entry_prefix):
+            raise FileExistsError(f"{self.path} holds files that are not of this table")
 
     def _scan(self, schema: StructType) -> DataFrame:
         return self._load([self.path] if self.folder.has() else [], schema)
@@ -110,9 +109,16 @@ class PartitionedTable(Table):
         stem = re.sub(r"[^a-z0-9]+", "_", self.path.rsplit("/", 1)[-1].lower())
         return f"{stem}_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
 
-    def refresh_statistics(self) -> None:
-        """Register the folder as an external table and update its partitions and size."""
+    def refresh_statistics(self, written: Iterable[int] | None = None) -> None:
+        """Register the folder as an external table and update its partitions and size.
+
+        Given the partitions ``written`` since the last refresh, only the new ones among them are
+        looked at. The size then lacks what the others have gained until the next full refresh.
+        """
         name = self.catalog_name
+        if written is not None and self.spark.catalog.tableExists(name):
+            self._register_partitions({f"{self.partition_column}={number}" for number in written})
+            return
         options = {"path": self.path, **_READ_OPTIONS[self.file_format]}
         listed = ", ".join(f"{key} {_sql_string(value)}" for key, value in options.items())
         self.spark.sql(
@@ -129,9 +135,16 @@ class PartitionedTable(Table):
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
+    def _register_partitions(self, folders: set[str]) -> None:
+        name = self.catalog_name
+        known = self.spark.sql(f"SHOW PARTITIONS {name}").where(F.col("partition").isin(folders))
+        if new := folders - {folder for (folder,) in known.collect()}:
+            default_setting(self.spark, "spark.sql.statistics.size.autoUpdate.enabled", "true")
+            self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"PARTITION ({p})" for p in new))
+        self.spark.catalog.refreshTable(name)
+
     def _read_partitions(self, wanted: Column) -> DataFrame:
-        with batched_listing(self.spark):
-            scan = self._scan(struct_of(self.schema, **{self.partition_column: LONG}))
+        scan = self._scan(struct_of(self.schema, **{self.partition_column: LONG}))
         return scan.where(wanted).select(self.schema.names)
 
 
@@ -229,7 +242,7 @@ class StateTable:
 class MinuteTable(PartitionedTable):
     """Minute rows partitioned by month or by day; a change rewrites only the periods it touches.
 
-    Days suit a large table that changes often. A table that exists already keeps its ``period``.
+    Months suit a table that is mostly replaced whole. A table that exists already keeps its ``period``.
 
     The new content of the periods is first written to a staging folder and only then copied over
     them. A change that is interrupted while copying is finished by the next one, which then
@@ -237,19 +250,22 @@ class MinuteTable(PartitionedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, period: Period = "month"
+        self, spark: SparkSession, path: str, schema: StructType, period: Period = "day"
     ) -> None:
         super().__init__(spark, path, schema)
-        in_use = {name.partition("=")[0] for name in self.folder.entries()}
-        self.period = next((p for p in _PERIOD_COLUMNS if _PERIOD_COLUMNS[p] in in_use), period)
+        in_use = (name for name, key in _PERIOD_COLUMNS.items() if self.folder.count(f"{key}=*"))
+        self.period = next(in_use, period)
         self.partition_column = _PERIOD_COLUMNS[self.period]
         self._require_only(f"{self.partition_column}=")
 
-    def read_periods_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods that ``rows`` fall in; the others are not read."""
-        # The list is bounded by the calendar, however many rows there are.
-        periods = [number for (number,) in rows.select(self._period_number()).distinct().collect()]
-        return self._read_partitions(F.col(self.partition_column).isin(periods))
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        """The periods that ``rows`` fall in. The calendar bounds this list, not the row count."""
+        return [number for (number,) in rows.select(self._period_number()).distinct().collect()]
+
+    def read_periods(self, periods: Iterable[int]) -> DataFrame:
+        """The stored rows of some periods; the others are not even listed."""
+        names = filter(self.folder.has, (f"{self.partition_column}={no}" for no in periods))
+        return self._load([f"{self.path}/{name}" for name in names], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the whole table."""

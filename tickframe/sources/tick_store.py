@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.operators.skew import join_lookup
 from tickframe.schemas import STRING, TIMESTAMP, struct_of
 from tickframe.session import empty_frame
-from tickframe.sources.folders import Folder, batched_listing, literal_path
+from tickframe.sources.folders import Folder, literal_path
 
 _LINES = struct_of(file_path=STRING, modified_at=TIMESTAMP, line_text=STRING)
 _LOOKUP = {"recursiveFileLookup": "true", "pathGlobFilter": "*-trades-*.csv"}
@@ -19,31 +20,42 @@ class TickStore:
     """Tick files at any depth under ``root``, identified by their path inside it.
 
     Files are read as lines, which ``tick_files.parse_lines`` checks and parses as headerless CSV
-    with the tick schema. As everywhere in Spark, files and folders whose names start with ``_`` or
-    ``.`` are hidden, which lets a sender upload under such a name and then rename.
+    with the tick schema. Only paths that begin with ``prefix`` are seen. Copying a store resets its
+    files' times; an ``inventory`` of ``file_path`` and ``modified_at`` supplies the original ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", inventory: DataFrame | None = None
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.prefix = prefix
+        self.inventory = inventory
 
     def listing(self) -> DataFrame:
-        """The ``file_path`` of every file that may be a tick file, empty ones included."""
-        scan = self.spark.read.options(**_LOOKUP).text(literal_path(self.folder.path))
-        return self.folder.file_paths(scan)
+        """The ``file_path`` of every file, even if it is empty or lies in a hidden folder."""
+        return self.folder.file_paths(self.prefix)
 
     def read_lines(self, file_paths: Sequence[str]) -> DataFrame:
         """The lines of some files. Large files are split over several tasks."""
         if not file_paths:
             return empty_frame(self.spark, _LINES)
         paths = [literal_path(f"{self.folder.path}/{path}") for path in file_paths]
-        with batched_listing(self.spark):
-            return self._with_file(self.spark.read.text(paths))
+        return self.with_arrivals(self._with_file(self.spark.read.text(paths)))
 
     def stream_lines(self) -> DataFrame:
-        """The lines of arriving files. A file is never split between micro-batches."""
+        """The lines of arriving files, with their own times. No file is split between batches."""
         reader = self.spark.readStream.options(**_LOOKUP, maxFileAge=_ANY_AGE)
-        return self._with_file(reader.text(literal_path(self.folder.path)))
+        below = f"/{literal_path(self.prefix)}*" if self.prefix else ""
+        return self._with_file(reader.text(literal_path(self.folder.path) + below))
+
+    def with_arrivals(self, lines: DataFrame) -> DataFrame:
+        """Give the lines of the files in the inventory the ``modified_at`` stated there."""
+        if self.inventory is None:
+            return lines
+        stated = self.inventory.groupBy("file_path").agg(F.max("modified_at").alias("stated"))
+        timed = join_lookup(lines, stated, ["file_path"], "left")
+        return timed.withColumn("modified_at", F.coalesce("stated", "modified_at")).drop("stated")
 
     def _with_file(self, text: DataFrame) -> DataFrame:
         return text.select(

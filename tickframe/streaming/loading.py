@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.jobs.loader import load_files
+from tickframe.jobs.loader import ingest_new_files
 from tickframe.jobs.warehouse import Warehouse, upsert_bars
-from tickframe.operators.skew import join_lookup
-from tickframe.operators.tick_files import new_files, parse_lines
-from tickframe.session import cached, materialize
+from tickframe.session import cached
 from tickframe.sources.tables import MinuteTable
 from tickframe.sources.tick_store import TickStore
 from tickframe.streaming.runner import StreamRun
@@ -16,18 +14,18 @@ from tickframe.streaming.runner import StreamRun
 def watch_tick_files(store: TickStore, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Load each arriving tick file once, by the rules of ``loader.ingest_new_files``.
 
-    A stream offers each path once and passes over files without text. Those files and rejected
-    ones stay out of the ledger, so a batch pass of the loader picks them up.
+    A file stream offers each path only once, and never an empty file or one in a hidden folder.
+    Every poll therefore also takes the other files that the ledger lacks, mended ones among them.
     """
 
-    def load(arrived: DataFrame, _batch_no: int) -> None:
-        warehouse.finish_interrupted()
-        with cached(parse_lines(arrived)) as lines:
-            listing = lines.select("file_path").distinct()
-            files = materialize(new_files(listing, warehouse.ledger.read()))
-            load_files(files, join_lookup(lines, files.drop("symbol"), ["file_path"]), warehouse)
+    def load(batch: DataFrame, _batch_no: int) -> None:
+        with cached(store.with_arrivals(batch.dropna(subset="file_path"))) as arrived:
+            ingest_new_files(store, warehouse, arrived)
 
-    return run.start(store.stream_lines(), load)
+    # One blank row per poll makes a batch run even if no new path has appeared.
+    polls = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    lines = store.stream_lines().unionByName(polls.select(), allowMissingColumns=True)
+    return run.start(lines, load)
 
 
 def upsert_tick_stream(ticks: DataFrame, bars: MinuteTable, run: StreamRun) -> StreamingQuery:
