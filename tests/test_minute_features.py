@@ -10,6 +10,7 @@ from tests.odd_rows import NEW_YEAR_MINUTE, bar
 from tests.support import assert_same, frame, per_symbol, to_pandas
 from tickframe.cli import main
 from tickframe.jobs import feature_tables
+from tickframe.operators import minute_indicators
 from tickframe.operators.minute_indicators import indicator_rows, with_bollinger_bands
 from tickframe.operators.scaling import apply_scaler
 from tickframe.plans import minutes
@@ -50,6 +51,36 @@ def test_latest_indicator_rows(result, expected_indicators):
     assert_same(result(minutes.latest_indicator_rows), expected, "symbol")
 
 
+def test_latest_usable_rows_send_only_their_warm_up_to_python(spark, long_series, monkeypatch):
+    sent, extend = [], minute_indicators.extend_groups
+
+    def recorded(blocks, *arguments):
+        sent.append(to_pandas(blocks).symbol.value_counts())
+        return extend(blocks, *arguments)
+
+    # In its last days, TORN never has 50 closes in a row.
+    torn = [{**row, "symbol": "TORN"} for row in long_series]
+    for row in torn[-1000::30]:
+        row["close_price"] = None
+    bars = materialize(frame(spark, MINUTE_BARS, [*long_series, *torn, bar("NEW", 5, 1.0)]))
+    monkeypatch.setattr(minute_indicators, "extend_groups", recorded)
+    latest = minute_indicators.latest_indicators(bars, minute_indicators.last_banded_minutes(bars))
+    expected = plain_indicators(bars).dropna(subset="bb_upper").groupby("symbol").tail(1)
+    assert_same(latest, expected, "symbol")
+    assert sent[0].max() < 4100
+
+
+def test_a_refresh_reads_only_changed_symbols_and_their_warm_up(spark):
+    bars = spark.range(300_000).selectExpr(
+        "if(id % 1000 = 0, 'THIN', concat('S', id % 2)) AS symbol",
+        "id AS timestamp_min",
+        "1D AS close_price",
+    )
+    changes = minute_indicators.changed_days(bars.where("timestamp_min IN (299000, 299001)"))
+    needed = minute_indicators.with_warm_up(bars, changes).groupBy("symbol").min("timestamp_min")
+    assert dict(needed.collect()) == {"THIN": 0, "S1": (299_000 // 1440 - 30) * 1440 + 1}
+
+
 def test_small_blocks_give_the_values_of_one_pass(spark, long_series):
     bars = frame(spark, MINUTE_BARS, long_series)
     expected = plain_indicators(bars)

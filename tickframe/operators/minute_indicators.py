@@ -20,14 +20,16 @@ from tickframe.operators.blocks import (
     split_series,
 )
 from tickframe.operators.grouped import extend_groups
-from tickframe.operators.skew import spread_by
+from tickframe.operators.skew import join_lookup, spread_by
 from tickframe.schemas import (
+    BAR_KEY,
     BAR_MEASURES,
     CLOSE_LAGS,
     INDICATOR_TABLE,
     MINUTE_INDICATORS,
     lag_columns,
 )
+from tickframe.session import materialize
 
 # Periods of the minute indicators, in bars.
 BAND_ROWS = 50
@@ -41,6 +43,9 @@ VOLATILITY_ROWS = {"volatility_7h": 420, "volatility_30h": 1800}
 # double can register. A block that starts there gets the values of a pass over all history.
 _EMA_MEMORY = math.ceil(math.log(1e-24) / math.log(1 - 2 / (max(MACD_SPANS) + 1)))
 _WARM_UP = Overlap(rows_before=max(VOLATILITY_ROWS.values()) - 1, closes_before=_EMA_MEMORY)
+_USUAL_WARM_UP_DAYS = 30
+_LISTED_SYMBOLS = 1000
+_PRICES = ("open_price", "close_price", "max_price", "min_price")
 
 
 def with_time_features(bars: DataFrame) -> DataFrame:
@@ -99,6 +104,61 @@ def indicator_rows(
     return with_time_features(enriched).select(INDICATOR_TABLE.names)
 
 
+def latest_indicators(bars: DataFrame, minutes: DataFrame | None = None) -> DataFrame:
+    """One indicator row per symbol: that of its ``wanted_min`` in ``minutes``, by default its last.
+
+    Only the days from there on and their warm-up are shuffled and computed.
+    """
+    wanted = join_lookup(bars, _last_minutes(bars) if minutes is None else minutes, ["symbol"])
+    is_wanted = F.col("timestamp_min") == F.col("wanted_min")
+    so_far = wanted.where(F.col("timestamp_min") <= F.col("wanted_min"))
+    enriched = with_indicators(so_far, is_wanted, CLOSE_LAGS).where(is_wanted)
+    return with_time_features(enriched).select(INDICATOR_TABLE.names)
+
+
+def last_banded_minutes(bars: DataFrame) -> DataFrame:
+    """Each symbol's last minute, ``wanted_min``, that has an open, a high, a low and bands.
+
+    It nearly always lies on the last day with all prices. Only for the other symbols is the whole
+    history searched.
+    """
+    has_prices = F.array_size(F.array_compact(F.array(*_PRICES))) == len(_PRICES)
+    closes = F.count("close_price").over(block_order().rowsBetween(1 - BAND_ROWS, 0))
+
+    def search(rows: DataFrame, start: Column | None) -> DataFrame:
+        blocks = split_series(rows, Overlap(rows_before=BAND_ROWS - 1), start)
+        counted = drop_overlap(blocks.withColumn("closes", closes))
+        return _last_minutes(counted.where(has_prices & (F.col("closes") == BAND_ROWS)))
+
+    prices = bars.select(*BAR_KEY, *_PRICES)
+    guesses = materialize(_last_minutes(prices.where(has_prices)))
+    is_guess = F.col("timestamp_min") == F.col("wanted_min")
+    found = materialize(search(join_lookup(prices, guesses, ["symbol"]), is_guess))
+    others = guesses.select("symbol").join(found, "symbol", "left_anti")
+    return found.union(search(join_lookup(prices, others, ["symbol"]), None))
+
+
+def with_warm_up(bars: DataFrame, changes: DataFrame) -> DataFrame:
+    """The bars from each symbol's ``changed_from`` on, and enough earlier ones for their indicators.
+
+    A symbol with a full warm-up in the days just before the earliest change needs nothing older, and
+    that bound reaches the scan. Older bars are read for the remaining symbols alone.
+    """
+    minute = F.col("timestamp_min")
+    (since,) = changes.agg(F.min("changed_from") - _USUAL_WARM_UP_DAYS * MINUTES_PER_DAY).first()
+    recent = _of_symbols(bars.where(minute >= since), changes)
+    before = recent.where(minute < F.col("changed_from")).groupBy("symbol")
+    warm = before.agg(F.count("close_price").alias("closes")).where(F.col("closes") >= _EMA_MEMORY)
+    cold = changes.join(warm, "symbol", "left_anti")
+    return recent.union(_of_symbols(bars.where(minute < since), materialize(cold)))
+
+
+def changed_days(bars: DataFrame) -> DataFrame:
+    """Per symbol, ``changed_from``: the first minute of the first day among some changed bars."""
+    first = F.min("timestamp_min")
+    return bars.groupBy("symbol").agg((first - F.pmod(first, MINUTES_PER_DAY)).alias("changed_from"))
+
+
 def first_changes(bars: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per symbol, ``changed_from``: the first minute of the first day on which two tables differ.
 
@@ -120,6 +180,18 @@ def first_changes(bars: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _last_minutes(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol").agg(F.max("timestamp_min").alias("wanted_min"))
+
+
+def _of_symbols(bars: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The inner join by symbol. A short list of symbols is also handed to the scan as a filter."""
+    listed = [symbol for (symbol,) in lookup.select("symbol").take(_LISTED_SYMBOLS + 1)]
+    if len(listed) <= _LISTED_SYMBOLS:
+        bars = bars.where(F.col("symbol").isin(listed))
+    return join_lookup(bars, lookup, ["symbol"])
+
+
 def _indicators(close: np.ndarray) -> dict[str, np.ndarray]:
     """All indicators of one block.
 
