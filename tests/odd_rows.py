@@ -164,6 +164,8 @@ def _feed_messages():
         (5, whole.replace('"type"', "'type'")),
         (6, '{"type":"trade","data":{"s":"X","p":1}}'),
         (7, "null"),
+        (8, whole + '],"x":[1'),
+        (9, whole + '],"envelope_closed":true} and more'),
         (59.999999, message({"p": -4, "v": 1, "t": start_millis + 86_400_000})),
         (60, message({"p": -5, "v": 1}, {"p": 6, "v": 1})),
         (120, message({"p": 7, "v": 1})),
@@ -205,6 +207,9 @@ def _json_files():
         '{"a": 1} {"a": 2}',
         '{"a": 1}, {"a": 2}',
         '[{"a": 1}]]',
+        '{"k":1}],"z":[0',
+        '{"k":1}],"values":[{"k":2}',
+        '{"a": 1, "b": 2, "a": 3}',
         "{'a': 1}",
         '{"a": NaN}',
         '{"a": 123456789012345678901234567890123456789012, "b": 0.1234567890123456789}',

@@ -6,10 +6,12 @@ from urllib.parse import unquote
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same
 from tickframe.cli import main
-from tickframe.plans.live import convert_json_to_csv
+from tickframe.jobs.bar_import import imported_bars
+from tickframe.plans.live import convert_json_to_csv, import_bar_files
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +59,10 @@ def test_files_round_trip_and_skipped_ones_are_reported(spark, tmp_path, bodies)
     assert set(skipped.file_path) == {path for path in tables if tables[path] is None}
     assert set(skipped.status) == {"empty", "unreadable", "extra_key"}
 
-    written = list(tmp_path.glob("out/csv/*/part-*"))
+    written = list(tmp_path.glob("out/csv/**/*.csv"))
     assert len(written) == len(tables) - len(skipped)
     for file in written:
-        header, rows = tables[unquote(file.parent.name.removeprefix("file_path="))]
+        header, rows = tables[unquote(str(file.relative_to(tmp_path / "out/csv").with_suffix("")))]
         with file.open(newline="", encoding="utf-8") as lines:
             found_header, *found_rows = csv.reader(lines)
         assert found_header == (header or [""]) and len(found_rows) == len(rows)
@@ -68,3 +70,43 @@ def test_files_round_trip_and_skipped_ones_are_reported(spark, tmp_path, bodies)
             for field, value in zip(found_row, row):
                 is_number = isinstance(value, int | float)
                 assert float(field) == float(value) if is_number else field == (value or "")
+
+
+def test_bars_imported_from_the_converted_dumps(result, bodies):
+    numbers = {"timestamp": "epoch_seconds", "volume_sum": "total_volume"}
+    numbers |= {name: name for name in ("max_price", "open_price")}
+    files = []
+    for path, body in bodies.items():
+        header, rows = as_table(body) or ([], [])
+        if "open_price" in header:
+            cells = pd.DataFrame(rows, columns=header).reindex(columns=[*numbers, "human_time"])
+            bars = cells[list(numbers)].apply(pd.to_numeric, errors="coerce").rename(columns=numbers)
+            times = [time if isinstance(time, str) and time else None for time in cells.human_time]
+            place = {"file_path": path, "record_no": bars.index + 1}
+            files.append(bars.assign(**place, symbol=[None, *path.split("/")][-2], human_time=times))
+    assert_same(result(import_bar_files), pd.concat(files), ["file_path", "record_no"], rtol=1e-15)
+
+
+def test_each_bar_file_is_read_by_its_own_header_and_only_once(spark, tmp_path):
+    files = {
+        "A/1.csv": "timestamp,human_time,volume_sum,max_price,open_price\n1.5,noon,2,4,3\n",
+        "A/2.csv": "note," * 20 + "open_price,timestamp\n" + '"x,\ny",' * 20 + "1e1,1e15\nNaN\n",
+        "B/other.csv": "timestamp,Open_price\n1,2\n",
+        "B/empty.csv": "",
+    }
+    for path, text in files.items():
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_text(text)
+    job = ["import-bars", f"--live-bars={tmp_path}/in", f"--output={tmp_path}/bars"]
+    for _ in range(2):
+        main([*job, f"--refused={tmp_path}/refused"], spark)
+
+    table = imported_bars(spark, f"{tmp_path}/bars")
+    bars = table.read().withColumn("bar_time", F.unix_micros("bar_time"))
+    assert table.last_batch() == 0 and sorted(bars.collect()) == [
+        ("A/1.csv", 1, "A", 1.5, 1_500_000, "noon", 2, 4, 3),
+        ("A/2.csv", 1, "A", 1e15, None, None, None, None, 10),
+        ("A/2.csv", 2, "A", *[None] * 6),
+    ]
+    refused = dict(pd.read_parquet(tmp_path / "refused").values)
+    assert refused == {"B/other.csv": "no column open_price", "B/empty.csv": "no header"}

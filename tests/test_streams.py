@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, to_pandas
+from tests.odd_rows import FEED_START
+from tests.support import assert_same, frame, to_pandas
 from tickframe.jobs.warehouse import bar_table
 from tickframe.operators import feed
-from tickframe.schemas import BAR_KEY, LIVE_BARS
+from tickframe.plans import live
+from tickframe.schemas import BAR_KEY, FEED_MESSAGES, LIVE_BARS
 from tickframe.sources.collector_files import read_live_bars, stream_live_bars, stream_messages
 from tickframe.sources.dataset import stream_table
 from tickframe.sources.tables import BatchLog, Snapshot
@@ -144,3 +146,29 @@ def test_ticks_in_any_order_give_the_same_bars(spark, data_dir, tmp_path, in_wav
     in_waves(shuffled, [ticks.num_rows // 3, ticks.num_rows // 2], deliver, start)
     assert_same(table.read(), stated("minute_bars"), BAR_KEY)
     assert not to_pandas(table.read()).load_id.str.contains("None").any()
+
+
+def test_a_bar_file_without_symbols_needs_one_and_other_headers_fail(spark, tmp_path):
+    header = "timestamp,human_time,volume_sum,max_price,open_price"
+    (tmp_path / "bars.csv").write_text(f"{header}\n1741300000.5,noon,2,4,3\n")
+    bars = read_live_bars(spark, str(tmp_path), symbol="ABC")
+    assert bars.columns == LIVE_BARS.names
+    assert bars.collect() == [("ABC", 1741300000.5, "noon", 2, 4, 3)]
+    with pytest.raises(Exception, match="CSV header"):
+        read_live_bars(spark, str(tmp_path)).collect()
+
+
+def test_messages_that_cannot_be_decoded_are_listed(spark, tmp_path):
+    # Made-up payloads: sound, of another kind, cut off, and with text for a price.
+    payloads = ['{"type":"trade","data":[{"s":"A","p":1}]}', '{"type":"ping","data":1}']
+    payloads += [payloads[0][:-1], payloads[0].replace("1", '"one"')]
+    rows = [
+        {"message_id": no, "received_at": FEED_START, "payload": payload}
+        for no, payload in enumerate(payloads)
+    ]
+    frame(spark, FEED_MESSAGES, rows).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    job = collector.LiveCollector(spark, f"{tmp_path}/out")
+    messages = stream_table(spark, str(tmp_path), "feed_messages")
+    job.start(messages, StreamRun(f"{tmp_path}/progress")).awaitTermination()
+    for dropped in (job.dropped.read(), live.dropped_feed_messages(spark, str(tmp_path))):
+        assert dict(dropped.drop("received_at").collect()) == {2: "not_an_object", 3: "wrong_type"}

@@ -1,26 +1,32 @@
 """Converting the collector's JSON dumps to CSV files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.json_dumps import CONVERTED, dump_cells, dump_csv, parse_dumps
 from tickframe.operators.skew import spread_by
 from tickframe.session import materialize
+from tickframe.sources.folders import Folder
+from tickframe.sources.named_files import object_key, write_files
 from tickframe.sources.tables import save_table
 
 
 def convert_json_dumps(files: DataFrame, output_folder: str) -> DataFrame:
     """Write one CSV file per convertible dump in ``files`` and return all their cells.
 
-    A dump's CSV lies in ``csv/file_path=<its escaped path>/`` and replaces an earlier conversion of
-    the same dump. The table ``skipped`` lists the other dumps with the reason.
+    A dump's CSV is ``csv/<its path>.csv`` and replaces an earlier conversion of the same dump. The
+    table ``skipped`` lists the other dumps with the reason.
     """
     dumps = materialize(parse_dumps(spread_by(files, "file_path")))
     save_table(
         dumps.where(F.col("status") != CONVERTED).select("file_path", "status"),
         f"{output_folder}/skipped",
     )
-    # Every dump has its own columns, so its finished CSV text is written as it is.
-    writer = dump_csv(dumps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("file_path").text(f"{output_folder}/csv")
+    lines = dump_csv(dumps).withColumn("file_path", F.concat("file_path", F.lit(".csv")))
+    write_files(lines, Folder(files.sparkSession, f"{output_folder}/csv"))
     return dump_cells(dumps)
+
+
+def dump_path(csv_path: Column) -> Column:
+    """The path of the dump behind a file in the ``csv`` folder."""
+    return object_key(F.regexp_replace(csv_path, r"\.csv\z", ""))

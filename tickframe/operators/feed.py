@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, VariantType
 
 from tickframe.functions.clock import (
     MICROS_PER_SECOND,
@@ -47,6 +47,7 @@ FEED_TRADES = struct_of(_TRADE, conditions=ArrayType(STRING))
 LATEST_TRADES = struct_of(FEED_TRADES, human_time=STRING)
 LATEST_TRADES_AS_TEXT = struct_of(_TRADE, conditions=STRING, human_time=STRING)
 OPENING_PRICES = struct_of(struct_of(symbol=STRING, opening_price=DOUBLE), _ORIGIN)
+DROPPED_MESSAGES = struct_of(message_id=LONG, received_at=TIMESTAMP, reason=STRING)
 TRADE_SAMPLES = struct_of(_TRADE, sample_no=LONG)
 TRADE_TIME_BARS = struct_of(MINUTE_BARS, first_tick=_PLACE, last_tick=_PLACE)
 ELAPSED_BARS = struct_of(
@@ -63,6 +64,7 @@ def decode_trades(messages: DataFrame) -> DataFrame:
     """One row per trade in the messages of type 'trade'; broken and other messages are skipped.
 
     A missing price or volume counts as 0, and ``has_price`` tells a price sent as 0 from none.
+    ``dropped_messages`` lists the broken ones.
     """
     message, trade = F.col("message"), F.col("trade")
     trades = messages.withColumn("message", strict_json(F.col("payload"), FEED_PAYLOAD)).select(
@@ -83,6 +85,24 @@ def decode_trades(messages: DataFrame) -> DataFrame:
     )
 
 
+def dropped_messages(messages: DataFrame) -> DataFrame:
+    """The messages that may have held trades but that ``decode_trades`` cannot read.
+
+    The ``reason`` is 'not_an_object' for anything but one whole JSON object, and 'wrong_type' for a
+    trade message in which some field has another type than the feed's.
+    """
+    payload, fields = F.col("payload"), F.col("fields")
+    reason = F.when(fields.isNull(), "not_an_object").when(
+        fields["type"].try_cast("string") == "trade", "wrong_type"
+    )
+    return (
+        messages.where(strict_json(payload, FEED_PAYLOAD).isNull())
+        .withColumn("fields", strict_json(payload, MapType(STRING, VariantType())))
+        .select("message_id", "received_at", reason.alias("reason"))
+        .dropna(subset="reason")
+    )
+
+
 def instrument_trades(messages: DataFrame) -> DataFrame:
     """The decoded trades that name a symbol, which are what the operators below take."""
     return decode_trades(messages).where(F.col("symbol").isNotNull())

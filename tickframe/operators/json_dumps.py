@@ -47,7 +47,7 @@ def dump_cells(dumps: DataFrame) -> DataFrame:
         "file_path", "header", F.posexplode("records").alias("record_index", "record")
     )
     cells = records.select("*", F.posexplode("header").alias("column_index", "column_name"))
-    value = F.col("record")[F.col("column_name")]
+    value = _value(F.col("record"), F.col("column_name"))
     kind = F.schema_of_variant(value)
     is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
     return cells.select(
@@ -61,10 +61,17 @@ def dump_cells(dumps: DataFrame) -> DataFrame:
 
 
 def dump_csv(dumps: DataFrame) -> DataFrame:
-    """``file_path`` and the CSV ``text``, header included, of every convertible dump."""
+    """``file_path``, ``line_no`` and CSV ``line_text`` of every convertible dump, header first."""
 
     def as_line(record: Column) -> Column:
-        return csv_line(F.transform("header", lambda name: record[name].cast("string")))
+        return csv_line(F.transform("header", lambda name: _value(record, name).cast("string")))
 
-    text = F.concat_ws("\n", csv_line(F.col("header")), F.transform("records", as_line))
-    return dumps.where(F.col("status") == CONVERTED).select("file_path", text.alias("text"))
+    lines = F.concat(F.array(csv_line(F.col("header"))), F.transform("records", as_line))
+    converted = dumps.where(F.col("status") == CONVERTED)
+    return converted.select("file_path", F.posexplode(lines).alias("line_no", "line_text"))
+
+
+def _value(record: Column, name: Column) -> Column:
+    """The value of a key. Of two equal keys the last one counts, as in most JSON readers."""
+    from_end = F.array_position(F.reverse(F.map_keys(record)), name).cast("int")
+    return F.get(F.map_values(record), F.size(record) - from_end)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.clock import from_float_seconds
-from tickframe.jobs.json_export import convert_json_dumps
+from tickframe.jobs import bar_import
+from tickframe.jobs.json_export import convert_json_dumps, dump_path
 from tickframe.operators import feed
 from tickframe.operators.live_windows import with_bar_time
 from tickframe.session import scratch_folder
@@ -23,6 +24,12 @@ def decode_feed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_feed(spark, data_dir, collector.log_trades, log)
 
 
+def dropped_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed messages that could not be decoded, each with the reason."""
+    log = BatchLog(spark, scratch_folder(spark, "dropped"), feed.DROPPED_MESSAGES)
+    return _follow_feed(spark, data_dir, collector.log_dropped_messages, log)
+
+
 def latest_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's most recently received trade."""
     table = Snapshot(spark, scratch_folder(spark, "latest_trades"), feed.LATEST_TRADES)
@@ -86,6 +93,16 @@ def convert_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_json_dumps(dumps, scratch_folder(spark, "csv"))
 
 
+def import_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars in those CSV files, each under its dump's path and with its folder as symbol."""
+    folder = scratch_folder(spark, "bar_files")
+    convert_json_dumps(read_table(spark, data_dir, "json_files"), folder)
+    table = bar_import.imported_bars(spark, f"{folder}/bars")
+    bar_import.import_bar_files(f"{folder}/csv", table)
+    dump = dump_path(F.col("file_path"))
+    return table.read().withColumns({"file_path": dump, "symbol": bar_import.folder_name(dump)})
+
+
 def fresh_run(spark: SparkSession) -> StreamRun:
     """A run that starts at the beginning of its stream and stops at the end."""
     return StreamRun(scratch_folder(spark, "checkpoint"))

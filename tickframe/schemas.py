@@ -111,6 +111,10 @@ LIVE_BARS = struct_of(
     max_price=DOUBLE,
     open_price=DOUBLE,
 )
+# The layout of older bar files, each of which holds a single symbol.
+ONE_SYMBOL_BARS = struct_of(
+    timestamp=DOUBLE, human_time=STRING, volume_sum=DOUBLE, max_price=DOUBLE, open_price=DOUBLE
+)
 
 FORECAST_REQUESTS = struct_of(
     request_id=LONG,

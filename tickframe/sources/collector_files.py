@@ -1,13 +1,18 @@
 """Files on the live side: recorded feed messages, the collector's CSV bars and its JSON dumps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickframe.functions.numeric import nan_to_null
-from tickframe.schemas import FEED_MESSAGES, LIVE_BARS
+from tickframe.operators.skew import join_lookup
+from tickframe.schemas import FEED_MESSAGES, LIVE_BARS, ONE_SYMBOL_BARS, STRING, struct_of
+from tickframe.session import materialize
 from tickframe.sources.folders import Folder, literal_path
 from tickframe.sources.tables import CSV_READ_OPTIONS
 
+_USUAL_WIDTH = 16
+
 
 def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Feed messages from Parquet files that appear under ``folder`` in order of arrival."""
@@ -15,20 +20,48 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
-def read_live_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The live bars in all CSV files under ``folder``. A torn line gives null measures."""
-    reader = spark.read.schema(LIVE_BARS).options(**CSV_READ_OPTIONS)
-    return nan_to_null(reader.csv(literal_path(folder), recursiveFileLookup=True))
+def read_live_bars(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
+    """The live bars in all CSV files under ``folder``. A torn line gives null measures.
+
+    Files have the columns of ``LIVE_BARS`` or, if their ``symbol`` is given, of ``ONE_SYMBOL_BARS``.
+    Reading a file with any other header fails.
+    """
+    return _live_bars(spark.read, folder, symbol)
 
 
-def stream_live_bars(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_bars(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
     """The same bars as a stream that follows the folder."""
-    reader = spark.readStream.schema(LIVE_BARS).options(**CSV_READ_OPTIONS)
-    return nan_to_null(reader.csv(literal_path(folder), recursiveFileLookup=True))
+    return _live_bars(spark.readStream, folder, symbol)
+
+
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``record_no`` and text ``cells`` of CSV files that may differ in their columns.
+
+    Each file's header is its record 0. The cells are padded with nulls to a common width.
+    """
+    root, width = Folder(spark, folder), _USUAL_WIDTH
+    options = {"header": "false", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    while True:
+        columns = struct_of(**{f"cell_{no}": STRING for no in range(width)})
+        reader = spark.read.schema(columns).options(**CSV_READ_OPTIONS | options)
+        # A file that may have line breaks in its cells is never split, so its serials have no gaps.
+        records = materialize(
+            reader.csv(literal_path(root.path)).select(
+                root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
+                F.monotonically_increasing_id().alias("serial"),
+                F.array(*columns.names).alias("cells"),
+            )
+        )
+        if records.where(F.col("cells")[width - 1].isNotNull()).isEmpty():
+            break
+        width *= 4
+    firsts = records.groupBy("file_path").agg(F.min("serial").alias("first"))
+    record_no = (F.col("serial") - F.col("first")).cast("int").alias("record_no")
+    return join_lookup(records, firsts, ["file_path"]).select("file_path", record_no, "cells")
 
 
 def read_json_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``body`` of every JSON file under ``folder``."""
+    """``file_path`` and ``body`` of every JSON file under ``folder``; hidden ones have no text."""
     root = Folder(spark, folder)
     scan = spark.read.text(
         literal_path(root.path), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
@@ -37,4 +70,16 @@ def read_json_dumps(spark: SparkSession, folder: str) -> DataFrame:
         root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("value").alias("body"),
     )
-    return root.file_paths(scan).join(bodies, "file_path", "left").fillna({"body": ""})
+    listed = root.file_paths().where(F.col("file_path").endswith(".json"))
+    return listed.join(bodies, "file_path", "left").fillna({"body": ""})
+
+
+def _live_bars(
+    reader: DataFrameReader | DataStreamReader, folder: str, symbol: str | None
+) -> DataFrame:
+    reader = reader.schema(LIVE_BARS if symbol is None else ONE_SYMBOL_BARS)
+    checked = reader.options(**CSV_READ_OPTIONS, enforceSchema="false")
+    bars = checked.csv(literal_path(folder), recursiveFileLookup=True)
+    if symbol is not None:
+        bars = bars.select(F.lit(symbol), "*").toDF(*LIVE_BARS.names)
+    return nan_to_null(bars)

@@ -26,7 +26,7 @@ class LiveCollector:
     """Closes a bar per symbol whenever 60 seconds have passed on the arrival clock.
 
     Under ``folder`` it appends the closed bars to ``bars`` and keeps ``latest_trades`` current,
-    both as CSV with a header.
+    both as CSV with a header. Messages that could not be decoded are listed in ``dropped``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = "UTC") -> None:
@@ -34,6 +34,7 @@ class LiveCollector:
         self.latest_trades = Snapshot(
             spark, f"{folder}/latest_trades", feed.LATEST_TRADES_AS_TEXT, "csv"
         )
+        self.dropped = BatchLog(spark, f"{folder}/dropped", feed.DROPPED_MESSAGES)
         self.zone = zone
 
     def start(
@@ -46,7 +47,8 @@ class LiveCollector:
         monitor = window_step(spark, sinks, run)
 
         def collect(batch: DataFrame, batch_no: int) -> None:
-            with cached(batch) as trades:
+            with cached(batch), cached(feed.instrument_trades(batch)) as trades:
+                _record_dropped(self.dropped, feed.dropped_messages(batch), batch_no)
                 bars = materialize(feed.elapsed_bars(trades, open_bars.before(batch_no)))
                 latest = last_trades.merge(batch_no, trades, feed.latest_trades)
             closed = self.bars.append(batch_no, feed.as_live_bars(bars, self.zone))
@@ -56,7 +58,7 @@ class LiveCollector:
             if sinks:
                 monitor(closed, batch_no)
 
-        return run.start(_trades(messages), collect)
+        return run.start(_spread(messages), collect)
 
 
 class MinuteBarBuilder:
@@ -108,6 +110,12 @@ def log_trades(messages: DataFrame, log: BatchLog, run: StreamRun) -> StreamingQ
     return run.start(trades, lambda batch, batch_no: log.append(batch_no, batch))
 
 
+def log_dropped_messages(messages: DataFrame, log: BatchLog, run: StreamRun) -> StreamingQuery:
+    """Append every message that could not be decoded to a table of ``feed.DROPPED_MESSAGES``."""
+    dropped = feed.dropped_messages(_spread(messages))
+    return run.start(dropped, lambda batch, batch_no: _record_dropped(log, batch, batch_no))
+
+
 def track_latest_trades(messages: DataFrame, table: Snapshot, run: StreamRun) -> StreamingQuery:
     """Keep each symbol's most recently received trade in a table of ``feed.LATEST_TRADES``."""
     latest = feed.with_human_time(feed.latest_trades(_trades(messages)))
@@ -135,6 +143,13 @@ def log_hourly_samples(messages: DataFrame, log: BatchLog, run: StreamRun) -> St
     return run.start(_trades(messages), sample)
 
 
+def _record_dropped(log: BatchLog, dropped: DataFrame, batch_no: int) -> None:
+    with cached(dropped):
+        if count := dropped.count():
+            logger.warning("Batch %d: dropped %d unreadable messages", batch_no, count)
+            log.append(batch_no, dropped)
+
+
 def _trades(messages: DataFrame) -> DataFrame:
     return feed.instrument_trades(_spread(messages))
 
