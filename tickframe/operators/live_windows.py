@@ -16,8 +16,8 @@ WINDOW_KEY = struct_of(symbol=STRING, batch_id=LONG)
 _BAR = struct_of(
     bar_time=TIMESTAMP, human_time=STRING, total_volume=DOUBLE, max_price=DOUBLE, open_price=DOUBLE
 )
-_PLACED_BAR = struct_of(struct_of(position=INT), _BAR)
-WINDOW_BARS = struct_of(WINDOW_KEY, _PLACED_BAR)
+_PLACED_BAR = struct_of(struct_of(position=INT), _BAR, epoch_seconds=DOUBLE)
+WINDOW_BARS = struct_of(WINDOW_KEY, struct_of(position=INT), _BAR)
 FEATURE_VALUES = struct_of(
     _BAR, min_price=DOUBLE, sma_50=DOUBLE, ema_50=DOUBLE, bb_middle=DOUBLE, bb_upper=DOUBLE
 )
@@ -54,7 +54,7 @@ def count_windows(
     placed = numbered.select(
         "symbol",
         (floor_div(index, size) + 1).alias("batch_id"),
-        F.struct(position, *_BAR.names).alias("bar"),
+        F.struct(position, *_BAR.names, "epoch_seconds").alias("bar"),
     )
     if state is not None:
         unfinished = floor_div(F.col("rows_seen"), size) + 1

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.forecast.scoring import score_requests, timeline_points
+from tickframe.forecast.scoring import FORECAST_OFFSET, score_requests, timeline_points
 from tickframe.operators import live_windows
 from tickframe.operators.live_windows import WINDOW_ROWS
+from tickframe.operators.outcomes import with_outcomes
 from tickframe.operators.skew import last_n_per_key, last_per_key
 from tickframe.schemas import DOUBLE, INT, STRING, struct_of
 from tickframe.session import map_concurrently, materialize
@@ -25,6 +26,12 @@ from tickframe.streaming.runner import BatchStep, StreamRun
 TIMELINE_POINTS = 1440
 
 _FORECASTS = struct_of(live_windows.WINDOW_FEATURES, forecast_time=STRING, predicted_close=DOUBLE)
+_ISSUED = struct_of(
+    live_windows.WINDOW_KEY, forecast_time=STRING, open_price=DOUBLE, predicted_close=DOUBLE
+)
+_WAITING = struct_of(_ISSUED, due_seconds=DOUBLE)
+_OUTCOME = ("observed_open", "delay_seconds", "forecast_error", "no_change_error")
+_SETTLED = struct_of(_ISSUED, **dict.fromkeys(_OUTCOME, DOUBLE))
 _LATEST = struct_of(struct_of(live_windows.WINDOW_KEY, batch_size=INT), live_windows.FEATURE_VALUES)
 
 
@@ -128,6 +135,34 @@ class ForecastTimeline(StateTable):
         return timeline_points(super().read())
 
 
+class ForecastErrors:
+    """Every forecast beside the open that was observed once its time had come.
+
+    A forecast is carried in ``waiting`` until that bar arrives, and is then appended to ``settled``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, model: PipelineModel) -> None:
+        self.settled = BatchLog(spark, f"{path}/settled", _SETTLED)
+        self.waiting = StateTable(spark, f"{path}/waiting", _WAITING)
+        self.model = model
+
+    def update(self, batch: WindowBatch) -> None:
+        key = live_windows.WINDOW_KEY.names
+        due = F.element_at("bars", -1)["epoch_seconds"] + FORECAST_OFFSET.total_seconds()
+        dues = batch.windows.select(*key, due.alias("due_seconds"))
+        asked = batch.forecasts(self.model).join(dues, key).select(_WAITING.names)
+        if (earlier := self.waiting.before(batch.number)) is not None:
+            asked = asked.union(earlier)
+        bars = batch.windows.select("symbol", F.inline("bars"))
+        judged = materialize(with_outcomes(materialize(asked), bars))
+        self.settled.append(batch.number, judged.where(F.col("observed_open").isNotNull()))
+        self.waiting.store(batch.number, judged.where(F.col("observed_open").isNull()))
+
+    def read(self) -> DataFrame:
+        waiting = self.waiting.read().select(_ISSUED.names)
+        return self.settled.read().unionByName(waiting, allowMissingColumns=True)
+
+
 def window_step(
     spark: SparkSession, sinks: Sequence[WindowSink], run: StreamRun, size: int = WINDOW_ROWS
 ) -> BatchStep:
