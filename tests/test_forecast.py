@@ -3,30 +3,28 @@
 MLlib runs several Spark jobs per tree, so the models that these tests save are short.
 """
 
-from dataclasses import replace
 from datetime import timedelta
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import assert_same, per_symbol, to_pandas
 from tickframe.cli import main
 from tickframe.forecast import datasets, scoring, validation
-from tickframe.forecast.cells import BIN_COLUMNS, NoTrainingRows
 from tickframe.forecast.model import (
     Boosting,
+    NoTrainingRows,
     feature_importance,
     fit_forecaster,
     load_model,
     trees_until_stop,
 )
 from tickframe.jobs.feature_tables import indicator_table
-from tickframe.kernels.boosting import boosted_predictions
 from tickframe.plans import forecasts
 from tickframe.schemas import BAR_KEY
 from tickframe.session import materialize
@@ -135,6 +133,9 @@ def test_the_saved_model_is_accurate_on_held_out_rows_and_reports_it(rows, model
     assert metrics.r2["train"] > 0.99 and metrics.r2["test"] > 0.95
     assert_same(pd.read_parquet(folder / "model/metrics"), metrics.reset_index(), "split")
 
+    naive = predictions.groupby("split")[["target", "close_price"]].apply(errors_of, "close_price")
+    assert_same(pd.read_parquet(folder / "model/last_close_metrics"), naive.reset_index(), "split")
+
     importance = pd.read_parquet(folder / "model/importance").sort_values("importance_rank")
     assert sorted(importance.feature) == sorted(FEATURES)
     assert importance.importance.is_monotonic_decreasing
@@ -146,10 +147,19 @@ def test_a_fit_on_the_training_rows_alone_predicts_what_the_reloaded_model_does(
     assert_same(scoring.predict(rows, fitted), scoring.predict(rows, model), BAR_KEY)
 
 
-def test_boosting_stops_when_the_held_out_rows_gain_nothing(spark, rows):
+def test_boosting_stops_when_the_held_out_rows_gain_nothing(spark, rows, monkeypatch):
+    fits, fit = [], GBTRegressor.fit
+
+    def recorded(regressor, fitting):
+        fits.append((fitting.count(), regressor.getSubsamplingRate()))
+        return fit(regressor, fitting)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recorded)
     constant = rows.withColumns(dict.fromkeys([*FEATURES, "target"], F.lit(2.0)))
     fitted = fit_forecaster(constant, Boosting(tree_count=14))
     assert fitted.stages[-1].getNumTrees == 11
+    # There is one fit, and it samples from single rows even though they are all alike.
+    assert fits == [(rows.where("row_no % 10 != 0").count(), 0.85)]
     assert to_pandas(feature_importance(spark, fitted)).importance.tolist() == [0] * 5
 
 
@@ -175,8 +185,7 @@ def test_ten_folds_at_full_settings(result, labelled):
     assert report.mean_rmse.tolist() == pytest.approx([report.rmse.mean()] * 10)
 
 
-def test_a_large_fold_reports_the_error_of_a_model_fitted_to_it(rows, monkeypatch):
-    monkeypatch.setattr(validation, "SMALL_FOLD_CELLS", 0)
+def test_a_fold_reports_the_error_of_a_model_fitted_to_it(rows):
     report = to_pandas(validation.cross_validate(rows, SHORT, fold_count=2))
     role = datasets.fold_role(1, 2)
     refitted = fit_forecaster(rows.where(role == "train"), SHORT)
@@ -184,26 +193,14 @@ def test_a_large_fold_reports_the_error_of_a_model_fitted_to_it(rows, monkeypatc
     assert report.rmse[1] == pytest.approx(errors_of(scored, "predicted_close").rmse)
 
 
-def test_small_and_large_folds_grow_the_same_trees_from_the_same_rows(spark, monkeypatch):
+def test_the_model_learns_more_than_the_price_level(spark):
     random, count = np.random.default_rng(8), 3000
     rows = pd.DataFrame(random.uniform(1, 9, (count, 5)), columns=FEATURES)
     rows["target"] = rows.ema_50 * rows.open_price + rows.min_price + random.normal(size=count)
-    rows = rows.assign(row_no=rows.index + 1, split="train", train_rows=count)
-    rows = spark.createDataFrame(rows)
-    unsampled = replace(SHORT, subsample=1.0)
-
-    fitted = fit_forecaster(rows, unsampled).transform(rows.where("row_no % 10 != 0"))
-    cells = to_pandas(fitted.select(*BIN_COLUMNS, F.col("target").cast("float"), "prediction"))
-    inputs = cells[BIN_COLUMNS].to_numpy().T, cells.target.to_numpy(float), np.ones(len(cells))
-    stages = boosted_predictions(*inputs, SHORT.max_depth, SHORT.learning_rate, 1.0, SHORT.seed)
-    *_, final = islice(stages, SHORT.tree_count)
-    np.testing.assert_allclose(final, cells.prediction, rtol=1e-9)
-
-    # Features tie in a node of very few rows, and which one wins decides where an unseen row goes.
-    side_by_side = to_pandas(validation.cross_validate(rows, unsampled, fold_count=2))
-    monkeypatch.setattr(validation, "SMALL_FOLD_CELLS", 0)
-    across_cluster = validation.cross_validate(rows, unsampled, fold_count=2)
-    assert_same(across_cluster, side_by_side, "fold_no", rtol=1e-3)
+    rows = spark.createDataFrame(rows.assign(symbol="A", timestamp_min=rows.index, row_no=rows.index))
+    fitted = fit_forecaster(rows.where("row_no < 2400"), SHORT)
+    scored = to_pandas(scoring.predict(rows.where("row_no >= 2400"), fitted))
+    assert errors_of(scored, "predicted_close").r2 > 0.95
 
 
 def test_tuning_marks_the_first_of_the_best_trials(rows):
@@ -258,13 +255,14 @@ def test_forecasts_from_the_latest_usable_rows(spark, folder, tmp_path, expected
 def test_streamed_forecasts_equal_batch_scoring(spark, data_dir, tmp_path, model, stated):
     log = monitor.ForecastLog(spark, f"{tmp_path}/log", model)
     timeline = monitor.ForecastTimeline(spark, f"{tmp_path}/timeline", model, points=3)
+    errors = monitor.ForecastErrors(spark, f"{tmp_path}/errors", model)
     recorded = pq.read_table(f"{data_dir}/live_bars.parquet").sort_by("epoch_seconds")
     (tmp_path / "live_bars.parquet").mkdir()
-    # The second run finishes few windows, so the timeline has to keep points of the first.
-    for wave, rows in enumerate([recorded[:-200], recorded[-200:]]):
+    # The last run finishes few windows, so the timeline has to keep points of the earlier ones.
+    for wave, rows in enumerate([recorded[:600], recorded[600:-200], recorded[-200:]]):
         pq.write_table(rows, tmp_path / f"live_bars.parquet/{wave}.parquet")
         bars, run = stream_table(spark, str(tmp_path), "live_bars"), StreamRun(f"{tmp_path}/run")
-        monitor.monitor_live_bars(bars, [log, timeline], run).awaitTermination()
+        monitor.monitor_live_bars(bars, [log, timeline, errors], run).awaitTermination()
 
     key = ["symbol", "batch_id"]
     windows = stated("window_features")[[*key, "human_time", *FEATURES]]
@@ -277,3 +275,18 @@ def test_streamed_forecasts_equal_batch_scoring(spark, data_dir, tmp_path, model
     forecast = kept[[*key, "predicted_close"]].assign(point_time=kept.forecast_time)
     points = pd.concat([observed.assign(kind="observed"), forecast.assign(kind="forecast")])
     assert_same(timeline.read(), points, [*key, "kind"])
+
+    bars = recorded.to_pandas().sort_values("epoch_seconds", kind="stable")
+    bars["batch_id"] = (bars.groupby("symbol").cumcount() + 1) / 50
+    ends = bars[bars.batch_id % 1 == 0].astype({"batch_id": int})[[*key, "epoch_seconds"]]
+    asked = expected.merge(ends).eval("due = epoch_seconds + 3600").sort_values("due")
+    seen = bars.dropna(subset="open_price").eval("observed_open = open_price\nseen_at = epoch_seconds")
+    seen = seen[["symbol", "observed_open", "seen_at"]]
+    held = pd.merge_asof(asked, seen, None, "due", "seen_at", by="symbol", direction="forward")
+    outcomes = held[[*key, "forecast_time", "open_price", "predicted_close", "observed_open"]].assign(
+        delay_seconds=held.seen_at - held.due,
+        forecast_error=held.observed_open - held.predicted_close,
+        no_change_error=held.observed_open - held.open_price,
+    )
+    assert outcomes.observed_open.isna().any()
+    assert_same(errors.read(), outcomes, key)

@@ -1,29 +1,29 @@
-"""Fitting, saving and loading the forecaster: an MLlib pipeline of scaler, bins and trees."""
+"""Fitting, saving and loading the forecaster: an MLlib pipeline of scaler and boosted trees."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.forecast.cells import (
-    BIN_COLUMNS,
-    FEATURE_BINS,
-    HELD_OUT_LOT,
-    TrainingCells,
-    training_cells,
-)
 from tickframe.forecast.datasets import FEATURES
-from tickframe.schemas import DOUBLE, INT, STRING, struct_of
-from tickframe.session import local_frame, materialize
+from tickframe.schemas import BAR_KEY, DOUBLE, INT, STRING, struct_of
+from tickframe.session import java_array, local_frame, materialize
 
 IMPORTANCE = struct_of(feature=STRING, feature_no=INT, importance=DOUBLE, importance_rank=INT)
+FEATURE_BINS = 256
+# Every tenth row of a symbol is held out, so that the latest price levels stay in training.
+HELD_OUT_EVERY = 10
 
-_CELLS_PER_TASK = 50_000
+_ROWS_PER_TASK = 20_000
+
+
+class NoTrainingRows(ValueError):
+    """There is nothing to fit a model to."""
 
 
 @dataclass(frozen=True)
@@ -38,32 +38,42 @@ class Boosting:
     patience: int = 10
 
 
-def fit_forecaster(rows: DataFrame, settings: Boosting = Boosting()) -> PipelineModel:
-    """Fit one model to all of ``rows``, which come from ``training_set``."""
-    cells = training_cells(rows)
-    trees, useful = boost(cells, settings)
-    if useful < settings.tree_count:
-        # MLlib cannot shorten an ensemble, but the same seed grows the same first trees again.
-        trees, _ = boost(cells, replace(settings, tree_count=useful))
-    return PipelineModel([*cells.encoder.stages, _assembler(), trees])
-
-
-def boost(cells: TrainingCells, settings: Boosting) -> tuple[GBTRegressionModel, int]:
-    """Grow all trees, and count those that come before the early stop."""
-    key, is_held_out = [*BIN_COLUMNS, "lot"], F.col("lot") == HELD_OUT_LOT
-    # A fixed layout makes the seeded samples repeatable.
-    tasks = math.ceil(cells.size / _CELLS_PER_TASK)
-    arranged = cells.table.where(~is_held_out).repartition(tasks, *key).sortWithinPartitions(key)
-    fitting = materialize(_assembler().transform(arranged).select("features", "target", "weight"))
-    trees, held_out = _regressor(settings).fit(fitting), cells.table.where(is_held_out)
-    if held_out.isEmpty():
-        return trees, settings.tree_count
-    return trees, trees_until_stop(errors_by_tree(trees, held_out), settings.patience)
+class Learner:
+    """Rows of a ``training_set``, scaled and stored once for any number of fits.
+
+    Training, validation and tuning all fit through this class. ``rows`` are read several times, so
+    pass them materialised.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        is_held_out = F.col("row_no") % HELD_OUT_EVERY == 0
+        row_count, held_out_count = rows.agg(F.count("*"), F.count_if(is_held_out)).first()
+        if not row_count:
+            raise NoTrainingRows("There are no training rows after the cutoff")
+        # A fixed layout makes the sums and the seeded samples repeatable.
+        tasks = math.ceil(row_count / _ROWS_PER_TASK)
+        ordered = rows.repartition(tasks, *BAR_KEY).sortWithinPartitions(BAR_KEY)
+        arranged = materialize(ordered.select(*FEATURES, "target", "row_no"))
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="prices")
+        scaler = StandardScaler(inputCol="prices", outputCol="features", withMean=True)
+        self._scaler = Pipeline(stages=[assembler, scaler]).fit(arranged)
+        scaled = self._scaler.transform(arranged)
+        self._fitting = materialize(scaled.where(~is_held_out).select("features", "target"))
+        self._held_out = scaled.where(is_held_out) if held_out_count else None
+
+    def fit(self, settings: Boosting) -> PipelineModel:
+        """Grow the trees, each on its own sample of the rows, and keep those before the stop."""
+        trees = _regressor(settings).fit(self._fitting)
+        if self._held_out is not None:
+            errors = list(trees.evaluateEachIteration(self._held_out, "squared"))
+            useful = trees_until_stop(errors, settings.patience)
+            trees = _first_trees(self._fitting.sparkSession, trees, useful)
+        return PipelineModel([*self._scaler.stages, trees])
 
 
-def errors_by_tree(trees: GBTRegressionModel, cells: DataFrame) -> list[float]:
-    """The weighted mean squared error on ``cells`` after each tree."""
-    return list(trees.evaluateEachIteration(_assembler().transform(cells), "squared"))
+def fit_forecaster(rows: DataFrame, settings: Boosting = Boosting()) -> PipelineModel:
+    """Fit one model to all of ``rows``, which come from ``training_set``."""
+    return Learner(rows).fit(settings)
 
 
 def trees_until_stop(errors: Sequence[float], patience: int) -> int:
@@ -86,7 +96,7 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def save_model(model: PipelineModel, folder: str) -> None:
-    """Save scaler, bins and trees under ``folder``, replacing older ones."""
+    """Save scaler and trees under ``folder``, replacing older ones."""
     model.write().overwrite().save(f"{folder}/pipeline")
 
 
@@ -95,14 +105,18 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/pipeline")
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=BIN_COLUMNS, outputCol="features")
+def _first_trees(spark: SparkSession, trees: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The ensemble cut to its first trees, through a constructor that only the JVM side offers."""
+    whole, regression = trees._java_obj, spark._jvm.org.apache.spark.ml.regression
+    kept = java_array(spark, regression.DecisionTreeRegressionModel, whole.trees(), count)
+    weights = java_array(spark, spark._jvm.double, whole.treeWeights(), count)
+    cut = regression.GBTRegressionModel(trees.uid, kept, weights, trees.numFeatures)
+    return GBTRegressionModel(cut)
 
 
 def _regressor(settings: Boosting) -> GBTRegressor:
     return GBTRegressor(
         labelCol="target",
-        weightCol="weight",
         lossType="squared",
         maxIter=settings.tree_count,
         maxDepth=settings.max_depth,

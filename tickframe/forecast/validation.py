@@ -1,40 +1,24 @@
 """Validation on expanding time folds, and a search over the model's settings.
 
-Spark reduces each fold to cells once. A large cell table is then boosted across the cluster. A
-small one would keep MLlib busy with hundreds of one-task jobs per fit, so such fits run side by
-side in a single job instead.
+Every fold and trial is fitted by the learner that trains the saved model. The fits run side by side,
+since each of them alone is a long series of short jobs.
 """
 
-import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import islice, product
+from itertools import product
 from operator import attrgetter
 from statistics import fmean
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.forecast.cells import (
-    BIN_COLUMNS,
-    HELD_OUT_LOT,
-    TrainingCells,
-    to_cells,
-    training_cells,
-)
 from tickframe.forecast.datasets import fold_role, is_training
-from tickframe.forecast.model import Boosting, boost, errors_by_tree, trees_until_stop
-from tickframe.kernels.boosting import boosted_predictions
-from tickframe.operators.grouped import summarize_groups
+from tickframe.forecast.model import Boosting, Learner
 from tickframe.schemas import BOOLEAN, DOUBLE, INT, LONG, struct_of
 from tickframe.session import local_frame, map_concurrently, materialize
 
-# Up to this many cells, some 20 MB, a fold counts as small.
-SMALL_FOLD_CELLS = 250_000
-
 FOLD_ERRORS = struct_of(
     fold_no=INT,
     train_rows=LONG,
@@ -54,19 +38,13 @@ TRIAL_ERRORS = struct_of(
     is_best=BOOLEAN,
 )
 
-_VALIDATION_LOT = -1
-
 
 @dataclass(frozen=True)
 class _Fold:
-    """One fold as cells. ``noise`` is the targets' variance within validation cells."""
-
-    training: TrainingCells
+    learner: Learner
     validation: DataFrame
-    cell_count: int
     train_rows: int
     validation_rows: int
-    noise: float
     baseline_rmse: float
 
 
@@ -120,27 +98,15 @@ def tune(rows: DataFrame, trials: Sequence[Boosting], fold_count: int = 5) -> Da
 
 
 def _prepare_folds(rows: DataFrame, fold_count: int) -> list[_Fold]:
-    """Encode each fold once, from its own training rows, for any number of fits."""
+    """Scale each fold once, from its own training rows, for any number of fits."""
     rows = materialize(rows.where(is_training() & (F.col("train_rows") > fold_count)))
-    row_count, target = F.sum("weight").cast("long"), F.col("target")
-
-    def mean_per_row(value: Column) -> Column:
-        return F.sum(F.col("weight") * value) / row_count
 
     def prepare(fold_no: int) -> _Fold:
         role = fold_role(fold_no, fold_count)
-        training = training_cells(rows.where(role == "train"))
-        train_rows, train_mean = training.table.agg(row_count, mean_per_row(target)).first()
-        later = rows.where(role == "validation")
-        validation = materialize(to_cells(later, training.encoder, F.lit(_VALIDATION_LOT)))
-        cells, validation_rows, noise, baseline = validation.agg(
-            F.count("*"),
-            row_count,
-            mean_per_row(F.col("variance")),
-            mean_per_row((target - train_mean) ** 2),
-        ).first()
-        counts = (training.size + cells, train_rows, validation_rows)
-        return _Fold(training, validation, *counts, noise, math.sqrt(baseline + noise))
+        training, validation = rows.where(role == "train"), rows.where(role == "validation")
+        train_rows, train_mean = training.agg(F.count("*"), F.avg("target")).first()
+        baseline = validation.agg(F.count("*"), _rmse(F.lit(train_mean))).first()
+        return _Fold(Learner(training), validation, train_rows, *baseline)
 
     return [] if rows.isEmpty() else map_concurrently(rows.sparkSession, prepare, range(fold_count))
 
@@ -149,48 +115,15 @@ def _validation_rmse(
     spark: SparkSession, trials: Sequence[Boosting], folds: Sequence[_Fold]
 ) -> list[list[float]]:
     """For each trial, the error of its model on each fold."""
-    small = {no: fold for no, fold in enumerate(folds) if fold.cell_count <= SMALL_FOLD_CELLS}
-    errors = _errors_side_by_side(trials, small) if small else {}
 
-    def across_cluster(fit: tuple[int, int]) -> float:
-        settings, fold = trials[fit[0]], folds[fit[1]]
-        trees, useful = boost(fold.training, settings)
-        return errors_by_tree(trees, fold.validation)[useful - 1]
+    def validate(fit: tuple[Boosting, _Fold]) -> float:
+        settings, fold = fit
+        predicted = fold.learner.fit(settings).transform(fold.validation)
+        return predicted.agg(_rmse(F.col("prediction"))).first()[0]
 
-    large = [fit for fit in product(range(len(trials)), range(len(folds))) if fit not in errors]
-    errors.update(zip(large, map_concurrently(spark, across_cluster, large)))
-    return [
-        [math.sqrt(errors[trial_no, fold_no] + fold.noise) for fold_no, fold in enumerate(folds)]
-        for trial_no in range(len(trials))
-    ]
+    errors = iter(map_concurrently(spark, validate, product(trials, folds)))
+    return [[next(errors) for _ in folds] for _ in trials]
 
 
-def _errors_side_by_side(
-    trials: Sequence[Boosting], folds: dict[int, _Fold]
-) -> dict[tuple[int, int], float]:
-    """The mean squared error over validation cells for each (trial, fold), one group per fit."""
-
-    def fit(*columns: np.ndarray) -> dict[str, list[float]]:
-        trial_no, lot, target, weight, *bins = columns
-        trial = trials[trial_no[0]]
-        parts = np.array([weight * (lot == HELD_OUT_LOT), weight * (lot == _VALIDATION_LOT)])
-        growth = (trial.max_depth, trial.learning_rate, trial.subsample, trial.seed)
-        stages = boosted_predictions(np.array(bins), target, weight - parts.sum(axis=0), *growth)
-        misses = (prediction - target for prediction in islice(stages, trial.tree_count))
-        held_out, validation = zip(*[(parts * miss**2).sum(axis=1) for miss in misses])
-        useful = trees_until_stop(held_out, trial.patience) if parts[0].any() else trial.tree_count
-        return {"error": [validation[useful - 1] / parts[1].sum()]}
-
-    tables = [
-        fold.training.table.unionByName(fold.validation).withColumn("fold_no", F.lit(fold_no))
-        for fold_no, fold in folds.items()
-    ]
-    key, inputs = ["trial_no", "fold_no"], ["trial_no", "lot", "target", "weight", *BIN_COLUMNS]
-    cells = (
-        reduce(DataFrame.union, tables)
-        .withColumn("trial_no", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
-        .withColumn("place", F.xxhash64(*BIN_COLUMNS, "lot"))
-        .repartition(len(trials) * len(folds), *key)
-    )
-    errors = summarize_groups(cells, key, "place", inputs, fit, error=DOUBLE)
-    return {(trial_no, fold_no): error for trial_no, fold_no, error in errors.collect()}
+def _rmse(prediction: Column) -> Column:
+    return F.sqrt(F.avg((F.col("target") - prediction) ** 2))

@@ -38,16 +38,18 @@ def train_forecaster(
 ) -> DataFrame:
     """Fit and save the model, and return the reloaded model's predictions for both splits.
 
-    Next to the model, ``model_folder`` gets the tables ``metrics`` and ``importance`` and, with
-    ``validate``, the errors of ten time folds in ``validation``. Raises ``NoTrainingRows``.
+    Next to the model, ``model_folder`` gets the tables ``metrics`` and ``importance``, the errors
+    of repeating the last close in ``last_close_metrics`` and, with ``validate``, those of ten time
+    folds in ``validation``. Raises ``NoTrainingRows``.
     """
     rows = materialize(training_set(indicator_table(spark, indicator_path).read(), cutoff))
     save_model(fit_forecaster(rows.where(is_training()), settings), model_folder)
 
     model = load_model(model_folder)
-    predictions = predict(rows, model).select(PREDICTIONS.names)
+    predictions = predict(rows, model).select(*PREDICTIONS.names, "close_price")
     reports = {
         "metrics": regression_metrics(predictions, ["split"]),
+        "last_close_metrics": regression_metrics(predictions, ["split"], "close_price"),
         "importance": feature_importance(spark, model),
     }
     if validate:

@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.forecast import datasets, evaluation, model, scoring, validation
-from tickframe.forecast.cells import NoTrainingRows
 from tickframe.forecast.datasets import FEATURES
+from tickframe.forecast.model import NoTrainingRows
 from tickframe.jobs import training
 from tickframe.jobs.feature_tables import build_indicator_table
-from tickframe.operators.minute_indicators import with_indicators
+from tickframe.operators.minute_indicators import (
+    last_banded_minutes,
+    latest_indicators,
+    with_indicators,
+)
 from tickframe.operators.scaling import apply_scaler, fit_scaler
 from tickframe.plans.live import follow_live_bars, fresh_run
 from tickframe.schemas import BAR_KEY
@@ -18,7 +22,7 @@ from tickframe.sources.dataset import read_table, stream_table
 from tickframe.sources.folders import Folder
 from tickframe.sources.tables import save_table
 from tickframe.streaming.collector import LiveCollector
-from tickframe.streaming.monitor import ForecastLog, ForecastTimeline
+from tickframe.streaming.monitor import ForecastErrors, ForecastLog, ForecastTimeline
 
 _PRICES = ("open_price", "close_price", "max_price", "min_price")
 _FORECAST = ("forecast_time", "predicted_close")
@@ -63,14 +67,10 @@ def tune_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the dataset's model anew, and give its prediction for every labelled row."""
-    indicator_path, folder = scratch_folder(spark, "indicators"), _model_folder(spark, data_dir)
-    build_indicator_table(read_table(spark, data_dir, "stored_bars"), indicator_path)
     try:
-        predictions = training.train_forecaster(spark, indicator_path, folder.path)
+        return _train(spark, data_dir).select(training.PREDICTIONS.names)
     except NoTrainingRows:
         return empty_frame(spark, training.PREDICTIONS)
-    folder.touch(_TRAINED)
-    return predictions
 
 
 def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast from each symbol's latest usable indicator row."""
-    indicators = with_indicators(_stored_prices(spark, data_dir))
+    bars = read_table(spark, data_dir, "stored_bars")
+    indicators = latest_indicators(bars, last_banded_minutes(bars))
     return scoring.forecast_latest(indicators, saved_model(spark, data_dir))
 
 
@@ -113,6 +114,12 @@ def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_live_bars(spark, data_dir, sink)
 
 
+def live_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live forecast against the open observed an hour on, beside a forecast of no change."""
+    sink = ForecastErrors(spark, scratch_folder(spark, "errors"), saved_model(spark, data_dir))
+    return follow_live_bars(spark, data_dir, sink)
+
+
 def feed_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live path: feed messages to elapsed-time bars to window features to forecasts."""
     folder, messages = scratch_folder(spark, "live"), stream_table(spark, data_dir, "feed_messages")
@@ -126,12 +133,18 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Load the model that this application saved for these bars, training it first if need be."""
     folder = _model_folder(spark, data_dir)
     if not folder.has(_TRAINED):
-        rows = materialize(_labelled_rows(spark, data_dir).where(datasets.is_training()))
-        model.save_model(model.fit_forecaster(rows), folder.path)
-        folder.touch(_TRAINED)
+        _train(spark, data_dir)
     return model.load_model(folder.path)
 
 
+def _train(spark: SparkSession, data_dir: str) -> DataFrame:
+    indicator_path, folder = scratch_folder(spark, "indicators"), _model_folder(spark, data_dir)
+    build_indicator_table(read_table(spark, data_dir, "stored_bars"), indicator_path)
+    predictions = training.train_forecaster(spark, indicator_path, folder.path)
+    folder.touch(_TRAINED)
+    return predictions
+
+
 def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_bars").select(*BAR_KEY, *_PRICES)
 
@@ -142,7 +155,6 @@ def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_folder(spark: SparkSession, data_dir: str) -> Folder:
-    """A folder named by a checksum of the bars, so that a model never outlives a change to them."""
-    row_hash = F.xxhash64(*BAR_KEY, *_PRICES, *[F.isnull(name) for name in _PRICES])
-    count, checksum = _stored_prices(spark, data_dir).agg(F.count("*"), F.bit_xor(row_hash)).first()
-    return Folder(spark, f"{application_folder(spark)}/model_{count}_{checksum}")
+    """A folder named after the version of the bars' files, so that new bars get a new model."""
+    version = Folder(spark, f"{data_dir}/stored_bars.parquet").version()
+    return Folder(spark, f"{application_folder(spark)}/model-{version}")
