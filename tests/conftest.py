@@ -14,6 +14,13 @@ from tickframe.plans.sql import statement
 from tickframe.session import RECOMMENDED_SETTINGS
 
 
+def sample_folder(scale):
+    """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -41,7 +48,7 @@ def spark(tmp_path_factory):
 def data_dir(tmp_path_factory):
     """The sample tables together with the hand-made odd rows."""
     folder = tmp_path_factory.mktemp("dataset")
-    write_dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", folder)
+    write_dataset(sample_folder("sf0.01"), folder)
     return str(folder)
 
 

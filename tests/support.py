@@ -1,5 +1,7 @@
 """Building small frames and comparing results."""
 
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -62,6 +64,16 @@ def per_symbol(rows, order, compute):
     return pd.concat(parts, ignore_index=True)
 
 
+@contextmanager
+def setting(spark, key, value):
+    """Change one session setting, which must be unset, for the duration of a block."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def physical_plan(rows):
     """The text of the plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -4,12 +4,11 @@ import pandas as pd
 import pytest
 
 from tests.odd_rows import NEW_YEAR_MILLIS, NEW_YEAR_MINUTE
-from tests.support import assert_same, frame, per_symbol, physical_plan
+from tests.support import assert_same, frame, per_symbol, physical_plan, setting
 from tickframe.jobs.warehouse import bar_table, upsert_bars
 from tickframe.operators.bars import minute_bars
 from tickframe.plans import analysis, daily, ticks
 from tickframe.schemas import BAR_KEY, TICKS
-from tickframe.session import setting
 
 TICK_ROWS = [
     {"symbol": "A", "trade_id": no, "price": price, "volume": volume, "trade_time": time}
@@ -52,7 +51,22 @@ def test_late_ticks_correct_a_bar_and_a_replay_changes_nothing(spark, tmp_path,
     upsert_bars(table, late, "late")
     upsert_bars(table, late, "late")
     assert_same(table.read(), minute_bars(frame(spark, TICKS, TICK_ROWS)), BAR_KEY)
-    assert table.folder.entries() == [partition]
+    assert [folder.name for folder in tmp_path.glob("year_*")] == [partition]
+
+
+def test_a_late_tick_leaves_the_files_of_other_days_untouched(spark, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("year_*/*.parquet")}
+
+    def tick(no, day):
+        return {**TICK_ROWS[0], "trade_id": no, "trade_time": NEW_YEAR_MILLIS + day * 86_400_000}
+
+    table = bar_table(spark, str(tmp_path))
+    upsert_bars(table, frame(spark, TICKS, [tick(day, day) for day in range(5)]), "history")
+    before = files()
+    assert upsert_bars(table, frame(spark, TICKS, [tick(9, 2)]), "late") == [20240103]
+    changed = {path.parent.name for path, _ in before.items() ^ files().items()}
+    assert changed == {"year_month_day=20240103"}
 
 
 def test_daily_returns_from_ticks_equal_a_pandas_resampling(result, stated):

@@ -2,9 +2,13 @@
 
 import os
 import random
+import re
+from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
+from py4j.java_gateway import JavaMember
 
 from tests import plain
 from tests.odd_rows import NEW_YEAR_MILLIS
@@ -151,9 +155,7 @@ def test_backfill_stops_a_symbol_at_its_first_bad_file(spark, store, warehouse,
     assert_holds(warehouse, [1, 2, 1], ["A-trades-2022-01.csv", "C-trades-2021-01.csv"])
 
 
-def test_watcher_resumes_and_leaves_rejected_files_to_a_retry(
-    spark, store, warehouse, deliver, tmp_path
-):
+def test_watcher_resumes_and_retries_rejected_files(spark, store, warehouse, deliver, tmp_path):
     watch = ["watch", *locations(store, warehouse), f"--checkpoint={tmp_path}/progress", "--once"]
     deliver("A-trades-1.csv", [2, 3], 100 * DAY_SECONDS)
     deliver("A-trades-2.csv", [5, None], 100 * DAY_SECONDS)
@@ -161,13 +163,72 @@ def test_watcher_resumes_and_leaves_rejected_files_to_a_retry(
 
     deliver("old/A-trades-1.csv", [1, 4], DAY_SECONDS)
     deliver("resent/A-trades-1.csv", [2, 3], 101 * DAY_SECONDS)
+    deliver("_old/.kept/B-trades-1.csv", [9], DAY_SECONDS)
+    deliver("B-trades-2.csv", [], DAY_SECONDS)
     main(watch, spark)
-    loaded = ["A-trades-1.csv", "old/A-trades-1.csv"]
-    assert_holds(warehouse, [1, 2, 3, 4], loaded)
+    loaded = ["A-trades-1.csv", "old/A-trades-1.csv", "_old/.kept/B-trades-1.csv", "B-trades-2.csv"]
+    assert_holds(warehouse, [1, 2, 3, 4, 9], loaded)
 
     deliver("A-trades-2.csv", [5, 6], 102 * DAY_SECONDS)
-    main(["ingest", *locations(store, warehouse)], spark)
-    assert_holds(warehouse, [1, 2, 3, 4, 5, 6], [*loaded, "A-trades-2.csv"])
+    for _ in range(2):
+        main(watch, spark)
+        assert_holds(warehouse, [1, 2, 3, 4, 5, 6, 9], [*loaded, "A-trades-2.csv"])
+
+
+def test_a_prefix_limits_the_listing_and_the_watcher(spark, store, warehouse, deliver, tmp_path):
+    paths = ["in [1]/A-trades-1.csv", "in [1]/A/b/A-trades-2.csv", "in [1]/B-trades-1.csv"]
+    for no, path in enumerate([*paths, "A-trades-3.csv"]):
+        deliver(path, [no], no)
+    listed = TickStore(spark, store.folder.path, prefix="in [1]/").listing()
+    assert sorted(path for (path,) in listed.collect()) == paths
+    once = [f"--checkpoint={tmp_path}/progress", "--once"]
+    main(["watch", *locations(store, warehouse), "--prefix=in [1]/A", *once], spark)
+    assert_holds(warehouse, [0, 1], paths[:2])
+
+
+def test_file_calls_of_a_load_do_not_grow_with_earlier_loads(
+    spark, store, warehouse, deliver, tmp_path, monkeypatch
+):
+    calls, call = [], JavaMember.__call__
+
+    def counted(member, *arguments):
+        calls.append(member.name)
+        return call(member, *arguments)
+
+    def file_calls_of_load(no):
+        deliver(f"A-trades-{no}.csv", [no], no)
+        calls.clear()
+        main(["ingest", *locations(store, warehouse)], spark)
+        return Counter(name for name in calls if re.search("Status|Path|exists|open|create$", name))
+
+    monkeypatch.setattr(JavaMember, "__call__", counted)
+    _, early = file_calls_of_load(1), file_calls_of_load(2)
+    # Empty batches and files stand in for 198 further loads.
+    for log in (warehouse.ticks, warehouse.ticks._notes, warehouse.ledger):
+        for no in range(3, 201):
+            batch = Path(log.path.removeprefix("file:"), f"batch_no={no}")
+            batch.mkdir()
+            (batch / "_SUCCESS").touch()
+            deliver(f"B-trades-{no}.csv", [], no)
+        log.folder.write_note("_LATEST", "199 200")
+    assert file_calls_of_load(3) == early and warehouse.ledger.last_batch() == 201
+
+
+def test_from_files_to_a_forecast_twice(spark, store, warehouse, deliver, tmp_path):
+    def tables():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("warehouse/*/*/*.parquet")}
+
+    deliver("A-trades-1.csv", range(-3000, 0), 1)
+    outputs = [f"--{name}={tmp_path}/{name}" for name in ("model", "output")]
+    job = [*locations(store, warehouse), f"--indicators={tmp_path}/warehouse/indicators", *outputs]
+    main(["files-to-forecast", *job, "--trees=3"], spark)
+    first, before = pd.read_parquet(tmp_path / "output"), tables()
+    assert first[["bar_count", "train_rows", "test_rows"]].values.tolist() == [[351, 240, 61]]
+    assert first.notna().all(axis=None)
+
+    main(["files-to-forecast", *job, "--trees=3"], spark)
+    assert_same(pd.read_parquet(tmp_path / "output"), first, "symbol")
+    assert tables() == before
 
 
 def test_the_key_check_reads_only_loads_whose_ids_overlap(spark, warehouse):

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, physical_plan, to_pandas
+from tests.support import assert_same, physical_plan, setting, to_pandas
 from tickframe.operators import admission, skew
 from tickframe.operators.blocks import Overlap, drop_overlap, series_row_no, split_series
-from tickframe.operators.throttle import throttle
+from tickframe.operators.throttle import split_into_bands, throttle
 from tickframe.operators.ticks import rank_in_minute
 from tickframe.plans.ticks import repeated_trade_ids
 from tickframe.schemas import INT, LONG, STRING, TIMESTAMP, struct_of
-from tickframe.session import local_frame, setting
+from tickframe.session import local_frame
 from tickframe.sources.dataset import read_table
 
 
@@ -104,6 +104,16 @@ def test_throttle_equals_one_pass_over_all_trades(spark, band_rows):
     assert_same(picked, wanted, ["symbol", "received_at"])
 
 
+def test_only_busy_symbols_are_split_into_bands(spark):
+    trades = spark.range(15_000).selectExpr(
+        "if(id < 9000, concat('S', id % 3000), 'BUSY') AS symbol", "id * 777777 AS instant"
+    )
+    thin, busy = split_into_bands(trades, gap=60_000_000, band_rows=500)
+    assert thin.select("symbol", "band").distinct().count() == 3000
+    sizes = to_pandas(busy).groupby(["symbol", "band"]).size()
+    assert len(sizes["BUSY"]) == len(sizes) == 12 and sizes.max() < 1000
+
+
 def test_the_key_check_gives_the_same_rows_without_broadcasts(spark, data_dir, stated, monkeypatch):
     monkeypatch.setattr(admission, "BROADCAST_ROWS", 0)
     found = repeated_trade_ids(spark, data_dir)

@@ -11,7 +11,7 @@ from tickframe import schemas
 from tickframe.forecast import scoring, validation
 from tickframe.forecast.datasets import TRAINING_CUTOFF, training_set
 from tickframe.forecast.model import Boosting, load_model
-from tickframe.jobs import feature_tables, loader, reports
+from tickframe.jobs import bar_import, batch_path, feature_tables, loader, reports
 from tickframe.jobs.json_export import convert_json_dumps
 from tickframe.jobs.training import train_forecaster
 from tickframe.jobs.warehouse import TickTable, Warehouse
@@ -67,31 +67,47 @@ def adopt(spark: SparkSession, options: Namespace) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the tick files that the ledger lacks and update the minute bars."""
-    verdicts = loader.ingest_new_files(TickStore(spark, options.store), _warehouse(spark, options))
+    verdicts = loader.ingest_new_files(_store(spark, options), _warehouse(spark, options))
     if options.verdicts:
         save_table(verdicts, options.verdicts)
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Load tick files as they arrive."""
-    store, warehouse = TickStore(spark, options.store), _warehouse(spark, options)
+    store, warehouse = _store(spark, options), _warehouse(spark, options)
     loading.watch_tick_files(store, warehouse, _run(options)).awaitTermination()
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Append listed history files to the tick table."""
     table = TickTable(spark, options.ticks)
-    verdicts = loader.backfill(TickStore(spark, options.store), options.files, table)
+    verdicts = loader.backfill(_store(spark, options), options.files, table)
     if options.verdicts:
         save_table(verdicts, options.verdicts)
 
 
+def backfill_bars(spark: SparkSession, options: Namespace) -> None:
+    """Append listed history files to the tick table and fold them into the minute bars."""
+    store, warehouse = _store(spark, options), _warehouse(spark, options)
+    verdicts = loader.backfill_bars(store, options.files, warehouse)
+    if options.verdicts:
+        save_table(verdicts, options.verdicts)
+
+
+def files_to_forecast(spark: SparkSession, options: Namespace) -> None:
+    """Load new tick files, update bars and indicators, retrain and forecast every symbol."""
+    tables = _store(spark, options), _warehouse(spark, options), options.indicators
+    outlook = batch_path.files_to_forecast(*tables, options.model, _boosting(options))
+    save_table(outlook, options.output)
+
+
 def indicators(spark: SparkSession, options: Namespace) -> None:
     """Create the indicator table, or bring it up to date with the minute bars."""
+    bars, period = _bars(spark, options), options.partition_by
     if options.rebuild:
-        feature_tables.build_indicator_table(_bars(spark, options), options.indicators)
+        feature_tables.build_indicator_table(bars, options.indicators, period=period)
     else:
-        feature_tables.refresh_indicator_table(_bars(spark, options), options.indicators)
+        feature_tables.refresh_indicator_table(bars, options.indicators, period=period)
 
 
 def ml_ready(spark: SparkSession, options: Namespace) -> None:
@@ -123,7 +139,7 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train, evaluate and save the forecaster."""
-    settings = Boosting(options.trees, options.learning_rate, options.depth, options.subsample)
+    settings = _boosting(options)
     train_forecaster(
         spark, options.indicators, options.model, options.cutoff, options.validate, settings
     )
@@ -178,7 +194,8 @@ def monitor_bars(spark: SparkSession, options: Namespace) -> None:
         model = load_model(options.model)
         sinks.append(monitor.ForecastLog(spark, f"{options.output}/forecasts", model))
         sinks.append(monitor.ForecastTimeline(spark, f"{options.output}/timeline", model))
-    bars = stream_live_bars(spark, options.live_bars)
+        sinks.append(monitor.ForecastErrors(spark, f"{options.output}/errors", model))
+    bars = stream_live_bars(spark, options.live_bars, options.symbol)
     monitor.monitor_live_bars(bars, sinks, _run(options), options.window).awaitTermination()
 
 
@@ -187,6 +204,22 @@ def convert_json(spark: SparkSession, options: Namespace) -> None:
     convert_json_dumps(read_json_dumps(spark, options.dumps), options.output)
 
 
+def import_bars(spark: SparkSession, options: Namespace) -> None:
+    """Load CSV bar files of one symbol each into a table, by the names in their headers."""
+    table = bar_import.imported_bars(spark, options.output)
+    refused = bar_import.import_bar_files(options.live_bars, table, options.symbol)
+    if options.refused:
+        save_table(refused, options.refused)
+
+
+def _store(spark: SparkSession, options: Namespace) -> TickStore:
+    return TickStore(spark, options.store, options.prefix)
+
+
+def _boosting(options: Namespace) -> Boosting:
+    return Boosting(options.trees, options.learning_rate, options.depth, options.subsample)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.ticks, options.bars, options.ledger, options.partition_by)
 
@@ -213,12 +246,14 @@ def _parser() -> ArgumentParser:
         command.set_defaults(job=job)
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        if "ledger" in locations:
+        if "store" in locations:
+            command.add_argument("--prefix", default="", help="see only the paths that begin so")
+        if "ledger" in locations or job is indicators:
             command.add_argument(
                 "--partition-by",
                 choices=["month", "day"],
-                default="month",
-                help="partitions of a new bar table; a load rewrites those that it touches",
+                default="month" if job is indicators else "day",
+                help="partitions of a new table; a change rewrites those that it touches",
             )
         if "checkpoint" in locations:
             command.add_argument("--interval", default="60 seconds", help="time between batches")
@@ -229,9 +264,11 @@ def _parser() -> ArgumentParser:
     adopting.add_argument("exports", nargs=3, help="the exported ticks, bars and ledger, in turn")
     ingesting = add(ingest, "store", "ticks", "bars", "ledger")
     add(watch, "store", "ticks", "bars", "ledger", "checkpoint")
-    backfilling = add(backfill, "store", "ticks")
-    backfilling.add_argument("files", nargs="+", help="paths inside the store, in loading order")
-    for command in (ingesting, backfilling):
+    tick_backfill = add(backfill, "store", "ticks")
+    bar_backfill = add(backfill_bars, "store", "ticks", "bars", "ledger")
+    for command in (tick_backfill, bar_backfill):
+        command.add_argument("files", nargs="+", help="paths inside the store, in loading order")
+    for command in (ingesting, tick_backfill, bar_backfill):
         command.add_argument("--verdicts", help="table for the status of every file")
 
     building = add(indicators, "bars", "indicators")
@@ -250,10 +287,12 @@ def _parser() -> ArgumentParser:
     for command in (training, tuning):
         command.add_argument("--cutoff", type=datetime.fromisoformat, default=TRAINING_CUTOFF)
     training.add_argument("--validate", action="store_true", help="also run ten time folds")
-    training.add_argument("--trees", type=int, default=Boosting.tree_count)
-    training.add_argument("--learning-rate", type=float, default=Boosting.learning_rate)
-    training.add_argument("--depth", type=int, default=Boosting.max_depth)
-    training.add_argument("--subsample", type=float, default=Boosting.subsample)
+    whole = add(files_to_forecast, "store", "ticks", "bars", "ledger", "indicators", "model", "output")
+    for command in (training, whole):
+        command.add_argument("--trees", type=int, default=Boosting.tree_count)
+        command.add_argument("--learning-rate", type=float, default=Boosting.learning_rate)
+        command.add_argument("--depth", type=int, default=Boosting.max_depth)
+        command.add_argument("--subsample", type=float, default=Boosting.subsample)
     tuning.add_argument("--trials", type=int, default=10)
     add(score, "requests", "model", "output")
     add(forecast, "indicators", "model", "output")
@@ -266,5 +305,9 @@ def _parser() -> ArgumentParser:
     monitoring = add(monitor_bars, "live-bars", "output", "checkpoint")
     monitoring.add_argument("--model", help=_LOCATIONS["model"])
     monitoring.add_argument("--window", type=int, default=WINDOW_ROWS, help="bars per window")
+    monitoring.add_argument("--symbol", help="the symbol of files that have no such column")
     add(convert_json, "dumps", "output")
+    importing = add(import_bars, "live-bars", "output")
+    importing.add_argument("--symbol", help="the files' symbol; by default their folders' names")
+    importing.add_argument("--refused", help="table for the files of other kinds")
     return parser
