@@ -42,7 +42,8 @@ ODD_ROWS = [
 def documents(spark, rows):
     """Documents from tuples that begin with id and text, with extra columns of clashing names."""
     padded = [(*row, *[None] * (len(DOCUMENTS) - len(row))) for row in rows]
-    return local_frame(spark, padded, DOCUMENTS).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    extras = dict.fromkeys(CLASHING, F.lit("extra"))
+    return local_frame(spark, padded, DOCUMENTS).withColumns(extras)
 
 
 def bag(rows, *names):

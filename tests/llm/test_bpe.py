@@ -1,4 +1,4 @@
-"""Encoding and decoding against the tokenizers library, and the merge table against real merging."""
+"""Encoding and decoding against the tokenizers library, and against merging by rank."""
 
 import hashlib
 import json
@@ -78,7 +78,8 @@ def test_odd_rows_and_an_empty_table(odd, empty, tokenizer):
 def test_decoding_passes_over_null_and_unknown_ids(spark, tokenizer):
     ids = F.when(F.col("id") == 0, F.lit([64, None, 10**6, 172, 65]))
     decoded = bpe.decode(spark.range(2).withColumn("token_ids", ids), tokenizer)
-    assert [row.decoded for row in decoded.collect()] == [library(tokenizer).decode([64, 172, 65]), ""]
+    expected = [library(tokenizer).decode([64, 172, 65]), ""]
+    assert [row.decoded for row in decoded.collect()] == expected
 
 
 def test_an_unsupported_tokenizer_is_refused(odd, tokenizer):

@@ -46,7 +46,9 @@ def benchmark(spark):
 
 
 @pytest.mark.parametrize("broadcast_rows", [tables.BROADCAST_ROWS, 0])
-def test_refilled_items_are_found_if_their_slots_agree(spark, benchmark, monkeypatch, broadcast_rows):
+def test_refilled_items_are_found_if_their_slots_agree(
+    spark, benchmark, monkeypatch, broadcast_rows
+):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     docs = documents(spark, [*ROWS, ROWS[0], (None, ORIGINAL), *ODD_ROWS])
     report = find_contamination(docs, benchmark)

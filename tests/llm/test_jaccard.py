@@ -29,7 +29,7 @@ def all_pairs(rows, words, threshold):
             for member in (merged := classes[first] | classes[second]):
                 classes[member] = merged
     ids = [doc_id for doc_id, _ in rows]
-    smallest = [min({ids[member] for member in members} - {None}, default=None) for members in classes]
+    smallest = [min({ids[no] for no in members} - {None}, default=None) for members in classes]
     return Counter((ids[no], len(sets[no]), smallest[no], links[no]) for no in range(len(rows)))
 
 

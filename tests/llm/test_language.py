@@ -1,4 +1,4 @@
-"""Language identification by its accuracy on documents that it never saw, and by what it rejects."""
+"""Language identification by its accuracy on held-out documents, and by what it rejects."""
 
 import numpy as np
 import pandas as pd

@@ -1,4 +1,4 @@
-"""Patterns against plain matching, beliefs against enumeration. All people and numbers are made up."""
+"""Patterns against plain matching, beliefs against enumeration. All data here is made up."""
 
 import hashlib
 import re
@@ -17,8 +17,8 @@ from tickframe.llm.seed_examples import seed_examples
 from tickframe.schemas import STRING, struct_of
 from tickframe.session import local_frame
 
-PARTS = ["a", "_", "@", ".", "-", " ", "+", "(", "1", "25", "0", "256", "b.c", "1.2.3", "4111 ", "1111"]
-PARTS += ["4111111111111111", "🙂", "٣"]
+PARTS = ["a", "_", "@", ".", "-", " ", "+", "(", "1", "25", "0", "256", "b.c", "1.2.3"]
+PARTS += ["4111 ", "1111", "4111111111111111", "🙂", "٣"]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,8 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(chained, tolerance):
     graph = crf.Graph(np.arange(6)[None], np.array(chained, bool), np.array([0, 4]), np.zeros(2))
     beliefs, exact = crf.Beliefs(graph, weights, rounds=30), np.zeros((3, 6))
     for labels in map(np.array, product(range(3), repeat=6)):
-        score = weights.unary[range(6), labels].sum() + weights.chain[labels[:-1], labels[1:]] @ chained
+        score = weights.unary[range(6), labels].sum()
+        score += weights.chain[labels[:-1], labels[1:]] @ chained
         score += weights.skip[labels[beliefs.leads], labels[beliefs.followers]].sum()
         exact[labels, range(6)] += np.exp(score)
     np.testing.assert_allclose(beliefs.marginals, exact / exact.sum(axis=0), atol=tolerance)

@@ -23,7 +23,9 @@ def test_held_out_accuracy_and_calibration(scores, corpus_dir):
     assert ((tested.score - tested.quality) ** 2).mean() < 0.04
 
 
-def test_held_out_labels_and_other_columns_change_no_score(spark, corpus, corpus_dir, scores, tmp_path):
+def test_held_out_labels_and_other_columns_change_no_score(
+    spark, corpus, corpus_dir, scores, tmp_path
+):
     labels = pd.read_parquet(f"{corpus_dir}/labels.parquet")
     labels.loc[labels.doc_id.isin(scores.doc_id[scores.held_out]), "quality"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
@@ -42,7 +44,11 @@ def test_the_end_of_a_long_text_counts(spark, corpus_dir, corpus, scores):
 
 @pytest.mark.parametrize(
     ("marks", "low", "high"),
-    [([], 0.5, 0.5), ([(4, 1), (4, 1), (None, 0), (2, None)], 0.6, 1), ([(1, 0), (5, 0), (5, 1)], 0, 1)],
+    [
+        ([], 0.5, 0.5),
+        ([(4, 1), (4, 1), (None, 0), (2, None)], 0.6, 1),
+        ([(1, 0), (5, 0), (5, 1)], 0, 1),
+    ],
 )
 def test_odd_rows_and_scarce_labels(spark, odd, empty, marks, low, high):
     model = fit_quality(odd, local_frame(spark, [(*mark, None) for mark in marks], LABELS))

@@ -4,9 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import ODD_ROWS, assert_native, documents, prose
+from tests.llm.support import ODD_ROWS, assert_native, prose
 from tests.support import physical_plan
 from tickframe.llm import syncmers
+from tickframe.schemas import LONG, STRING, struct_of
+from tickframe.session import local_frame
+
+PAIRS = struct_of(doc_id=LONG, text=STRING, other=STRING)
 
 
 def hashed(codes):
@@ -27,7 +31,9 @@ def plain_anchors(symbols, k, s):
     return sorted(first.items()) or [(hashed(codes), 0)]
 
 
-@pytest.mark.parametrize(("k", "s", "symbol"), [(8, 3, syncmers.WORDS), (4, 3, syncmers.CHARACTERS)])
+@pytest.mark.parametrize(
+    ("k", "s", "symbol"), [(8, 3, syncmers.WORDS), (4, 3, syncmers.CHARACTERS)]
+)
 def test_anchors_of_odd_rows(odd, empty, k, s, symbol):
     rows = syncmers.with_fingerprints(odd, k, s, symbol).collect()
     assert len(rows) == len(ODD_ROWS) and {row.words for row in rows} == {"extra"}
@@ -43,17 +49,18 @@ def test_anchors_of_odd_rows(odd, empty, k, s, symbol):
 
 
 def test_a_passage_keeps_its_anchors_in_any_context(spark):
-    passages = [prose(12, seed) for seed in range(1, 40)]
-    rows = [(no, text, f"{prose(no, 99)} {text} {prose(9, 98)}") for no, text in enumerate(passages)]
-    found = syncmers.matches(syncmers.anchors(F.col("text")), syncmers.anchors(F.col("lang")))
-    for shift, matches in documents(spark, rows).select("doc_id", found).collect():
+    passages = enumerate(prose(12, seed) for seed in range(1, 40))
+    rows = [(no, text, f"{prose(no, 99)} {text} {prose(9, 98)}") for no, text in passages]
+    found = syncmers.matches(syncmers.anchors(F.col("text")), syncmers.anchors(F.col("other")))
+    for shift, matches in local_frame(spark, rows, PAIRS).select("doc_id", found).collect():
         assert {match.shift for match in matches} == {shift}
 
 
 def test_likeness_follows_the_shared_share_of_the_text(spark):
     text = prose(2000)
-    others = [text.upper(), f"{prose(5, 1)} {text}", f"{prose(1000)} {prose(1000, 1)}", prose(2000, 1)]
-    rows = [(no, text, other) for no, other in enumerate([*others, None])] + [(5, "", None)]
-    score = syncmers.likeness(syncmers.anchors(F.col("text")), syncmers.anchors(F.col("lang")))
-    found = [value for (value,) in documents(spark, rows).select(score).collect()]
+    others = [text.upper(), f"{prose(5, 1)} {text}", f"{prose(1000)} {prose(1000, 1)}"]
+    others += [prose(2000, 1), None]
+    rows = [(no, text, other) for no, other in enumerate(others)] + [(5, "", None)]
+    score = syncmers.likeness(syncmers.anchors(F.col("text")), syncmers.anchors(F.col("other")))
+    found = [value for (value,) in local_frame(spark, rows, PAIRS).select(score).collect()]
     assert found == [1, pytest.approx(1, abs=0.01), pytest.approx(1 / 3, abs=0.03), 0, 0, 1]

@@ -54,7 +54,7 @@ def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFr
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table, so that later steps read single columns."""
+    """Compute ``rows`` once into a shared Parquet table, whose columns can be read singly."""
     path = scratch_folder(rows.sparkSession, label)
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

@@ -1,7 +1,8 @@
 """Finding secrets, and linking the parts that together make up a credential.
 
 A user name, a short password or a host name means little alone. Such weak candidates are reported
-only where a complementary part stands close by. Everything here is built from Spark's own functions.
+only where a complementary part stands close by. Everything here is built from Spark's own
+functions.
 """
 
 from collections.abc import Sequence

@@ -194,7 +194,7 @@ def _cluster(vectors: tuple[Vector, ...], count: int) -> tuple[np.ndarray, np.nd
 
 
 def _usual_fit(cosines: np.ndarray, sizes: np.ndarray) -> tuple[float, float]:
-    """The line ``cosine ** -2 = spread + noise / size``, through medians so that junk has no say."""
+    """Fit ``cosine ** -2 = spread + noise / size`` through medians, which junk cannot move."""
     order = np.argsort(-sizes, kind="stable")
     x, y = 1 / np.maximum(sizes[order], 1), np.maximum(cosines[order], 1e-3) ** -2
     third = max(1, len(x) // 3)

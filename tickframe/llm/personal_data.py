@@ -1,8 +1,8 @@
 """Finding and redacting personal data.
 
-E-mail addresses, IP addresses, card and phone numbers are found by patterns. A skip-chain conditional
-random field adds names, street addresses, handles and id numbers: a mention that its context gives
-away passes its label on to like mentions anywhere in the same text.
+E-mail addresses, IP addresses, card and phone numbers are found by patterns. A skip-chain
+conditional random field adds names, street addresses, handles and id numbers: a mention that its
+context gives away passes its label on to like mentions anywhere in the same text.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -63,7 +63,8 @@ def fit_tagger(
     for offset, (text, spans) in zip(tokens.text_starts, examples):
         for kind, start, end in spans:
             if kind in TAGGED_KINDS:
-                first, stop = tokens.starts.searchsorted(offset + np.clip([start, end], 0, len(text)))
+                places = offset + np.clip([start, end], 0, len(text))
+                first, stop = tokens.starts.searchsorted(places)
                 labels[first:stop] = 1 + TAGGED_KINDS.index(kind)
     return crf.train(tokens.graph, labels, FEATURE_COUNT, 1 + len(TAGGED_KINDS))
 

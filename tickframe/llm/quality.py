@@ -48,7 +48,8 @@ def fit_quality(
     score is 0.5; with one label only, every score is on that label's side.
     """
     marks = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    sized = docs.select("doc_id", row_key().alias("doc"), F.octet_length(whole_text()).alias("size"))
+    size = F.octet_length(whole_text())
+    sized = docs.select("doc_id", row_key().alias("doc"), size.alias("size"))
     labelled = stored(sized.join(marks.distinct(), "doc_id").distinct(), "labelled")
     totals = dict(labelled.groupBy("quality").count().collect())
 

@@ -1,6 +1,7 @@
 """Made-up annotated texts, from which a tagger can be trained where no annotations exist yet.
 
-The tagger sees only the shapes of words and a few cues, so random syllables serve as words and names.
+The tagger sees only the shapes of words and a few cues, so random syllables serve as words and
+names.
 """
 
 import random

@@ -82,7 +82,10 @@ class Group:
         opened only for the sets whose bound is high enough.
         """
         places = target.union.searchsorted(self.union).clip(max=len(target.union) - 1)
-        shared = np.bincount(self.entries) > 1 if target is self else target.union[places] == self.union
+        if target is self:
+            shared = np.bincount(self.entries) > 1
+        else:
+            shared = target.union[places] == self.union
         bounds = np.diff(offsets_of(shared[self.entries])[offsets_of(self.sizes)])
         queries = np.flatnonzero(bounds >= least_overlap(self.sizes, threshold))
         linked = np.zeros((len(self.sizes), len(target.sizes)), bool)

@@ -1,9 +1,9 @@
 """Document fingerprints from closed syncmers, and their comparison by position.
 
 A k-mer is a run of ``k`` symbols. It is a closed syncmer if the smallest of its runs of ``s``
-symbols, by hash, is its first or its last. That depends on the k-mer alone, so a passage has the same
-anchors in any context, and two texts that share ``2k - s - 1`` symbols in a row share an anchor.
-Everything here is built from Spark's own functions and needs no shuffle.
+symbols, by hash, is its first or its last. That depends on the k-mer alone, so a passage has the
+same anchors in any context, and two texts that share ``2k - s - 1`` symbols in a row share an
+anchor. Everything here is built from Spark's own functions and needs no shuffle.
 """
 
 from functools import reduce
@@ -101,7 +101,7 @@ def likeness(left: Column, right: Column) -> Column:
 
     def score(shifts: Column) -> Column:
         def is_supported(shift: Column, at: Column) -> Column:
-            return (shift == 0) | (shift == F.get(shifts, at - 1)) | (shift == F.get(shifts, at + 1))
+            return shift.isin(0, F.get(shifts, at - 1), F.get(shifts, at + 1))
 
         distinct = F.size(left) + F.size(right) - F.size(shifts)
         return F.size(F.filter(shifts, is_supported)) / distinct

@@ -23,7 +23,7 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Tool], *plain: Any) -> Callable[[], Tool]:
-    """Broadcast ``plain`` values of a bounded size; each Python worker builds its tool just once."""
+    """Broadcast ``plain`` values of a bounded size; each Python worker builds its tool once."""
     bound_batches(spark)
     shared = spark.sparkContext.broadcast({"arguments": plain})
 

@@ -41,10 +41,11 @@ def as_changes(counts: DataFrame, change: str) -> DataFrame:
 def signed_deltas(changes: DataFrame) -> DataFrame:
     """What a batch of changes adds to each key's documents and tokens.
 
-    An ``insert`` adds a document with its ``n_tokens`` and a ``delete`` takes one away. A ``revise``
-    adds ``n_tokens`` less ``previous_tokens``; a document that moves to another key is deleted and
-    inserted. Any other kind fails the batch. A row without a kind changes nothing, a null count is
-    0, and null is a key like any other. Every row counts, also a repeated one, in any order.
+    An ``insert`` adds a document with its ``n_tokens`` and a ``delete`` takes one away. A
+    ``revise`` adds ``n_tokens`` less ``previous_tokens``; a document that moves to another key is
+    deleted and inserted. Any other kind fails the batch. A row without a kind changes nothing, a
+    null count is 0, and null is a key like any other. Every row counts, also a repeated one, in any
+    order.
     """
     now, before = (F.coalesce(name, F.lit(0)) for name in ("n_tokens", "previous_tokens"))
 

@@ -1,8 +1,8 @@
 """A wavelet matrix: a sequence of ids held as bit-planes that answer rank and select.
 
 Each plane holds one bit of every id, the highest first. Between planes the ids are reordered, those
-with a zero before those with a one, so that equal ids end up side by side. Following a position down
-the planes reads its id; following an id's range down counts it; following it up finds it.
+with a zero before those with a one, so that equal ids end up side by side. Following a position
+down the planes reads its id; following an id's range down counts it; following it up finds it.
 """
 
 from dataclasses import dataclass
