@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of copies, repeated rows included. Texts without words all stay."""
+    """Keep one row of each class of copies, repeated rows included. Texts without words stay."""
     return keep_one_per_class(docs.select(DOCUMENTS.names), words=5, threshold=0.8)
 
 
