@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tickframe.jobs.warehouse import TickTable, Warehouse
 from tickframe.operators import daily_indicators, feed, resample
 from tickframe.operators.bars import ANALYSIS_RANGE, TimeRange
 from tickframe.operators.live_windows import WINDOW_ROWS
-from tickframe.session import build_session, local_frame
+from tickframe.session import local_frame, own_session
 from tickframe.sources.collector_files import read_json_dumps, stream_live_bars, stream_messages
 from tickframe.sources.dataset import read_parquet
 from tickframe.sources.tables import BatchLog, Snapshot, save_table
@@ -56,7 +57,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickframe").setLevel(logging.INFO)
-    options.job(spark or build_session(f"tickframe {options.command}"), options)
+    with nullcontext(spark) if spark else own_session(f"tickframe {options.command}") as session:
+        options.job(session, options)
 
 
 def adopt(spark: SparkSession, options: Namespace) -> None:
@@ -287,7 +289,8 @@ def _parser() -> ArgumentParser:
     for command in (training, tuning):
         command.add_argument("--cutoff", type=datetime.fromisoformat, default=TRAINING_CUTOFF)
     training.add_argument("--validate", action="store_true", help="also run ten time folds")
-    whole = add(files_to_forecast, "store", "ticks", "bars", "ledger", "indicators", "model", "output")
+    tables = ("ticks", "bars", "ledger", "indicators")
+    whole = add(files_to_forecast, "store", *tables, "model", "output")
     for command in (training, whole):
         command.add_argument("--trees", type=int, default=Boosting.tree_count)
         command.add_argument("--learning-rate", type=float, default=Boosting.learning_rate)

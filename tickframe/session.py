@@ -30,9 +30,19 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "tickframe") -> SparkSession:
-    """A session for the command line; master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+@contextmanager
+def own_session(app_name: str) -> Iterator[SparkSession]:
+    """A session for one command; master and sizing come from ``spark-submit``.
+
+    The application's scratch folder is created here, and removed again once the command succeeds.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    scratch = spark._jvm.org.apache.hadoop.fs.Path(application_folder(spark))
+    system = scratch.getFileSystem(spark._jsc.hadoopConfiguration())
+    is_own = not system.exists(scratch) and system.mkdirs(scratch)
+    yield spark
+    if is_own:
+        system.delete(scratch, True)
 
 
 def application_folder(spark: SparkSession) -> str:
