@@ -197,7 +197,8 @@ def test_the_model_learns_more_than_the_price_level(spark):
     random, count = np.random.default_rng(8), 3000
     rows = pd.DataFrame(random.uniform(1, 9, (count, 5)), columns=FEATURES)
     rows["target"] = rows.ema_50 * rows.open_price + rows.min_price + random.normal(size=count)
-    rows = spark.createDataFrame(rows.assign(symbol="A", timestamp_min=rows.index, row_no=rows.index))
+    rows = rows.assign(symbol="A", timestamp_min=rows.index, row_no=rows.index)
+    rows = spark.createDataFrame(rows)
     fitted = fit_forecaster(rows.where("row_no < 2400"), SHORT)
     scored = to_pandas(scoring.predict(rows.where("row_no >= 2400"), fitted))
     assert errors_of(scored, "predicted_close").r2 > 0.95
@@ -211,6 +212,7 @@ def test_tuning_marks_the_first_of_the_best_trials(rows):
     assert trials.mean_rmse[1] == pytest.approx(alone.mean_rmse[0])
 
 
+@pytest.mark.slow
 def test_ten_trials_at_full_settings(result):
     trials = result(forecasts.tune_forecaster)
     assert trials.trial_no.tolist() == list(range(1, 11))
@@ -280,10 +282,11 @@ def test_streamed_forecasts_equal_batch_scoring(spark, data_dir, tmp_path, model
     bars["batch_id"] = (bars.groupby("symbol").cumcount() + 1) / 50
     ends = bars[bars.batch_id % 1 == 0].astype({"batch_id": int})[[*key, "epoch_seconds"]]
     asked = expected.merge(ends).eval("due = epoch_seconds + 3600").sort_values("due")
-    seen = bars.dropna(subset="open_price").eval("observed_open = open_price\nseen_at = epoch_seconds")
-    seen = seen[["symbol", "observed_open", "seen_at"]]
+    seen = bars[["symbol", "open_price", "epoch_seconds"]].dropna()
+    seen.columns = ["symbol", "observed_open", "seen_at"]
     held = pd.merge_asof(asked, seen, None, "due", "seen_at", by="symbol", direction="forward")
-    outcomes = held[[*key, "forecast_time", "open_price", "predicted_close", "observed_open"]].assign(
+    outcomes = held[[*key, "forecast_time", "open_price", "predicted_close"]].assign(
+        observed_open=held.observed_open,
         delay_seconds=held.seen_at - held.due,
         forecast_error=held.observed_open - held.predicted_close,
         no_change_error=held.observed_open - held.open_price,

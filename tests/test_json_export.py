@@ -80,10 +80,10 @@ def test_bars_imported_from_the_converted_dumps(result, bodies):
         header, rows = as_table(body) or ([], [])
         if "open_price" in header:
             cells = pd.DataFrame(rows, columns=header).reindex(columns=[*numbers, "human_time"])
-            bars = cells[list(numbers)].apply(pd.to_numeric, errors="coerce").rename(columns=numbers)
+            bars = cells[list(numbers)].apply(pd.to_numeric, errors="coerce")
             times = [time if isinstance(time, str) and time else None for time in cells.human_time]
-            place = {"file_path": path, "record_no": bars.index + 1}
-            files.append(bars.assign(**place, symbol=[None, *path.split("/")][-2], human_time=times))
+            bars = bars.rename(columns=numbers).assign(file_path=path, record_no=bars.index + 1)
+            files.append(bars.assign(symbol=[None, *path.split("/")][-2], human_time=times))
     assert_same(result(import_bar_files), pd.concat(files), ["file_path", "record_no"], rtol=1e-15)
 
 

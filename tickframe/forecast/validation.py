@@ -1,7 +1,7 @@
 """Validation on expanding time folds, and a search over the model's settings.
 
-Every fold and trial is fitted by the learner that trains the saved model. The fits run side by side,
-since each of them alone is a long series of short jobs.
+Every fold and trial is fitted by the learner that trains the saved model. The fits run side by
+side, since each of them alone is a long series of short jobs.
 """
 
 import random

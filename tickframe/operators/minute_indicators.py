@@ -139,10 +139,10 @@ def last_banded_minutes(bars: DataFrame) -> DataFrame:
 
 
 def with_warm_up(bars: DataFrame, changes: DataFrame) -> DataFrame:
-    """The bars from each symbol's ``changed_from`` on, and enough earlier ones for their indicators.
+    """The bars from each symbol's ``changed_from`` on, and the earlier ones that they need.
 
-    A symbol with a full warm-up in the days just before the earliest change needs nothing older, and
-    that bound reaches the scan. Older bars are read for the remaining symbols alone.
+    A symbol with a full warm-up in the days just before the earliest change needs nothing older,
+    and that bound reaches the scan. Older bars are read for the remaining symbols alone.
     """
     minute = F.col("timestamp_min")
     (since,) = changes.agg(F.min("changed_from") - _USUAL_WARM_UP_DAYS * MINUTES_PER_DAY).first()
@@ -155,8 +155,8 @@ def with_warm_up(bars: DataFrame, changes: DataFrame) -> DataFrame:
 
 def changed_days(bars: DataFrame) -> DataFrame:
     """Per symbol, ``changed_from``: the first minute of the first day among some changed bars."""
-    first = F.min("timestamp_min")
-    return bars.groupBy("symbol").agg((first - F.pmod(first, MINUTES_PER_DAY)).alias("changed_from"))
+    day_start = F.col("timestamp_min") - F.pmod("timestamp_min", MINUTES_PER_DAY)
+    return bars.groupBy("symbol").agg(F.min(day_start).alias("changed_from"))
 
 
 def first_changes(bars: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ def with_outcomes(forecasts: DataFrame, live_bars: DataFrame) -> DataFrame:
     """Join each forecast to its symbol's earliest bar with an open at or after ``due_seconds``.
 
     Adds ``observed_open``, ``delay_seconds``, ``forecast_error`` and ``no_change_error``, which are
-    null without such a bar. Time is cut into hours, and each hour gets a copy of the first bar after
-    it. No window therefore holds more than one hour of a symbol, or one row for each of its hours.
+    null without such a bar. Time is cut into hours, and each hour gets a copy of the first bar
+    after it. No window therefore holds more than one hour of a symbol, or one row for each of its
+    hours.
     """
     seconds = F.col("epoch_seconds")
     bars = live_bars.dropna(subset="open_price").select(

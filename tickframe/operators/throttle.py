@@ -1,9 +1,9 @@
 """Picking each symbol's first trade, and then the first one a fixed interval after each pick.
 
-Every pick depends on the one before, so a symbol with few trades is handled as one group. Yet no task
-needs to see the whole of a busy one. The next pick is due at the same phase (time modulo the
-interval) as the last, so its chain of picks stays within a narrow band of phases for many steps. Its
-trades are therefore split into bands that hold equally many of them:
+Every pick depends on the one before, so a symbol with few trades is handled as one group. Yet no
+task needs to see the whole of a busy one. The next pick is due at the same phase (time modulo the
+interval) as the last, so its chain of picks stays within a narrow band of phases for many steps.
+Its trades are therefore split into bands that hold equally many of them:
 
 1. Each band follows the chain from every place where it could enter to the place where it leaves.
 2. The chain of those routes, at most one per band and interval, finds the ones really taken.
@@ -67,13 +67,14 @@ def split_into_bands(
     Bands are ranges of the phase of ``instant``; any such ranges give the same picks.
     """
     unsplit = rows.withColumn("band", F.lit(WHOLE_SYMBOL).cast("long"))
-    crowded = rows.groupBy("symbol").agg(F.count("*").alias("crowd")).where(F.col("crowd") > band_rows)
+    sizes = rows.groupBy("symbol").agg(F.count("*").alias("crowd"))
+    crowded = sizes.where(F.col("crowd") > band_rows)
     (busy_rows,) = crowded.agg(F.sum("crowd")).first()
     if not busy_rows:
         return unsplit, None
     marked = join_lookup(unsplit, crowded, ["symbol"], "left")
-    order = ["symbol", F.pmod("instant", gap), "instant"]
-    ranged = marked.dropna(subset="crowd").repartitionByRange(math.ceil(busy_rows / band_rows), *order)
+    bands, order = math.ceil(busy_rows / band_rows), ["symbol", F.pmod("instant", gap), "instant"]
+    ranged = marked.dropna(subset="crowd").repartitionByRange(bands, *order)
     banded = ranged.withColumn("band", F.spark_partition_id().cast("long"))
     thin = marked.where(F.col("crowd").isNull())
     return thin.select(unsplit.columns), materialize(banded.select(unsplit.columns))
@@ -89,9 +90,8 @@ def _routes_taken(busy: DataFrame, gap: int) -> DataFrame:
         previous_at = np.append(_NO_PICK, leaves_at[taken[:-1]])
         return {"band": band[taken], "enters_at": enters_at[taken], "previous_at": previous_at}
 
-    routes = summarize_groups(
-        busy, _BAND_KEY, "instant", ["instant"], partial(_routes, gap), enters_at=LONG, leaves_at=LONG
-    )
+    find, ends = partial(_routes, gap), {"enters_at": LONG, "leaves_at": LONG}
+    routes = summarize_groups(busy, _BAND_KEY, "instant", ["instant"], find, **ends)
     inputs, outputs = ["band", "enters_at", "leaves_at"], ["band", "enters_at", "previous_at"]
     return summarize_groups(
         routes, ["symbol"], "enters_at", inputs, follow, **dict.fromkeys(outputs, LONG)

@@ -23,8 +23,8 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
 def read_live_bars(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
     """The live bars in all CSV files under ``folder``. A torn line gives null measures.
 
-    Files have the columns of ``LIVE_BARS`` or, if their ``symbol`` is given, of ``ONE_SYMBOL_BARS``.
-    Reading a file with any other header fails.
+    Files have the columns of ``LIVE_BARS`` or, if their ``symbol`` is given, of
+    ``ONE_SYMBOL_BARS``. Reading a file with any other header fails.
     """
     return _live_bars(spark.read, folder, symbol)
 
@@ -35,7 +35,7 @@ def stream_live_bars(spark: SparkSession, folder: str, symbol: str | None = None
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``record_no`` and text ``cells`` of CSV files that may differ in their columns.
+    """``file_path``, ``record_no`` and text ``cells`` of CSV files with any columns.
 
     Each file's header is its record 0. The cells are padded with nulls to a common width.
     """

@@ -92,8 +92,9 @@ class Folder:
     def file_paths(self, prefix: str = "") -> DataFrame:
         """The ``file_path`` of every file, at any depth, whose path in this folder has the prefix.
 
-        Spark's readers pass over empty files and over folders whose names begin with ``_`` or ``.``;
-        this listing does not. It is handed to Spark inside the JVM, with a few calls per level.
+        Spark's readers pass over empty files and over folders whose names begin with ``_`` or
+        ``.``; this listing does not. It is handed to Spark inside the JVM, with a few calls per
+        level.
         """
         jvm, session = self._spark._jvm, self._spark._jsparkSession
         names, pattern = jvm.java.util.ArrayList(), f"{literal_path(prefix)}*"

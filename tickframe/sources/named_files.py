@@ -1,8 +1,8 @@
 """Writing text files whose names come from the data, straight from the tasks.
 
-Spark's writers name their files themselves, and commit one folder per name on a single machine. Here
-each task writes its own files under their final names, and a retried task writes them anew. Tasks
-reach the folder through Arrow's file systems: a shared mount, S3, GCS, Azure or HDFS.
+Spark's writers name their files themselves, and commit one folder per name on a single machine.
+Here each task writes its own files under their final names, and a retried task writes them anew.
+Tasks reach the folder through Arrow's file systems: a shared mount, S3, GCS, Azure or HDFS.
 """
 
 import posixpath

@@ -242,7 +242,8 @@ class StateTable:
 class MinuteTable(PartitionedTable):
     """Minute rows partitioned by month or by day; a change rewrites only the periods it touches.
 
-    Months suit a table that is mostly replaced whole. A table that exists already keeps its ``period``.
+    Months suit a table that is mostly replaced whole. A table that exists already keeps its
+    ``period``.
 
     The new content of the periods is first written to a staging folder and only then copied over
     them. A change that is interrupted while copying is finished by the next one, which then

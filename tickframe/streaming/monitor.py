@@ -138,7 +138,8 @@ class ForecastTimeline(StateTable):
 class ForecastErrors:
     """Every forecast beside the open that was observed once its time had come.
 
-    A forecast is carried in ``waiting`` until that bar arrives, and is then appended to ``settled``.
+    A forecast is carried in ``waiting`` until that bar arrives, and is then appended to
+    ``settled``.
     """
 
     def __init__(self, spark: SparkSession, path: str, model: PipelineModel) -> None:
