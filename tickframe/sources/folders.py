@@ -45,12 +45,15 @@ class Folder:
         is_file = self._system.isFile(self._root)
         return not is_file and self.count("[!_.]*") == self.count(f"{prefix}*")
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files at any depth, and their bytes."""
+        content = self._system.getContentSummary(self._root)
+        return content.getFileCount(), content.getLength()
+
     def version(self) -> str:
         """A digest of the location, size and time of last change, made without reading a file."""
-        content = self._system.getContentSummary(self._root)
         changed_at = self._system.getFileStatus(self._root).getModificationTime()
-        facts = (self.path, content.getFileCount(), content.getLength(), changed_at)
-        return uuid.uuid5(uuid.NAMESPACE_URL, repr(facts)).hex
+        return uuid.uuid5(uuid.NAMESPACE_URL, repr((self.path, self.extent(), changed_at))).hex
 
     def folders_with(self, pattern: str, marker: str) -> list[str]:
         """Names of the folders that match the glob ``pattern`` and hold the file ``marker``."""
