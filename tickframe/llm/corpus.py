@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.schemas import INT, LONG, STRING, struct_of
 from tickframe.session import scratch_folder
-from tickframe.sources.folders import literal_path
+from tickframe.sources.folders import Folder, literal_path
 
 DOCUMENTS = struct_of(doc_id=LONG, text=STRING, lang=STRING, source=STRING, n_chars=LONG)
 BENCHMARK = struct_of(item_id=LONG, text=STRING)
@@ -16,6 +16,7 @@ TABLES = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "labels": LABELS}
 
 # Sides of a few numbers per row stay within some tens of megabytes up to this many rows.
 BROADCAST_ROWS = 500_000
+_BYTES_PER_TASK = 16 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -23,6 +24,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.schema(TABLES[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table too small to be split at the scan is dealt out to all cores."""
+    docs, cores = read_corpus(spark, data_dir), spark.sparkContext.defaultParallelism
+    file_count, size = Folder(spark, f"{data_dir}/documents.parquet").extent()
+    return docs.repartition(cores) if max(file_count, size / _BYTES_PER_TASK) < cores else docs
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null read as the empty text."""
     return F.coalesce("text", F.lit(""))
@@ -60,9 +68,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Count narrow, stored ``rows`` and say whether they are few enough to be broadcast."""
+    return rows.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow, stored ``rows`` and mark them for broadcast if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    """Mark such rows for broadcast if they are small; else their join shuffles both sides."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
