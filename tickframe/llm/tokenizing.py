@@ -42,8 +42,8 @@ class TokenizerFile:
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "TokenizerFile":
-        """Read the file ``name`` from ``folder``, by default the one in ``TOKENIZER_DIR``."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+        """Read a file. A relative name lies in ``folder``, or else in ``TOKENIZER_DIR``."""
+        path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         return cls(path.stem, path.read_text(encoding="utf-8"))
 
     @property
