@@ -4,9 +4,11 @@
    are represented by one of them.
 2. The rest are partitioned into groups of similar sets, each of a bounded size and stored with the
    union of its shingles. These unions are the matrix: which group holds which token.
-3. Groups that share one of their members' rarest tokens meet in a task. There a set's overlap with
-   the other group's union bounds its similarity, and only qualifying sets open that group.
-4. Each meeting returns a row per linked set, not per pair, and components are found from those.
+3. A group with too few tokens that any other group holds can have links only within itself. Of the
+   rest, groups that share one of their members' rarest tokens meet in a task.
+4. There a set's overlap with the other group's union bounds its similarity to every member, and
+   only the sets that qualify open that group.
+5. Each meeting returns a row per linked set, not per pair, and components are found from those.
 
 Every filter is a bound, so no link is lost. Shingles are compared by 64-bit hashes.
 """
@@ -41,8 +43,8 @@ _LINK = struct_of(set=LONG, peer=LONG, n_links=LONG)
 
 # The first shingle above each of these hashes is a landmark; similar sets have the same ones.
 _LANDMARK_HASHES = np.array([-2, -1, 0, 1]) << 62
-# The share of all hashes that is tested for privacy, as a multiple of what a set could spare.
-_WITNESS_MARGIN = Fraction(8, 5)
+# The share of all hashes that is tested for privacy, beyond the share that a set could spare.
+_WITNESS_MARGIN = Fraction(1, 8)
 
 
 def similarity_classes(
@@ -62,7 +64,7 @@ def similarity_classes(
     linked = rows.where(F.col("n_links") > 0)
     names = linked.groupBy("component").agg(F.min("doc.doc_id").alias("smallest"))
     component_id = F.coalesce("smallest", "doc.doc_id").alias("component_id")
-    named = rows.join(names, "component", "left")
+    named = rows.join(broadcast_if_small(stored(names, "class-names")), "component", "left")
     return named.select("doc.doc_id", "n_shingles", component_id, "n_links")
 
 
@@ -80,7 +82,7 @@ def keep_one_per_class(docs: DataFrame, words: int = 5, threshold: float = 0.8)
 
 
 def _linked_rows(docs: DataFrame, words: int, threshold: float, group_sets: int) -> DataFrame:
-    """Each row's key ``doc``, its ``n_shingles`` and ``n_links``, and a label of its ``component``."""
+    """Each row's key ``doc``, ``n_shingles`` and ``n_links``, and a label of its ``component``."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -89,7 +91,9 @@ def _linked_rows(docs: DataFrame, words: int, threshold: float, group_sets: int)
     profiles = stored(_profiles(texts, words, exact), "profiles")
     sets = stored(_distinct_sets(_linkable(profiles, exact)), "sets")
     groups = stored(_groups(texts, sets, words, group_sets), "groups")
-    links = stored(_links(groups, _meetings(groups, exact), exact), "set-links")
+    within = groups.where(F.size("sets") > 1).select(F.struct("*").alias("asking"))
+    across = _meetings(_outgoing(groups, exact), exact)
+    links = stored(_links(within, exact).union(_links(across, exact)), "set-links")
 
     roots = connected_components(links.select("set", "peer")).withColumnRenamed("node", "set")
     facts = (
@@ -111,7 +115,7 @@ def _linked_rows(docs: DataFrame, words: int, threshold: float, group_sets: int)
 
 def _profiles(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """A ``serial`` and a summary of each row's set. Its ``witnesses`` are the lowest hashes."""
-    share = min(_WITNESS_MARGIN * (1 - threshold), 1)
+    share = min(1 - threshold + _WITNESS_MARGIN, 1)
     last_witness = int(share * (2**64 - 1)) - 2**63
     arrow_type = pa.struct(to_arrow_schema(_PROFILE))
 
@@ -130,21 +134,25 @@ def _profiles(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
 
 def _linkable(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """The rows that keep enough shingles when the witnesses that only they have are taken away."""
-    private = (
-        profiles.select("serial", F.explode("witnesses").alias("token"))
-        .groupBy("token")
-        .agg(F.bit_or("serial").alias("serial"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("serial")
-        .count()
-    )
     size = F.col("n_shingles")
-    shareable = size - F.coalesce("count", F.lit(0))
-    return profiles.join(private, "serial", "left").where(
+    shareable = size - F.coalesce("n_private", F.lit(0))
+    return profiles.join(_private_counts(profiles, "serial", "witnesses"), "serial", "left").where(
         (size > 0) & (shareable * threshold.denominator >= size * threshold.numerator)
     )
 
 
+def _private_counts(rows: DataFrame, owner: str, tokens: str) -> DataFrame:
+    """For each ``owner``, the number ``n_private`` of its ``tokens`` that no other row holds."""
+    return (
+        rows.select(owner, F.explode(tokens).alias("token"))
+        .groupBy("token")
+        .agg(F.max(owner).alias(owner), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy(owner)
+        .agg(F.count("*").alias("n_private"))
+    )
+
+
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """One row per distinct set, with its ``family``: its landmark that the most sets have.
 
@@ -188,7 +196,7 @@ def _groups(texts: DataFrame, sets: DataFrame, words: int, group_sets: int) -> D
         if members:
             yield pa.RecordBatch.from_pylist([row_of(members)], arrow_schema)
 
-    # A repeated row joins more than once; sorting puts those side by side, and ``build`` skips them.
+    # A repeated row joins more than once; sorted side by side, the repeats are skipped above.
     order = ["family", "landmarks", "set"]
     return (
         texts.join(broadcast_if_small(sets.drop("digest")), "doc")
@@ -199,8 +207,19 @@ def _groups(texts: DataFrame, sets: DataFrame, words: int, group_sets: int) -> D
     )
 
 
+def _outgoing(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The groups that share enough tokens with all others together for a member to link outside."""
+    extent = [F.size("union").alias("width"), F.array_min("sizes").alias("least")]
+    sized = groups.select("group", *extent)
+    shareable = F.col("width") - F.coalesce("n_private", F.lit(0))
+    counted = sized.join(_private_counts(groups, "group", "union"), "group", "left")
+    names = counted.where(shareable * threshold.denominator >= F.col("least") * threshold.numerator)
+    names = broadcast_if_small(stored(names.select("group"), "outgoing-names"))
+    return stored(groups.join(names, "group", "semi"), "outgoing")
+
+
 def _meetings(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of groups, ``query`` and ``target``, that can hold a link, each pair once."""
+    """The pairs of groups, ``asking`` and ``asked``, that can hold a link, each pair once."""
     matrix = groups.select("group", F.explode("union").alias("token"))
     spread = matrix.groupBy("token").count().where(F.col("count") > 1)
     shared = F.collect_list(F.struct("token", "count")).alias("shared")
@@ -218,23 +237,31 @@ def _meetings(groups: DataFrame, threshold: Fraction) -> DataFrame:
             yield pa.record_batch([names, np.concatenate(tokens)], _PROBE.names)
 
     probes = stored(described.drop("sets", "copies").mapInArrow(probe, _PROBE), "probes")
-    across = probes.toDF("query", "token").join(probes.toDF("target", "token"), "token")
-    within = groups.where(F.size("sets") > 1).select("group", "group")
-    return across.where("query < target").select("query", "target").distinct().union(within)
+    found = probes.toDF("query", "token").join(probes.toDF("target", "token"), "token")
+    packed = groups.select("group", F.struct("*"))
+    return (
+        found.where("query < target")
+        .select("query", "target")
+        .distinct()
+        .join(packed.toDF("query", "asking"), "query")
+        .join(packed.toDF("target", "asked"), "target")
+        .select("asking", "asked")
+    )
 
 
-def _links(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each meeting and each set that links in it, a connected ``peer`` and its ``n_links``."""
+def _links(meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set that links in a meeting of one or two groups, a ``peer`` and its ``n_links``."""
 
-    def meet(query: pa.StructScalar, target: pa.StructScalar) -> np.ndarray:
-        asking, is_own = _opened(query), query["group"] == target["group"]
+    def meet(query: pa.StructScalar, other: pa.StructScalar | None = None) -> np.ndarray:
+        asking, is_own = _opened(query), other is None
+        target = query if is_own else other
         linked = asking.links(asking if is_own else _opened(target), threshold)
         (rows, row_copies), (columns, column_copies) = (
             _arrays(side, "sets", "copies") for side in (query, target)
         )
-        row_peers, column_peers = _smallest_reachable(linked, rows, columns)
-        found = np.array([rows, np.minimum(row_peers, column_peers) if is_own else row_peers])
-        found = np.vstack([found, linked @ column_copies])
+        same_set = rows[:, None] == columns
+        row_peers, column_peers = _smallest_reachable(linked | same_set, rows, columns)
+        found = np.array([rows, row_peers, linked @ column_copies])
         if not is_own:
             found = np.hstack([found, [columns, column_peers, row_copies @ linked]])
         return found[:, found[2] > 0]
@@ -243,13 +270,7 @@ def _links(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataF
         for batch in batches:
             yield pa.record_batch(list(np.hstack(list(map(meet, *batch.columns)))), _LINK.names)
 
-    packed = groups.select("group", F.struct(*groups.columns))
-    return (
-        meetings.join(packed.toDF("query", "asking"), "query")
-        .join(packed.toDF("target", "asked"), "target")
-        .select("asking", "asked")
-        .mapInArrow(compare, _LINK)
-    )
+    return meetings.mapInArrow(compare, _LINK)
 
 
 def _smallest_reachable(
