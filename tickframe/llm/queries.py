@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tickframe.llm import bpe, credentials, personal_data
-from tickframe.llm.corpus import in_fold, read_corpus
+from tickframe.llm.corpus import in_fold, read_corpus, read_documents
 from tickframe.llm.decontamination import find_contamination
 from tickframe.llm.expressions import span_list
 from tickframe.llm.jaccard import similarity_classes
@@ -29,25 +29,25 @@ MIN_QUALITY_SCORE = 0.3
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that contains a benchmark item, with that item and the extent of the match."""
-    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    docs, benchmark = read_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    encoded = with_round_trip(read_corpus(spark, data_dir), TokenizerFile.load(WORD_BPE))
+    encoded = with_round_trip(read_documents(spark, data_dir), TokenizerFile.load(WORD_BPE))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong matches, counted and digested, and all its credential parts."""
-    found = credentials.find_secrets(read_corpus(spark, data_dir))
+    found = credentials.find_secrets(read_documents(spark, data_dir))
     return _span_report(found, [detector.kind for detector in credentials.STRONG])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that never saw the labels of one fifth."""
-    docs, held_out = read_corpus(spark, data_dir), in_fold(5, 0)
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     model = fit_quality(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     scored = score_quality(docs, model)
@@ -56,13 +56,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern matches, counted and digested, and all its personal data."""
-    docs, tagger = read_corpus(spark, data_dir), personal_data.fit_tagger()
+    docs, tagger = read_documents(spark, data_dir), personal_data.fit_tagger()
     return _span_report(personal_data.find_personal_data(docs, tagger), list(personal_data.PATTERNS))
 
 
 def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and read each document's place and checksum back."""
-    docs, path = read_corpus(spark, data_dir), scratch_folder(spark, "token-shards")
+    docs, path = read_documents(spark, data_dir), scratch_folder(spark, "token-shards")
     shards = write_shards(docs, path, TokenizerFile.load(BYTE_BPE), END_OF_DOCUMENT)
     checksum = _of_packed_ids(zlib.crc32, LONG).alias("ids_crc32")
     return shards.documents().select("doc_id", "start", "n_tokens", checksum)
@@ -70,14 +70,14 @@ def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that never saw one quarter of them."""
-    docs, held_out = read_corpus(spark, data_dir), in_fold(4, 2)
+    docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under a Jaccard similarity of 0.9 on three-word shingles."""
-    return similarity_classes(read_corpus(spark, data_dir), words=3, threshold=0.9)
+    return similarity_classes(read_documents(spark, data_dir), words=3, threshold=0.9)
 
 
 def with_round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
