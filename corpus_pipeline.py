@@ -7,7 +7,7 @@ columns of ``documents``, so extra columns are dropped; an empty table stays emp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import DOCUMENTS, read_corpus, stored
+from tickframe.llm.corpus import DOCUMENTS, read_corpus, read_documents, stored
 from tickframe.llm.decontamination import remove_contaminated
 from tickframe.llm.jaccard import keep_one_per_class
 from tickframe.llm.language import fit_languages, identify_languages
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_corpus(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
