@@ -1,6 +1,7 @@
 """Lags and technical indicators of minute bars, computed block by block."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -77,9 +78,13 @@ def with_bollinger_bands(
 
 
 def with_indicators(
-    bars: DataFrame, start: Column | None = None, lags: int = 0, block_rows: int = BLOCK_ROWS
+    bars: DataFrame,
+    start: Column | None = None,
+    lags: int = 0,
+    block_rows: int = BLOCK_ROWS,
+    names: Sequence[str] = tuple(MINUTE_INDICATORS.names),
 ) -> DataFrame:
-    """Add the eleven ``schemas.MINUTE_INDICATORS`` of the close, and optionally its lags.
+    """Add some or all of the ``schemas.MINUTE_INDICATORS`` of the close, and optionally its lags.
 
     With ``start``, each symbol's output begins on the first day that has a row meeting this
     condition; its values still reflect the earlier history.
@@ -87,10 +92,11 @@ def with_indicators(
 
     def compute(close: np.ndarray) -> dict[str, np.ndarray]:
         earlier = {name: np.append([np.nan] * k, close)[:-k] for name, k in lag_columns(lags)}
-        return earlier | _indicators(close)
+        found = earlier | _averages_and_bands(close)
+        return found if found.keys() >= set(names) else found | _momentum_and_volatility(close)
 
     blocks = split_series(bars, _WARM_UP, start, block_rows)
-    outputs = [*dict(lag_columns(lags)), *MINUTE_INDICATORS.names]
+    outputs = [*dict(lag_columns(lags)), *names]
     return drop_overlap(
         extend_groups(blocks, BLOCK_KEY, "timestamp_min", ["close_price"], compute, outputs)
     )
@@ -192,23 +198,28 @@ def _of_symbols(bars: DataFrame, lookup: DataFrame) -> DataFrame:
     return join_lookup(bars, lookup, ["symbol"])
 
 
-def _indicators(close: np.ndarray) -> dict[str, np.ndarray]:
-    """All indicators of one block.
+def _averages_and_bands(close: np.ndarray) -> dict[str, np.ndarray]:
+    """The moving averages and Bollinger bands of one block.
 
-    The averages are recurrences, which Spark windows cannot express. The frames are computed in
-    the same pass, since a Spark window would add up all 1,800 rows again for every row.
+    Exponential averages are recurrences, which Spark windows cannot express. Frames are computed in
+    the same pass, since a Spark window would add up all their rows again for every row.
     """
     mean, deviation = trailing_moments(close, BAND_ROWS)
-    line, signal = macd(close, *MACD_SPANS)
-    moves = np.nan_to_num(np.diff(close, prepend=np.nan))
-    rises, _ = trailing_moments(np.maximum(moves, 0), RSI_ROWS)
-    falls, _ = trailing_moments(np.maximum(-moves, 0), RSI_ROWS)
     return {
         "sma_50": mean,
         "ema_50": ema(close, EMA_SPAN),
         "bb_middle": mean,
         "bb_upper": mean + BAND_DEVIATIONS * deviation,
         "bb_lower": mean - BAND_DEVIATIONS * deviation,
+    }
+
+
+def _momentum_and_volatility(close: np.ndarray) -> dict[str, np.ndarray]:
+    line, signal = macd(close, *MACD_SPANS)
+    moves = np.nan_to_num(np.diff(close, prepend=np.nan))
+    rises, _ = trailing_moments(np.maximum(moves, 0), RSI_ROWS)
+    falls, _ = trailing_moments(np.maximum(-moves, 0), RSI_ROWS)
+    return {
         "rsi": 100 * (rises / (rises + falls)),
         "macd": line,
         "macd_signal": signal,

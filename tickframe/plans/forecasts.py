@@ -151,7 +151,8 @@ def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     start = datasets.is_after(datasets.TRAINING_CUTOFF)
-    return datasets.training_set(with_indicators(_stored_prices(spark, data_dir), start))
+    rows = with_indicators(_stored_prices(spark, data_dir), start, names=["bb_upper", "ema_50"])
+    return datasets.training_set(rows)
 
 
 def _model_folder(spark: SparkSession, data_dir: str) -> Folder:
