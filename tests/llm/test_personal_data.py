@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, bag, documents, prose
 from tickframe.llm import crf, personal_data, queries
@@ -53,7 +54,21 @@ def plain_spans(text):
 @given(st.lists(st.sampled_from(PARTS), min_size=8, max_size=40).map("".join))
 @settings(max_examples=1000, deadline=None, derandomize=True)
 def test_patterns(text):
-    assert personal_data.pattern_spans(text) == plain_spans(text)
+    found = personal_data.pattern_spans(text)
+    assert [span for span in found if span[0] != "number_run"] == plain_spans(text)
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("ring +1 (555) 010-9999 4111111111111111 now", "ring <NUMBER_RUN> now"),
+        ("in 2024 4111111111111111 was used", "in <NUMBER_RUN> was used"),
+        ("in 2024 4111111111111112 was used", "in 2024 4111111111111112 was used"),
+        ("sum +12345678901234567890 7", "sum +12345678901234567890 7"),
+    ],
+)
+def test_numbers_that_run_together_are_still_redacted(text, expected):
+    assert personal_data.redacted(text, personal_data.pattern_spans(text)) == expected
 
 
 @pytest.mark.parametrize(("chained", "tolerance"), [([1, 1, 0, 1, 1], 1e-6), ([1] * 5, 0.02)])
@@ -110,10 +125,12 @@ def test_odd_rows_and_an_empty_table(spark, odd, empty, tagger):
     assert bag(redacted, "*") == bag(documents(spark, [*ODD_ROWS, (9, clean)]), "*")
 
 
-def test_the_corpus_has_its_pattern_matches_and_nothing_else(spark, corpus_dir, corpus):
+def test_the_corpus_has_its_pattern_matches_and_no_tagged_span(spark, corpus_dir, corpus):
     expected = Counter()
     for doc_id, spans in zip(corpus.doc_id, map(plain_spans, corpus.text)):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in personal_data.PATTERNS]
         expected[doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed] += 1
-    assert bag(queries.personal_data_spans(spark, corpus_dir), "*") == expected
+    without_runs = F.regexp_replace("spans", ",?number_run:[0-9:]+", "")
+    report = queries.personal_data_spans(spark, corpus_dir).withColumn("spans", without_runs)
+    assert bag(report, "*") == expected

@@ -119,14 +119,17 @@ def train(
     rate: float = 0.6,
     penalty: float = 0.1,
 ) -> Weights:
-    """Raise the penalised likelihood by RMSProp, with beliefs standing in for exact marginals."""
+    """Raise the penalised likelihood by RMSProp, with beliefs standing in for exact marginals.
+
+    The rate falls to zero, so that the weights settle instead of swinging around the optimum.
+    """
     sizes = (feature_count, label_count, label_count)
     weights = Weights(*[np.zeros((size, label_count), np.float32) for size in sizes])
     truth = np.eye(label_count, dtype=np.float32)[:, labels]
     seen_chain = truth[:, :-1][:, graph.chained] @ truth[:, 1:][:, graph.chained].T
     indices, templates = graph.features.ravel(), len(graph.features)
     energies = [np.ones_like(values) for values in weights]
-    for _ in range(steps):
+    for pace in np.linspace(rate, 0, steps, endpoint=False):
         beliefs = Beliefs(graph, weights)
         errors = np.tile(truth - beliefs.marginals, templates)
         unary = np.array([np.bincount(indices, error, feature_count) for error in errors]).T
@@ -136,7 +139,7 @@ def train(
         for values, slope, energy in zip(weights, slopes, energies):
             slope = slope - penalty * values
             energy += slope**2 - energy / 10
-            values += rate * slope / np.sqrt(energy + 1e-3)
+            values += pace * slope / np.sqrt(energy + 1e-3)
     return weights
 
 

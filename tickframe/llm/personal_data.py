@@ -33,10 +33,14 @@ PATTERNS = {
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 TAGGED_KINDS = ("name", "address", "handle", "id_number")
-KINDS = (*PATTERNS, *TAGGED_KINDS)
+NUMBER_RUN = "number_run"
+KINDS = (*PATTERNS, NUMBER_RUN, *TAGGED_KINDS)
 
 # Message passing is fastest on as much text as fits in the processor's cache.
 _SLICE_BYTES = 1 << 16
+# Fifteen digits, each with two separators.
+_LONGEST_PHONE = 48
+_LONE_CARD = regex.compile(r"(?<![0-9])[0-9]{16,19}(?![0-9])")
 
 
 def fit_tagger(
@@ -85,15 +89,21 @@ def redact_personal_data(docs: DataFrame, tagger: crf.Weights) -> DataFrame:
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """Each pattern's leftmost non-overlapping matches, without those that fail its check."""
+    """Each pattern's leftmost non-overlapping matches, without those that fail its check.
+
+    A phone or card number also fails by running into a number beside it. It is then reported as a
+    ``number_run``, so that it is still redacted.
+    """
     has_digit = any(digit in text for digit in "0123456789")
-    return [
-        (kind, *match.span())
-        for kind, pattern in PATTERNS.items()
-        if ("@" in text if kind == "email" else has_digit)
-        for match in pattern.finditer(text)
-        if _is_plausible(kind, match[0])
-    ]
+    spans, runs = [], []
+    for kind, pattern in PATTERNS.items():
+        if "@" in text if kind == "email" else has_digit:
+            for match in pattern.finditer(text):
+                if _is_plausible(kind, match[0]):
+                    spans.append((kind, *match.span()))
+                elif _holds_a_number(kind, match[0]):
+                    runs.append((NUMBER_RUN, *match.span()))
+    return spans + sorted(runs)
 
 
 def tag(texts: list[str], featurizer: Featurizer, tagger: crf.Weights) -> list[list[Span]]:
@@ -144,6 +154,14 @@ def _entities(tokens: Tokens, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
             yield text_no, (TAGGED_KINDS[labels[first] - 1], int(start - offset), int(end - offset))
 
 
+def _holds_a_number(kind: str, failed: str) -> bool:
+    """Whether a failed match is a sound card or phone number with further digits after a space."""
+    if kind == "card":
+        return any(_is_plausible(kind, card) for card in _LONE_CARD.findall(failed))
+    spaces = (at for at, symbol in enumerate(failed[:_LONGEST_PHONE]) if symbol == " ")
+    return kind == "phone" and any(_is_plausible(kind, failed[:at]) for at in spaces)
+
+
 def _is_plausible(kind: str, value: str) -> bool:
     if kind == "email":
         return True

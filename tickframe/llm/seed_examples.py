@@ -71,6 +71,8 @@ _DECOYS = (
     "{words} {cue}. {Word}",
     "{words} {cue}.\n{Topic}",
     "{Cue}",
+    *[f"{{{cue}}} {{word}}. {{Word}}" for cue in ("Cue", "Greeting", "Title", "Naming", "Role")],
+    "{Greeting}.\n{Word}",
     "{Numbering}. {Word}",
     "{words} {numbering} {Word}",
     "{words} {numbering} {code}",
@@ -86,7 +88,7 @@ def seed_examples(count: int = 400, seed: int = 7) -> list[tuple[str, list[tuple
 
 def _example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     subject = chance.choice(["NAME", "NAME", "NAME", "HANDLE", "ID", "ADDRESS"])
-    sentences = [*chance.choices(_DECOYS, k=5), chance.choice(_INTRODUCTIONS[subject])]
+    sentences = [*chance.choices(_DECOYS, k=6), chance.choice(_INTRODUCTIONS[subject])]
     fields = _fields(chance)
     for field, count in (f"{subject}_AGAIN", chance.randint(0, 2)), (_LOOKALIKES.get(subject), 4):
         if field in fields:
