@@ -7,7 +7,7 @@ shuffle and split in the join. The number of rounds grows with the logarithm of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import stored
+from tickframe.llm.corpus import join_aggregate, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select(
+    return join_aggregate(links, lowest, "root", "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 
@@ -37,7 +37,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved, "lowest").toDF("node", "root").distinct()
+    hung = join_aggregate(links, lowest, "node").select(moved, "lowest")
+    return hung.toDF("node", "root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

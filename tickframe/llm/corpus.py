@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.operators.skew import BROADCAST_ROWS
 from tickframe.schemas import INT, LONG, STRING, struct_of
 from tickframe.session import scratch_folder
 from tickframe.sources.folders import Folder, literal_path
@@ -14,8 +15,6 @@ BENCHMARK = struct_of(item_id=LONG, text=STRING)
 LABELS = struct_of(doc_id=LONG, quality=INT, toxic=INT)
 TABLES = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "labels": LABELS}
 
-# Sides of a few numbers per row stay within some tens of megabytes up to this many rows.
-BROADCAST_ROWS = 500_000
 _BYTES_PER_TASK = 16 << 20
 
 
@@ -78,6 +77,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate by a numeric key, of which one value may have very many rows.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Computing
+    the aggregate's key anew discards its partitioning, so that it does.
+    """
+    return rows.join(aggregate.withColumn(key, F.col(key) + 0), key, how)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, not at its next periodic sweep."""
+    spark._jvm.System.gc()
+
+
 def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The ``semi`` or ``anti`` join of documents with the stored row keys in ``keys.doc``."""
     name = spare_name(docs, "doc")

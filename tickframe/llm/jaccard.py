@@ -25,7 +25,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
 
 from tickframe.llm.components import connected_components
-from tickframe.llm.corpus import broadcast_if_small, filter_by_key, row_key, stored, whole_text
+from tickframe.llm.corpus import (
+    broadcast_if_small,
+    filter_by_key,
+    join_aggregate,
+    release_shuffles,
+    row_key,
+    stored,
+    whole_text,
+)
 from tickframe.llm.shingles import Group, shingle_sets
 from tickframe.llm.tasks import arrow_column, bound_batches
 from tickframe.schemas import INT, LONG, struct_of
@@ -73,7 +81,7 @@ def keep_one_per_class(docs: DataFrame, words: int = 5, threshold: float = 0.8)
     linked = _linked_rows(docs, words, threshold, GROUP_SETS).where(F.col("n_links") > 0)
     precedence = F.struct(F.col("doc.doc_id").isNull(), "doc")
     firsts = linked.groupBy("component").agg(F.min_by("doc", precedence).alias("first"))
-    verdicts = linked.groupBy("component", "doc").count().join(firsts, "component")
+    verdicts = join_aggregate(linked.groupBy("component", "doc").count(), firsts, "component")
     is_first = F.col("doc") == F.col("first")
     contested = stored(verdicts.where(~is_first | (F.col("count") > 1)), "contested")
     # Only a winner that is itself a repeated row needs a shuffle of its text.
@@ -90,9 +98,11 @@ def _linked_rows(docs: DataFrame, words: int, threshold: float, group_sets: int)
     texts = docs.select(row_key().alias("doc"), whole_text().alias("text"))
     profiles = stored(_profiles(texts, words, exact), "profiles")
     sets = stored(_distinct_sets(_linkable(profiles, exact)), "sets")
+    release_shuffles(docs.sparkSession)
     groups = stored(_groups(texts, sets, words, group_sets), "groups")
     within = groups.where(F.size("sets") > 1).select(F.struct("*").alias("asking"))
     across = _meetings(_outgoing(groups, exact), exact)
+    release_shuffles(docs.sparkSession)
     links = stored(_links(within, exact).union(_links(across, exact)), "set-links")
 
     roots = connected_components(links.select("set", "peer")).withColumnRenamed("node", "set")
@@ -166,7 +176,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     )
     marked = stored(sets, "distinct-sets").withColumn("landmark", F.explode("landmarks"))
     family = F.max_by("landmark", F.struct("count", "landmark")).alias("family")
-    counted = marked.join(marked.groupBy("landmark").count(), "landmark")
+    counted = join_aggregate(marked, marked.groupBy("landmark").count(), "landmark")
     return counted.groupBy(*sets.columns).agg(family)
 
 
@@ -223,7 +233,8 @@ def _meetings(groups: DataFrame, threshold: Fraction) -> DataFrame:
     matrix = groups.select("group", F.explode("union").alias("token"))
     spread = matrix.groupBy("token").count().where(F.col("count") > 1)
     shared = F.collect_list(F.struct("token", "count")).alias("shared")
-    described = groups.join(matrix.join(spread, "token").groupBy("group").agg(shared), "group")
+    listed = join_aggregate(matrix, spread, "token").groupBy("group").agg(shared)
+    described = groups.join(listed, "group")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
