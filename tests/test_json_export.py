@@ -93,6 +93,7 @@ def test_each_bar_file_is_read_by_its_own_header_and_only_once(spark, tmp_path):
         "A/2.csv": "note," * 20 + "open_price,timestamp\n" + '"x,\ny",' * 20 + "1e1,1e15\nNaN\n",
         "B/other.csv": "timestamp,Open_price\n1,2\n",
         "B/empty.csv": "",
+        "_old/.kept/C/1.csv": "open_price\n7\n",
     }
     for path, text in files.items():
         (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
@@ -107,6 +108,7 @@ def test_each_bar_file_is_read_by_its_own_header_and_only_once(spark, tmp_path):
         ("A/1.csv", 1, "A", 1.5, 1_500_000, "noon", 2, 4, 3),
         ("A/2.csv", 1, "A", 1e15, None, None, None, None, 10),
         ("A/2.csv", 2, "A", *[None] * 6),
+        ("_old/.kept/C/1.csv", 1, "C", *[None] * 5, 7),
     ]
     refused = dict(pd.read_parquet(tmp_path / "refused").values)
     assert refused == {"B/other.csv": "no column open_price", "B/empty.csv": "no header"}

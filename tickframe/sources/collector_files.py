@@ -46,7 +46,7 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
         reader = spark.read.schema(columns).options(**CSV_READ_OPTIONS | options)
         # A file that may have line breaks in its cells is never split, so its serials have no gaps.
         records = materialize(
-            reader.csv(literal_path(root.path)).select(
+            reader.csv(root.roots()).select(
                 root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
                 F.monotonically_increasing_id().alias("serial"),
                 F.array(*columns.names).alias("cells"),
@@ -61,10 +61,10 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_json_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``body`` of every JSON file under ``folder``; hidden ones have no text."""
+    """``file_path`` and ``body`` of every JSON file under ``folder``."""
     root = Folder(spark, folder)
     scan = spark.read.text(
-        literal_path(root.path), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
+        root.roots(), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
     bodies = scan.select(
         root.relative_path(F.col("_metadata.file_path")).alias("file_path"),

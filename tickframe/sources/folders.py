@@ -114,6 +114,15 @@ class Folder:
         parents = entries.select(F.regexp_extract("file_path", r"(?s)(.*)/", 1).alias("file_path"))
         return entries.join(parents.distinct(), "file_path", "left_anti")
 
+    def roots(self) -> list[str]:
+        """Paths from which a recursive reader reaches all files, also those in hidden folders."""
+        found, above = [literal_path(self.path)], ""
+        while self.count(f"{above}*/*"):
+            if self.count(f"{above}[_.]*/*"):
+                found.append(f"{found[0]}/{above}[_.]*")
+            above += "*/"
+        return found
+
     def relative_path(self, uri: Column) -> Column:
         """The plain path, inside this folder, of a percent-encoded file URI."""
         root = self._root.toUri()
