@@ -38,11 +38,10 @@ def test_any_texts_get_the_ids_of_the_library(tokenizer, encoder, texts):
     assert encoded(encoder, texts) == [library_ids(tokenizer, text) for text in texts]
 
 
-def test_forgetting_rare_words_changes_no_id(tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
-    encoder = tokenizing.library_encoder(tokenizer.definition)
-    for seed in (1, 2, 1):
-        assert encoded(encoder, [prose(300, seed)]) == [library_ids(tokenizer, prose(300, seed))]
+def test_forgetting_rare_words_changes_no_id(tokenizer):
+    encoder = tokenizing.library_encoder(tokenizer.definition, remembered_bytes=2000)
+    texts = [prose(300, 1), "", prose(300, 2), "x" * 5000, prose(300, 1)]
+    assert encoded(encoder, texts) == [library_ids(tokenizer, text) for text in texts]
 
 
 @pytest.mark.parametrize("seed", range(20))

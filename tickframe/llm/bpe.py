@@ -15,19 +15,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 from tokenizers import Tokenizer
 
-from tickframe.llm.corpus import whole_text
-from tickframe.llm.tasks import arrow_column, offsets_of, per_worker, to_lists
+from tickframe.llm.corpus import whole_text, with_fields
+from tickframe.llm.tasks import arrow_column, offsets_of, per_worker, to_lists, to_packed
 from tickframe.llm.tokenizing import BatchEncoder, TokenizerFile
-from tickframe.schemas import INT, STRING
+from tickframe.schemas import INT, STRING, struct_of
 
+_ROUND_TRIP = struct_of(token_ids=ArrayType(INT), packed_ids=BinaryType(), decoded=STRING)
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # A symbol that ends a word is spelled this far above its plain form.
 _WORD_END = 0x400
 _NEVER = 1 << 30
-_REMEMBERED_PAIRS = 1 << 17
+# The merge table and the decoder take room of their own, so few words are remembered beside them.
+_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_PAIRS = 1 << 16
 
 
 def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -58,6 +61,28 @@ def decode(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
+def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker per task, where chaining them takes two.
+
+    Also adds ``packed_ids``: the ids as little-endian unsigned 32-bit integers.
+    """
+    _require_supported(json.loads(tokenizer.definition))
+
+    def build(definition: str) -> tuple[BatchEncoder, Decoder]:
+        return prefix_encoder(definition), Decoder(definition)
+
+    tools = per_worker(docs.sparkSession, build, tokenizer.definition)
+
+    def step(texts: pa.Array) -> pa.Array:
+        encoder, decoder = tools()
+        encoded = encoder.encode(texts)
+        ids = to_lists(*encoded)
+        columns = [ids, to_packed(*encoded), decoder.decode(ids)]
+        return pa.StructArray.from_arrays(columns, _ROUND_TRIP.names)
+
+    return with_fields(docs, arrow_column(step, _ROUND_TRIP, whole_text()), _ROUND_TRIP.names)
+
+
 class MergeTable:
     """The tokens that a list of merges can produce, and which of them may stand side by side."""
 
@@ -147,7 +172,7 @@ def prefix_encoder(definition: str) -> BatchEncoder:
     def encode_words(words: list[str]) -> pa.Array:
         return pa.array([encode_word(word) for word in words], pa.list_(pa.int32()))
 
-    return BatchEncoder(definition, encode_words)
+    return BatchEncoder(definition, encode_words, _REMEMBERED_BYTES)
 
 
 class Decoder:

@@ -1,6 +1,5 @@
 """Ready-made queries: each applies one operator to the whole corpus in a folder of tables."""
 
-import hashlib
 import zlib
 from collections.abc import Callable, Sequence
 
@@ -20,7 +19,7 @@ from tickframe.llm.quality import fit_quality, score_quality
 from tickframe.llm.tasks import arrow_column, from_lists
 from tickframe.llm.token_shards import write_shards
 from tickframe.llm.tokenizing import BYTE_BPE, WORD_BPE, TokenizerFile
-from tickframe.schemas import LONG, STRING
+from tickframe.schemas import LONG
 from tickframe.session import scratch_folder
 
 END_OF_DOCUMENT = 2
@@ -84,10 +83,10 @@ def with_round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add ``token_ids``, their number and ``decoded`` text, and SHA-256 digests of ids and text."""
     digests = {
         "n_tokens": F.size("token_ids").cast(LONG),
-        "ids_sha256": _of_packed_ids(lambda packed: hashlib.sha256(packed).hexdigest(), STRING),
+        "ids_sha256": F.sha2("packed_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).withColumns(digests)
+    return bpe.round_trip(docs, tokenizer).withColumns(digests)
 
 
 def _of_packed_ids(digest: Callable, kind: DataType) -> Column:

@@ -1,5 +1,6 @@
 """Running Arrow steps on text with bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import Any, TypeVar
 
@@ -14,7 +15,7 @@ from tickframe.session import default_setting
 
 Tool = TypeVar("Tool")
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -30,7 +31,10 @@ def per_worker(spark: SparkSession, build: Callable[..., Tool], *plain: Any) ->
     def tool() -> Tool:
         held = shared.value
         if "tool" not in held:
+            # Workers are reused, and would otherwise keep the peak memory of earlier steps.
+            _return_free_memory()
             held["tool"] = build(*held["arguments"])
+            _return_free_memory()
         return held["tool"]
 
     return tool
@@ -90,3 +94,11 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     changed = np.ones(len(ordered), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=changed[1:])
     return np.flatnonzero(changed)
+
+
+def _return_free_memory() -> None:
+    """Hand freed memory back to the system, and let Arrow share NumPy's allocator from now on."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())

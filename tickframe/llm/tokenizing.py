@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tickframe.llm.tasks import from_lists, offsets_of, to_lists
+from tickframe.llm.tasks import from_lists, offsets_of, slices, to_lists
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -29,7 +29,7 @@ _WORDWISE_STEPS = (
 # The bytes with which white space can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
-_REMEMBERED_BYTES = 12 << 20
+REMEMBERED_BYTES = 12 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -57,10 +57,14 @@ class BatchEncoder:
 
     A cut is made only where the tokenizer itself would begin a new piece, so the ids are those of
     the uncut text. Texts stay uncut for a tokenizer that is not known to work word by word.
+    Working memory is about ten times ``remembered_bytes``.
     """
 
-    def __init__(self, definition: str, encode_words: Callable[[list[str]], pa.Array]) -> None:
+    def __init__(
+        self, definition: str, encode_words: Callable[[list[str]], pa.Array], remembered_bytes: int
+    ) -> None:
         settings = json.loads(definition)
+        self._remembered_bytes = remembered_bytes
         self._encode_words = encode_words
         self._may_cut = _works_by_word(settings)
         self._opens_word = np.ones(256, bool)
@@ -71,6 +75,11 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-null ``texts`` in one array, and the offsets of the texts in it."""
+        parts = slices(texts, self._remembered_bytes // 5)
+        ids, lengths = map(np.concatenate, zip(*map(self._encode_part, parts)))
+        return ids, offsets_of(lengths)
+
+    def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = self._cut(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
@@ -80,7 +89,7 @@ class BatchEncoder:
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         ids, offsets = from_lists(self._ids.take(entries))
         self._forget_rare(entries.to_numpy())
-        return ids, offsets[first_words]
+        return ids, np.diff(offsets[first_words])
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words, each with the space before it, and the number of each text's first word."""
@@ -103,13 +112,13 @@ class BatchEncoder:
     def _forget_rare(self, entries: np.ndarray) -> None:
         uses = np.bincount(entries, minlength=len(self._words))
         uses[: len(self._uses)] += self._uses
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        while self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
             kept = np.argsort(-uses)[: len(uses) * 2 // 3]
             self._words, self._ids, uses = self._words.take(kept), self._ids.take(kept), uses[kept]
         self._uses = uses
 
 
-def library_encoder(definition: str) -> BatchEncoder:
+def library_encoder(definition: str, remembered_bytes: int = REMEMBERED_BYTES) -> BatchEncoder:
     """An encoder that asks the ``tokenizers`` library, without truncation, padding or added ids."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -120,7 +129,7 @@ def library_encoder(definition: str) -> BatchEncoder:
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return to_lists(np.array(encoding.ids, np.int32), offsets_of(lengths))
 
-    return BatchEncoder(definition, encode_words)
+    return BatchEncoder(definition, encode_words, remembered_bytes)
 
 
 def _works_by_word(settings: dict) -> bool:
