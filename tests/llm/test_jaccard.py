@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import ODD_ROWS, bag, documents, prose
+from tests.support import physical_plan, setting
 from tickframe.llm import corpus as tables
 from tickframe.llm import queries
 from tickframe.llm.components import connected_components
@@ -81,3 +82,10 @@ def test_a_long_path_becomes_one_component(spark):
     path = spark.range(40).selectExpr("id * 7 % 41 AS a", "(id + 1) * 7 % 41 AS b")
     edges = path.union(spark.sql("VALUES (50, 50), (60, 61), (61, 60), (70, NULL)"))
     assert dict(connected_components(edges).collect()) == dict.fromkeys(range(1, 41), 0) | {61: 60}
+
+
+def test_an_aggregate_is_shuffled_again_so_that_a_hot_key_can_be_split(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS key")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = tables.join_aggregate(rows, rows.groupBy("key").count(), "key")
+        assert physical_plan(joined).count("Exchange") == 3

@@ -85,7 +85,7 @@ def join_aggregate(
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. Computing
     the aggregate's key anew discards its partitioning, so that it does.
     """
-    return rows.join(aggregate.withColumn(key, F.col(key) + 0), key, how)
+    return rows.join(aggregate.withColumn(key, F.col(key).bitwiseXOR(0)), key, how)
 
 
 def release_shuffles(spark: SparkSession) -> None:
