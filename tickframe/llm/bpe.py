@@ -8,7 +8,6 @@ suffix links lists the tokens that end at each position, and no merge is ever ca
 
 import json
 import re
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -28,9 +27,11 @@ _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore
 # A symbol that ends a word is spelled this far above its plain form.
 _WORD_END = 0x400
 _NEVER = 1 << 30
+# Above any id, so that a pair of ids becomes one number.
+_PAIR_BASE = 16_777_259
 # The merge table and the decoder take room of their own, so few words are remembered beside them.
 _REMEMBERED_BYTES = 4 << 20
-_REMEMBERED_PAIRS = 1 << 16
+_REMEMBERED_PAIRS = 170_000
 
 
 def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -109,7 +110,7 @@ class MergeTable:
         for token, spelling in spellings.items():
             self._automaton.add_word(spelling, (token, len(spelling)))
         self._automaton.make_automaton()
-        self._fits = lru_cache(_REMEMBERED_PAIRS)(self.compatible)
+        self._tested: dict[int, bool] = {}
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether no merge would cross the seam between two tokens before both are complete.
@@ -133,12 +134,20 @@ class MergeTable:
         """The ids of one non-empty piece, which is spelled in the byte alphabet."""
         piece = piece[:-1] + chr(ord(piece[-1]) + self._end_shift)
         last_token, back = [-1] * (len(piece) + 1), [0] * (len(piece) + 1)
+        tested, solved = self._tested, -1
+        if len(tested) > _REMEMBERED_PAIRS:
+            tested.clear()
         for position, (token, length) in self._automaton.iter(piece):
-            end = position + 1
-            if last_token[end] < 0:
-                start = end - length
-                if start == 0 or self._fits(last_token[start], token):
-                    last_token[end], back[end] = token, start
+            if position == solved:
+                continue
+            if start := position + 1 - length:
+                pair = last_token[start] * _PAIR_BASE + token
+                fits = tested.get(pair)
+                if fits is None:
+                    fits = tested[pair] = self.compatible(last_token[start], token)
+                if not fits:
+                    continue
+            solved, last_token[position + 1], back[position + 1] = position, token, start
         ids, end = [], len(piece)
         while end:
             ids.append(last_token[end])
