@@ -1,13 +1,9 @@
 """Ready-made queries: each applies one operator to the whole corpus in a folder of tables."""
 
-import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from tickframe.llm import bpe, credentials, personal_data
 from tickframe.llm.corpus import in_fold, read_corpus, read_documents
@@ -16,7 +12,6 @@ from tickframe.llm.expressions import span_list
 from tickframe.llm.jaccard import similarity_classes
 from tickframe.llm.language import fit_languages, identify_languages
 from tickframe.llm.quality import fit_quality, score_quality
-from tickframe.llm.tasks import arrow_column, from_lists
 from tickframe.llm.token_shards import write_shards
 from tickframe.llm.tokenizing import BYTE_BPE, WORD_BPE, TokenizerFile
 from tickframe.schemas import LONG
@@ -56,15 +51,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern matches, counted and digested, and all its personal data."""
     docs, tagger = read_documents(spark, data_dir), personal_data.fit_tagger()
-    return _span_report(personal_data.find_personal_data(docs, tagger), list(personal_data.PATTERNS))
+    found = personal_data.find_personal_data(docs, tagger)
+    return _span_report(found, list(personal_data.PATTERNS))
 
 
 def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and read each document's place and checksum back."""
     docs, path = read_documents(spark, data_dir), scratch_folder(spark, "token-shards")
     shards = write_shards(docs, path, TokenizerFile.load(BYTE_BPE), END_OF_DOCUMENT)
-    checksum = _of_packed_ids(zlib.crc32, LONG).alias("ids_crc32")
-    return shards.documents().select("doc_id", "start", "n_tokens", checksum)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return shards.documents(packed=True).select("doc_id", "start", "n_tokens", checksum)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,18 +85,6 @@ def with_round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     return bpe.round_trip(docs, tokenizer).withColumns(digests)
 
 
-def _of_packed_ids(digest: Callable, kind: DataType) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-    arrow_type = to_arrow_type(kind)
-
-    def step(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(id_lists)
-        ids = ids.astype("<u4")
-        return pa.array([digest(ids[a:b]) for a, b in zip(offsets, offsets[1:])], arrow_type)
-
-    return arrow_column(step, kind, F.col("token_ids"))
-
-
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

@@ -18,7 +18,14 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType
 
 from tickframe.functions.frames import running
 from tickframe.llm.corpus import whole_text
-from tickframe.llm.tasks import bound_batches, from_lists, offsets_of, per_worker, to_lists
+from tickframe.llm.tasks import (
+    bound_batches,
+    from_lists,
+    offsets_of,
+    per_worker,
+    to_lists,
+    to_packed,
+)
 from tickframe.llm.tokenizing import TokenizerFile, library_encoder
 from tickframe.llm.wavelet import BitPlane, WaveletMatrix
 from tickframe.operators.skew import join_lookup
@@ -35,7 +42,7 @@ SHARD = struct_of(
     planes=ArrayType(BinaryType()),
     ranks=ArrayType(BinaryType()),
 )
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 
 
 def write_shards(
@@ -111,15 +118,19 @@ class TokenShards:
         placed = join_lookup(shards, runs.select("run_no", before.alias("before")), ["run_no"])
         self._shards = placed.withColumn("start", F.col("before") + F.col("run_offset"))
 
-    def documents(self) -> DataFrame:
-        """``doc_id``, ``start``, ``n_tokens`` and ``token_ids`` of every document."""
+    def documents(self, packed: bool = False) -> DataFrame:
+        """``doc_id``, ``start``, ``n_tokens`` and ``token_ids`` of every document.
+
+        If ``packed``, the ids are not an array but bytes: little-endian unsigned 32-bit integers.
+        """
+        arrange, kind = (to_packed, BinaryType()) if packed else (to_lists, ArrayType(INT))
 
         def read(shard: Shard) -> Iterator[list]:
             offsets = shard.doc_offsets
-            ids = to_lists(shard.matrix.to_array().astype(np.int32), offsets)
+            ids = arrange(shard.matrix.to_array(), offsets)
             yield [shard.doc_ids, shard.start + offsets[:-1], np.diff(offsets), ids]
 
-        columns = {"doc_id": LONG, "start": LONG, "n_tokens": LONG, "token_ids": ArrayType(INT)}
+        columns = {"doc_id": LONG, "start": LONG, "n_tokens": LONG, "token_ids": kind}
         return _visit(self._shards, read, columns)
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
@@ -133,7 +144,7 @@ class TokenShards:
         return counted.groupBy("token_id").agg(F.sum("found").alias("n_occurrences"))
 
     def occurrences(self, token_ids: Sequence[int]) -> DataFrame:
-        """``position``, ``doc_id``, ``offset`` and ``token_id`` wherever one of these ids stands."""
+        """``position``, ``doc_id``, ``offset`` and ``token_id`` wherever one of the ids stands."""
         wanted = sorted(set(token_ids))
 
         def locate(shard: Shard) -> Iterator[list]:
