@@ -17,6 +17,12 @@ TABLES = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "labels": LABELS}
 
 _BYTES_PER_TASK = 16 << 20
 
+# A Bloom filter has a cell of 64 bits for every few keys, up to a size that is safe to broadcast.
+_KEYS_PER_CELL = 4
+_MAX_CELLS = 1 << 21
+# With more keys than this, the largest filter would let half of all other rows through.
+SIFTED_ROWS = 32 * _MAX_CELLS
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of a folder that holds ``<name>.parquet``."""
@@ -67,14 +73,42 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Count narrow, stored ``rows`` and say whether they are few enough to be broadcast."""
-    return rows.count() <= BROADCAST_ROWS
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow, stored ``rows`` and mark them for broadcast if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark such rows for broadcast if they are small; else their join shuffles both sides."""
-    return F.broadcast(rows) if is_small(rows) else rows
+def join_listed(rows: DataFrame, listed: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The ``inner``, ``semi`` or ``anti`` join of many rows with a narrow, stored list.
+
+    The list is counted now. A short one is broadcast. A longer one is condensed to a Bloom filter
+    of a bounded size, and only the rows that pass it are shuffled; an ``anti`` join reads ``rows``
+    a second time for the others. A list that would saturate the filter is joined plainly. The
+    result is the same in all three cases.
+    """
+    count = listed.count()
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(listed), key, how)
+    if count > SIFTED_ROWS:
+        return rows.join(listed, key, how)
+    possible, absent = sift(rows, listed, key, min(count // _KEYS_PER_CELL + 1, _MAX_CELLS))
+    joined = possible.join(listed, key, how)
+    return joined.unionByName(absent) if how == "anti" else joined
+
+
+def sift(rows: DataFrame, listed: DataFrame, key: str, cells: int) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, where they lie, into those whose key may be listed and those whose is not."""
+    hashed, cell, bits = (spare_name(rows, name) for name in ("hashed", "cell", "bits"))
+    place = F.pmod(hashed, cells)
+    mask = F.expr(" | ".join(f"(1L << int({hashed} >> {by} & 63))" for by in (32, 38, 44)))
+    hashes = listed.select(F.xxhash64(key).alias(hashed))
+    sieve = hashes.groupBy(place.alias(cell)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.withColumn(hashed, F.xxhash64(key)).join(
+        F.broadcast(stored(sieve, "sieve")), place == F.col(cell), "left"
+    )
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    possible, absent = (probed.where(side).drop(hashed, cell, bits) for side in (passes, ~passes))
+    return possible, absent
 
 
 def join_aggregate(
@@ -96,5 +130,5 @@ def release_shuffles(spark: SparkSession) -> None:
 def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The ``semi`` or ``anti`` join of documents with the stored row keys in ``keys.doc``."""
     name = spare_name(docs, "doc")
-    listed = broadcast_if_small(keys.select(F.col("doc").alias(name)))
-    return docs.join(listed, row_key() == F.col(name), how)
+    listed = keys.select(F.col("doc").alias(name))
+    return join_listed(docs.withColumn(name, row_key()), listed, name, how).drop(name)

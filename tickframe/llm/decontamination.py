@@ -8,7 +8,7 @@ Everything here is built from Spark's own functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import filter_by_key, is_small, row_key, stored, whole_text
+from tickframe.llm.corpus import filter_by_key, join_listed, row_key, stored, whole_text
 from tickframe.llm.expressions import UNSPACED, indices
 
 # Words that count as numbers, and words that count as units when they follow a number.
@@ -27,7 +27,6 @@ UNITS = """
 # The placeholders, which stand in a template where other words have their hashes.
 NUMBER, NAME, UNIT = 1, 2, 3
 
-_FILTER_CELLS = 1 << 21
 _TEMPLATES = ("caseless", "named")
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
 # The first branch only makes the second faster for plain letters.
@@ -109,7 +108,7 @@ def _contained_items(
     # Only short items add widths, so there are at most ``window`` of them.
     widths = sorted({window, *(width for (width,) in index.select("width").distinct().collect())})
     texts = with_templates(docs.select(row_key().alias("doc"), "text"))
-    matches = _join_index(_document_windows(texts, widths), index)
+    matches = join_listed(_document_windows(texts, widths), index, "window_hash")
 
     def filled(slot: Column) -> Column:
         return slot.withField("found", F.get("found", slot.at - F.col("item_at")))
@@ -181,22 +180,6 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _join_index(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The hash join of the documents' windows with the benchmark's.
-
-    An index too large to broadcast is first condensed to a Bloom filter of a fixed size. That is
-    broadcast instead, so that only the windows which pass it are shuffled.
-    """
-    if is_small(index):
-        return windows.join(F.broadcast(index), "window_hash")
-    cell = F.pmod("window_hash", _FILTER_CELLS).alias("cell")
-    mask = F.expr(" | ".join(f"(1L << int(window_hash >> {by} & 63))" for by in (32, 38, 44)))
-    cells = index.groupBy(cell).agg(F.bit_or(mask).alias("bits"))
-    probed = windows.select("*", cell).join(F.broadcast(cells), "cell")
-    passed = probed.where(F.col("bits").bitwiseAND(mask) == mask).select(windows.columns)
-    return passed.join(index, "window_hash")
-
-
 def _window_hash(template: str, width: int) -> Column:
     codes = [F.get(template, F.col("at") + step) for step in range(width)]
     return F.xxhash64(F.lit(width), *codes)

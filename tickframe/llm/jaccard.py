@@ -29,6 +29,7 @@ from tickframe.llm.corpus import (
     broadcast_if_small,
     filter_by_key,
     join_aggregate,
+    join_listed,
     release_shuffles,
     row_key,
     stored,
@@ -209,7 +210,7 @@ def _groups(texts: DataFrame, sets: DataFrame, words: int, group_sets: int) -> D
     # A repeated row joins more than once; sorted side by side, the repeats are skipped above.
     order = ["family", "landmarks", "set"]
     return (
-        texts.join(broadcast_if_small(sets.drop("digest")), "doc")
+        join_listed(texts, sets.drop("digest"), "doc")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("family", "set", "copies", "text")
