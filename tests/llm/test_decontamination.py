@@ -60,6 +60,43 @@ def test_refilled_items_are_found_if_their_slots_agree(
     assert (extent[100], extent[101], extent[107]) == ((1, 0), (1, 8), (13 / 40, 0))
 
 
+@pytest.mark.parametrize("broadcast_rows", [tables.BROADCAST_ROWS, 0])
+def test_items_dense_in_slots_are_found(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+    # All questions and names are made up for the test.
+    items = [
+        "What is the median of 12, 15, 11, 19, 23, 17, 14, 20 and 16?",
+        "Convert 3 hours 25 minutes 40 seconds into a decimal number.",
+        "Tom gave Ann 5 dollars and Bob 3 dollars.",
+        f"{list(range(100, 140))}: add each to its peer in {list(range(200, 240))}",
+        "What is 12 times 15?",
+        "17 + 4 * 29 - 31 / 8 + 55 - 6 * 72 + 90",
+        "Days in a leap year are how many?",
+    ]
+    refilled = [
+        "What is the median of 1, 2, 3, 4, 5, 6, 7, 8 and 9?",
+        "Convert 2 days 7 hours 15 minutes into a decimal number.",
+        "Sue gave Max 7 euros and Li 2 euros.",
+        f"{list(range(300, 340))}: add each to its peer in {list(range(400, 440))}",
+    ]
+    unrelated = [
+        "Sue gave Sue 7 euros and Li 2 euros.",
+        "Sue owes Max 7 euros and Li 2 euros.",
+        "We drew lots of 1, 2, 3, 4, 5, 6, 7, 8 and 9.",
+        "What is 3 times 4?",
+        str(list(range(500, 900))),
+    ]
+    texts = [f"Task 1: {text} 2 points" for text in items + refilled + unrelated] + items
+    benchmark = local_frame(spark, list(enumerate(items)), tables.BENCHMARK)
+    report = find_contamination(documents(spark, list(enumerate(texts))), benchmark)
+    assert_native(report)
+    copies = range(len(items))
+    expected = [(first + no, no, 1, 0) for first in (0, len(texts) - len(items)) for no in copies]
+    expected += [(len(items) + no, no, 1, changed) for no, changed in enumerate([9, 6, 7, 80])]
+    found = bag(report, "doc_id", "item_id", "coverage", "changed_slots")
+    assert sorted(found.elements()) == sorted(expected)
+
+
 def test_removal_leaves_the_other_rows_as_they_are(spark, benchmark, odd):
     docs = documents(spark, [*ODD_ROWS, (5, ORIGINAL), (None, ORIGINAL)])
     assert bag(remove_contaminated(docs, benchmark), "*") == bag(odd, "*")

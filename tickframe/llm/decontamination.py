@@ -5,7 +5,9 @@ templates are hash-joined, and a match counts only if its slots were refilled co
 Everything here is built from Spark's own functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickframe.llm.corpus import filter_by_key, join_listed, row_key, stored, whole_text
@@ -33,21 +35,37 @@ _LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
 _TOKEN = rf"[A-Za-z]++{_LETTER}*+|{_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|[{UNSPACED}]"
 
 
+class Span(NamedTuple):
+    """A run of tokens: the place of the first, and their number."""
+
+    start: Column
+    width: Column
+
+    def hash(self, source: str) -> Column:
+        """The hash of this run of an array; for a template it equals ``_window_hash``."""
+        return F.xxhash64(self.width, F.slice(source, self.start + 1, self.width))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
 ) -> DataFrame:
     """One row for each document and each benchmark item that it contains.
 
-    Tokens are words and numbers; case and punctuation are ignored. A window has ``window`` tokens,
-    at least half as many of them literal. Matching windows with the same shift between item and
-    document make one occurrence. It is consistent if equal slot values of the item were refilled
-    with equal values, and different names with different names. An item is contained if consistent
-    occurrences and unchanged windows cover ``min_tokens`` of its tokens, or all of a shorter item.
+    Tokens are words and numbers; case and punctuation are ignored. A window has ``window`` tokens.
+    If under half as many are literal, it matches word for word, or when widened to hold that many.
+    Matching windows with the same shift between item and document make one occurrence. It is
+    consistent if equal slot values of the item were refilled with equal values, and different names
+    with different names. An item is contained if consistent occurrences and unchanged windows cover
+    ``min_tokens`` of its tokens, or all of a shorter item.
+
+    An item with under ``window / 2`` literal tokens in all is matched by windows that hold each of
+    them. If it is also shorter than a window, or has under ``window / 4``, its template would fit
+    unrelated texts, so it is matched word for word only.
 
     Columns: ``doc_id``, ``item_id``, ``item_tokens``, ``matched_tokens``, ``coverage`` and
     ``changed_slots``, which is 0 for a verbatim copy.
 
-    Null and empty texts match nothing, nor do items with under ``window / 2`` literal tokens.
+    Null and empty texts match nothing, nor do items of under ``window / 2`` tokens.
     Texts are searched whole. Repeated rows give one result, a null id is reported as null, other
     columns are ignored, and an empty table on either side gives no rows.
     """
@@ -104,11 +122,12 @@ def with_templates(rows: DataFrame) -> DataFrame:
 def _contained_items(
     docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
 ) -> DataFrame:
-    index = stored(_item_windows(benchmark, window), "benchmark-windows")
-    # Only short items add widths, so there are at most ``window`` of them.
-    widths = sorted({window, *(width for (width,) in index.select("width").distinct().collect())})
+    index = stored(_item_windows(benchmark, window, min_tokens), "benchmark-windows")
+    # A few rows come back, with no more widths than the longest item has tokens.
+    forms = index.groupBy("source", "literals").agg(F.collect_set("width")).collect()
     texts = with_templates(docs.select(row_key().alias("doc"), "text"))
-    matches = join_listed(_document_windows(texts, widths), index, "window_hash")
+    windows = _document_windows(texts, window, forms)
+    matches = join_listed(windows, index.drop("source", "literals"), "window_hash")
 
     def filled(slot: Column) -> Column:
         return slot.withField("found", F.get("found", slot.at - F.col("item_at")))
@@ -142,44 +161,117 @@ def _contained_items(
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of both templates of each item, with their slots. A short item is one window."""
+def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
+    """The windows of both templates of each item, with their slots. A short item is one window.
+
+    ``source`` is null for a plain window and ``words`` for one that matches word for word. For a
+    widened one it names the template, and ``literals`` says how many it was widened to hold.
+    """
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
+    both = [F.struct(F.lit(name).alias("of"), F.col(name).alias("template")) for name in _TEMPLATES]
+    templates = with_templates(benchmark.select(item.alias("item"), "text")).select(
+        "item", "words", F.size("words").alias("item_tokens"), F.inline(F.array(*both))
+    )
+    at, tokens = F.col("at"), F.col("item_tokens")
+    width = F.least(tokens, F.lit(window))
+    half, quarter = F.lit(-(-window // 2)), F.lit(-(-window // 4))
+    available = F.greatest(quarter, F.least(half, F.size("template_literals")))
+    needed = F.when(tokens >= window, available).otherwise(half)
+    held = F.get("template_ranks", at + width) - F.get("template_ranks", at)
+
+    def entry(
+        wanted: Column, span: Span, source: Column = F.lit(None), literals: Column = F.lit(None)
+    ) -> Column:
+        fields = zip((*span, source, literals), ("item_at", "width", "source", "literals"))
+        return F.when(wanted, F.struct(*[value.alias(name) for value, name in fields]))
+
+    # After a number in a document, such a first word would turn into a slot.
+    opens_with_unit = (at == 0) & F.get("words", 0).isin(UNITS)
+    by_words = (F.col("of") == "caseless") & ((held < half) | opens_with_unit)
+    # A long window that begins or ends amid slots finds no item that the others do not.
+    opens, closes = (at == 0) | ~_is_slot(F.get("template", at)), at + window == tokens
+    ahead, back = _widened("template", window, needed)
+    entries = F.array(
+        entry(held >= needed, Span(at, width)),
+        entry(by_words, Span(at, width), F.lit("words")),
+        entry(opens | (ahead.width <= min_tokens), ahead, F.col("of"), needed),
+        entry(closes | (back.width <= min_tokens), back, F.col("of"), needed),
+    )
     windows = (
-        with_templates(benchmark.select(item.alias("item"), "text"))
-        .withColumn("item_tokens", F.size("words"))
-        .withColumn("width", F.least("item_tokens", F.lit(window)))
-        .withColumn("template", F.explode(F.array(*_TEMPLATES)))
-        .withColumn("at", F.explode(indices(F.col("item_tokens") - F.col("width") + 1)))
+        _with_literals(templates, "template")
+        .withColumn("at", F.explode(indices(tokens - width + 1)))
+        .select("item", "item_tokens", "words", "template", F.inline(entries))
+        .where(F.col("width") >= half)
     )
 
     def token(step: Column) -> Column:
-        at = F.col("at") + step
+        at = F.col("item_at") + step
         kind, word = F.get("template", at), F.get("words", at)
         return F.struct(at.alias("at"), kind.alias("kind"), word.alias("word"))
 
     slots = F.filter(F.transform(indices(F.col("width")), token), lambda slot: _is_slot(slot.kind))
-    by_width = F.array(*[_window_hash("template", width) for width in range(1, window + 1)])
+    span = Span(F.col("item_at"), F.col("width"))
+    hashed = F.when(F.col("source") == "words", span.hash("words")).otherwise(span.hash("template"))
     return (
-        windows.withColumns({"window_hash": F.get(by_width, F.col("width") - 1), "slots": slots})
-        .withColumnRenamed("at", "item_at")
-        .select("window_hash", "item", "item_tokens", "item_at", "width", "slots")
-        .where(2 * (F.col("width") - F.size("slots")) >= window)
+        windows.withColumns({"window_hash": hashed, "slots": slots})
+        .drop("words", "template")
         .distinct()
     )
 
 
-def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """The hash of each window of both templates, with the words ``found`` there."""
-    hashes = [_window_hash(template, width) for template in _TEMPLATES for width in widths]
-    found = F.array(*[F.get("words", F.col("at") + step) for step in range(max(widths))])
+def _document_windows(texts: DataFrame, window: int, forms: list[Row]) -> DataFrame:
+    """The hash of each window of the forms that the items have, with the words ``found`` there."""
+    at = F.col("at")
+    plain = sorted({window}.union(*(widths for source, _, widths in forms if source is None)))
+    spans = [Span(at, F.lit(width)) for _ in _TEMPLATES for width in plain]
+    hashes = [_window_hash(template, width) for template in _TEMPLATES for width in plain]
+    for source, literals, widths in forms:
+        if source in _TEMPLATES:
+            added = _widened(source, window, F.lit(literals))
+        else:
+            added = [Span(at, F.lit(width)) for width in widths if source == "words"]
+        spans += added
+        hashes += [F.when(span.width <= max(widths), span.hash(source)) for span in added]
+    for template in sorted({form.source for form in forms}.intersection(_TEMPLATES)):
+        texts = _with_literals(texts, template)
+    narrowest = min([window, *(min(widths) for _, _, widths in forms)])
+    start, width = (F.get(F.array(*values), F.col("span")) for values in zip(*spans))
+    found = F.slice("words", start + 1, width)
     return (
-        texts.withColumn("at", F.explode(indices(F.size("words") - min(widths) + 1)))
-        .withColumn("window_hash", F.explode(F.array(*hashes)))
-        .select("doc", "at", "window_hash", found.alias("found"))
+        texts.withColumn("at", F.explode(indices(F.size("words") - narrowest + 1)))
+        .select("*", F.posexplode(F.array(*hashes)).alias("span", "window_hash"))
+        .where(F.col("window_hash").isNotNull())
+        .select("doc", start.alias("at"), "window_hash", found.alias("found"))
     )
 
 
+def _with_literals(rows: DataFrame, template: str) -> DataFrame:
+    """Add the places of a template's literal tokens, and for each place how many lie before it."""
+    literals = f"{template}_literals"
+
+    def stretch(end: Column, rank: Column) -> Column:
+        return F.array_repeat(rank, end - F.coalesce(F.get(literals, rank - 1), F.lit(-1)))
+
+    places = F.filter(indices(F.size(template)), lambda at: ~_is_slot(F.get(template, at)))
+    ranks = F.flatten(F.transform(F.concat(literals, F.array(F.size(template))), stretch))
+    return rows.withColumn(literals, places).withColumn(f"{template}_ranks", ranks)
+
+
+def _widened(template: str, window: int, needed: Column) -> list[Span]:
+    """The window from ``at``, widened ahead and widened back to hold ``needed`` literal tokens.
+
+    A width is null if the window holds as many already, or if the text ends first.
+    """
+    at, literals, ranks = F.col("at"), f"{template}_literals", f"{template}_ranks"
+    before, through = F.get(ranks, at), F.get(ranks, at + window)
+    lacking = through - before < needed
+    first, last = F.get(literals, through - needed), F.get(literals, before + needed - 1)
+    return [
+        Span(at, F.when(lacking, last + 1 - at)),
+        Span(first, F.when(lacking, at + window - first)),
+    ]
+
+
 def _window_hash(template: str, width: int) -> Column:
     codes = [F.get(template, F.col("at") + step) for step in range(width)]
     return F.xxhash64(F.lit(width), *codes)
