@@ -1,10 +1,12 @@
 """Language identification by its accuracy on held-out documents, and by what it rejects."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import ODD_ROWS, documents, prose
 from tickframe.llm import queries
 from tickframe.llm.corpus import read_corpus
 from tickframe.llm.language import fit_languages, identify_languages
@@ -31,6 +33,32 @@ def test_an_unknown_language_is_rejected(spark, corpus_dir, without_spanish):
     assert rejected["es"] > 0.85 and rejected.drop("es").max() < 0.05
 
 
+@pytest.mark.parametrize(("share", "edits"), [(1 / 3, 1), (0.9, 3)])
+def test_a_family_of_near_copies_costs_no_good_text(spark, corpus_dir, corpus, share, edits):
+    labels = pd.read_parquet(f"{corpus_dir}/labels.parquet")
+    good = corpus.merge(labels.query("quality == 1"))
+    words = good.query("lang == 'es' and n_chars > 2000").text.iloc[0].split()[:200]
+    rows = list(zip(corpus.doc_id, corpus.text, corpus.lang))
+    # The copies are made up for the test: each has a few words replaced by random ones.
+    for no in range(round(len(corpus) * share / (1 - share))):
+        copy, places = list(words), random.Random(no).sample(range(len(words)), edits)
+        for at, word in zip(places, prose(edits, no).split()):
+            copy[at] = word
+        rows.append((-1 - no, " ".join(copy), "es"))
+    docs = documents(spark, rows)
+    model = fit_languages(docs)
+    found = identify_languages(docs, model).select("doc_id", "rejected").toPandas()
+    assert found.merge(corpus.query("lang == 'es'")).rejected.mean() < 0.05
+    assert not found.merge(good.query("lang == 'es'")).rejected.any()
+    assert model.noise[model.languages.index("es")] > 500
+
+
+def test_the_usual_fit_covers_texts_outside_the_sample(spark, corpus_dir):
+    # One text alone cannot show that shorter texts lie further out.
+    model = fit_languages(read_corpus(spark, corpus_dir), sample_per_language=1)
+    assert (model.noise > 0).all()
+
+
 def test_odd_rows_and_an_empty_table(spark, empty, without_spanish):
     docs = documents(spark, [*ODD_ROWS, (7, "12 + 3 = ½ 🙂"), (8, "汉")])
     rows = identify_languages(docs, without_spanish).collect()

@@ -10,13 +10,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType
-
-from tickframe.llm.corpus import whole_text, with_fields
-from tickframe.llm.tasks import all_characters, arrow_column, code_points, per_worker, run_starts
+from pyspark.sql.types import ArrayType, BinaryType
+
+from tickframe.llm.corpus import stored, whole_text, with_fields
+from tickframe.llm.shingles import mix
+from tickframe.llm.tasks import (
+    all_characters,
+    arrow_column,
+    code_points,
+    per_worker,
+    run_starts,
+    to_lists,
+)
 from tickframe.operators.skew import join_lookup, last_n_per_key
 from tickframe.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, struct_of
 
@@ -25,10 +33,19 @@ FEATURES = 1 << 16
 LONGEST_GRAM = 4
 
 _PREDICTION = struct_of(lang_pred=STRING, score=DOUBLE, rejected=BOOLEAN)
-_PROFILE = struct_of(lang=STRING, centroids=BinaryType(), spread=DOUBLE, noise=DOUBLE)
+_PROFILE = struct_of(
+    lang=STRING, centroids=BinaryType(), members=ArrayType(LONG), cosines=ArrayType(DOUBLE)
+)
+_FIT = struct_of(lang=STRING, text_hash=LONG, size=LONG, cosine=DOUBLE)
 _MIXER = np.uint32(0x9E3779B1)
 _CLUSTERING_ROUNDS = 10
 _MIN_CLUSTER_SIZE = 20
+_COSINE_DECIMALS = 4
+
+_SHINGLE_SYMBOLS = 16
+# The first shingle above each of these hashes is a landmark, and each column makes one band.
+_LANDMARK_HASHES = (np.arange(64, dtype=np.uint32) << 26).reshape(4, -1)
+_BANDS = _LANDMARK_HASHES.shape[1]
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -53,27 +70,33 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` of the rows that have a ``lang`` and at least one letter.
 
-    Document frequencies are counted over all those rows. Each language's centroids are clustered
-    from at most ``sample_per_language`` distinct whole texts, chosen by their hashes. Without any
-    such row the model knows no language.
+    Document frequencies are counted over all those rows. Otherwise one text stands for each family
+    of near copies. A language's centroids are clustered from at most ``sample_per_language`` of
+    these whole texts, chosen by their hashes, and its usual fit is taken from all of them. Without
+    any such row the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled)
-    drawn = labelled.select("lang", F.xxhash64("text").alias("draw"), "text")
-    chosen = last_n_per_key(drawn.drop("text").distinct(), ["lang"], "draw", sample_per_language)
-    sample = join_lookup(drawn, chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    keys = ["lang", "text_hash"]
+    texts = labelled.select("lang", F.xxhash64("text").alias("text_hash"), "text")
+    representatives = stored(_representatives(texts), "representatives")
+    # A large family's greatest hash is high; hashing it again gives all families the same chance.
+    drawn = representatives.withColumn("draw", F.xxhash64("text_hash"))
+    chosen = last_n_per_key(drawn, ["lang"], "draw", sample_per_language)
+    sample = join_lookup(texts, chosen, keys).dropDuplicates(keys)
     vectorizer = per_worker(docs.sparkSession, Vectorizer, idf)
 
     def profile(group: pa.Table) -> pa.Table:
-        texts = group.sort_by("draw")["text"]
-        vectors, sizes = zip(*[vectorizer().unit_vector(text.as_py()) for text in texts])
+        group = group.sort_by("draw")
+        vectors = tuple(vectorizer().unit_vector(text.as_py())[0] for text in group["text"])
         centroids, cosines = _cluster(vectors, centroids_per_language)
-        spread, noise = _usual_fit(cosines, np.array(sizes))
-        row = [group["lang"][:1], [centroids.tobytes()], [spread], [noise]]
+        row = [group["lang"][:1], [centroids.tobytes()], [group["text_hash"].to_numpy()], [cosines]]
         return pa.table(row, schema=to_arrow_schema(_PROFILE))
 
     # One row per language comes back.
     profiles = sorted(sample.groupBy("lang").applyInArrow(profile, _PROFILE).collect())
+    fits = _own_fits(texts, idf, profiles).dropDuplicates(keys).join(representatives, keys, "semi")
+    usual = {row.lang: row for row in _usual_fits(stored(fits, "language-fits")).collect()}
     owned = [
         (row, centroid)
         for row in profiles
@@ -83,8 +106,8 @@ def fit_languages(
         idf,
         np.array([centroid for _, centroid in owned], np.float32).reshape(-1, FEATURES).T.copy(),
         [row.lang for row, _ in owned],
-        np.array([row.spread for row, _ in owned]),
-        np.array([row.noise for row, _ in owned]),
+        np.array([usual[row.lang].spread for row, _ in owned]),
+        np.array([usual[row.lang].noise for row, _ in owned]),
     )
 
 
@@ -130,12 +153,7 @@ class Vectorizer:
 
     def counts(self, text: str) -> Vector:
         """The features that occur, and how often. Any run of other characters is one space."""
-        points = code_points(f" {text.lower()} ")
-        letters = self._is_letter.take(points)
-        kept = letters.copy()
-        kept[1:] |= letters[:-1]
-        kept[0] = True
-        symbols = (points * letters).compress(kept) + np.uint32(1)
+        symbols = self._symbols(text)
         hashes, grams = symbols * _MIXER, []
         for length in range(1, LONGEST_GRAM):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ symbols[length:]) * _MIXER
@@ -151,6 +169,25 @@ class Vectorizer:
         weights = (1 + np.log(counts.astype(np.float32))) * self._idf.take(features)
         return (features, weights / np.sqrt(weights @ weights)), int(counts.sum())
 
+    def landmarks(self, text: str) -> np.ndarray:
+        """Hashes of some long runs of letters and spaces. Near copies agree in most of them."""
+        symbols = self._symbols(text)
+        padding = np.zeros(max(_SHINGLE_SYMBOLS - len(symbols), 0), np.uint32)
+        hashes, length = np.concatenate([symbols, padding]) * _MIXER, 1
+        while length < _SHINGLE_SYMBOLS:
+            hashes = (hashes[:-length] ^ (hashes[:-length] >> 15) ^ hashes[length:]) * _MIXER
+            length *= 2
+        hashes.sort()
+        return hashes.take(hashes.searchsorted(_LANDMARK_HASHES), mode="wrap")
+
+    def _symbols(self, text: str) -> np.ndarray:
+        points = code_points(f" {text.lower()} ")
+        letters = self._is_letter.take(points)
+        kept = letters.copy()
+        kept[1:] |= letters[:-1]
+        kept[0] = True
+        return (points * letters).compress(kept) + np.uint32(1)
+
 
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     vectorizer = per_worker(docs.sparkSession, Vectorizer)
@@ -173,6 +210,32 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + totals[FEATURES]) / (1 + totals[:FEATURES]))).astype(np.float32)
 
 
+def _representatives(texts: DataFrame) -> DataFrame:
+    """The ``lang`` and ``text_hash`` of the texts that have the greatest hash in all their bands.
+
+    Near copies almost surely share a band, and texts with only a line in common seldom do.
+    """
+    vectorizer = per_worker(texts.sparkSession, Vectorizer)
+
+    def step(batch: pa.Array) -> pa.Array:
+        landmarks = np.array([vectorizer().landmarks(text) for text in batch.to_pylist()], "u8")
+        bands = np.arange(_BANDS, dtype=np.uint64)
+        for part in landmarks.reshape(-1, *_LANDMARK_HASHES.shape).swapaxes(0, 1):
+            bands = mix(bands + part)
+        return to_lists(bands.ravel().view("i8"), _BANDS * np.arange(len(batch) + 1))
+
+    return (
+        texts.withColumn("bands", arrow_column(step, ArrayType(LONG), F.col("text")))
+        .select("lang", "text_hash", F.explode("bands").alias("band"))
+        .groupBy("lang", "band")
+        .agg(F.max("text_hash").alias("text_hash"))
+        .groupBy("lang", "text_hash")
+        .count()
+        .where(F.col("count") == _BANDS)
+        .drop("count")
+    )
+
+
 def _cluster(vectors: tuple[Vector, ...], count: int) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means: the centroids, and each vector's cosine to the rest of its cluster."""
     count = max(1, min(count, len(vectors) // _MIN_CLUSTER_SIZE))
@@ -193,11 +256,60 @@ def _cluster(vectors: tuple[Vector, ...], count: int) -> tuple[np.ndarray, np.nd
     return (sums / norms[:, None]).astype(np.float32), (own - 1) / rest
 
 
-def _usual_fit(cosines: np.ndarray, sizes: np.ndarray) -> tuple[float, float]:
-    """Fit ``cosine ** -2 = spread + noise / size`` through medians, which junk cannot move."""
-    order = np.argsort(-sizes, kind="stable")
-    x, y = 1 / np.maximum(sizes[order], 1), np.maximum(cosines[order], 1e-3) ** -2
-    third = max(1, len(x) // 3)
-    rise, run = (np.median(values[-third:]) - np.median(values[:third]) for values in (y, x))
-    noise = max(rise / run, 0.0) if run else 0.0
-    return max(float(np.median(y - noise * x)), 1.0), float(noise)
+def _own_fits(texts: DataFrame, idf: np.ndarray, profiles: list[Row]) -> DataFrame:
+    """Each text's ``size`` in n-grams, and its ``cosine`` to its language's nearest centroid.
+
+    A text that is part of a centroid has its cosine to the rest of its cluster instead.
+    """
+
+    def equip(idf: np.ndarray, profiles: list[Row]) -> tuple[Vectorizer, dict, dict]:
+        centroids = {
+            row.lang: np.frombuffer(row.centroids, np.float32).reshape(-1, FEATURES).T.copy()
+            for row in profiles
+        }
+        members = {row.lang: dict(zip(row.members, row.cosines)) for row in profiles}
+        return Vectorizer(idf), centroids, members
+
+    tools = per_worker(texts.sparkSession, equip, idf, profiles)
+
+    def fit(lang: str, text_hash: int, text: str) -> tuple[str, int, int, float]:
+        vectorizer, centroids, members = tools()
+        (features, weights), size = vectorizer.unit_vector(text)
+        nearest = float((weights @ centroids[lang].take(features, axis=0)).max())
+        return lang, text_hash, size, members[lang].get(text_hash, nearest)
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [fit(**row) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(_FIT))))
+
+    return texts.mapInArrow(step, _FIT)
+
+
+def _usual_fits(fits: DataFrame) -> DataFrame:
+    """Fit ``cosine ** -2 = spread + noise / size`` through medians, which junk cannot move.
+
+    Per language, the slope runs from the longest third of the texts to the shortest.
+    """
+
+    def median_distance(cosine: Column) -> Column:
+        # An exact median keeps a count per distinct value; rounding bounds their number.
+        return F.median(F.round(cosine, _COSINE_DECIMALS)) ** -2
+
+    def per_language(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return rows.groupBy("lang").agg(value.alias(name))
+
+    size, cosine = F.col("size"), F.greatest("cosine", F.lit(1e-3))
+    x = 1 / F.greatest(size, F.lit(1))
+    thirds = per_language(fits, "thirds", F.percentile(size, [1 / 3, 2 / 3]))
+    short, long = size <= F.col("thirds")[0], size >= F.col("thirds")[1]
+    rise = median_distance(F.when(short, cosine)) - median_distance(F.when(long, cosine))
+    run = F.median(F.when(short, x)) - F.median(F.when(long, x))
+    slope = F.greatest(F.try_divide(rise, run), F.lit(0.0))
+    noise = per_language(fits.join(F.broadcast(thirds), "lang"), "noise", slope)
+    without_noise = F.greatest(cosine**-2 - F.col("noise") * x, F.lit(1.0)) ** -0.5
+    return (
+        fits.join(F.broadcast(noise), "lang")
+        .groupBy("lang", "noise")
+        .agg(median_distance(without_noise).alias("spread"))
+    )
