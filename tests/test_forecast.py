@@ -1,30 +1,21 @@
-"""Training rows against pandas, and the model by its accuracy on rows that it never saw.
+"""Training rows against pandas, and the model by its accuracy on rows that it never saw."""
 
-MLlib runs several Spark jobs per tree, so the models that these tests save are short.
-"""
-
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import assert_same, per_symbol, to_pandas
 from tickframe.cli import main
 from tickframe.forecast import datasets, scoring, validation
-from tickframe.forecast.model import (
-    Boosting,
-    NoTrainingRows,
-    feature_importance,
-    fit_forecaster,
-    load_model,
-    trees_until_stop,
-)
+from tickframe.forecast.boosting import fit_forecaster
+from tickframe.forecast.model import Boosting, NoTrainingRows, feature_importance, load_model
 from tickframe.jobs.feature_tables import indicator_table
+from tickframe.jobs.training import search_and_train
 from tickframe.plans import forecasts
 from tickframe.schemas import BAR_KEY
 from tickframe.session import materialize
@@ -59,8 +50,8 @@ def folder(spark, data_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def model(folder):
-    return load_model(f"{folder}/model")
+def model(spark, folder):
+    return load_model(spark, f"{folder}/model")
 
 
 @pytest.fixture(scope="module")
@@ -147,27 +138,13 @@ def test_a_fit_on_the_training_rows_alone_predicts_what_the_reloaded_model_does(
     assert_same(scoring.predict(rows, fitted), scoring.predict(rows, model), BAR_KEY)
 
 
-def test_boosting_stops_when_the_held_out_rows_gain_nothing(spark, rows, monkeypatch):
-    fits, fit = [], GBTRegressor.fit
-
-    def recorded(regressor, fitting):
-        fits.append((fitting.count(), regressor.getSubsamplingRate()))
-        return fit(regressor, fitting)
-
-    monkeypatch.setattr(GBTRegressor, "fit", recorded)
+def test_boosting_stops_when_the_held_out_rows_gain_nothing(spark, rows):
     constant = rows.withColumns(dict.fromkeys([*FEATURES, "target"], F.lit(2.0)))
     fitted = fit_forecaster(constant, Boosting(tree_count=14))
-    assert fitted.stages[-1].getNumTrees == 11
-    # There is one fit, and it samples from single rows even though they are all alike.
-    assert fits == [(rows.where("row_no % 10 != 0").count(), 0.85)]
+    assert len(fitted.trees) == 11
     assert to_pandas(feature_importance(spark, fitted)).importance.tolist() == [0] * 5
 
 
-def test_patience_counts_trees_since_the_best_error():
-    assert trees_until_stop([5, 4, 4, 6, 3, 3, 3, 3, 1], patience=3) == 8
-    assert trees_until_stop([5, 4, 3], patience=3) == 3
-
-
 def test_no_training_rows(rows):
     with pytest.raises(NoTrainingRows):
         fit_forecaster(rows.limit(0))
@@ -212,7 +189,6 @@ def test_tuning_marks_the_first_of_the_best_trials(rows):
     assert trials.mean_rmse[1] == pytest.approx(alone.mean_rmse[0])
 
 
-@pytest.mark.slow
 def test_ten_trials_at_full_settings(result):
     trials = result(forecasts.tune_forecaster)
     assert trials.trial_no.tolist() == list(range(1, 11))
@@ -220,6 +196,22 @@ def test_ten_trials_at_full_settings(result):
     assert (trials.mean_rmse < trials.baseline_rmse / 3).all()
 
 
+def test_a_search_saves_the_model_of_its_best_trial(spark, rows, folder, model, tmp_path):
+    locations, trials = (f"{folder}/indicators", f"{tmp_path}/model"), [Boosting(1), SHORT]
+    with pytest.raises(NoTrainingRows):
+        search_and_train(spark, *locations, trials, cutoff=datetime(2100, 1, 1))
+    assert not (tmp_path / "model").exists()
+
+    found = to_pandas(search_and_train(spark, *locations, trials))
+    assert np.array_equal(load_model(spark, locations[1]).trees, model.trees)
+    searched = pd.read_parquet(tmp_path / "model/trials").set_index("trial_no")
+    expected = to_pandas(scoring.predict(rows, model)).assign(**searched.loc[2].drop("is_best"))
+    squares = (expected.target - expected.predicted_close) ** 2
+    expected["split_rmse"] = np.sqrt(squares.groupby(expected.split).transform("mean"))
+    assert searched.is_best.to_dict() == {1: False, 2: True} and len(found.columns) == 12
+    assert_same(found, expected[found.columns], BAR_KEY)
+
+
 def test_trials_are_distinct_repeatable_and_in_range():
     trials = validation.draw_trials()
     assert trials == validation.draw_trials() and len(set(trials)) == 10

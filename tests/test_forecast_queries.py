@@ -1,4 +1,4 @@
-"""The registered model queries at their full settings; tests/ grows only short ensembles."""
+"""The ready-made queries that train and use the model, at their full settings."""
 
 import numpy as np
 import pandas as pd

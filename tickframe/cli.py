@@ -14,7 +14,7 @@ from tickframe.forecast.datasets import TRAINING_CUTOFF, training_set
 from tickframe.forecast.model import Boosting, load_model
 from tickframe.jobs import bar_import, batch_path, feature_tables, loader, reports
 from tickframe.jobs.json_export import convert_json_dumps
-from tickframe.jobs.training import train_forecaster
+from tickframe.jobs.training import search_and_train, train_forecaster
 from tickframe.jobs.warehouse import TickTable, Warehouse
 from tickframe.operators import daily_indicators, feed, resample
 from tickframe.operators.bars import ANALYSIS_RANGE, TimeRange
@@ -153,15 +153,21 @@ def tune(spark: SparkSession, options: Namespace) -> None:
     save_table(validation.tune(rows, validation.draw_trials(options.trials)), options.output)
 
 
+def search(spark: SparkSession, options: Namespace) -> None:
+    """Search the forecaster's settings, then train, evaluate and save it with the best."""
+    trials = validation.draw_trials(options.trials)
+    search_and_train(spark, options.indicators, options.model, trials, options.cutoff)
+
+
 def score(spark: SparkSession, options: Namespace) -> None:
     """Validate forecast requests and score the good ones."""
     requests = read_parquet(spark, options.requests, schemas.FORECAST_REQUESTS)
-    save_table(scoring.score_requests(requests, load_model(options.model)), options.output)
+    save_table(scoring.score_requests(requests, load_model(spark, options.model)), options.output)
 
 
 def forecast(spark: SparkSession, options: Namespace) -> None:
     """Forecast from each symbol's latest indicator row."""
-    latest = scoring.forecast_latest(_indicators(spark, options), load_model(options.model))
+    latest = scoring.forecast_latest(_indicators(spark, options), load_model(spark, options.model))
     save_table(latest, options.output)
 
 
@@ -193,7 +199,7 @@ def monitor_bars(spark: SparkSession, options: Namespace) -> None:
         monitor.ProgressTable(spark, f"{options.output}/progress"),
     ]
     if options.model:
-        model = load_model(options.model)
+        model = load_model(spark, options.model)
         sinks.append(monitor.ForecastLog(spark, f"{options.output}/forecasts", model))
         sinks.append(monitor.ForecastTimeline(spark, f"{options.output}/timeline", model))
         sinks.append(monitor.ForecastErrors(spark, f"{options.output}/errors", model))
@@ -286,7 +292,8 @@ def _parser() -> ArgumentParser:
     reporting.add_argument("--events", type=date.fromisoformat, nargs="*", default=[])
 
     training, tuning = add(train, "indicators", "model"), add(tune, "indicators", "output")
-    for command in (training, tuning):
+    searching = add(search, "indicators", "model")
+    for command in (training, tuning, searching):
         command.add_argument("--cutoff", type=datetime.fromisoformat, default=TRAINING_CUTOFF)
     training.add_argument("--validate", action="store_true", help="also run ten time folds")
     tables = ("ticks", "bars", "ledger", "indicators")
@@ -296,7 +303,8 @@ def _parser() -> ArgumentParser:
         command.add_argument("--learning-rate", type=float, default=Boosting.learning_rate)
         command.add_argument("--depth", type=int, default=Boosting.max_depth)
         command.add_argument("--subsample", type=float, default=Boosting.subsample)
-    tuning.add_argument("--trials", type=int, default=10)
+    for command in (tuning, searching):
+        command.add_argument("--trials", type=int, default=10)
     add(score, "requests", "model", "output")
     add(forecast, "indicators", "model", "output")
 

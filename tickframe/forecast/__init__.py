@@ -1 +1 @@
-"""The gradient-boosted forecast of the next bar's close, built on MLlib."""
+"""The gradient-boosted forecast of the next bar's close."""

@@ -1,25 +1,22 @@
-"""Fitting, saving and loading the forecaster: an MLlib pipeline of scaler and boosted trees."""
+"""The forecaster: its settings, its scaler and trees, and how it is saved."""
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickframe.forecast.datasets import FEATURES
-from tickframe.schemas import BAR_KEY, DOUBLE, INT, STRING, struct_of
-from tickframe.session import java_array, local_frame, materialize
+from tickframe.forecast.trees import SLOT, distinct_cells, find_leaves, leaf_values
+from tickframe.schemas import DOUBLE, INT, STRING, struct_of
+from tickframe.session import local_frame
+from tickframe.sources.folders import Folder
 
 IMPORTANCE = struct_of(feature=STRING, feature_no=INT, importance=DOUBLE, importance_rank=INT)
-FEATURE_BINS = 256
-# Every tenth row of a symbol is held out, so that the latest price levels stay in training.
-HELD_OUT_EVERY = 10
+# Trees are stored complete, so their size and that of their histograms doubles with each level.
+MAX_DEPTH = 10
 
-_ROWS_PER_TASK = 20_000
+_TREES_AT_ONCE = 32
+_RECORD = "forecaster"
 
 
 class NoTrainingRows(ValueError):
@@ -28,7 +25,11 @@ class NoTrainingRows(ValueError):
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees. Boosting stops after ``patience`` trees without gain."""
+    """Settings of the boosted trees. Boosting stops after ``patience`` trees without gain.
+
+    A tree is begun once the one before it has ``head_start`` levels. From ``max_depth`` up, trees
+    grow strictly one after the other, which takes ``max_depth`` times as many passes.
+    """
 
     tree_count: int = 178
     learning_rate: float = 0.045
@@ -36,93 +37,82 @@ class Boosting:
     subsample: float = 0.85
     seed: int = 42
     patience: int = 10
+    head_start: int = 1
 
+    def __post_init__(self) -> None:
+        if min(self.tree_count, self.patience, self.head_start) < 1:
+            raise ValueError("tree_count, patience and head_start must be at least 1")
+        if not (0 < self.learning_rate <= 1 and 0 < self.subsample <= 1):
+            raise ValueError("learning_rate and subsample must be above 0 and at most 1")
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be from 1 to {MAX_DEPTH}")
 
-class Learner:
-    """Rows of a ``training_set``, scaled and stored once for any number of fits.
 
-    Training, validation and tuning all fit through this class. ``rows`` are read several times, so
-    pass them materialised.
+@dataclass(frozen=True)
+class Scaler:
+    """Standardises the features and sorts them into bins.
+
+    The target is counted in whole steps of ``target_unit`` from its mean.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
-        is_held_out = F.col("row_no") % HELD_OUT_EVERY == 0
-        row_count, held_out_count = rows.agg(F.count("*"), F.count_if(is_held_out)).first()
-        if not row_count:
-            raise NoTrainingRows("There are no training rows after the cutoff")
-        # A fixed layout makes the sums and the seeded samples repeatable.
-        tasks = math.ceil(row_count / _ROWS_PER_TASK)
-        ordered = rows.repartition(tasks, *BAR_KEY).sortWithinPartitions(BAR_KEY)
-        arranged = materialize(ordered.select(*FEATURES, "target", "row_no"))
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="prices")
-        scaler = StandardScaler(inputCol="prices", outputCol="features", withMean=True)
-        self._scaler = Pipeline(stages=[assembler, scaler]).fit(arranged)
-        scaled = self._scaler.transform(arranged)
-        self._fitting = materialize(scaled.where(~is_held_out).select("features", "target"))
-        self._held_out = scaled.where(is_held_out) if held_out_count else None
-
-    def fit(self, settings: Boosting) -> PipelineModel:
-        """Grow the trees, each on its own sample of the rows, and keep those before the stop."""
-        trees = _regressor(settings).fit(self._fitting)
-        if self._held_out is not None:
-            errors = list(trees.evaluateEachIteration(self._held_out, "squared"))
-            useful = trees_until_stop(errors, settings.patience)
-            trees = _first_trees(self._fitting.sparkSession, trees, useful)
-        return PipelineModel([*self._scaler.stages, trees])
-
-
-def fit_forecaster(rows: DataFrame, settings: Boosting = Boosting()) -> PipelineModel:
-    """Fit one model to all of ``rows``, which come from ``training_set``."""
-    return Learner(rows).fit(settings)
-
-
-def trees_until_stop(errors: Sequence[float], patience: int) -> int:
-    """How many trees grow before ``patience`` in a row have failed to lower the best error."""
-    best = 0
-    for index, error in enumerate(errors):
-        if error < errors[best]:
-            best = index
-        elif index - best >= patience:
-            return index + 1
-    return len(errors)
-
-
-def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each feature's share of the error reduction over all splits, ranked from the largest."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
-    ranking = sorted(range(len(FEATURES)), key=lambda index: -shares[index])
-    rows = [(FEATURES[i], i + 1, shares[i], rank) for rank, i in enumerate(ranking, start=1)]
-    return local_frame(spark, rows, IMPORTANCE)
+    means: list[float]
+    deviations: list[float]
+    bin_edges: list[list[float]]
+    target_mean: float
+    target_unit: float
 
+    def bins(self, features: np.ndarray) -> np.ndarray:
+        """The bin of each value; ``features`` has one row per feature, in training order."""
+        columns = zip(features, self.means, self.deviations, self.bin_edges, strict=True)
+        found = [np.searchsorted(edges, (x - mean) / spread) for x, mean, spread, edges in columns]
+        return np.array(found, np.uint8)
 
-def save_model(model: PipelineModel, folder: str) -> None:
-    """Save scaler and trees under ``folder``, replacing older ones."""
-    model.write().overwrite().save(f"{folder}/pipeline")
+    def steps(self, targets: np.ndarray) -> np.ndarray:
+        """Prices as whole steps."""
+        return np.rint((targets - self.target_mean) / self.target_unit).astype(np.int64)
 
 
-def load_model(folder: str) -> PipelineModel:
-    """Load what ``save_model`` saved."""
-    return PipelineModel.load(f"{folder}/pipeline")
+@dataclass(frozen=True, eq=False)
+class Forecaster:
+    """A fitted model. ``gains`` holds the squared error that the splits on each feature saved."""
+
+    settings: Boosting
+    scaler: Scaler
+    trees: np.ndarray
+    gains: list[float]
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The forecast for each column of ``features``, in price units."""
+        cells, cell_numbers = distinct_cells(self.scaler.bins(features))
+        steps = np.zeros(cells.shape[1], np.int64)
+        for first in range(0, len(self.trees), _TREES_AT_ONCE):
+            trees = self.trees[first : first + _TREES_AT_ONCE]
+            depths = np.full(len(trees), self.settings.max_depth)
+            steps += leaf_values(trees, find_leaves(trees, depths, cells)).sum(axis=0)
+        return self.scaler.target_mean + self.scaler.target_unit * steps[cell_numbers]
+
+
+def feature_importance(spark: SparkSession, model: Forecaster) -> DataFrame:
+    """Each feature's share of the error reduction over all splits, ranked from the largest."""
+    shares = [gain / (sum(model.gains) or 1) for gain in model.gains]
+    ranking = sorted(range(len(FEATURES)), key=lambda index: -shares[index])
+    rows = [(FEATURES[i], i + 1, shares[i], rank) for rank, i in enumerate(ranking, start=1)]
+    return local_frame(spark, rows, IMPORTANCE)
 
 
-def _first_trees(spark: SparkSession, trees: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble cut to its first trees, through a constructor that only the JVM side offers."""
-    whole, regression = trees._java_obj, spark._jvm.org.apache.spark.ml.regression
-    kept = java_array(spark, regression.DecisionTreeRegressionModel, whole.trees(), count)
-    weights = java_array(spark, spark._jvm.double, whole.treeWeights(), count)
-    cut = regression.GBTRegressionModel(trees.uid, kept, weights, trees.numFeatures)
-    return GBTRegressionModel(cut)
+def save_model(spark: SparkSession, model: Forecaster, folder: str) -> None:
+    """Save scaler and trees under ``folder``. The older ones stay in use until that has worked."""
+    trees = {name: model.trees[name].tolist() for name in SLOT.names}
+    Folder(spark, folder).write_record(_RECORD, asdict(model) | {"trees": trees})
 
 
-def _regressor(settings: Boosting) -> GBTRegressor:
-    return GBTRegressor(
-        labelCol="target",
-        lossType="squared",
-        maxIter=settings.tree_count,
-        maxDepth=settings.max_depth,
-        # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
-        stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.subsample,
-        seed=settings.seed,
-        maxBins=FEATURE_BINS,
-    )
+def load_model(spark: SparkSession, folder: str) -> Forecaster:
+    """Load what ``save_model`` saved last."""
+    saved = Folder(spark, folder).read_record(_RECORD)
+    if saved is None:
+        raise FileNotFoundError(f"{folder} holds no saved model")
+    trees = np.zeros(np.shape(saved["trees"]["value"]), SLOT)
+    for name in SLOT.names:
+        trees[name] = saved["trees"][name]
+    settings, scaler = Boosting(**saved["settings"]), Scaler(**saved["scaler"])
+    return Forecaster(settings, scaler, trees, saved["gains"])

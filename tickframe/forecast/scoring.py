@@ -4,34 +4,34 @@ from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.forecast.datasets import FEATURES
+from tickframe.forecast.model import Forecaster
 from tickframe.functions.clock import clock_text, minute_start, shift_clock_text
 from tickframe.functions.numeric import finite
 from tickframe.operators.skew import last_per_key
-from tickframe.schemas import BAR_KEY
+from tickframe.schemas import BAR_KEY, DOUBLE
 
 # A forecast is stamped this long after its input, although the model looks one bar ahead.
 FORECAST_OFFSET = timedelta(hours=1)
 
 
-def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def predict(rows: DataFrame, model: Forecaster) -> DataFrame:
     """Add ``predicted_close``, which is null where a feature is missing or not finite."""
-    # MLlib fails on nulls, so incomplete rows are scored with placeholders and then blanked.
-    inputs = rows.select(
-        F.struct(*rows.columns).alias("row"),
-        _has_features().alias("has_features"),
-        *[F.coalesce(finite(F.col(name)), F.lit(0.0)).alias(name) for name in FEATURES],
-    )
-    prediction = F.when(F.col("has_features"), F.col("prediction"))
-    return model.transform(inputs).select("row.*", prediction.alias("predicted_close"))
+
+    def forecast(*features: pa.Array) -> pa.Array:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in features], float)
+        return pa.array(model.predict(values), mask=~np.isfinite(values).all(axis=0))
+
+    return rows.withColumn("predicted_close", F.arrow_udf(forecast, DOUBLE)(*FEATURES))
 
 
 def score_requests(
-    requests: DataFrame, model: PipelineModel, offset: timedelta = FORECAST_OFFSET
+    requests: DataFrame, model: Forecaster, offset: timedelta = FORECAST_OFFSET
 ) -> DataFrame:
     """Add ``is_valid`` and, for valid rows, ``forecast_time`` and ``predicted_close``.
 
@@ -49,7 +49,7 @@ def score_requests(
 
 
 def forecast_latest(
-    indicators: DataFrame, model: PipelineModel, offset: timedelta = FORECAST_OFFSET
+    indicators: DataFrame, model: Forecaster, offset: timedelta = FORECAST_OFFSET
 ) -> DataFrame:
     """One forecast per symbol, from its latest indicator row that has all features."""
     usable = indicators.select(*BAR_KEY, *FEATURES).where(_has_features())

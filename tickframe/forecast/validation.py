@@ -1,24 +1,29 @@
 """Validation on expanding time folds, and a search over the model's settings.
 
-Every fold and trial is fitted by the learner that trains the saved model. The fits run side by
-side, since each of them alone is a long series of short jobs.
+All folds and trials are fitted together, by the learner that trains the saved model, and are then
+scored together in one more pass.
 """
 
 import random
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
+from collections.abc import Iterator, Sequence
 from operator import attrgetter
 from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
-from tickframe.forecast.datasets import fold_role, is_training
-from tickframe.forecast.model import Boosting, Learner
+from tickframe.forecast.boosting import fit_forecasters
+from tickframe.forecast.datasets import FEATURES, is_training, time_series_folds
+from tickframe.forecast.model import Boosting, Forecaster
 from tickframe.schemas import BOOLEAN, DOUBLE, INT, LONG, struct_of
-from tickframe.session import local_frame, map_concurrently, materialize
+from tickframe.session import local_frame, materialize
 
+SEARCHED = ("tree_count", "learning_rate", "max_depth", "subsample")
 FOLD_ERRORS = struct_of(
     fold_no=INT,
     train_rows=LONG,
@@ -39,13 +44,12 @@ TRIAL_ERRORS = struct_of(
 )
 
 
-@dataclass(frozen=True)
-class _Fold:
-    learner: Learner
-    validation: DataFrame
+class _FoldErrors(NamedTuple):
+    fold_no: int
     train_rows: int
     validation_rows: int
     baseline_rmse: float
+    trial_rmse: list[float]
 
 
 def cross_validate(
@@ -55,12 +59,9 @@ def cross_validate(
 
     ``baseline_rmse`` is the error of always predicting the fold's mean training target.
     """
-    folds = _prepare_folds(rows, fold_count)
-    (errors,) = _validation_rmse(rows.sparkSession, [settings], folds)
-    report = [
-        (fold_no, fold.train_rows, fold.validation_rows, rmse, fmean(errors), fold.baseline_rmse)
-        for fold_no, (fold, rmse) in enumerate(zip(folds, errors))
-    ]
+    folds = _validate(rows, [settings], fold_count)
+    errors = [fold.trial_rmse[0] for fold in folds]
+    report = [(*fold[:3], *fold.trial_rmse, fmean(errors), fold.baseline_rmse) for fold in folds]
     return local_frame(rows.sparkSession, report, FOLD_ERRORS)
 
 
@@ -84,46 +85,55 @@ def draw_trials(count: int = 10, seed: int = 42) -> list[Boosting]:
 
 def tune(rows: DataFrame, trials: Sequence[Boosting], fold_count: int = 5) -> DataFrame:
     """Each trial's mean validation error on a ``training_set``, with the least one marked."""
-    spark, folds = rows.sparkSession, _prepare_folds(rows, fold_count)
+    spark, folds = rows.sparkSession, _validate(rows, trials, fold_count)
     if not folds:
         return local_frame(spark, [], TRIAL_ERRORS)
-    means = [fmean(errors) for errors in _validation_rmse(spark, trials, folds)]
+    means = [fmean(errors) for errors in zip(*[fold.trial_rmse for fold in folds])]
     best, baseline = means.index(min(means)), fmean(fold.baseline_rmse for fold in folds)
-    searched = attrgetter("tree_count", "learning_rate", "max_depth", "subsample")
     report = [
-        (index + 1, *searched(trial), means[index], baseline, index == best)
+        (index + 1, *attrgetter(*SEARCHED)(trial), means[index], baseline, index == best)
         for index, trial in enumerate(trials)
     ]
     return local_frame(spark, report, TRIAL_ERRORS)
 
 
-def _prepare_folds(rows: DataFrame, fold_count: int) -> list[_Fold]:
-    """Scale each fold once, from its own training rows, for any number of fits."""
-    rows = materialize(rows.where(is_training() & (F.col("train_rows") > fold_count)))
-
-    def prepare(fold_no: int) -> _Fold:
-        role = fold_role(fold_no, fold_count)
-        training, validation = rows.where(role == "train"), rows.where(role == "validation")
-        train_rows, train_mean = training.agg(F.count("*"), F.avg("target")).first()
-        baseline = validation.agg(F.count("*"), _rmse(F.lit(train_mean))).first()
-        return _Fold(Learner(training), validation, train_rows, *baseline)
-
-    return [] if rows.isEmpty() else map_concurrently(rows.sparkSession, prepare, range(fold_count))
+def _validate(rows: DataFrame, trials: Sequence[Boosting], fold_count: int) -> list[_FoldErrors]:
+    folds = time_series_folds(materialize(rows.where(is_training())), fold_count)
+    is_fitted = F.col("fold_role") == "train"
+    models = fit_forecasters(folds.where(is_fitted), trials)
+    errors = _validation_rmse(folds.where(~is_fitted), models)
+    sizes = folds.groupBy("fold_no").agg(F.count_if(is_fitted), F.count_if(~is_fitted))
+    return [
+        _FoldErrors(fold_no, *counts, errors[fold_no][0], errors[fold_no][1:])
+        for fold_no, *counts in sorted(sizes.collect())
+    ]
 
 
 def _validation_rmse(
-    spark: SparkSession, trials: Sequence[Boosting], folds: Sequence[_Fold]
-) -> list[list[float]]:
-    """For each trial, the error of its model on each fold."""
-
-    def validate(fit: tuple[Boosting, _Fold]) -> float:
-        settings, fold = fit
-        predicted = fold.learner.fit(settings).transform(fold.validation)
-        return predicted.agg(_rmse(F.col("prediction"))).first()[0]
-
-    errors = iter(map_concurrently(spark, validate, product(trials, folds)))
-    return [[next(errors) for _ in folds] for _ in trials]
-
-
-def _rmse(prediction: Column) -> Column:
-    return F.sqrt(F.avg((F.col("target") - prediction) ** 2))
+    rows: DataFrame, models: dict[int, list[Forecaster]]
+) -> dict[int, list[float]]:
+    """For each fold, the error of its mean training target and then that of each of its models."""
+    schema = struct_of(fold_no=INT, row_count=LONG, sums=ArrayType(DOUBLE))
+    arrow_schema = to_arrow_schema(schema)
+
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fold_no in batch["fold_no"].unique().to_numpy():
+                of_fold = batch.filter(batch["fold_no"].to_numpy() == fold_no)
+                _, targets, *features = map(np.array, of_fold)
+                fitted = models[fold_no]
+                guesses = [fitted[0].scaler.target_mean, *(one.predict(features) for one in fitted)]
+                sums = [((targets - guess) ** 2).sum() for guess in guesses]
+                yield pa.record_batch([[fold_no], [len(targets)], [sums]], schema=arrow_schema)
+
+    errors = (
+        rows.select("fold_no", "target", *FEATURES)
+        .mapInArrow(squared_errors, schema)
+        .select("fold_no", "row_count", F.posexplode("sums").alias("guess_no", "squares"))
+        .groupBy("fold_no", "guess_no")
+        .agg(F.sqrt(F.sum("squares") / F.sum("row_count")))
+    )
+    by_fold: dict[int, list[float]] = {fold_no: [] for fold_no in models}
+    for fold_no, _, rmse in sorted(errors.collect()):
+        by_fold[fold_no].append(rmse)
+    return by_fold

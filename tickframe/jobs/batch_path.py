@@ -56,7 +56,7 @@ def files_to_forecast(
         rmse("close_price", ~is_training()).alias("last_close_rmse"),
     )
     return (
-        forecast_latest(indicators, load_model(model_folder))
+        forecast_latest(indicators, load_model(store.spark, model_folder))
         .join(indicators.groupBy("symbol").agg(F.count("*").alias("bar_count")), "symbol")
         .join(errors, "symbol", "left")
         .fillna(0, ["train_rows", "test_rows"])

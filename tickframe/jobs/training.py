@@ -1,31 +1,39 @@
-"""Training the forecaster from the stored indicator table."""
+"""Training the forecaster from the stored indicator table, with given or searched settings."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.forecast.boosting import fit_forecaster
 from tickframe.forecast.datasets import TRAINING_CUTOFF, is_training, training_set
 from tickframe.forecast.evaluation import regression_metrics
 from tickframe.forecast.model import (
     Boosting,
+    NoTrainingRows,
     feature_importance,
-    fit_forecaster,
     load_model,
     save_model,
 )
 from tickframe.forecast.scoring import predict
-from tickframe.forecast.validation import cross_validate
+from tickframe.forecast.validation import SEARCHED, TRIAL_ERRORS, cross_validate, tune
 from tickframe.jobs.feature_tables import indicator_table
 from tickframe.schemas import DOUBLE, LONG, STRING, struct_of
-from tickframe.session import materialize
+from tickframe.session import map_concurrently, materialize
 from tickframe.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
 
+_OF_BEST_TRIAL = (*SEARCHED, "mean_rmse", "baseline_rmse")
+
 PREDICTIONS = struct_of(
     symbol=STRING, timestamp_min=LONG, split=STRING, target=DOUBLE, predicted_close=DOUBLE
 )
+SEARCH_RESULT = struct_of(
+    PREDICTIONS, split_rmse=DOUBLE, **{name: TRIAL_ERRORS[name].dataType for name in _OF_BEST_TRIAL}
+)
 
 
 def train_forecaster(
@@ -42,19 +50,63 @@ def train_forecaster(
     of repeating the last close in ``last_close_metrics`` and, with ``validate``, those of ten time
     folds in ``validation``. Raises ``NoTrainingRows``.
     """
-    rows = materialize(training_set(indicator_table(spark, indicator_path).read(), cutoff))
-    save_model(fit_forecaster(rows.where(is_training()), settings), model_folder)
+    rows = _labelled_rows(spark, indicator_path, cutoff)
+    predictions, _ = _train(rows, settings, model_folder)
+    if validate:
+        _report(model_folder, "validation", cross_validate(rows, settings))
+    return predictions
+
+
+def search_and_train(
+    spark: SparkSession,
+    indicator_path: str,
+    model_folder: str,
+    trials: Sequence[Boosting],
+    cutoff: datetime = TRAINING_CUTOFF,
+    fold_count: int = 5,
+) -> DataFrame:
+    """Score ``trials`` on time folds of the training rows, then ``train_forecaster`` with the best.
+
+    ``model_folder`` also gets the table ``trials``. Each prediction comes with the error of its
+    split and with the winning trial. If no symbol has rows for every fold, this raises
+    ``NoTrainingRows`` and saves nothing.
+    """
+    rows = _labelled_rows(spark, indicator_path, cutoff)
+    searched = tune(rows, trials, fold_count)
+    best = searched.where("is_best").first()
+    if best is None:
+        raise NoTrainingRows(f"A search needs a symbol with {fold_count + 1} training rows")
+    predictions, metrics = _train(rows, trials[best.trial_no - 1], model_folder)
+    _report(model_folder, "trials", searched)
+    both_splits = metrics.select("split", F.col("rmse").alias("split_rmse"))
+    return (
+        predictions.join(F.broadcast(both_splits), "split")
+        .withColumns({name: F.lit(best[name]) for name in _OF_BEST_TRIAL})
+        .select(SEARCH_RESULT.names)
+    )
+
+
+def _labelled_rows(spark: SparkSession, indicator_path: str, cutoff: datetime) -> DataFrame:
+    return materialize(training_set(indicator_table(spark, indicator_path).read(), cutoff))
 
-    model = load_model(model_folder)
+
+def _train(rows: DataFrame, settings: Boosting, model_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Fit, save and report on a model; return its predictions and their metrics."""
+    spark = rows.sparkSession
+    save_model(spark, fit_forecaster(rows.where(is_training()), settings), model_folder)
+    model = load_model(spark, model_folder)
     predictions = predict(rows, model).select(*PREDICTIONS.names, "close_price")
     reports = {
         "metrics": regression_metrics(predictions, ["split"]),
         "last_close_metrics": regression_metrics(predictions, ["split"], "close_price"),
         "importance": feature_importance(spark, model),
     }
-    if validate:
-        reports["validation"] = cross_validate(rows, settings)
-    for name, report in reports.items():
-        for row in save_table(report.repartition(1), f"{model_folder}/{name}").collect():
-            logger.info("%s: %s", name, row.asDict())
-    return predictions
+    stored = map_concurrently(spark, lambda each: _report(model_folder, *each), reports.items())
+    return predictions, stored[0]
+
+
+def _report(model_folder: str, name: str, few_rows: DataFrame) -> DataFrame:
+    stored = save_table(few_rows.repartition(1), f"{model_folder}/{name}")
+    for row in stored.collect():
+        logger.info("%s: %s", name, row.asDict())
+    return stored

@@ -9,7 +9,7 @@ from tickframe.functions.numeric import ratio
 from tickframe.operators.skew import join_lookup
 
 # A column that deviates less than this is constant and is only centred.
-_SMALLEST_DEVIATION = 1e-9
+SMALLEST_DEVIATION = 1e-9
 
 
 def fit_scaler(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,6 +26,6 @@ def apply_scaler(rows: DataFrame, scaler: DataFrame) -> DataFrame:
     for name in rows.columns:
         if f"{name}_mean" in scaler.columns:
             deviation = F.col(f"{name}_deviation")
-            divisor = F.when(deviation < _SMALLEST_DEVIATION, 1.0).otherwise(deviation)
+            divisor = F.when(deviation < SMALLEST_DEVIATION, 1.0).otherwise(deviation)
             scores[name] = ratio(F.col(name) - F.col(f"{name}_mean"), divisor)
     return join_lookup(rows, scaler, ["symbol"], "left").withColumns(scores).select(rows.columns)

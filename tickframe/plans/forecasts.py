@@ -1,12 +1,11 @@
 """Queries that prepare, train, validate and apply the forecaster."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.forecast import datasets, evaluation, model, scoring, validation
 from tickframe.forecast.datasets import FEATURES
-from tickframe.forecast.model import NoTrainingRows
+from tickframe.forecast.model import Forecaster, NoTrainingRows
 from tickframe.jobs import training
 from tickframe.jobs.feature_tables import build_indicator_table
 from tickframe.operators.minute_indicators import (
@@ -73,6 +72,15 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
         return empty_frame(spark, training.PREDICTIONS)
 
 
+def search_to_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search ten settings, save a model with the best, and give its prediction for every row."""
+    folders = _stored_indicators(spark, data_dir), scratch_folder(spark, "searched_model")
+    try:
+        return training.search_and_train(spark, *folders, validation.draw_trials())
+    except NoTrainingRows:
+        return empty_frame(spark, training.SEARCH_RESULT)
+
+
 def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's RMSE, MAE, MAPE and R-squared on the training and the test rows."""
     try:
@@ -129,22 +137,27 @@ def feed_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().select("symbol", "batch_id", closed_at, *FEATURES, *_FORECAST)
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+def saved_model(spark: SparkSession, data_dir: str) -> Forecaster:
     """Load the model that this application saved for these bars, training it first if need be."""
     folder = _model_folder(spark, data_dir)
     if not folder.has(_TRAINED):
         _train(spark, data_dir)
-    return model.load_model(folder.path)
+    return model.load_model(spark, folder.path)
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    indicator_path, folder = scratch_folder(spark, "indicators"), _model_folder(spark, data_dir)
-    build_indicator_table(read_table(spark, data_dir, "stored_bars"), indicator_path)
-    predictions = training.train_forecaster(spark, indicator_path, folder.path)
+    folder = _model_folder(spark, data_dir)
+    predictions = training.train_forecaster(spark, _stored_indicators(spark, data_dir), folder.path)
     folder.touch(_TRAINED)
     return predictions
 
 
+def _stored_indicators(spark: SparkSession, data_dir: str) -> str:
+    path = scratch_folder(spark, "indicators")
+    build_indicator_table(read_table(spark, data_dir, "stored_bars"), path)
+    return path
+
+
 def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_bars").select(*BAR_KEY, *_PRICES)
 

@@ -47,7 +47,7 @@ def own_session(app_name: str) -> Iterator[SparkSession]:
 
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder inside the shared checkpoint folder."""
-    return f"{_checkpoint_root(spark)}/tickframe-{spark.sparkContext.applicationId}"
+    return f"{checkpoint_root(spark)}/tickframe-{spark.sparkContext.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -57,7 +57,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which survives the loss of executors."""
-    _checkpoint_root(rows.sparkSession)
+    checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -106,7 +106,7 @@ def java_array(spark: SparkSession, kind: JavaClass, items: JavaArray, count: in
     return copy
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
     """The configured shared folder; only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

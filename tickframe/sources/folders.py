@@ -1,10 +1,12 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import partial
+from operator import itemgetter
 
 from py4j.java_collections import JavaArray
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +83,16 @@ class Folder:
             line, line_end, _ = bytes(stream.readAllBytes()).decode().partition("\n")
         return line if line_end else None
 
+    def write_record(self, name: str, content: dict) -> None:
+        """Replace a JSON record. Two files take turns, so a torn write leaves the last version."""
+        version = self._newest_record(name)["version"] + 1
+        line = json.dumps({"version": version, "content": content})
+        self.write_note(f"{name}-{version % 2}.json", line)
+
+    def read_record(self, name: str) -> dict | None:
+        """The content of the last ``write_record`` that ran to its end, if any."""
+        return self._newest_record(name)["content"]
+
     @contextmanager
     def working_folder(self, parent: str, label: str) -> Iterator[str]:
         """Create a folder of a new name inside ``parent``, and remove it if the block succeeds."""
@@ -131,6 +143,11 @@ class Folder:
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
+    def _newest_record(self, name: str) -> dict:
+        lines = filter(None, (self.read_note(f"{name}-{turn}.json") for turn in (0, 1)))
+        unwritten = {"version": -1, "content": None}
+        return max(map(json.loads, lines), key=itemgetter("version"), default=unwritten)
+
     def _glob(self, pattern: str) -> JavaArray | list:
         found = self._system.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}"))
         return [] if found is None else found

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickframe.forecast.model import Forecaster
 from tickframe.forecast.scoring import FORECAST_OFFSET, score_requests, timeline_points
 from tickframe.operators import live_windows
 from tickframe.operators.live_windows import WINDOW_ROWS
@@ -48,7 +48,7 @@ class WindowBatch:
         """The features of the windows that this batch finished."""
         return live_windows.window_features(self.windows)
 
-    def forecasts(self, model: PipelineModel) -> DataFrame:
+    def forecasts(self, model: Forecaster) -> DataFrame:
         """Forecasts for the finished windows that have all features and a readable time."""
         return score_requests(self.features(), model).where("is_valid")
 
@@ -86,7 +86,7 @@ class FeatureLog(BatchLog):
 class ForecastLog(BatchLog):
     """The forecast for every finished window that can be scored."""
 
-    def __init__(self, spark: SparkSession, path: str, model: PipelineModel) -> None:
+    def __init__(self, spark: SparkSession, path: str, model: Forecaster) -> None:
         super().__init__(spark, path, _FORECASTS)
         self.model = model
 
@@ -119,7 +119,7 @@ class ForecastTimeline(StateTable):
     """The dashboard's data: each symbol's latest observed opens and forecasts."""
 
     def __init__(
-        self, spark: SparkSession, path: str, model: PipelineModel, points: int = TIMELINE_POINTS
+        self, spark: SparkSession, path: str, model: Forecaster, points: int = TIMELINE_POINTS
     ) -> None:
         super().__init__(spark, path, _FORECASTS)
         self.model = model
@@ -142,7 +142,7 @@ class ForecastErrors:
     ``settled``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, model: PipelineModel) -> None:
+    def __init__(self, spark: SparkSession, path: str, model: Forecaster) -> None:
         self.settled = BatchLog(spark, f"{path}/settled", _SETTLED)
         self.waiting = StateTable(spark, f"{path}/waiting", _WAITING)
         self.model = model
