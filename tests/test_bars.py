@@ -5,7 +5,7 @@ import pytest
 
 from tests.odd_rows import NEW_YEAR_MILLIS, NEW_YEAR_MINUTE
 from tests.support import assert_same, frame, per_symbol, physical_plan, setting
-from tickframe.jobs.warehouse import bar_table, upsert_bars
+from tickframe.jobs.warehouse import BarTable
 from tickframe.operators.bars import minute_bars
 from tickframe.plans import analysis, daily, ticks
 from tickframe.schemas import BAR_KEY, TICKS
@@ -45,30 +45,53 @@ def test_worked_example(spark, options, bars):
     ("period", "partition"), [("month", "year_month=202401"), ("day", "year_month_day=20240101")]
 )
 def test_late_ticks_correct_a_bar_and_a_replay_changes_nothing(spark, tmp_path, period, partition):
-    upsert_bars(bar_table(spark, str(tmp_path), period), frame(spark, TICKS, TICK_ROWS[1:3]), "mid")
-    table = bar_table(spark, str(tmp_path))
+    BarTable(spark, str(tmp_path), period).upsert(frame(spark, TICKS, TICK_ROWS[1:3]), "mid")
+    table, expected = BarTable(spark, str(tmp_path)), minute_bars(frame(spark, TICKS, TICK_ROWS))
     late = frame(spark, TICKS, [TICK_ROWS[0], *TICK_ROWS[3:]])
-    upsert_bars(table, late, "late")
-    upsert_bars(table, late, "late")
-    assert_same(table.read(), minute_bars(frame(spark, TICKS, TICK_ROWS)), BAR_KEY)
-    assert [folder.name for folder in tmp_path.glob("year_*")] == [partition]
+    for _ in range(2):
+        table.upsert(late, "late")
+        table.upsert(late, "late")
+        assert_same(table.read(), expected, BAR_KEY)
+        table.maintain()
+    assert [folder.name for folder in tmp_path.rglob("year_*")] == [partition]
 
 
-def test_a_late_tick_leaves_the_files_of_other_days_untouched(spark, tmp_path):
+def test_a_late_tick_writes_only_its_own_bar_and_a_fold_only_its_day(spark, tmp_path):
     def files():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("year_*/*.parquet")}
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
     def tick(no, day):
         return {**TICK_ROWS[0], "trade_id": no, "trade_time": NEW_YEAR_MILLIS + day * 86_400_000}
 
-    table = bar_table(spark, str(tmp_path))
-    upsert_bars(table, frame(spark, TICKS, [tick(day, day) for day in range(5)]), "history")
+    table = BarTable(spark, str(tmp_path), "day")
+    table.upsert(frame(spark, TICKS, [tick(day, day) for day in range(5)]), "history")
+    table.maintain()
     before = files()
-    assert upsert_bars(table, frame(spark, TICKS, [tick(9, 2)]), "late") == [20240103]
+    table.upsert(frame(spark, TICKS, [tick(9, 2)]), "late")
+    ((delta, _),) = before.items() ^ files().items()
+    assert pd.read_parquet(delta).trade_count.tolist() == [1]
+    assert [bar.trade_count for bar in table.read_periods([20240103]).collect()] == [2]
+    assert "Join" not in physical_plan(table.read_periods([20240102]))
+
+    table.maintain()
     changed = {path.parent.name for path, _ in before.items() ^ files().items()}
     assert changed == {"year_month_day=20240103"}
 
 
+def test_bars_are_the_same_whenever_their_deltas_are_folded(spark, tmp_path):
+    eager, lazy = (BarTable(spark, f"{tmp_path}/{name}") for name in ("eager", "lazy"))
+    later = {**TICK_ROWS[4], "trade_id": 7, "price": 90.0}
+    for table in (eager, lazy):
+        table.adopt(minute_bars(frame(spark, TICKS, TICK_ROWS[1:2])))
+        for no, load in enumerate([[TICK_ROWS[0], later], TICK_ROWS[2:], []]):
+            table.upsert(frame(spark, TICKS, load), "feed", no)
+            eager.fold()
+    assert sorted(eager.read().collect()) == sorted(lazy.read().collect())
+    # The adopted bar has no tick positions, so it keeps its open and close.
+    shown = lazy.read().orderBy(BAR_KEY).select("open_price", "close_price", "merge_action")
+    assert shown.collect() == [(102, 102, "updated"), (104, 90, "updated"), (0, 0, "inserted")]
+
+
 def test_daily_returns_from_ticks_equal_a_pandas_resampling(result, stated):
     def resample(bars):
         days = bars.set_index(pd.to_datetime(bars.timestamp_min, unit="m")).resample("D")

@@ -4,7 +4,8 @@ import os
 import random
 import re
 from collections import Counter
-from pathlib import Path
+from contextlib import contextmanager
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -12,17 +13,22 @@ from py4j.java_gateway import JavaMember
 
 from tests import plain
 from tests.odd_rows import NEW_YEAR_MILLIS
-from tests.support import assert_same, frame
+from tests.support import assert_same, frame, physical_plan
 from tickframe.cli import main
 from tickframe.jobs import loader
 from tickframe.jobs.warehouse import Warehouse
 from tickframe.operators.bars import minute_bars
 from tickframe.schemas import BAR_KEY, LOADED_TICKS
 from tickframe.sources.folders import Folder
-from tickframe.sources.tables import BatchLog, MinuteTable
+from tickframe.sources.listing import BatchLimit
 from tickframe.sources.tick_store import TickStore
+from tickframe.sources.versioned import Backlog, VersionedTable, open_table
+from tickframe.streaming.loading import watch_tick_files
+from tickframe.streaming.runner import StreamRun
 
 DAY_SECONDS = 86_400
+# Each further id lies seven seconds earlier, so this many ids make a day and more.
+DAY_IDS = 12_400
 
 
 class Stopped(Exception):
@@ -56,6 +62,34 @@ def deliver(store, tmp_path):
     return write
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The paths of each batch of files that is read."""
+    batches, read = [], TickStore.read_lines
+
+    def recorded(store, paths):
+        batches.append(paths)
+        return read(store, paths)
+
+    monkeypatch.setattr(TickStore, "read_lines", recorded)
+    return batches
+
+
+@contextmanager
+def stopped_at(monkeypatch, owner, method, table):
+    """Expect the block to be cut short when it calls that method for that table."""
+    original = getattr(owner, method)
+
+    def stop(self, *arguments):
+        if self.path.endswith(table):
+            raise Stopped
+        return original(self, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, method, stop)
+        yield
+
+
 def statuses(verdicts):
     return {row.file_path: row.status for row in verdicts.collect()}
 
@@ -105,26 +139,18 @@ def test_verdicts_equal_those_of_loading_file_by_file(spark, store, warehouse, d
 @pytest.mark.parametrize(
     ("owner", "method", "table"),
     [
-        (BatchLog, "append", "id_ranges"),
-        (MinuteTable, "rewrite_periods", "minute_bars"),
-        (Folder, "touch", "minute_bars"),
-        (BatchLog, "append", "ledger"),
+        (VersionedTable, "append", "id_ranges"),
+        (VersionedTable, "append", "minute_bars"),
+        (Folder, "write_record", "minute_bars"),
+        (VersionedTable, "append", "ledger"),
     ],
-    ids=["after the ticks", "before the bars", "while copying the bars", "before the ledger"],
+    ids=["after the ticks", "before the bars", "before the bars are switched", "before the ledger"],
 )
 def test_a_stop_between_writes_counts_no_tick_twice(
     store, warehouse, deliver, monkeypatch, owner, method, table
 ):
-    original = getattr(owner, method)
-
-    def stop(self, *arguments):
-        if self.path.endswith(table):
-            raise Stopped
-        return original(self, *arguments)
-
     deliver("A-trades-1.csv", [1, 3, 20], 1)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(owner, method, stop)
+    with stopped_at(monkeypatch, owner, method, table):
         loader.ingest_new_files(store, warehouse)
 
     deliver("A-trades-2.csv", [2, 4], 2)
@@ -134,7 +160,61 @@ def test_a_stop_between_writes_counts_no_tick_twice(
     assert_holds(warehouse, [1, 2, 3, 4, 20], ["A-trades-1.csv", "A-trades-2.csv"])
 
 
-def test_backfill_stops_a_symbol_at_its_first_bad_file(spark, store, warehouse, deliver, tmp_path):
+def test_a_backlog_loads_in_bounded_batches_in_order_of_arrival(store, warehouse, deliver, opened):
+    files = {"A-trades-d.csv": [1, 2], "A-trades-a.csv": [2, 3], "A-trades-b.csv": range(3, 40)}
+    files |= {"A-trades-c.csv": [39], "A-trades-e.csv": []}
+    for no, (path, ids) in enumerate(files.items()):
+        deliver(path, ids, min(no, 1))
+    store.limit = BatchLimit(files=2, size_bytes=500)
+    assert statuses(loader.ingest_new_files(store, warehouse)) == plain.judge_files(files.items())
+    paths = list(files)
+    assert opened == [paths[:2], paths[2:3], paths[3:]] and warehouse.ticks.last_load() == 3
+    assert_holds(warehouse, range(1, 40), paths[::2])
+
+
+def test_stops_during_upkeep_lose_nothing_and_a_rerun_finishes_it(
+    spark, store, warehouse, deliver, monkeypatch, tmp_path
+):
+    files = {"A-trades-1.csv": [1, DAY_IDS], "A-trades-2.csv": [2, 2 * DAY_IDS]}
+    for path, ids in files.items():
+        deliver(path, ids, 0)
+        loader.ingest_new_files(store, warehouse)
+    for method, table in [("write_record", ""), ("write_record", "id_ranges"), ("remove_own", "")]:
+        with stopped_at(monkeypatch, Folder, method, table):
+            warehouse.maintain()
+        assert_holds(warehouse, sum(files.values(), []), files)
+
+    main(["maintain", *locations(store, warehouse)[1:], f"--holdings={tmp_path}/holdings"], spark)
+    folders = Counter(path.parent.name for path in (tmp_path / "warehouse").rglob("*.parquet"))
+    days = {f"year_month_day=202312{day}": 1 for day in (29, 30, 31)}
+    assert folders == {**days, "year_month=202312": 1, "part_no=0": 2}
+    holdings = pd.read_parquet(tmp_path / "holdings").fillna(-1)
+    assert sorted(holdings.query("day >= '2023-12-31'").values.tolist()) == [
+        ["bars", "A", "2023-12-31", 1, 2, 4],
+        ["ledger", "A", "none", 2, -1, -1],
+        ["ticks", "A", "2023-12-31", 2, 2, 4],
+    ]
+
+    deliver("A-trades-3.csv", [DAY_IDS], 1)
+    assert statuses(loader.ingest_new_files(store, warehouse)) == {"A-trades-3.csv": "repeated_id"}
+
+
+def test_reading_one_day_of_a_backfill_skips_the_others(spark, store, warehouse, deliver):
+    deliver("A-trades-2023-12.csv", [1, DAY_IDS, DAY_IDS + 1, 2 * DAY_IDS], 0)
+    loader.backfill(store, ["A-trades-2023-12.csv"], warehouse.ticks)
+    day = warehouse.ticks.read_days(date(2023, 12, 30))
+    assert {path.split("/")[-2] for path in day.inputFiles()} == {"year_month_day=20231230"}
+    assert sorted(tick.trade_id for tick in day.collect()) == [DAY_IDS, DAY_IDS + 1]
+
+    by_name = spark.table(warehouse.ticks.catalog_name).where("year_month_day = 20231230")
+    assert re.search(r"PartitionFilters: \[[^]]*= 20231230", physical_plan(by_name))
+    assert_same(by_name, day, "trade_id")
+
+
+@pytest.mark.parametrize("batch_files", [4, 100])
+def test_backfill_stops_a_symbol_at_its_first_bad_file(
+    spark, store, warehouse, deliver, tmp_path, batch_files
+):
     files = {
         "A-trades-2022-01.csv": ([1, 2], "loaded"),
         "B-trades-2022-01.csv": ([3, None], "malformed"),
@@ -146,8 +226,8 @@ def test_backfill_stops_a_symbol_at_its_first_bad_file(spark, store, warehouse,
     }
     for path, (ids, _) in files.items():
         deliver(path, ids, 0)
-    report = f"--verdicts={tmp_path}/verdicts"
-    main(["backfill", *locations(store, warehouse)[:2], report, *files], spark)
+    options = f"--verdicts={tmp_path}/verdicts", f"--batch-files={batch_files}"
+    main(["backfill", *locations(store, warehouse)[:2], *options, *files], spark)
 
     verdicts = pd.read_parquet(tmp_path / "verdicts").set_index("file_path").status.to_dict()
     assert verdicts == {path: status for path, (_, status) in files.items()}
@@ -175,19 +255,42 @@ def test_watcher_resumes_and_retries_rejected_files(spark, store, warehouse, del
         assert_holds(warehouse, [1, 2, 3, 4, 5, 6, 9], [*loaded, "A-trades-2.csv"])
 
 
+def test_an_idle_poll_opens_no_unchanged_rejected_file(
+    spark, store, warehouse, deliver, opened, tmp_path
+):
+    def poll(*recheck_after):
+        opened.clear()
+        run = StreamRun(f"{tmp_path}/progress")
+        watch_tick_files(store, warehouse, run, *recheck_after).awaitTermination()
+        return sum(opened, []), statuses(open_table(spark, f"{run.checkpoint}/carried/rejections"))
+
+    deliver("A-trades-1.csv", [None], 1)
+    deliver("A-trades-2.csv", [5, 5], 2)
+    rejected = {"A-trades-1.csv": "malformed", "A-trades-2.csv": "repeated_id"}
+    assert poll() == (list(rejected), rejected)
+    assert poll() == ([], rejected)
+
+    # Both are mended and keep their times, and the second keeps its size as well.
+    deliver("A-trades-1.csv", [1], 1)
+    deliver("A-trades-2.csv", [5, 6], 2)
+    assert poll() == (["A-trades-1.csv"], {"A-trades-2.csv": "repeated_id"})
+    assert poll(timedelta(0)) == (["A-trades-2.csv"], {})
+    assert_holds(warehouse, [1, 5, 6], rejected)
+
+
 def test_a_prefix_limits_the_listing_and_the_watcher(spark, store, warehouse, deliver, tmp_path):
     paths = ["in [1]/A-trades-1.csv", "in [1]/A/b/A-trades-2.csv", "in [1]/B-trades-1.csv"]
     for no, path in enumerate([*paths, "A-trades-3.csv"]):
         deliver(path, [no], no)
     listed = TickStore(spark, store.folder.path, prefix="in [1]/").listing()
-    assert sorted(path for (path,) in listed.collect()) == paths
+    assert sorted(file.file_path for file in listed.collect()) == paths
     once = [f"--checkpoint={tmp_path}/progress", "--once"]
     main(["watch", *locations(store, warehouse), "--prefix=in [1]/A", *once], spark)
     assert_holds(warehouse, [0, 1], paths[:2])
 
 
-def test_file_calls_of_a_load_do_not_grow_with_earlier_loads(
-    spark, store, warehouse, deliver, tmp_path, monkeypatch
+def test_files_and_file_calls_do_not_grow_with_earlier_loads(
+    store, warehouse, deliver, tmp_path, monkeypatch
 ):
     calls, call = [], JavaMember.__call__
 
@@ -195,23 +298,19 @@ def test_file_calls_of_a_load_do_not_grow_with_earlier_loads(
         calls.append(member.name)
         return call(member, *arguments)
 
-    def file_calls_of_load(no):
+    def cost_of_load(no):
         deliver(f"A-trades-{no}.csv", [no], no)
         calls.clear()
-        main(["ingest", *locations(store, warehouse)], spark)
-        return Counter(name for name in calls if re.search("Status|Path|exists|open|create$", name))
+        loader.ingest_new_files(store, warehouse)
+        made = Counter(name for name in calls if re.search("Status|Path|exists|open|create$", name))
+        return made, len(list((tmp_path / "warehouse").rglob("*.parquet")))
 
     monkeypatch.setattr(JavaMember, "__call__", counted)
-    _, early = file_calls_of_load(1), file_calls_of_load(2)
-    # Empty batches and files stand in for 198 further loads.
-    for log in (warehouse.ticks, warehouse.ticks._notes, warehouse.ledger):
-        for no in range(3, 201):
-            batch = Path(log.path.removeprefix("file:"), f"batch_no={no}")
-            batch.mkdir()
-            (batch / "_SUCCESS").touch()
-            deliver(f"B-trades-{no}.csv", [], no)
-        log.folder.write_note("_LATEST", "199 200")
-    assert file_calls_of_load(3) == early and warehouse.ledger.last_batch() == 201
+    warehouse.backlog = Backlog(deltas=0)
+    _, early = cost_of_load(1), cost_of_load(2)
+    for no in range(200):
+        deliver(f"{no}/B-trades-{no}.csv", [], no)
+    assert cost_of_load(3) == cost_of_load(4) == early
 
 
 def test_from_files_to_a_forecast_twice(spark, store, warehouse, deliver, tmp_path):
@@ -240,6 +339,12 @@ def test_the_key_check_reads_only_loads_whose_ids_overlap(spark, warehouse):
     assert_same(warehouse.ticks.read_overlapping(ticks("A", 9, 12)), ticks("A", 6, 9), "trade_id")
     assert not warehouse.ticks.read_overlapping(ticks("A", 10, 12)).inputFiles()
 
+    dated = [{"symbol": "A", "trade_id": no, "trade_time": no * 86_400_000} for no in (20, 21)]
+    warehouse.ticks.append_load(frame(spark, LOADED_TICKS, dated))
+    warehouse.ticks.maintain()
+    overlapping = warehouse.ticks.read_overlapping(ticks("A", 21, 30))
+    assert [tick.trade_id for tick in overlapping.collect()] == [21]
+
 
 def test_adopted_tables_are_taken_as_they_are(spark, store, warehouse, data_dir, stated):
     names = ("trades", "stored_bars", "processed_files")

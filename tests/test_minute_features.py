@@ -16,6 +16,7 @@ from tickframe.operators.scaling import apply_scaler
 from tickframe.plans import minutes
 from tickframe.schemas import BAR_KEY, MINUTE_BARS
 from tickframe.session import materialize
+from tickframe.sources.versioned import open_table
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,7 @@ def test_refresh_after_an_upsert_equals_a_rebuild(result, stated):
 
 def test_refresh_rewrites_only_what_changed(spark, tmp_path, long_series):
     def files(pattern):
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob(f"{pattern}/*.parquet")}
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob(f"{pattern}/*.parquet")}
 
     bystander = [bar("CALM", row["timestamp_min"], 3.0) for row in long_series[::100]]
     feature_tables.build_indicator_table(
@@ -132,7 +133,7 @@ def test_the_saved_scaler_reproduces_the_ml_ready_table(spark, tmp_path, long_se
     main(["ml-ready", *folders], spark)
     stored = spark.table(feature_tables.ML_READY_VIEW)
     assert stored.count() == 201
-    reloaded = spark.read.parquet(f"{tmp_path}/scaler")
+    reloaded = open_table(spark, f"{tmp_path}/scaler")
     assert_same(apply_scaler(rows.dropna(), reloaded), stored, BAR_KEY)
 
 

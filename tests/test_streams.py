@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import FEED_START
 from tests.support import assert_same, frame, to_pandas
-from tickframe.jobs.warehouse import bar_table
+from tickframe.jobs.warehouse import BarTable
 from tickframe.operators import feed
 from tickframe.plans import live
 from tickframe.schemas import BAR_KEY, FEED_MESSAGES, LIVE_BARS
@@ -133,7 +133,7 @@ def test_monitor(spark, data_dir, tmp_path, in_waves, stated):
 
 def test_ticks_in_any_order_give_the_same_bars(spark, data_dir, tmp_path, in_waves, stated):
     ticks, folder = pq.read_table(f"{data_dir}/trades.parquet"), tmp_path / "trades.parquet"
-    table = bar_table(spark, f"{tmp_path}/bars")
+    table = BarTable(spark, f"{tmp_path}/bars")
     folder.mkdir()
 
     def deliver(wave, rows):
@@ -148,7 +148,7 @@ def test_ticks_in_any_order_give_the_same_bars(spark, data_dir, tmp_path, in_wav
     assert not to_pandas(table.read()).load_id.str.contains("None").any()
 
 
-def test_a_bar_file_without_symbols_needs_one_and_other_headers_fail(spark, tmp_path):
+def test_a_bar_file_without_symbols_needs_one(spark, tmp_path):
     header = "timestamp,human_time,volume_sum,max_price,open_price"
     (tmp_path / "bars.csv").write_text(f"{header}\n1741300000.5,noon,2,4,3\n")
     bars = read_live_bars(spark, str(tmp_path), symbol="ABC")

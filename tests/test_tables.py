@@ -3,12 +3,25 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.schemas import LONG, struct_of
 from tickframe.session import scratch_folder
-from tickframe.sources.tables import BatchLog, StateTable, save_table
+from tickframe.sources import folders
+from tickframe.sources.tables import BatchLog, StateTable, export_table
+from tickframe.sources.versioned import Backlog, VersionedTable, open_table, save_table
 
 IDS = struct_of(id=LONG)
+MINUTES = struct_of(timestamp_min=LONG)
+
+
+def failing(rows):
+    """The same rows, from a job that deliberately fails after some of them."""
+    return rows.where(F.assert_true(F.col(rows.columns[0]) < 3, "Stopped").isNull())
+
+
+def numbers(rows):
+    return sorted(number for (number,) in rows.collect())
 
 
 def session_on(master, settings):
@@ -25,16 +38,81 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
         scratch_folder(session_on("yarn", {}), "bars")
 
 
-def test_a_table_replaces_its_older_version_but_no_other_files(spark, tmp_path):
-    save_table(spark.range(5), str(tmp_path))
-    assert save_table(spark.range(2), str(tmp_path)).count() == 2
+@pytest.mark.parametrize("save", [save_table, export_table])
+def test_a_table_replaces_its_older_version_but_no_other_files(spark, tmp_path, save):
+    save(spark.range(5), str(tmp_path))
+    assert save(spark.range(2), str(tmp_path)).count() == 2
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
-            save_table(spark.range(1), str(path))
+            save(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_failed_export_leaves_the_old_files(spark, tmp_path):
+    export_table(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="Stopped"):
+        export_table(failing(spark.range(9)), str(tmp_path))
+    assert numbers(spark.read.parquet(str(tmp_path))) == [0, 1]
+
+
+@pytest.mark.parametrize("period", [None, "month"])
+def test_a_failed_rebuild_leaves_the_old_rows_in_table_and_view(spark, tmp_path, period):
+    table = VersionedTable(spark, str(tmp_path), MINUTES, period)
+    table.replace(spark.range(2).toDF("timestamp_min"))
+    table.publish_view("rebuilt")
+    for expected in ([0, 1], [50_000, 50_001], [100_000, 100_001]):
+        with pytest.raises(Exception, match="Stopped"):
+            table.replace(failing(spark.range(9, numPartitions=1).toDF("timestamp_min")))
+        old = table.read()
+        assert numbers(old) == numbers(spark.table("rebuilt")) == expected
+        table.replace(old.withColumn("timestamp_min", F.col("timestamp_min") + 50_000))
+        assert numbers(old) == expected
+    assert len(list(tmp_path.glob("_data/copy_no=*"))) == 2
+
+
+def test_a_saved_table_is_opened_with_its_own_columns_even_if_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, str(tmp_path))
+    save_table(spark.range(3), str(tmp_path), "reshaped")
+    save_table(spark.range(0).toDF("other"), str(tmp_path))
+    for rows in (open_table(spark, str(tmp_path)), spark.table("reshaped")):
+        assert rows.columns == ["other"] and rows.isEmpty()
+
+
+def test_only_folders_of_this_run_are_removed_and_the_others_are_reused(
+    spark, tmp_path, monkeypatch
+):
+    table = VersionedTable(spark, str(tmp_path), IDS, order=["id"])
+    table.append(spark.range(1), "test", 0)
+    assert table.maintain() == [] and len(list(tmp_path.glob("_data/*/*"))) == 1
+    for no in range(1, 5):
+        table.append(spark.range(no, no + 1), "test", no)
+        before = set(tmp_path.glob("_data/*/*"))
+        monkeypatch.setattr(folders, "_MADE_HERE", {})
+        assert len(table.maintain()) == 2
+        assert before <= set(tmp_path.glob("_data/*/*"))
+    assert len(list(tmp_path.glob("_data/*/*"))) == 3 and numbers(table.read()) == [0, 1, 2, 3, 4]
+
+
+def test_after_200_loads_a_read_opens_a_bounded_number_of_files(spark, tmp_path):
+    table, backlog = VersionedTable(spark, str(tmp_path), IDS, order=["id"]), Backlog()
+    for no in range(200):
+        table.append(spark.range(no, no + 1, numPartitions=1), "test", no)
+        if table.exceeds(backlog):
+            table.fold()
+            table.reclaim()
+        assert len(list(tmp_path.rglob("*.parquet"))) <= backlog.deltas + 1
+    assert numbers(table.read()) == list(range(200))
+
+
+def test_rewriting_periods_cannot_lose_the_deltas_of_others(spark, tmp_path):
+    table, rows = VersionedTable(spark, str(tmp_path), MINUTES, "day"), spark.range(1)
+    table.append(rows.toDF("timestamp_min"), "test", 0)
+    with pytest.raises(ValueError, match="fold"):
+        table.rewrite_periods(rows.select(F.lit(1440).alias("timestamp_min")), [19700102])
+
+
 def test_a_half_written_batch_is_invisible_and_is_written_again(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), IDS)
     log.append(0, spark.range(2))

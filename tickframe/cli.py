@@ -15,18 +15,22 @@ from tickframe.forecast.model import Boosting, load_model
 from tickframe.jobs import bar_import, batch_path, feature_tables, loader, reports
 from tickframe.jobs.json_export import convert_json_dumps
 from tickframe.jobs.training import search_and_train, train_forecaster
-from tickframe.jobs.warehouse import TickTable, Warehouse
+from tickframe.jobs.warehouse import BarTable, TickTable, Warehouse
 from tickframe.operators import daily_indicators, feed, resample
 from tickframe.operators.bars import ANALYSIS_RANGE, TimeRange
 from tickframe.operators.live_windows import WINDOW_ROWS
 from tickframe.session import local_frame, own_session
 from tickframe.sources.collector_files import read_json_dumps, stream_live_bars, stream_messages
 from tickframe.sources.dataset import read_parquet
-from tickframe.sources.tables import BatchLog, Snapshot, save_table
+from tickframe.sources.listing import BatchLimit
+from tickframe.sources.tables import BatchLog, Snapshot, export_table
 from tickframe.sources.tick_store import TickStore
+from tickframe.sources.versioned import is_versioned
 from tickframe.streaming import collector, loading, monitor
 from tickframe.streaming.runner import StreamRun
 
+logger = logging.getLogger(__name__)
+
 Job = Callable[[SparkSession, Namespace], None]
 
 _LOCATIONS = {
@@ -71,7 +75,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the tick files that the ledger lacks and update the minute bars."""
     verdicts = loader.ingest_new_files(_store(spark, options), _warehouse(spark, options))
     if options.verdicts:
-        save_table(verdicts, options.verdicts)
+        export_table(verdicts, options.verdicts)
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:
@@ -85,7 +89,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     table = TickTable(spark, options.ticks)
     verdicts = loader.backfill(_store(spark, options), options.files, table)
     if options.verdicts:
-        save_table(verdicts, options.verdicts)
+        export_table(verdicts, options.verdicts)
 
 
 def backfill_bars(spark: SparkSession, options: Namespace) -> None:
@@ -93,14 +97,23 @@ def backfill_bars(spark: SparkSession, options: Namespace) -> None:
     store, warehouse = _store(spark, options), _warehouse(spark, options)
     verdicts = loader.backfill_bars(store, options.files, warehouse)
     if options.verdicts:
-        save_table(verdicts, options.verdicts)
+        export_table(verdicts, options.verdicts)
+
+
+def maintain(spark: SparkSession, options: Namespace) -> None:
+    """Compact the loader's tables, lay the ticks out by date and refresh the statistics."""
+    warehouse = _warehouse(spark, options)
+    for path in warehouse.maintain():
+        logger.info("Superseded, and free for the next change or for deletion: %s", path)
+    if options.holdings:
+        export_table(warehouse.holdings(), options.holdings)
 
 
 def files_to_forecast(spark: SparkSession, options: Namespace) -> None:
     """Load new tick files, update bars and indicators, retrain and forecast every symbol."""
     tables = _store(spark, options), _warehouse(spark, options), options.indicators
     outlook = batch_path.files_to_forecast(*tables, options.model, _boosting(options))
-    save_table(outlook, options.output)
+    export_table(outlook, options.output)
 
 
 def indicators(spark: SparkSession, options: Namespace) -> None:
@@ -120,7 +133,7 @@ def ml_ready(spark: SparkSession, options: Namespace) -> None:
 def daily_features(spark: SparkSession, options: Namespace) -> None:
     """Store daily bars with all daily indicators."""
     bars = TimeRange(options.start, options.end).select(_bars(spark, options))
-    save_table(daily_indicators.daily_features(resample.daily_bars(bars)), options.output)
+    export_table(daily_indicators.daily_features(resample.daily_bars(bars)), options.output)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
@@ -150,7 +163,7 @@ def train(spark: SparkSession, options: Namespace) -> None:
 def tune(spark: SparkSession, options: Namespace) -> None:
     """Score random settings of the forecaster on time folds."""
     rows = training_set(_indicators(spark, options), options.cutoff)
-    save_table(validation.tune(rows, validation.draw_trials(options.trials)), options.output)
+    export_table(validation.tune(rows, validation.draw_trials(options.trials)), options.output)
 
 
 def search(spark: SparkSession, options: Namespace) -> None:
@@ -162,13 +175,13 @@ def search(spark: SparkSession, options: Namespace) -> None:
 def score(spark: SparkSession, options: Namespace) -> None:
     """Validate forecast requests and score the good ones."""
     requests = read_parquet(spark, options.requests, schemas.FORECAST_REQUESTS)
-    save_table(scoring.score_requests(requests, load_model(spark, options.model)), options.output)
+    export_table(scoring.score_requests(requests, load_model(spark, options.model)), options.output)
 
 
 def forecast(spark: SparkSession, options: Namespace) -> None:
     """Forecast from each symbol's latest indicator row."""
     latest = scoring.forecast_latest(_indicators(spark, options), load_model(spark, options.model))
-    save_table(latest, options.output)
+    export_table(latest, options.output)
 
 
 def collect(spark: SparkSession, options: Namespace) -> None:
@@ -217,11 +230,12 @@ def import_bars(spark: SparkSession, options: Namespace) -> None:
     table = bar_import.imported_bars(spark, options.output)
     refused = bar_import.import_bar_files(options.live_bars, table, options.symbol)
     if options.refused:
-        save_table(refused, options.refused)
+        export_table(refused, options.refused)
 
 
 def _store(spark: SparkSession, options: Namespace) -> TickStore:
-    return TickStore(spark, options.store, options.prefix)
+    limit = BatchLimit(options.batch_files, options.batch_bytes)
+    return TickStore(spark, options.store, options.prefix, limit=limit)
 
 
 def _boosting(options: Namespace) -> Boosting:
@@ -233,10 +247,14 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _bars(spark: SparkSession, options: Namespace) -> DataFrame:
+    if is_versioned(spark, options.bars):
+        return BarTable(spark, options.bars).read().select(schemas.MINUTE_BARS.names)
     return read_parquet(spark, options.bars, schemas.MINUTE_BARS)
 
 
 def _indicators(spark: SparkSession, options: Namespace) -> DataFrame:
+    if is_versioned(spark, options.indicators):
+        return feature_tables.indicator_table(spark, options.indicators).read()
     return read_parquet(spark, options.indicators, schemas.INDICATOR_TABLE)
 
 
@@ -256,12 +274,15 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if "store" in locations:
             command.add_argument("--prefix", default="", help="see only the paths that begin so")
+            for name, most in (("files", BatchLimit.files), ("bytes", BatchLimit.size_bytes)):
+                hint = f"the most {name} that make one load"
+                command.add_argument(f"--batch-{name}", type=int, default=most, help=hint)
         if "ledger" in locations or job is indicators:
             command.add_argument(
                 "--partition-by",
                 choices=["month", "day"],
-                default="month" if job is indicators else "day",
-                help="partitions of a new table; a change rewrites those that it touches",
+                default="month",
+                help="the folders of a new table of bars or indicators",
             )
         if "checkpoint" in locations:
             command.add_argument("--interval", default="60 seconds", help="time between batches")
@@ -278,6 +299,8 @@ def _parser() -> ArgumentParser:
         command.add_argument("files", nargs="+", help="paths inside the store, in loading order")
     for command in (ingesting, tick_backfill, bar_backfill):
         command.add_argument("--verdicts", help="table for the status of every file")
+    upkeep = add(maintain, "ticks", "bars", "ledger")
+    upkeep.add_argument("--holdings", help="table for what each table holds per symbol and day")
 
     building = add(indicators, "bars", "indicators")
     building.add_argument("--rebuild", action="store_true", help="recompute all rows")

@@ -34,6 +34,11 @@ def epoch_units_per_minute(epoch: Column) -> Column:
     return units.otherwise(NANOS_PER_MINUTE)
 
 
+def epoch_minute(epoch: Column) -> Column:
+    """The number of the minute that an epoch of any precision falls in."""
+    return floor_div(epoch, epoch_units_per_minute(epoch))
+
+
 def minutes_since_epoch(moment: datetime) -> float:
     """The minute number of a moment, with its fraction. A moment without a zone means UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

@@ -1,21 +1,14 @@
 """Importing one-instrument bar files, each by the names in its own header."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import from_float_seconds
-from tickframe.functions.numeric import finite
-from tickframe.operators.skew import join_lookup
 from tickframe.schemas import DOUBLE, INT, STRING, TIMESTAMP, struct_of
 from tickframe.session import materialize
-from tickframe.sources.collector_files import read_csv_records
-from tickframe.sources.folders import Folder
+from tickframe.sources.collector_files import read_bar_files
 from tickframe.sources.tables import BatchLog
 
-logger = logging.getLogger(__name__)
-
 IMPORTED_BARS = struct_of(
     file_path=STRING,
     record_no=INT,
@@ -28,7 +21,6 @@ IMPORTED_BARS = struct_of(
     open_price=DOUBLE,
 )
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # The epochs at which the years 1 and 10000 begin.
 _FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
 
@@ -45,20 +37,11 @@ def import_bar_files(folder: str, table: BatchLog, symbol: str | None = None) ->
     any order and beside others; a file without ``open_price`` is of another kind. A record is known
     by its file and number, so another import adds only what files have gained since.
     """
-    records = read_csv_records(table.spark, folder)
-    headers = records.where("record_no = 0").select("file_path", F.col("cells").alias("header"))
-    accepted = headers.where(F.array_contains("header", "open_price"))
-    bars = _as_bars(join_lookup(records.where("record_no > 0"), accepted, ["file_path"]), symbol)
+    records, refused = read_bar_files(table.spark, folder)
+    bars = _as_bars(records, symbol)
     new = materialize(bars.join(table.read(), ["file_path", "record_no"], "left_anti"))
     if not new.isEmpty():
         table.append(table.last_batch() + 1, new)
-
-    listed = Folder(table.spark, folder).file_paths().where(F.col("file_path").endswith(".csv"))
-    others = listed.join(accepted, "file_path", "left_anti").join(headers, "file_path", "left")
-    reason = F.when(F.col("header").isNull(), "no header").otherwise("no column open_price")
-    refused = materialize(others.select("file_path", reason.alias("reason")))
-    for row in refused.groupBy("reason").agg(F.count("*"), F.min("file_path")).collect():
-        logger.warning("%s: %d file(s), such as %s", *row)
     return refused
 
 
@@ -68,21 +51,13 @@ def folder_name(file_path: Column) -> Column:
 
 
 def _as_bars(records: DataFrame, symbol: str | None) -> DataFrame:
-    def cell(name: str) -> Column:
-        place = F.array_position("header", name).cast("int") - 1
-        return F.nullif(F.get("cells", place), F.lit(""))
-
-    def number(name: str) -> Column:
-        return finite(F.when(cell(name).rlike(_DECIMAL), cell(name).try_cast("double")))
-
-    seconds = F.col("epoch_seconds")
+    seconds = F.col("timestamp")
     in_calendar = (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
-    return records.select(
-        "file_path",
-        "record_no",
-        F.coalesce(F.lit(symbol), folder_name(F.col("file_path"))).alias("symbol"),
-        number("timestamp").alias("epoch_seconds"),
-        cell("human_time").alias("human_time"),
-        number("volume_sum").alias("total_volume"),
-        *[number(name).alias(name) for name in ("max_price", "open_price")],
-    ).withColumn("bar_time", from_float_seconds(F.when(in_calendar, seconds)))
+    return records.withColumns(
+        {
+            "symbol": F.coalesce(F.lit(symbol), folder_name(F.col("file_path"))),
+            "epoch_seconds": seconds,
+            "bar_time": from_float_seconds(F.when(in_calendar, seconds)),
+            "total_volume": F.col("volume_sum"),
+        }
+    ).select(IMPORTED_BARS.names)

@@ -8,7 +8,7 @@ from tickframe.operators.skew import spread_by
 from tickframe.session import materialize
 from tickframe.sources.folders import Folder
 from tickframe.sources.named_files import object_key, write_files
-from tickframe.sources.tables import save_table
+from tickframe.sources.tables import export_table
 
 
 def convert_json_dumps(files: DataFrame, output_folder: str) -> DataFrame:
@@ -18,7 +18,7 @@ def convert_json_dumps(files: DataFrame, output_folder: str) -> DataFrame:
     table ``skipped`` lists the other dumps with the reason.
     """
     dumps = materialize(parse_dumps(spread_by(files, "file_path")))
-    save_table(
+    export_table(
         dumps.where(F.col("status") != CONVERTED).select("file_path", "status"),
         f"{output_folder}/skipped",
     )

@@ -1,74 +1,99 @@
-"""Loading tick files: one pass over the store, or a backfill of listed files."""
+"""Loading tick files: one pass over the store, or a backfill of listed files.
+
+Files are judged and loaded in batches of the store's ``limit``. Each batch is one load, so a stop
+costs at most one batch of work, and the verdicts do not depend on where the batches are cut.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.jobs.warehouse import TickTable, Warehouse
 from tickframe.operators.admission import LOADED, judge_files, stop_at_first_rejection
-from tickframe.operators.skew import join_lookup
 from tickframe.operators.tick_files import new_files, parse_lines, tick_files
-from tickframe.schemas import LONG, STRING, struct_of
+from tickframe.schemas import FILE_LISTING, LONG, STRING, TIMESTAMP, struct_of
 from tickframe.session import cached, empty_frame, local_frame, materialize
+from tickframe.sources.listing import in_batches
 from tickframe.sources.tick_store import TickStore
+from tickframe.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 VERDICTS = struct_of(
     file_path=STRING, symbol=STRING, status=STRING, tick_count=LONG, minute_count=LONG
 )
+REJECTIONS = struct_of(FILE_LISTING, status=STRING, judged_at=TIMESTAMP)
+RECHECK_AFTER = timedelta(hours=6)
 
 
-def ingest_new_files(
-    store: TickStore, warehouse: Warehouse, arrived: DataFrame | None = None
-) -> DataFrame:
+def ingest_new_files(store: TickStore, warehouse: Warehouse) -> DataFrame:
     """Load the store's tick files that the ledger lacks, oldest first, and return their verdicts.
 
-    A rejected file stays out of the ledger, so every pass tries it again. ``arrived`` may hold the
-    lines of files that a stream has delivered; those files are not opened a second time.
+    A rejected file stays out of the ledger, so every pass tries it again.
     """
-    warehouse.finish_interrupted()
-    files = materialize(new_files(store.listing(), warehouse.ledger.read()))
-    if files.isEmpty():
-        return empty_frame(store.spark, VERDICTS)
-    with cached(parse_lines(_lines_of(store, files.select("file_path"), arrived))) as lines:
-        judged = judge_files(lines, warehouse.ticks.read_overlapping(lines), turn="modified_at")
-        verdicts = materialize(_with_empty_files(judged, files))
-        if _log_statuses(verdicts).get(LOADED):
-            loaded = _loaded_files(verdicts)
-            warehouse.load(join_lookup(lines, loaded, ["file_path"]), loaded)
-    return verdicts.select(VERDICTS.names)
+    return _load_files(store, _pending_files(store, warehouse), warehouse)
+
+
+def ingest_changed_files(
+    store: TickStore,
+    warehouse: Warehouse,
+    rejections: VersionedTable,
+    recheck_after: timedelta = RECHECK_AFTER,
+) -> DataFrame:
+    """The same pass for frequent use: it opens no rejected file whose size and time are unchanged.
+
+    ``rejections``, a table of ``REJECTIONS``, lists the files that are still rejected and why. As
+    ticks are never taken out, only new content can change a verdict. A file that was replaced
+    without changing size or time is noticed once its verdict is older than ``recheck_after``.
+    Returns the verdicts of the files that were opened.
+    """
+    files, earlier = _pending_files(store, warehouse), rejections.read()
+    is_recent = F.col("judged_at") > F.current_timestamp() - F.lit(recheck_after)
+    standing = materialize(earlier.where(is_recent).join(files, FILE_LISTING.names, "left_semi"))
+    changed = materialize(files.join(standing, "file_path", "left_anti"))
+    verdicts = _load_files(store, changed, warehouse)
+    rejected = verdicts.where(F.col("status") != LOADED)
+    if standing.count() < earlier.count() or not rejected.isEmpty():
+        stamped = rejected.join(changed, "file_path").withColumn("judged_at", F.current_timestamp())
+        rejections.replace(stamped.select(REJECTIONS.names).unionByName(standing))
+        rejections.reclaim()
+    return verdicts
 
 
 def backfill(store: TickStore, file_paths: Sequence[str], table: TickTable) -> DataFrame:
-    """Append the listed files to a tick table in the given order and return their verdicts.
+    """Add the listed files to a tick table, in order and laid out by date; return their verdicts.
 
     Each symbol stops at its first bad file, whose status says why; its later files are
     'not_reached'. Bars and ledger are left to the next pass of a loader over the same table.
     """
-    file_paths = list(dict.fromkeys(file_paths))
-    listed = list(enumerate(file_paths))
-    files = tick_files(local_frame(store.spark, listed, struct_of(turn=LONG, file_path=STRING)))
-    if files.count() < len(listed):
+    spark, file_paths = store.spark, list(dict.fromkeys(file_paths))
+    if _in_turn(spark, file_paths).count() < len(file_paths):
         raise ValueError("Every file of a backfill must be named SYMBOL-trades-*.csv")
+    sizes = [store.folder.extent(path)[1] for path in file_paths]
+    stopped: set[str] = set()
 
-    lines = join_lookup(store.read_lines(file_paths), files.drop("symbol"), ["file_path"])
-    with cached(parse_lines(lines)) as parsed:
-        judged = materialize(judge_files(parsed, table.read_overlapping(parsed), turn="turn"))
-        verdicts = materialize(stop_at_first_rejection(_with_empty_files(judged, files), "turn"))
-        if _log_statuses(verdicts).get(LOADED):
-            table.append_load(join_lookup(parsed, _loaded_files(verdicts), ["file_path"]))
-            table.refresh_statistics()
-    return verdicts.select(VERDICTS.names)
+    def load(paths: list[str]) -> list[Row]:
+        with _judged(store, paths, table) as (lines, judged):
+            verdicts = _logged(stop_at_first_rejection(materialize(judged), "turn", stopped))
+            if (loaded := _loaded_files(spark, verdicts)) is not None:
+                table.append_load(lines.join(F.broadcast(loaded), "file_path"))
+                table.maintain()
+        stopped.update(verdict.symbol for verdict in verdicts if verdict.status != LOADED)
+        return verdicts
+
+    return _gathered(spark, map(load, store.limit.cut(zip(file_paths, sizes))))
 
 
 def backfill_bars(store: TickStore, file_paths: Sequence[str], warehouse: Warehouse) -> DataFrame:
     """A ``backfill`` whose ticks are then folded into the bars, and its files put in the ledger."""
     verdicts = backfill(store, file_paths, warehouse.ticks)
-    warehouse.finish_interrupted()
+    warehouse.maintain()
     return verdicts
 
 
@@ -87,29 +112,57 @@ def retry_report(first: DataFrame, second: DataFrame, ledger: DataFrame) -> Data
     )
 
 
-def _lines_of(store: TickStore, files: DataFrame, arrived: DataFrame | None) -> DataFrame:
-    unread = files if arrived is None else files.subtract(arrived.select("file_path").distinct())
-    # These are the names of this pass's files only, which Spark needs in order to plan the scan.
-    lines = store.read_lines([file_path for (file_path,) in unread.collect()])
-    if arrived is None:
-        return lines
-    return lines.unionByName(join_lookup(arrived, files, ["file_path"]))
+def _pending_files(store: TickStore, warehouse: Warehouse) -> DataFrame:
+    warehouse.finish_interrupted()
+    return materialize(new_files(store.listing(), warehouse.ledger.read()))
+
+
+def _load_files(store: TickStore, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def load(paths: list[str]) -> list[Row]:
+        with _judged(store, paths, warehouse.ticks) as (lines, judged):
+            verdicts = _logged(judged)
+            if (loaded := _loaded_files(store.spark, verdicts)) is not None:
+                warehouse.load(lines.join(F.broadcast(loaded), "file_path"), loaded)
+        return verdicts
+
+    return _gathered(store.spark, map(load, in_batches(files, ["arrival"], store.limit)))
 
 
-def _with_empty_files(judged: DataFrame, files: DataFrame) -> DataFrame:
-    """A file without lines has no verdict yet; it loads and adds nothing."""
-    verdicts = files.join(judged.select(VERDICTS.names).drop("symbol"), "file_path", "left")
-    return verdicts.fillna({"status": LOADED, "tick_count": 0, "minute_count": 0})
+@contextmanager
+def _judged(
+    store: TickStore, paths: list[str], table: TickTable
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The parsed lines of one batch, cached, and its files' verdicts if they load in this order."""
+    files = _in_turn(store.spark, paths)
+    lines = store.read_lines(paths).join(F.broadcast(files.drop("symbol")), "file_path")
+    with cached(parse_lines(lines)) as parsed:
+        judged = judge_files(parsed, table.read_overlapping(parsed), turn="turn")
+        verdicts = files.join(judged.drop("symbol", "turn"), "file_path", "left")
+        # A file without lines has no verdict yet; it loads and adds nothing.
+        yield parsed, verdicts.fillna({"status": LOADED, "tick_count": 0, "minute_count": 0})
 
 
-def _loaded_files(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(F.col("status") == LOADED).select("file_path")
+def _in_turn(spark: SparkSession, paths: list[str]) -> DataFrame:
+    numbered = local_frame(spark, list(enumerate(paths)), struct_of(turn=LONG, file_path=STRING))
+    return tick_files(numbered)
 
 
-def _log_statuses(verdicts: DataFrame) -> dict[str, int]:
-    """Log and return the number of files with each status."""
-    totals = verdicts.groupBy("status").agg(F.count("*"), F.min("file_path")).collect()
-    for status, count, example in totals:
+def _logged(judged: DataFrame) -> list[Row]:
+    """Fetch the verdicts of one batch, and log how many files have each status."""
+    verdicts = sorted(judged.select(VERDICTS.names).collect())
+    for status, count in Counter(verdict.status for verdict in verdicts).items():
+        example = next(verdict.file_path for verdict in verdicts if verdict.status == status)
         level = logging.INFO if status == LOADED else logging.WARNING
         logger.log(level, "%s: %d file(s), such as %s", status, count, example)
-    return {status: count for status, count, _ in totals}
+    return verdicts
+
+
+def _loaded_files(spark: SparkSession, verdicts: list[Row]) -> DataFrame | None:
+    paths = [(verdict.file_path,) for verdict in verdicts if verdict.status == LOADED]
+    return local_frame(spark, paths, struct_of(file_path=STRING)) if paths else None
+
+
+def _gathered(spark: SparkSession, batches: Iterable[list[Row]]) -> DataFrame:
+    """The verdicts of all batches, each handed back to Spark before the next is made."""
+    parts = [materialize(local_frame(spark, batch, VERDICTS).coalesce(1)) for batch in batches]
+    return reduce(DataFrame.union, parts, empty_frame(spark, VERDICTS))

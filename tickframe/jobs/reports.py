@@ -16,7 +16,7 @@ from tickframe.operators.bars import ANALYSIS_RANGE, TimeRange
 from tickframe.operators.daily_indicators import regime_spans, trend_regimes
 from tickframe.operators.resample import daily_bars, monthly_bars, weekly_bars
 from tickframe.session import cached, map_concurrently
-from tickframe.sources.tables import save_table
+from tickframe.sources.tables import export_table
 
 _CLUSTERS = 3
 
@@ -132,7 +132,7 @@ def _write_report(summary: DataFrame, tables: Mapping[str, DataFrame], folder: s
     named = {"summary": summary, **tables}
 
     def write(name: str) -> DataFrame:
-        return save_table(named[name], f"{folder}/{name}")
+        return export_table(named[name], f"{folder}/{name}")
 
     return map_concurrently(summary.sparkSession, write, named)[0]
 

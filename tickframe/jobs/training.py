@@ -22,7 +22,7 @@ from tickframe.forecast.validation import SEARCHED, TRIAL_ERRORS, cross_validate
 from tickframe.jobs.feature_tables import indicator_table
 from tickframe.schemas import DOUBLE, LONG, STRING, struct_of
 from tickframe.session import map_concurrently, materialize
-from tickframe.sources.tables import save_table
+from tickframe.sources.tables import export_table
 
 logger = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ def _train(rows: DataFrame, settings: Boosting, model_folder: str) -> tuple[Data
 
 
 def _report(model_folder: str, name: str, few_rows: DataFrame) -> DataFrame:
-    stored = save_table(few_rows.repartition(1), f"{model_folder}/{name}")
+    stored = export_table(few_rows.repartition(1), f"{model_folder}/{name}")
     for row in stored.collect():
         logger.info("%s: %s", name, row.asDict())
     return stored

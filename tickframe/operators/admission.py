@@ -1,6 +1,6 @@
 """Deciding which tick files may be loaded. (symbol, trade_id) is the tick table's primary key."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,10 +21,10 @@ NOT_REACHED = "not_reached"
 _COUNTS = ("tick_count", "minute_count")
 
 
-def id_ranges(ticks: DataFrame) -> DataFrame:
-    """Each symbol's ``low`` and ``high`` trade id."""
+def id_ranges(ticks: DataFrame, *keys: str) -> DataFrame:
+    """The ``low`` and ``high`` trade id for each symbol and any further ``keys``."""
     ends = [F.min("trade_id").alias("low"), F.max("trade_id").alias("high")]
-    return ticks.groupBy("symbol").agg(*ends)
+    return ticks.groupBy("symbol", *keys).agg(*ends)
 
 
 def repeated_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,13 +65,16 @@ def judge_files(lines: DataFrame, stored: DataFrame, turn: str) -> DataFrame:
     )
 
 
-def stop_at_first_rejection(verdicts: DataFrame, turn: str) -> DataFrame:
-    """Mark every file that follows its symbol's first rejected one as not reached."""
+def stop_at_first_rejection(
+    verdicts: DataFrame, turn: str, stopped: Collection[str] = ()
+) -> DataFrame:
+    """Mark as not reached the files after a symbol's first rejected one, or of a ``stopped`` one."""
     rejected = verdicts.where(F.col("status") != LOADED)
     stops = rejected.groupBy("symbol").agg(F.min(turn).alias("stop"))
-    status = F.when(F.col(turn) > F.col("stop"), NOT_REACHED).otherwise(F.col("status"))
-    stopped = verdicts.join(stops, "symbol", "left").withColumn("status", status)
-    return _count_loaded_only(stopped.select(verdicts.columns))
+    is_late = (F.col(turn) > F.col("stop")) | F.col("symbol").isin(sorted(stopped))
+    status = F.when(is_late, NOT_REACHED).otherwise(F.col("status"))
+    marked = verdicts.join(stops, "symbol", "left").withColumn("status", status)
+    return _count_loaded_only(marked.select(verdicts.columns))
 
 
 def _count_loaded_only(verdicts: DataFrame) -> DataFrame:

@@ -79,8 +79,11 @@ def mergeable_bars(ticks: DataFrame, rounding: Rounding = "floor", minutes: int
     return combine_bars(parts.withColumns({"timestamp_min": period, **positions}))
 
 
-def combine_bars(parts: DataFrame) -> DataFrame:
-    """Reduce partial bars, each made of different ticks, to one per symbol and minute."""
+def combine_bars(parts: DataFrame, *others: Column) -> DataFrame:
+    """Reduce partial bars, each made of different ticks, to one per symbol and minute.
+
+    ``others`` are further aggregates over the parts.
+    """
     bars = parts.groupBy(*BAR_KEY).agg(
         F.min_by("open_price", "first_tick").alias("open_price"),
         F.max_by("close_price", "last_tick").alias("close_price"),
@@ -91,23 +94,34 @@ def combine_bars(parts: DataFrame) -> DataFrame:
         F.sum("trade_count").alias("trade_count"),
         F.min("first_tick").alias("first_tick"),
         F.max("last_tick").alias("last_tick"),
+        *others,
     )
     return bars.withColumns(_range_measures(F.col("max_price"), F.col("min_price")))
 
 
-def merge_bars(stored: DataFrame, fresh: DataFrame, load_id: str) -> DataFrame:
-    """Upsert ``mergeable_bars`` into rows of the bar table.
+def merge_bars(stored: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Upsert the ``mergeable_bars`` of any number of loads into rows of the bar table.
 
-    A bar that the load touches gets its ``load_id`` and the ``merge_action`` 'inserted' or
-    'updated'. Open and close move only to a tick known to be earlier or later, so a stored bar
-    without tick positions keeps both.
+    A bar gets the ``load_id`` and ``delta_no`` of the last load that touched it, and the
+    ``merge_action`` 'inserted' or 'updated'. Open and close move only to a tick known to be earlier
+    or later, so a stored bar without tick positions keeps both.
     """
-    pairs = stored.select(*BAR_KEY, F.struct("*").alias("old")).join(
-        fresh.select(*BAR_KEY, F.struct("*").alias("new")), BAR_KEY, "full"
+    fresh = combine_bars(
+        deltas,
+        F.max_by("load_id", "delta_no").alias("load_id"),
+        F.max("delta_no").alias("delta_no"),
+        F.count("*").alias("load_count"),
+    )
+    # Spark broadcasts the keys if their files are small, and then shuffles no other stored bar.
+    keys = deltas.select(BAR_KEY)
+    touched, kept = (stored.join(keys, BAR_KEY, how) for how in ("left_semi", "left_anti"))
+    pairs = touched.select(*BAR_KEY, F.struct("*").alias("old")).join(
+        fresh.select(*BAR_KEY, F.struct("*").alias("new")), BAR_KEY, "right"
     )
     old, new = F.col("old"), F.col("new")
     opens = old.isNull() | (new["first_tick"] < old["first_tick"])
     closes = old.isNull() | (new["last_tick"] > old["last_tick"])
+    is_first = old.isNull() & (new["load_count"] == 1)
     high = F.greatest(old["max_price"], new["max_price"])
     low = F.least(old["min_price"], new["min_price"])
 
@@ -128,13 +142,11 @@ def merge_bars(stored: DataFrame, fresh: DataFrame, load_id: str) -> DataFrame:
         **_range_measures(high, low),
         "first_tick": new_if(opens, "first_tick"),
         "last_tick": new_if(closes, "last_tick"),
-        "load_id": F.lit(load_id),
-        "merge_action": F.when(old.isNull(), "inserted").otherwise("updated"),
+        "load_id": new["load_id"],
+        "delta_no": new["delta_no"],
+        "merge_action": F.when(is_first, "inserted").otherwise("updated"),
     }
-    return pairs.select(
-        *BAR_KEY,
-        *[F.when(new.isNull(), old[name]).otherwise(merged[name]).alias(name) for name in merged],
-    )
+    return kept.unionByName(pairs.select(*BAR_KEY, *[merged[name].alias(name) for name in merged]))
 
 
 def load_bars(bars: DataFrame, time_range: TimeRange = ANALYSIS_RANGE) -> DataFrame:

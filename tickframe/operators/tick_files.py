@@ -38,6 +38,11 @@ _LINE_SYNTAX = r"(?i)\A{}\z".format(
 )
 
 
+def file_symbol() -> Column:
+    """The symbol in the name of a tick file's ``file_path``, and null for any other file."""
+    return F.when(_base_name().rlike(_TICK_FILE_NAME), F.substring_index(_base_name(), "-", 1))
+
+
 def tick_files(files: DataFrame) -> DataFrame:
     """The rows whose ``file_path`` names a tick file, with the ``symbol`` from that name."""
     symbol = F.substring_index(_base_name(), "-", 1)

@@ -19,7 +19,7 @@ from tickframe.schemas import BAR_KEY
 from tickframe.session import application_folder, empty_frame, materialize, scratch_folder
 from tickframe.sources.dataset import read_table, stream_table
 from tickframe.sources.folders import Folder
-from tickframe.sources.tables import save_table
+from tickframe.sources.versioned import save_table
 from tickframe.streaming.collector import LiveCollector
 from tickframe.streaming.monitor import ForecastErrors, ForecastLog, ForecastTimeline
 

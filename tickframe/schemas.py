@@ -74,6 +74,7 @@ BAR_TABLE = struct_of(
     first_tick=TICK_POSITION,
     last_tick=TICK_POSITION,
     load_id=STRING,
+    delta_no=LONG,
     merge_action=STRING,
 )
 

@@ -1,17 +1,24 @@
 """Files on the live side: recorded feed messages, the collector's CSV bars and its JSON dumps."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tickframe.functions.numeric import nan_to_null
+from tickframe.functions.numeric import finite, nan_to_null
 from tickframe.operators.skew import join_lookup
-from tickframe.schemas import FEED_MESSAGES, LIVE_BARS, ONE_SYMBOL_BARS, STRING, struct_of
+from tickframe.schemas import DOUBLE, FEED_MESSAGES, LIVE_BARS, ONE_SYMBOL_BARS
 from tickframe.session import materialize
+from tickframe.sources.csv_files import read_by_name
 from tickframe.sources.folders import Folder, literal_path
+from tickframe.sources.listing import BatchLimit, list_files
 from tickframe.sources.tables import CSV_READ_OPTIONS
 
-_USUAL_WIDTH = 16
+logger = logging.getLogger(__name__)
+
+_BAR_COLUMNS = {field.name: field.dataType for field in (*LIVE_BARS, *ONE_SYMBOL_BARS)}
+_BEING_WRITTEN = "(?<![^/])_temporary/"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,44 +27,57 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
-def read_live_bars(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
-    """The live bars in all CSV files under ``folder``. A torn line gives null measures.
+def read_bar_files(
+    spark: SparkSession, folder: str, limit: BatchLimit = BatchLimit()
+) -> tuple[DataFrame, DataFrame]:
+    """The records of the CSV bar files under ``folder``, and the other CSV files with a ``reason``.
 
-    Files have the columns of ``LIVE_BARS`` or, if their ``symbol`` is given, of
-    ``ONE_SYMBOL_BARS``. Reading a file with any other header fails.
+    A record has its ``file_path``, a ``record_no`` from 1 and every column of ``LIVE_BARS`` and
+    ``ONE_SYMBOL_BARS``. Each is found by name, in any order and beside any others; a file without
+    ``open_price`` is of another kind. What is absent, empty or no finite decimal number is null.
     """
-    return _live_bars(spark.read, folder, symbol)
 
+    def number(cell: Column) -> Column:
+        return finite(F.when(cell.rlike(_DECIMAL), cell.try_cast(DOUBLE)))
 
-def stream_live_bars(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
-    """The same bars as a stream that follows the folder."""
-    return _live_bars(spark.readStream, folder, symbol)
+    root, path = Folder(spark, folder), F.col("file_path")
+    files = list_files(root).where(path.endswith(".csv") & ~path.rlike(_BEING_WRITTEN))
+    records = read_by_name(root, files, list(_BAR_COLUMNS), limit)
+    headers = files.join(records.where("record_no = 0"), "file_path", "left")
+    reason = F.when(F.isnull("record_no"), "no header").otherwise("no column open_price")
+    others = headers.where(F.isnull("open_price")).select("file_path", reason.alias("reason"))
+    refused = materialize(others)
+    for row in refused.groupBy("reason").agg(F.count("*"), F.min("file_path")).collect():
+        logger.warning("%s: %d file(s), such as %s", *row)
+
+    marked = join_lookup(records.where("record_no > 0"), refused, ["file_path"], "left")
+    numbers = {name: number(F.col(name)) for name, kind in _BAR_COLUMNS.items() if kind == DOUBLE}
+    return marked.where(F.isnull("reason")).drop("reason").withColumns(numbers), refused
 
 
-def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``record_no`` and text ``cells`` of CSV files with any columns.
+def read_live_bars(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
+    """The same records as ``LIVE_BARS``. Files that name no symbol need one to be given."""
+    bars, _ = read_bar_files(spark, folder)
+    unnamed = F.raise_error(F.concat(F.lit("No symbol in the CSV header or a row of "), "file_path"))
+    either = {
+        "symbol": F.coalesce("symbol", F.lit(symbol), unnamed),
+        "epoch_seconds": F.coalesce("epoch_seconds", "timestamp"),
+    }
+    return bars.withColumns(either).select(LIVE_BARS.names)
+
+
+def stream_live_bars(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
+    """The bars of a running collector, as a stream. A torn line gives null measures.
 
-    Each file's header is its record 0. The cells are padded with nulls to a common width.
+    Files have the columns of ``LIVE_BARS`` or, if their ``symbol`` is given, of
+    ``ONE_SYMBOL_BARS``. A file with any other header stops the stream.
     """
-    root, width = Folder(spark, folder), _USUAL_WIDTH
-    options = {"header": "false", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    while True:
-        columns = struct_of(**{f"cell_{no}": STRING for no in range(width)})
-        reader = spark.read.schema(columns).options(**CSV_READ_OPTIONS | options)
-        # A file that may have line breaks in its cells is never split, so its serials have no gaps.
-        records = materialize(
-            reader.csv(root.roots()).select(
-                root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
-                F.monotonically_increasing_id().alias("serial"),
-                F.array(*columns.names).alias("cells"),
-            )
-        )
-        if records.where(F.col("cells")[width - 1].isNotNull()).isEmpty():
-            break
-        width *= 4
-    firsts = records.groupBy("file_path").agg(F.min("serial").alias("first"))
-    record_no = (F.col("serial") - F.col("first")).cast("int").alias("record_no")
-    return join_lookup(records, firsts, ["file_path"]).select("file_path", record_no, "cells")
+    reader = spark.readStream.schema(LIVE_BARS if symbol is None else ONE_SYMBOL_BARS)
+    checked = reader.options(**CSV_READ_OPTIONS, enforceSchema="false")
+    bars = checked.csv(literal_path(folder), recursiveFileLookup=True)
+    if symbol is not None:
+        bars = bars.select(F.lit(symbol), "*").toDF(*LIVE_BARS.names)
+    return nan_to_null(bars)
 
 
 def read_json_dumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,16 +90,5 @@ def read_json_dumps(spark: SparkSession, folder: str) -> DataFrame:
         root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("value").alias("body"),
     )
-    listed = root.file_paths().where(F.col("file_path").endswith(".json"))
+    listed = list_files(root).select("file_path").where(F.col("file_path").endswith(".json"))
     return listed.join(bodies, "file_path", "left").fillna({"body": ""})
-
-
-def _live_bars(
-    reader: DataFrameReader | DataStreamReader, folder: str, symbol: str | None
-) -> DataFrame:
-    reader = reader.schema(LIVE_BARS if symbol is None else ONE_SYMBOL_BARS)
-    checked = reader.options(**CSV_READ_OPTIONS, enforceSchema="false")
-    bars = checked.csv(literal_path(folder), recursiveFileLookup=True)
-    if symbol is not None:
-        bars = bars.select(F.lit(symbol), "*").toDF(*LIVE_BARS.names)
-    return nan_to_null(bars)

@@ -3,17 +3,30 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Iterable
+from contextlib import closing
 from functools import partial
 from operator import itemgetter
+from urllib.parse import quote
 
 from py4j.java_collections import JavaArray
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.session import default_setting, java_array
 
+# Arrow's options for S3, with the names that Hadoop has for them.
+_S3_SETTINGS = {
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+}
+# The folders that this process has made, each with the write that did. No others are removed.
+_MADE_HERE: dict[str, str] = {}
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers do not take it for a glob pattern."""
@@ -27,7 +40,7 @@ class Folder:
         # Spark would otherwise list a table's folders with one task for each of them.
         cores = str(spark.sparkContext.defaultParallelism)
         default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-        self._spark = spark
+        self.spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_class(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -42,14 +55,18 @@ class Folder:
         """How many entries match the glob ``pattern``."""
         return len(self._glob(pattern))
 
-    def holds_only(self, prefix: str) -> bool:
-        """Whether this is no file, and the name of every entry that is not hidden begins so."""
-        is_file = self._system.isFile(self._root)
-        return not is_file and self.count("[!_.]*") == self.count(f"{prefix}*")
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match the glob ``pattern``."""
+        return sorted(status.getPath().getName() for status in self._glob(pattern))
+
+    def holds_only(self, prefix: str | None) -> bool:
+        """Whether this is no file, and every entry is hidden or has a name that begins so."""
+        allowed = 0 if prefix is None else self.count(f"{prefix}*")
+        return not self._system.isFile(self._root) and self.count("[!_.]*") == allowed
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files at any depth, and their bytes."""
-        content = self._system.getContentSummary(self._root)
+    def extent(self, name: str = "") -> tuple[int, int]:
+        """The number of files at any depth of the entry ``name``, or of all, and their bytes."""
+        content = self._system.getContentSummary(self._path_class(f"{self.path}/{name}"))
         return content.getFileCount(), content.getLength()
 
     def version(self) -> str:
@@ -93,16 +110,31 @@ class Folder:
         """The content of the last ``write_record`` that ran to its end, if any."""
         return self._newest_record(name)["content"]
 
-    @contextmanager
-    def working_folder(self, parent: str, label: str) -> Iterator[str]:
-        """Create a folder of a new name inside ``parent``, and remove it if the block succeeds."""
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
-        name = f"{uuid.uuid4().hex}.{label}"
-        created = self._path_class(f"{self.path}/{parent}/{name}")
-        self._system.mkdirs(created)
-        yield name
-        self._system.delete(created, True)
+    def note_own(self, name: str, write_id: str) -> None:
+        """Remember that this process has just made the folder ``name``, and all that is in it."""
+        _MADE_HERE[f"{self.path}/{name}"] = write_id
+
+    def remove_own(self, name: str, write_id: str) -> bool:
+        """Remove the folder ``name`` only if this process made it in that write; say if it did."""
+        made = f"{self.path}/{name}"
+        if _MADE_HERE.get(made) != write_id:
+            return False
+        self._system.delete(self._path_class(made), True)
+        del _MADE_HERE[made]
+        return True
+
+    def arrow_location(self) -> tuple[FileSystem, str]:
+        """The folder as Python tasks reach it: on a shared mount, S3, GCS, Azure or HDFS.
+
+        S3 takes its endpoint, region and keys from the ``fs.s3a`` settings where they are given.
+        """
+        scheme, _, rest = self.path.partition("://")
+        if scheme != "s3a":
+            return FileSystem.from_uri(quote(self.path, safe=":/@"))
+        settings = self.spark._jsc.hadoopConfiguration()
+        given = {name: settings.get(f"fs.s3a.{key}") or None for name, key in _S3_SETTINGS.items()}
+        is_plain = settings.get("fs.s3a.connection.ssl.enabled") == "false"
+        return S3FileSystem(scheme="http" if is_plain else None, **given), rest
 
     def file_paths(self, prefix: str = "") -> DataFrame:
         """The ``file_path`` of every file, at any depth, whose path in this folder has the prefix.
@@ -111,21 +143,25 @@ class Folder:
         ``.``; this listing does not. It is handed to Spark inside the JVM, with a few calls per
         level.
         """
-        jvm, session = self._spark._jvm, self._spark._jsparkSession
+        jvm, session = self.spark._jvm, self.spark._jsparkSession
         names, pattern = jvm.java.util.ArrayList(), f"{literal_path(prefix)}*"
-        objects = partial(java_array, self._spark, jvm.java.lang.Object)
+        objects = partial(java_array, self.spark, jvm.java.lang.Object)
         while count := len(level := self._glob(pattern)):
             paths = objects(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(level), count)
             texts = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(paths)
             jvm.java.util.Collections.addAll(names, objects(texts, count))
             pattern += "/*"
-        spread = self._spark._jsc.parallelize(names).rdd()
+        spread = self.spark._jsc.parallelize(names).rdd()
         listed = session.createDataset(spread, jvm.org.apache.spark.sql.Encoders.STRING())
         inside = F.substr("value", F.lit(len(self.path) + 2)).alias("file_path")
-        entries = DataFrame(listed.toDF(), self._spark).select(inside)
+        entries = DataFrame(listed.toDF(), self.spark).select(inside)
         parents = entries.select(F.regexp_extract("file_path", r"(?s)(.*)/", 1).alias("file_path"))
         return entries.join(parents.distinct(), "file_path", "left_anti")
 
+    def scan_paths(self, file_paths: Iterable[str]) -> list[str]:
+        """Paths inside this folder in the form that Spark's readers take."""
+        return [literal_path(f"{self.path}/{path}") for path in file_paths]
+
     def roots(self) -> list[str]:
         """Paths from which a recursive reader reaches all files, also those in hidden folders."""
         found, above = [literal_path(self.path)], ""

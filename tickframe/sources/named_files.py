@@ -9,11 +9,9 @@ import posixpath
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +45,9 @@ def object_key(path: Column) -> Column:
 def write_files(lines: DataFrame, folder: Folder) -> None:
     """Write each ``file_path`` with its ``line_text`` in order of ``line_no``; null is no line."""
     folder.create()
-    root_uri = quote(folder.path, safe=":/@").replace("s3a://", "s3://", 1)
+    system, root = folder.arrow_location()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(root_uri)
         for path, parts in groupby(_runs(batches), itemgetter(0)):
             system.create_dir(posixpath.dirname(f"{root}/{path}"))
             with system.open_output_stream(f"{root}/{path}", compression=None) as file:

@@ -3,18 +3,14 @@
 Each table expects one writer at a time.
 """
 
-import hashlib
-import re
-from collections.abc import Callable, Iterable
-from typing import Literal
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickframe.functions.clock import minute_date
 from tickframe.schemas import DOUBLE, LONG, struct_of
-from tickframe.session import default_setting, empty_frame
+from tickframe.session import empty_frame, materialize
 from tickframe.sources.folders import Folder, literal_path
 
 # CSV with a header in which every string and timestamp survives a round trip.
@@ -33,9 +29,6 @@ _READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS}
 _COMPLETE = "_SUCCESS"
 _LATEST = "_LATEST"
 
-Period = Literal["month", "day"]
-_PERIOD_COLUMNS = {"month": "year_month", "day": "year_month_day"}
-
 
 class Table:
     """Rows of a fixed schema in a folder. A table that was never written reads as empty."""
@@ -53,7 +46,7 @@ class Table:
         """All rows."""
         return self._scan(self.schema)
 
-    def _require_only(self, entry_prefix: str) -> None:
+    def _require_only(self, entry_prefix: str | None) -> None:
         """Keep a mistyped path from costing, or hiding, files that are not of this table."""
         if not self.folder.holds_only(entry_prefix):
             raise FileExistsError(f"{self.path} holds files that are not of this table")
@@ -81,74 +74,25 @@ class Table:
 
 
 class Snapshot(Table):
-    """A table that is replaced as a whole."""
+    """A folder of plain files, for any tool to read, that is replaced as a whole."""
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of the present ones and return them as stored."""
+        """Store ``rows`` in place of the present ones, which stay if the computation fails."""
+        return self.overwrite(materialize(rows) if self.folder.has(_COMPLETE) else rows)
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of ones that nobody needs any more, and return them as stored."""
         self._require_only("part-")
         self._writer(rows.select(self.schema.names)).save(self.path)
         return self.read()
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` by ``rows`` and return them as stored."""
+def export_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the plain Parquet files at ``path`` and return them as stored."""
     return Snapshot(rows.sparkSession, path, rows.schema).replace(rows)
 
 
-class PartitionedTable(Table):
-    """A table with one folder per value of a numeric column, which is not part of its schema."""
-
-    partition_column: str
-
-    def read(self) -> DataFrame:
-        return self._read_partitions(F.lit(True))
-
-    @property
-    def catalog_name(self) -> str:
-        """The table's name in the catalog: its folder's name and a digest of its location."""
-        stem = re.sub(r"[^a-z0-9]+", "_", self.path.rsplit("/", 1)[-1].lower())
-        return f"{stem}_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
-
-    def refresh_statistics(self, written: Iterable[int] | None = None) -> None:
-        """Register the folder as an external table and update its partitions and size.
-
-        Given the partitions ``written`` since the last refresh, only the new ones among them are
-        looked at. The size then lacks what the others have gained until the next full refresh.
-        """
-        name = self.catalog_name
-        if written is not None and self.spark.catalog.tableExists(name):
-            self._register_partitions({f"{self.partition_column}={number}" for number in written})
-            return
-        options = {"path": self.path, **_READ_OPTIONS[self.file_format]}
-        listed = ", ".join(f"{key} {_sql_string(value)}" for key, value in options.items())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING {self.file_format} "
-            f"OPTIONS ({listed}) PARTITIONED BY ({self.partition_column} BIGINT)"
-        )
-        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
-
-    def publish_view(self, view: str) -> DataFrame:
-        """Create or replace a catalog view over the table and return the view's rows."""
-        self.refresh_statistics()
-        query = f"SELECT {', '.join(self.schema.names)} FROM {self.catalog_name}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return self.spark.table(view)
-
-    def _register_partitions(self, folders: set[str]) -> None:
-        name = self.catalog_name
-        known = self.spark.sql(f"SHOW PARTITIONS {name}").where(F.col("partition").isin(folders))
-        if new := folders - {folder for (folder,) in known.collect()}:
-            default_setting(self.spark, "spark.sql.statistics.size.autoUpdate.enabled", "true")
-            self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"PARTITION ({p})" for p in new))
-        self.spark.catalog.refreshTable(name)
-
-    def _read_partitions(self, wanted: Column) -> DataFrame:
-        scan = self._scan(struct_of(self.schema, **{self.partition_column: LONG}))
-        return scan.where(wanted).select(self.schema.names)
-
-
-class BatchLog(PartitionedTable):
+class BatchLog(Table):
     """An append-only table with one folder per numbered batch."""
 
     partition_column = "batch_no"
@@ -161,7 +105,9 @@ class BatchLog(PartitionedTable):
 
     def read(self) -> DataFrame:
         """The rows of all complete batches; only the last can be incomplete."""
-        return self._read_partitions(F.col(self.partition_column) <= self.last_batch())
+        scan = self._scan(struct_of(self.schema, **{self.partition_column: LONG}))
+        is_complete = F.col(self.partition_column) <= self.last_batch()
+        return scan.where(is_complete).select(self.schema.names)
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is complete already, and return its rows as stored."""
@@ -219,7 +165,7 @@ class StateTable:
 
     def store(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store this batch's version and return it as stored."""
-        stored = self._slots[batch_no % 2].replace(rows)
+        stored = self._slots[batch_no % 2].overwrite(rows)
         self.folder.touch(f"slot-{batch_no % 2}/_batch-{batch_no}/{_COMPLETE}")
         return stored
 
@@ -237,83 +183,3 @@ class StateTable:
     def _versions(self) -> list[int]:
         names = self.folder.folders_with("slot-?/_batch-*", _COMPLETE)
         return [int(name.removeprefix("_batch-")) for name in names]
-
-
-class MinuteTable(PartitionedTable):
-    """Minute rows partitioned by month or by day; a change rewrites only the periods it touches.
-
-    Months suit a table that is mostly replaced whole. A table that exists already keeps its
-    ``period``.
-
-    The new content of the periods is first written to a staging folder and only then copied over
-    them. A change that is interrupted while copying is finished by the next one, which then
-    leaves the old staging folder in place.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, period: Period = "day"
-    ) -> None:
-        super().__init__(spark, path, schema)
-        in_use = (name for name, key in _PERIOD_COLUMNS.items() if self.folder.count(f"{key}=*"))
-        self.period = next(in_use, period)
-        self.partition_column = _PERIOD_COLUMNS[self.period]
-        self._require_only(f"{self.partition_column}=")
-
-    def periods_of(self, rows: DataFrame) -> list[int]:
-        """The periods that ``rows`` fall in. The calendar bounds this list, not the row count."""
-        return [number for (number,) in rows.select(self._period_number()).distinct().collect()]
-
-    def read_periods(self, periods: Iterable[int]) -> DataFrame:
-        """The stored rows of some periods; the others are not even listed."""
-        names = filter(self.folder.has, (f"{self.partition_column}={no}" for no in periods))
-        return self._load([f"{self.path}/{name}" for name in names], self.schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the whole table."""
-        self._write_periods(rows, "static")
-
-    def rewrite_periods(self, rows: DataFrame, change_id: str = "") -> None:
-        """Make ``rows`` the whole content of their periods. They may be derived from this table."""
-        with self.folder.working_folder("_staged", change_id) as staged:
-            self._writer(rows.select(self.schema.names)).save(f"{self.path}/_staged/{staged}")
-            self._copy_staged(staged)
-
-    def apply_once(self, change_id: str, build: Callable[[], DataFrame]) -> None:
-        """Rewrite periods with the rows from ``build``, unless that change was applied before."""
-        if not change_id:
-            raise ValueError("A change that is to be applied once needs an id")
-        self.finish_interrupted()
-        if not self.folder.has(f"_applied/{change_id}"):
-            self.rewrite_periods(build(), change_id)
-
-    def finish_interrupted(self) -> None:
-        """Complete a change that was staged but not fully copied."""
-        for staged in self.folder.folders_with("_staged/*", _COMPLETE):
-            if not self.folder.has(f"_staged/{staged}/_COPIED"):
-                self._copy_staged(staged)
-
-    def _copy_staged(self, staged: str) -> None:
-        self._write_periods(self._load([f"{self.path}/_staged/{staged}"], self.schema), "dynamic")
-        change_id = staged.partition(".")[2]
-        if change_id:
-            self.folder.touch(f"_applied/{change_id}")
-        self.folder.touch(f"_staged/{staged}/_COPIED")
-
-    def _period_number(self) -> Column:
-        """The period of a minute row, as ``yyyyMM`` or ``yyyyMMdd``."""
-        day = minute_date(F.col("timestamp_min"))
-        month = F.year(day).cast("long") * 100 + F.month(day)
-        return month if self.period == "month" else month * 100 + F.dayofmonth(day)
-
-    def _write_periods(self, rows: DataFrame, partition_mode: str) -> None:
-        # Rebalancing gathers small periods and splits large ones over several tasks.
-        arranged = (
-            rows.select(*self.schema.names, self._period_number().alias(self.partition_column))
-            .hint("rebalance", self.partition_column)
-            .sortWithinPartitions(self.partition_column, "symbol", "timestamp_min")
-        )
-        self._writer(arranged, partition_mode).partitionBy(self.partition_column).save(self.path)
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

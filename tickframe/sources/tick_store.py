@@ -5,61 +5,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.operators.skew import join_lookup
-from tickframe.schemas import STRING, TIMESTAMP, struct_of
-from tickframe.session import empty_frame
-from tickframe.sources.folders import Folder, literal_path
-
-_LINES = struct_of(file_path=STRING, modified_at=TIMESTAMP, line_text=STRING)
-_LOOKUP = {"recursiveFileLookup": "true", "pathGlobFilter": "*-trades-*.csv"}
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
+from tickframe.sources.folders import Folder
+from tickframe.sources.listing import BatchLimit, list_files
 
 
 class TickStore:
     """Tick files at any depth under ``root``, identified by their path inside it.
 
     Files are read as lines, which ``tick_files.parse_lines`` checks and parses as headerless CSV
-    with the tick schema. Only paths that begin with ``prefix`` are seen. Copying a store resets its
-    files' times; an ``inventory`` of ``file_path`` and ``modified_at`` supplies the original ones.
+    with the tick schema, and no more of them at once than ``limit`` allows. Only paths that begin
+    with ``prefix`` are seen. Copying a store resets its files' times; an ``inventory`` of
+    ``file_path`` and ``modified_at`` supplies the original ones.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "", inventory: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        inventory: DataFrame | None = None,
+        limit: BatchLimit = BatchLimit(),
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.prefix = prefix
         self.inventory = inventory
+        self.limit = limit
 
     def listing(self) -> DataFrame:
-        """The ``file_path`` of every file, even if it is empty or lies in a hidden folder."""
-        return self.folder.file_paths(self.prefix)
-
-    def read_lines(self, file_paths: Sequence[str]) -> DataFrame:
-        """The lines of some files. Large files are split over several tasks."""
-        if not file_paths:
-            return empty_frame(self.spark, _LINES)
-        paths = [literal_path(f"{self.folder.path}/{path}") for path in file_paths]
-        return self.with_arrivals(self._with_file(self.spark.read.text(paths)))
-
-    def stream_lines(self) -> DataFrame:
-        """The lines of arriving files, with their own times. No file is split between batches."""
-        reader = self.spark.readStream.options(**_LOOKUP, maxFileAge=_ANY_AGE)
-        below = f"/{literal_path(self.prefix)}*" if self.prefix else ""
-        return self._with_file(reader.text(literal_path(self.folder.path) + below))
-
-    def with_arrivals(self, lines: DataFrame) -> DataFrame:
-        """Give the lines of the files in the inventory the ``modified_at`` stated there."""
+        """The files as ``list_files`` finds them, with their ``arrival`` in epoch microseconds."""
+        files = list_files(self.folder, self.prefix)
         if self.inventory is None:
-            return lines
-        stated = self.inventory.groupBy("file_path").agg(F.max("modified_at").alias("stated"))
-        timed = join_lookup(lines, stated, ["file_path"], "left")
-        return timed.withColumn("modified_at", F.coalesce("stated", "modified_at")).drop("stated")
+            return files.withColumn("arrival", F.unix_micros("modified_at"))
+        stated = self.inventory.groupBy("file_path").agg(F.max("modified_at").alias("arrival"))
+        timed = files.join(stated, "file_path", "left")
+        return timed.withColumn("arrival", F.unix_micros(F.coalesce("arrival", "modified_at")))
 
-    def _with_file(self, text: DataFrame) -> DataFrame:
-        return text.select(
+    def read_lines(self, file_paths: Sequence[str]) -> DataFrame:
+        """``file_path`` and ``line_text`` of some files. Large ones are split over tasks."""
+        return self.spark.read.text(self.folder.scan_paths(file_paths)).select(
             self.folder.relative_path(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("value").alias("line_text"),
         )

@@ -1,39 +1,45 @@
 """Keeping the minute-bar table current as tick files, or ticks, stream in."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.jobs.loader import ingest_new_files
-from tickframe.jobs.warehouse import Warehouse, upsert_bars
-from tickframe.session import cached
-from tickframe.sources.tables import MinuteTable
+from tickframe.jobs.loader import RECHECK_AFTER, REJECTIONS, ingest_changed_files
+from tickframe.jobs.warehouse import BarTable, Warehouse
 from tickframe.sources.tick_store import TickStore
+from tickframe.sources.versioned import Backlog, VersionedTable
 from tickframe.streaming.runner import StreamRun
 
 
-def watch_tick_files(store: TickStore, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Load each arriving tick file once, by the rules of ``loader.ingest_new_files``.
+def watch_tick_files(
+    store: TickStore, warehouse: Warehouse, run: StreamRun, recheck_after: timedelta = RECHECK_AFTER
+) -> StreamingQuery:
+    """Load each arriving tick file once, by the rules of ``loader.ingest_changed_files``.
 
-    A file stream offers each path only once, and never an empty file or one in a hidden folder.
-    Every poll therefore also takes the other files that the ledger lacks, mended ones among them.
+    Each trigger lists the store in tasks and loads what has come in batches of ``store.limit``; the
+    ledger says how far the stream has got. Spark's file source would list the whole store on one
+    machine, and never offers a mended file, an empty one or one in a hidden folder.
     """
+    rejections = VersionedTable(store.spark, f"{run.checkpoint}/carried/rejections", REJECTIONS)
 
-    def load(batch: DataFrame, _batch_no: int) -> None:
-        with cached(store.with_arrivals(batch.dropna(subset="file_path"))) as arrived:
-            ingest_new_files(store, warehouse, arrived)
+    def poll(_trigger: DataFrame, _batch_no: int) -> None:
+        ingest_changed_files(store, warehouse, rejections, recheck_after)
 
-    # One blank row per poll makes a batch run even if no new path has appeared.
-    polls = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    lines = store.stream_lines().unionByName(polls.select(), allowMissingColumns=True)
-    return run.start(lines, load)
+    triggers = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return run.start(triggers, poll)
 
 
-def upsert_tick_stream(ticks: DataFrame, bars: MinuteTable, run: StreamRun) -> StreamingQuery:
-    """Fold streamed ticks into a bar table. They may come in any order and however late."""
+def upsert_tick_stream(
+    ticks: DataFrame, bars: BarTable, run: StreamRun, backlog: Backlog = Backlog()
+) -> StreamingQuery:
+    """Count streamed ticks into a bar table. They may come in any order and however late."""
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        # The query id is kept in the checkpoint, so a replayed batch gets its old load id.
+        # The query id is kept in the checkpoint, so a replayed batch is known by its number.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        upsert_bars(bars, batch, f"stream-{query_id}-{batch_no}")
+        bars.upsert(batch, f"stream-{query_id}", batch_no)
+        if bars.exceeds(backlog):
+            bars.maintain()
 
     return run.start(ticks, upsert)
