@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tickframe.llm import bpe, credentials, personal_data
 from tickframe.llm.corpus import in_fold, read_corpus, read_documents
 from tickframe.llm.decontamination import find_contamination
+from tickframe.llm.divergence import audit_sources
 from tickframe.llm.expressions import span_list
 from tickframe.llm.jaccard import similarity_classes
 from tickframe.llm.language import fit_languages, identify_languages
+from tickframe.llm.license_templates import standard_templates
+from tickframe.llm.licenses import scan_licenses
+from tickframe.llm.manifest import write_manifest
 from tickframe.llm.quality import fit_quality, score_quality
 from tickframe.llm.token_shards import write_shards
 from tickframe.llm.tokenizing import BYTE_BPE, WORD_BPE, TokenizerFile
-from tickframe.schemas import LONG
+from tickframe.schemas import LONG, STRING
 from tickframe.session import scratch_folder
 
 END_OF_DOCUMENT = 2
@@ -75,6 +79,32 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_documents(spark, data_dir), words=3, threshold=0.9)
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence phrases, and the labels of the standard notices that it contains."""
+    found = scan_licenses(read_documents(spark, data_dir), standard_templates(spark))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, its distance from the others and its 50 most telling terms."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def audit_against_manifest(docs: DataFrame, later_docs: DataFrame) -> DataFrame:
+    """Write the manifest of ``docs``; give each row's digests and its state in ``later_docs``."""
+    manifest = write_manifest(docs, scratch_folder(docs.sparkSession, "manifest"))
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    return manifest.verify(later_docs).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast(STRING).alias("root"),
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
 def with_round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add ``token_ids``, their number and ``decoded`` text, and SHA-256 digests of ids and text."""
     digests = {

@@ -1,16 +1,20 @@
 """Running Arrow steps on text with bounded memory."""
 
 import gc
-from collections.abc import Callable, Iterator
+from collections import namedtuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
+from tickframe.operators.skew import spread_by
 from tickframe.session import default_setting
 
 Tool = TypeVar("Tool")
@@ -50,6 +54,35 @@ def arrow_column(step: Callable[[pa.Array], pa.Array], kind: DataType, values: C
     return F.arrow_udf(apply, kind).asNondeterministic()(values)
 
 
+def stream_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rule: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    schema: StructType,
+    batch_rows: int = 4096,
+) -> DataFrame:
+    """The tuples that ``rule`` yields for each key and its rows, which are named tuples in order.
+
+    Rows stream through from a sort that can spill, and results leave ``batch_rows`` at a time.
+    """
+    names = [*keys, *(name for name in rows.columns if name not in keys)]
+    key_count, arrow_schema = len(keys), to_arrow_schema(schema)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        record = namedtuple("Record", names)
+        columns = ([column.to_pylist() for column in batch.columns] for batch in batches)
+        records = (row for batch in columns for row in map(record, *batch))
+        groups = groupby(records, lambda row: row[:key_count])
+        results = (result for key, group in groups for result in rule(key, group))
+        while chunk := list(islice(results, batch_rows)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    bound_batches(rows.sparkSession)
+    ordered = spread_by(rows.select(names), *keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInArrow(visit, schema)
+
+
 def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     """Runs of whole texts, each of about ``size`` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
