@@ -46,7 +46,7 @@ def test_live_bars_of_both_layouts_are_read_together(spark, tmp_path):
     # The last line of the first file, and the last file, are deliberately cut off.
     files = {
         "new.csv": "open_price,symbol,epoch_seconds,max_price\n3,B,60.5,4\n5,B",
-        "old.csv": '﻿"timestamp",5" disk,volume_sum,open_price\r\n\r\n7,x,2,1\r\n',
+        "old.csv": '\ufeff"timestamp",5" disk,volume_sum,open_price\r\n\r\n7,x,2,1\r\n',
         "other.csv": "price\n1\n",
         "torn.csv": 'timestamp,"open_price\n1,2\n',
     }

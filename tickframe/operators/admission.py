@@ -68,7 +68,7 @@ def judge_files(lines: DataFrame, stored: DataFrame, turn: str) -> DataFrame:
 def stop_at_first_rejection(
     verdicts: DataFrame, turn: str, stopped: Collection[str] = ()
 ) -> DataFrame:
-    """Mark as not reached the files after a symbol's first rejected one, or of a ``stopped`` one."""
+    """Mark as not reached each file after its symbol's first bad one, or if it is ``stopped``."""
     rejected = verdicts.where(F.col("status") != LOADED)
     stops = rejected.groupBy("symbol").agg(F.min(turn).alias("stop"))
     is_late = (F.col(turn) > F.col("stop")) | F.col("symbol").isin(sorted(stopped))

@@ -58,7 +58,7 @@ def read_bar_files(
 def read_live_bars(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
     """The same records as ``LIVE_BARS``. Files that name no symbol need one to be given."""
     bars, _ = read_bar_files(spark, folder)
-    unnamed = F.raise_error(F.concat(F.lit("No symbol in the CSV header or a row of "), "file_path"))
+    unnamed = F.raise_error(F.concat(F.lit("No symbol in CSV header or row of "), "file_path"))
     either = {
         "symbol": F.coalesce("symbol", F.lit(symbol), unnamed),
         "epoch_seconds": F.coalesce("epoch_seconds", "timestamp"),

@@ -75,7 +75,7 @@ def _lines(folder: Folder, paths: Sequence[str], in_blocks: Column) -> DataFrame
 
 
 def _measured(lines: DataFrame) -> DataFrame:
-    """Add the ``commas`` between cells, and the ``line_end``, which is null inside a quoted cell."""
+    """Add the ``commas`` between cells, and the ``line_end``, which is null inside quotes."""
     unquoted = F.regexp_replace("line", _QUOTED_CELL, "")
     cells, after = (F.regexp_extract(unquoted, _PLAIN_CELLS, group) for group in (1, 2))
     line_end = F.when(after == "", "\n").when(after == "\r", "\r\n")

@@ -89,8 +89,8 @@ def in_batches(files: DataFrame, order: Sequence[str], limit: BatchLimit) -> Ite
             yield from ((file.file_path, file.size_bytes) for file in page)
             if len(page) < limit.files:
                 return
-            last = [F.lit(page[-1][key]).cast(files.schema[key].dataType).alias(key) for key in keys]
-            rest = files.where(F.struct(*keys) > F.struct(*last))
+            last = F.struct(*[F.lit(page[-1][key]) for key in keys])
+            rest = files.where(F.struct(*keys) > last.cast(files.select(keys).schema))
 
     return limit.cut(sized_paths())
 
@@ -98,7 +98,7 @@ def in_batches(files: DataFrame, order: Sequence[str], limit: BatchLimit) -> Ite
 def _walk(
     system: FileSystem, root: str, prefix: str, extra: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The files in the given folders and in ``extra`` folders below them, then the others' names."""
+    """The files in the given folders and in ``extra`` below them, then the unvisited folders."""
 
     def entries() -> Iterator[tuple]:
         queue = deque(name for batch in batches for name in batch["file_path"].to_pylist())
@@ -106,7 +106,8 @@ def _walk(
             if not queue:
                 break
             parent = queue.popleft()
-            for entry in system.get_file_info(FileSelector(f"{root}/{parent}", allow_not_found=True)):
+            children = FileSelector(f"{root}/{parent}", allow_not_found=True)
+            for entry in system.get_file_info(children):
                 path = parent + entry.base_name
                 if entry.type == FileType.Directory and f"{path}/".startswith(prefix):
                     queue.append(f"{path}/")

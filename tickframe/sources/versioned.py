@@ -133,7 +133,7 @@ class VersionedTable(Table):
         """The periods that ``rows`` fall in. The calendar bounds this list, not the row count."""
         if self.period is None:
             return [UNDATED]
-        return sorted(number for (number,) in rows.select(self.period_number()).distinct().collect())
+        return sorted(rows.agg(F.collect_set(self.period_number())).first()[0])
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows``, which may be derived from this table, in place of all of it."""
@@ -163,7 +163,7 @@ class VersionedTable(Table):
         self._switch(now, self._write_periods(rows, periods, now) if periods else [], outdated)
 
     def append(self, rows: DataFrame, source: str, number: int) -> None:
-        """Add ``rows`` as a delta, unless ``source`` has sent this number or a higher one before."""
+        """Add ``rows`` as a delta, unless ``source`` has sent this number or a higher one."""
         now = self.contents()
         if number <= now.marks.get(source, -1):
             return
@@ -265,7 +265,8 @@ class VersionedTable(Table):
         self, rows: DataFrame, periods: Collection[int], now: Contents
     ) -> list[Piece]:
         """Write each period, in one job, to a copy that is not in use."""
-        taken, write_id = {piece.period for piece in now.base if not piece.copy_no}, uuid.uuid4().hex
+        taken = {piece.period for piece in now.base if piece.copy_no == 0}
+        write_id = uuid.uuid4().hex
         written = [Piece(int(period in taken), period, write_id) for period in sorted(periods)]
         if self.period is None:
             if self.order:
