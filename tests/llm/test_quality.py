@@ -1,7 +1,11 @@
 """The compression classifier by its accuracy and calibration on labels that it never saw."""
 
+import math
+from itertools import pairwise
+
 import pandas as pd
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS
@@ -34,6 +38,35 @@ def test_held_out_labels_and_other_columns_change_no_score(
     assert again.score.tolist() == scores.score.tolist()
 
 
+def test_thousands_of_copies_of_one_text_change_no_score(
+    spark, corpus, corpus_dir, scores, tmp_path
+):
+    labels = pd.read_parquet(f"{corpus_dir}/labels.parquet")
+    copied = scores[~scores.held_out].merge(labels).query("quality == 1").doc_id.iloc[0]
+    for name, table in (("labels", labels), ("documents", corpus)):
+        copies = pd.concat([table[table.doc_id == copied]] * 4000).assign(doc_id=range(-4000, 0))
+        pd.concat([table, copies]).to_parquet(tmp_path / f"{name}.parquet")
+    again = queries.quality_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id")
+    assert again.score[4000:].tolist() == scores.score.tolist()
+
+
+def test_scores_equal_those_of_compressing_each_text_directly(spark, corpus_dir):
+    def size(text, dictionary):
+        options = {"write_dict_id": False, "write_content_size": False}
+        packer = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        count = math.ceil(len(text) / 1024)
+        cuts = [len(text) * no // count for no in range(count + 1)]
+        return sum(len(packer.compress(text[start:end])) for start, end in pairwise(cuts))
+
+    docs = read_corpus(spark, corpus_dir)
+    model = fit_quality(docs, read_corpus(spark, corpus_dir, "labels"), sample_per_label=100)
+    for row in score_quality(docs, model).collect():
+        text = row.text.encode()
+        advantage = (size(text, model.bad) - size(text, model.good)) / len(text)
+        expected = 1 / (1 + math.exp(-model.slope * advantage - model.intercept))
+        assert (row.advantage, row.score) == pytest.approx((advantage, expected))
+
+
 def test_the_end_of_a_long_text_counts(spark, corpus_dir, corpus, scores):
     model = fit_quality(read_corpus(spark, corpus_dir), read_corpus(spark, corpus_dir, "labels"))
     ranked = corpus.merge(scores).query("n_chars > 1000").sort_values("score").text

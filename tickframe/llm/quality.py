@@ -4,25 +4,27 @@ One zstandard dictionary is built from good text and one from bad. The bytes tha
 over the bad one, per byte of text, are turned into a probability by a logistic curve.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.frames import running
-from tickframe.llm.corpus import broadcast_if_small, row_key, stored, whole_text
+from tickframe.llm.corpus import stored, whole_text
 from tickframe.llm.tasks import arrow_column, per_worker
-from tickframe.operators.skew import last_n_per_key
-from tickframe.schemas import DOUBLE
+from tickframe.schemas import BOOLEAN, DOUBLE, INT, LONG, struct_of
+from tickframe.session import local_frame
 
 DICTIONARY_BYTES = 110 << 10
 # Texts are compressed in blocks; a long text would otherwise soon be its own dictionary.
 BLOCK_BYTES = 1024
+_LEAST_TRAINING_BYTES = 16 * BLOCK_BYTES
 _LEVEL = 3
 _NEWTON_STEPS = 100
+_ROLES = struct_of(draw=LONG, quality=INT, for_dictionary=BOOLEAN)
 
 
 @dataclass(frozen=True)
@@ -40,32 +42,29 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the documents whose ``quality`` in ``labels`` is 0 or 1.
 
-    At most ``sample_per_label`` documents of each label are used, chosen by their texts' hashes.
+    At most ``sample_per_label`` distinct texts of each label are used, chosen by their hashes.
     About half of them, up to ``sample_bytes`` of whole texts, make the label's dictionary. The
-    curve is fitted on the others, weighted to the share that each label has among all rows.
+    curve is fitted on the others, weighted to the share that each label has among all texts.
 
-    Null labels and ids are passed over, and repeated rows count once. With no labelled row every
-    score is 0.5; with one label only, every score is on that label's side.
+    Null labels and ids are passed over. A text counts once for each label that it has, under
+    however many ids. With no labelled row every score is 0.5; with one label only, every score is
+    on that label's side.
     """
     marks = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    size = F.octet_length(whole_text())
-    sized = docs.select("doc_id", row_key().alias("doc"), size.alias("size"))
-    labelled = stored(sized.join(marks.distinct(), "doc_id").distinct(), "labelled")
+    draw, size = F.xxhash64(whole_text()).alias("draw"), F.octet_length(whole_text()).alias("size")
+    sized = docs.select("doc_id", draw, size)
+    labelled = stored(sized.join(marks.distinct(), "doc_id").drop("doc_id").distinct(), "labelled")
     totals = dict(labelled.groupBy("quality").count().collect())
 
-    drawn = labelled.withColumn("draw", F.struct("doc.text_hash", "doc_id"))
-    eligible = (F.col("doc.text_hash") % 2 == 0) & (F.col("size") <= sample_bytes)
-    so_far = running(Window.partitionBy("quality").orderBy("draw"))
-    fits = F.sum(F.when(eligible, F.col("size"))).over(so_far) <= sample_bytes
-    roles = last_n_per_key(drawn, ["quality"], "draw", sample_per_label).select(
-        "doc", "quality", (eligible & fits).alias("for_dictionary")
-    )
-    sample = docs.select(row_key().alias("doc"), whole_text().alias("text"))
-    sample = sample.join(broadcast_if_small(stored(roles, "quality-roles")), "doc")
-    sample = stored(sample.dropDuplicates(["doc", "quality"]), "quality-sample")
-
-    # Both collections are within the two stated bounds.
-    examples = sorted(sample.where("for_dictionary").select("doc", "quality", "text").collect())
+    # All that is collected or broadcast from here on is within the two stated bounds.
+    roles = []
+    for label in totals:
+        drawn = labelled.where(F.col("quality") == label).orderBy(F.desc("draw"))
+        roles += _with_roles(drawn.limit(sample_per_label).collect(), sample_bytes)
+    chosen = F.broadcast(local_frame(docs.sparkSession, roles, _ROLES))
+    sample = docs.select(draw, whole_text().alias("text")).join(chosen, "draw")
+    sample = stored(sample.dropDuplicates(["draw", "quality"]), "quality-sample")
+    examples = sorted(sample.where("for_dictionary").select("draw", "quality", "text").collect())
     bad, good = (
         _dictionary([row.text for row in examples if row.quality == label]) for label in (0, 1)
     )
@@ -86,6 +85,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return measured.withColumn("score", (1 + F.tanh(log_odds / 2)) / 2)
 
 
+def _with_roles(drawn: list[Row], room: int) -> Iterator[tuple[int, int, bool]]:
+    """Give the texts with an even hash to the dictionary for as long as they fit."""
+    for text in drawn:
+        is_taken = text.draw % 2 == 0 and text.size <= room
+        room -= is_taken * text.size
+        yield text.draw, text.quality, is_taken
+
+
 def _advantage(spark: SparkSession, bad: bytes, good: bytes) -> Column:
     compressors = per_worker(spark, lambda *both: list(map(_compressor, both)), bad, good)
 
@@ -107,10 +114,11 @@ def _blocks(text: bytes) -> list[bytes]:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """Examples that fit are their own dictionary; more are condensed to their common segments."""
-    blocks = [block for text in dict.fromkeys(texts) for block in _blocks(text.encode())]
-    if sum(map(len, blocks)) <= DICTIONARY_BYTES:
-        return b"".join(blocks)
+    """The most common segments of the examples. Too few for the trainer are given repeatedly."""
+    blocks = [block for text in texts for block in _blocks(text.encode())]
+    if not blocks:
+        return b""
+    blocks *= -(-_LEAST_TRAINING_BYTES // sum(map(len, blocks)))
     return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=8, level=_LEVEL).as_bytes()
 
 
