@@ -1,6 +1,9 @@
 """Made-up questions, refilled in sound and unsound ways, and the passages in the sample corpus."""
 
+import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -8,7 +11,12 @@ import pytest
 from tests.llm.support import ODD_ROWS, assert_native, bag, documents, prose
 from tickframe.llm import corpus as tables
 from tickframe.llm import queries
-from tickframe.llm.decontamination import find_contamination, remove_contaminated
+from tickframe.llm.decontamination import (
+    Matching,
+    find_contamination,
+    remove_contaminated,
+    unchecked_items,
+)
 from tickframe.session import local_frame
 
 QUESTION = "{0} hands {1} exactly {2} {3} of rice, so {4} asks why {5} still weighs {6} {3} today."
@@ -97,6 +105,85 @@ def test_items_dense_in_slots_are_found(spark, monkeypatch, broadcast_rows):
     assert sorted(found.elements()) == sorted(expected)
 
 
+def pairs_found(spark, texts, items, *matching):
+    benchmark = local_frame(spark, list(enumerate(items)), tables.BENCHMARK)
+    report = find_contamination(documents(spark, list(enumerate(texts))), benchmark, *matching)
+    return sorted(bag(report, "doc_id", "item_id").elements())
+
+
+def test_shared_wording_alone_proves_nothing(spark):
+    instruction = prose(16, seed=1)
+    items = [f"{instruction} {prose(2 + no % 20, seed=10 + no)}" for no in range(500)]
+    # Variants of one question have the same template, which is not shared wording.
+    items += [QUESTION.format("Ann", "Bob", no, "kg", "Ann", "Bob", no) for no in range(6)]
+    texts = [items[0], f"{prose(5)} {items[19].removeprefix(instruction)}", CASES[1][0]]
+    texts += [f"{instruction} {prose(30, seed=1000 + no)}" for no in range(400)]
+    variants = [(2, no) for no in range(500, 506)]
+    assert pairs_found(spark, texts, items) == [(0, 0), (1, 19), *variants]
+
+
+def test_a_slot_may_be_refilled_with_several_words_or_a_sign(spark):
+    question = "{0} bought {1} apples at a market and then paid {2} for them, as {3} had promised."
+    refills = [
+        ("Mary Jane", 3, "$5", "Mary Jane"),
+        ("Yesterday Anne-Marie", "twenty-five", "$5", "Anne-Marie"),
+        ("AJ", "one hundred", "£2.50", "AJ"),
+        ("Sue", "2 dozen", "6 euros", "Sue"),
+        ("Mary Jane", 3, "$5", "Peter Pan"),
+    ]
+    texts = [question.format(*values) for values in refills]
+    found = pairs_found(spark, texts, [question.format("Sue", 3, "$5", "Sue")], Matching(8, 17))
+    assert found == [(no, 0) for no in range(4)]
+
+
+def test_short_items_are_reported_or_matched(spark, benchmark):
+    assert bag(unchecked_items(benchmark), "item_id") == {(4,): 1}
+    texts, every_item = ["Say: Yes, or no?", "yes and no", "Seven"], Matching(shortest_item=1)
+    assert pairs_found(spark, texts, ["yes or no", "seven", "8"], every_item) == [(0, 0), (2, 1)]
+    assert unchecked_items(benchmark, every_item).isEmpty()
+
+
+def plainly_contains(text, item, names):
+    """Try every shift between two lists of words, in one reading."""
+
+    def kind(word):
+        return "#" if word.isdigit() else "@" if names and word.istitle() else word.lower()
+
+    by_shift, covered = defaultdict(set), set()
+    for at, start in product(range(len(item) - 7), range(len(text) - 7)):
+        if list(map(kind, item[at : at + 8])) == list(map(kind, text[start : start + 8])):
+            by_shift[start - at].update(range(at, at + 8))
+            if item[at : at + 8] == text[start : start + 8]:
+                covered.update(range(at, at + 8))
+    for shift, places in by_shift.items():
+        refills = {(item[at], text[at + shift]) for at in places if kind(item[at]) in "#@"}
+        new_names = [new for old, new in refills if kind(old) == "@"]
+        if len(dict(refills)) == len(refills) and len(set(new_names)) == len(new_names):
+            covered |= places
+    return len(covered) >= min(13, len(item))
+
+
+def test_random_refills_against_trying_every_shift(spark):
+    draw, values = random.Random(6), [["Ann", "Bob", "Cy"], ["1", "2", "3"]]
+    items = [prose(draw.randint(9, 24), seed).split() for seed in range(12)]
+    for item in items:
+        item[1::3] = [draw.choice(draw.choice(values)) for _ in item[1::3]]
+
+    def changed(word):
+        alike = next((group for group in values if word in group), None)
+        is_changed = draw.random() < (0.4 if alike else 0.03)
+        return draw.choice(alike or ["other"]) if is_changed else word
+
+    texts = [["so", *map(changed, draw.choice(items)[draw.randrange(3) :])] for _ in range(150)]
+    expected = [
+        (text_no, item_no)
+        for (text_no, text), (item_no, item) in product(enumerate(texts), enumerate(items))
+        if any(plainly_contains(text, item, names) for names in (False, True))
+    ]
+    assert 20 < len(expected) < 130
+    assert pairs_found(spark, map(" ".join, texts), map(" ".join, items)) == expected
+
+
 def test_removal_leaves_the_other_rows_as_they_are(spark, benchmark, odd):
     docs = documents(spark, [*ODD_ROWS, (5, ORIGINAL), (None, ORIGINAL)])
     assert bag(remove_contaminated(docs, benchmark), "*") == bag(odd, "*")

@@ -2,17 +2,34 @@
 
 Texts become templates in which those words are typed placeholders, or slots. Windows of the
 templates are hash-joined, and a match counts only if its slots were refilled consistently.
+
+Every text is read in two ways. The plain reading has no names, and so still matches a copy whose
+case or punctuation was changed. In the folded one, a run of capitalised words is one name, a number
+written in several words is one number, and a currency sign is a unit.
+
 Everything here is built from Spark's own functions.
 """
 
+import logging
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import filter_by_key, join_listed, row_key, stored, whole_text
+from tickframe.llm.corpus import (
+    filter_by_key,
+    join_aggregate,
+    join_listed,
+    row_key,
+    spare_name,
+    stored,
+    whole_text,
+)
 from tickframe.llm.expressions import UNSPACED, indices
 
+logger = logging.getLogger(__name__)
+
 # Words that count as numbers, and words that count as units when they follow a number.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -24,15 +41,36 @@ UNITS = """
     foot feet yard yards mile miles mph mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs
     pound pounds ton tons ml l liter liters litre litres gallon gallons cup cups second seconds
     minute minutes hour hours day days week weeks month months year years cent cents dollar dollars
-    euro euros percent degree degrees
+    euro euros percent degree degrees $ € £ ¥ %
 """.split()
 # The placeholders, which stand in a template where other words have their hashes.
 NUMBER, NAME, UNIT = 1, 2, 3
 
-_TEMPLATES = ("caseless", "named")
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
+_DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
 # The first branch only makes the second faster for plain letters.
-_TOKEN = rf"[A-Za-z]++{_LETTER}*+|{_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|[{UNSPACED}]"
+_TOKEN = rf"[A-Za-z]++{_LETTER}*+|{_LETTER}++|{_DIGITS}|[{UNSPACED}]"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_NUMBER_RUN = rf"(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})++"
+_NAME_WORD = rf"\p{{Lu}}\p{{M}}*+(?:\p{{Ll}}{_LETTER}*+|\p{{Lu}}{{1,2}}+(?!{_LETTER}))"
+_FOLDED_TOKEN = rf"{_NUMBER_RUN}|{_NAME_WORD}(?:[ -]{_NAME_WORD})*+|{_TOKEN}|[$€£¥%]"
+_PRICE = rf"([$€£¥])({_NUMBER_RUN}|{_DIGITS})"
+
+
+@dataclass(frozen=True)
+class Matching:
+    """How much of an item a document must hold, in tokens, which are words and numbers.
+
+    Windows of ``window`` tokens must cover ``min_tokens`` of an item. Wording that more than
+    ``max_sharing`` different templates have, such as an instruction, is no evidence of any of them.
+    Items of under ``shortest_item`` tokens would be found all over, and are ``unchecked_items``;
+    set that to 1 to search for all.
+    """
+
+    window: int = 8
+    min_tokens: int = 13
+    max_sharing: int = 4
+    shortest_item: int = 4
 
 
 class Span(NamedTuple):
@@ -43,110 +81,117 @@ class Span(NamedTuple):
 
     def hash(self, source: str) -> Column:
         """The hash of this run of an array; for a template it equals ``_window_hash``."""
-        return F.xxhash64(self.width, F.slice(source, self.start + 1, self.width))
+        return F.xxhash64("is_folded", self.width, F.slice(source, self.start + 1, self.width))
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """One row for each document and each benchmark item that it contains.
 
-    Tokens are words and numbers; case and punctuation are ignored. A window has ``window`` tokens.
-    If under half as many are literal, it matches word for word, or when widened to hold that many.
-    Matching windows with the same shift between item and document make one occurrence. It is
-    consistent if equal slot values of the item were refilled with equal values, and different names
-    with different names. An item is contained if consistent occurrences and unchanged windows cover
-    ``min_tokens`` of its tokens, or all of a shorter item.
+    A window with under half of its tokens literal matches word for word, or when widened to hold
+    that many. Matching windows with the same shift between item and document make one occurrence.
+    It is consistent if equal slot values of the item were refilled with equal values, or with names
+    that share a word, and different names with different names. An item is contained if, in one
+    reading, consistent occurrences and unchanged windows cover ``min_tokens`` of its tokens, or all
+    that are not shared wording. Of an item that has only shared wording, the least shared counts.
 
     An item with under ``window / 2`` literal tokens in all is matched by windows that hold each of
     them. If it is also shorter than a window, or has under ``window / 4``, its template would fit
     unrelated texts, so it is matched word for word only.
 
-    Columns: ``doc_id``, ``item_id``, ``item_tokens``, ``matched_tokens``, ``coverage`` and
-    ``changed_slots``, which is 0 for a verbatim copy.
+    Columns: ``doc_id``, ``item_id`` and, for the reading that matches best, ``item_tokens``,
+    ``matched_tokens``, ``coverage`` and ``changed_slots``, which is 0 for a verbatim copy.
 
-    Null and empty texts match nothing, nor do items of under ``window / 2`` tokens.
-    Texts are searched whole. Repeated rows give one result, a null id is reported as null, other
-    columns are ignored, and an empty table on either side gives no rows.
+    Null and empty texts match nothing, and the number of ``unchecked_items`` is logged. Texts are
+    searched whole. Repeated rows give one result, a null id is reported as null, other columns are
+    ignored, and an empty table on either side gives no rows.
     """
-    return _contained_items(docs, benchmark, window, min_tokens).select(
-        "doc.doc_id",
-        "item.item_id",
-        "item_tokens",
-        "matched_tokens",
-        (F.col("matched_tokens") / F.col("item_tokens")).alias("coverage"),
-        "changed_slots",
-    )
+    coverage = (F.col("matched_tokens") / F.col("item_tokens")).alias("coverage")
+    extent = F.struct("item_tokens", "matched_tokens", coverage, "changed_slots")
+    best = F.max_by(extent, F.struct(coverage, ~F.col("is_folded"))).alias("best")
+    pairs = _contained_items(docs, benchmark, matching).groupBy("doc", "item").agg(best)
+    return pairs.select("doc.doc_id", "item.item_id", "best.*")
 
 
 def remove_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no item."""
-    found = _contained_items(docs, benchmark, window, min_tokens).select("doc")
+    found = _contained_items(docs, benchmark, matching).select("doc").distinct()
     return filter_by_key(docs, stored(found, "contaminated"), "anti")
 
 
+def unchecked_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows of ``benchmark`` that have some tokens, but too few to be searched for."""
+    tokens = F.regexp_count(whole_text(), F.lit(_TOKEN))
+    return benchmark.where(tokens.between(1, matching.shortest_item - 1))
+
+
 def with_templates(rows: DataFrame) -> DataFrame:
-    """Add the lower-case ``words`` of ``text`` and two templates: each word's hash or placeholder.
+    """Each row once per reading, with ``is_folded``, its lower-case ``words`` and its ``template``.
 
-    In ``named``, every capitalised word is a name. ``caseless`` has no names, and so still matches
-    a copy whose case was changed.
+    A template holds each word's hash or placeholder. Columns of other names pass through.
     """
+    tokens, numbered = spare_name(rows, "tokens"), spare_name(rows, "numbered")
+    is_folded = F.col("is_folded")
 
     def is_among(code: Column, words: list[str]) -> Column:
         return code.isin([F.xxhash64(F.lit(word)) for word in words])
 
     def number(word: Column) -> Column:
-        begins_with_digit, code = word < ":", F.xxhash64(word)
+        begins_with_digit, code = (word < ":") & (word >= "0"), F.xxhash64(word)
         return F.when(begins_with_digit | is_among(code, NUMBER_WORDS), NUMBER).otherwise(code)
 
-    def unit(code: Column, at: Column) -> Column:
-        follows_number = F.get("numbered", at - 1) == NUMBER
-        return F.when(follows_number & is_among(code, UNITS), UNIT).otherwise(code)
+    def folded(token: Column, word: Column) -> Column:
+        is_run = word.contains(" ") | word.contains("-")
+        is_name = ~token.between("a", "{") & token.rlike(f"^{_NAME_WORD}")
+        runs = F.when(is_run & word.rlike(f"^{_NUMBER_RUN}$"), NUMBER)
+        return runs.when(is_name & (number(word) != NUMBER), NAME).otherwise(number(word))
 
-    def name(token: Column, code: Column) -> Column:
-        is_capitalised = ~token.between("a", "{") & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
-        return F.when(is_capitalised & ~_is_slot(code), NAME).otherwise(code)
+    def unit(code: Column, at: Column) -> Column:
+        follows_number, word = F.get(numbered, at - 1) == NUMBER, F.get("words", at)
+        return F.when(follows_number & word.isin(UNITS), UNIT).otherwise(code)
 
+    prices_turned = F.regexp_replace(whole_text(), _PRICE, " $2 $1")
+    split = F.when(is_folded, F.regexp_extract_all(prices_turned, F.lit(_FOLDED_TOKEN), 0))
+    coded = F.when(is_folded, F.zip_with(tokens, "words", folded))
     return (
-        rows.withColumn("tokens", F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("numbered", F.transform("words", number))
-        .withColumn("caseless", F.transform("numbered", unit))
-        .withColumn("named", F.zip_with("tokens", "caseless", name))
-        .drop("tokens", "numbered")
+        rows.withColumn("is_folded", F.explode(F.lit([False, True])))
+        .withColumn(tokens, split.otherwise(F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)))
+        .withColumn("words", F.transform(tokens, lambda token: F.lower(token)))
+        .withColumn(numbered, coded.otherwise(F.transform("words", number)))
+        .withColumn("template", F.transform(numbered, unit))
+        .drop(tokens, numbered)
     )
 
 
-def _contained_items(
-    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
-) -> DataFrame:
-    index = stored(_item_windows(benchmark, window, min_tokens), "benchmark-windows")
+def _contained_items(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """A row for each document, item and reading in which the one contains the other."""
+    if unchecked := unchecked_items(benchmark, matching).count():
+        logger.warning("%d benchmark item(s) are too short to be searched for", unchecked)
+    index = _specific_windows(stored(_item_windows(benchmark, matching), "item-windows"), matching)
     # A few rows come back, with no more widths than the longest item has tokens.
     forms = index.groupBy("source", "literals").agg(F.collect_set("width")).collect()
     texts = with_templates(docs.select(row_key().alias("doc"), "text"))
-    windows = _document_windows(texts, window, forms)
+    windows = _document_windows(texts, matching.window, forms)
     matches = join_listed(windows, index.drop("source", "literals"), "window_hash")
 
     def filled(slot: Column) -> Column:
         return slot.withField("found", F.get("found", slot.at - F.col("item_at")))
 
-    def gathered(arrays: Column | str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-    places = F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
+    places = _places()
     changed = F.filter("filled", lambda slot: slot.word != slot.found).at
     # What is gathered per group is bounded by the length of one item.
-    pair = ["doc", "item", "item_tokens"]
+    pair = ["doc", "item", "is_folded", "item_tokens", "needed"]
     occurrences = (
         matches.withColumn("filled", F.transform("slots", filled))
         .groupBy(*pair, F.col("at") - F.col("item_at"))
         .agg(
-            gathered(places).alias("covered"),
-            gathered(F.when(F.size(changed) == 0, places)).alias("verbatim"),
-            gathered(changed).alias("changed"),
-            gathered("filled").alias("refills"),
+            _gathered(places).alias("covered"),
+            _gathered(F.when(F.size(changed) == 0, places)).alias("verbatim"),
+            _gathered(changed).alias("changed"),
+            _gathered("filled").alias("refills"),
         )
         .withColumn("consistent", _is_consistent(F.col("refills")))
     )
@@ -154,23 +199,56 @@ def _contained_items(
     return (
         occurrences.groupBy(*pair)
         .agg(
-            F.size(gathered(counted)).alias("matched_tokens"),
-            F.size(gathered(F.when(F.col("consistent"), F.col("changed")))).alias("changed_slots"),
+            F.size(_gathered(counted)).alias("matched_tokens"),
+            F.size(_gathered(F.when(F.col("consistent"), F.col("changed")))).alias("changed_slots"),
         )
-        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
+        .where(F.col("matched_tokens") >= F.col("needed"))
+    )
+
+
+def _places() -> Column:
+    """The places in its item that a window covers."""
+    return F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
+
+
+def _gathered(arrays: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def _specific_windows(windows: DataFrame, matching: Matching) -> DataFrame:
+    """The windows that are evidence of their item, with the tokens ``needed`` to be covered.
+
+    Items that differ only in their slots have one template, and so share nothing with each other.
+    """
+    sharing = windows.groupBy("window_hash").agg(F.count_distinct("shape").alias("sharing"))
+    reading = Window.partitionBy("item", "is_folded")
+    allowed = F.greatest(F.min("sharing").over(reading), F.lit(matching.max_sharing))
+    end, before = F.col("item_at") + F.col("width"), reading.orderBy("item_at")
+    reached = F.max(end).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    specific = (
+        join_aggregate(windows, sharing, "window_hash")
+        .withColumn("is_specific", F.col("sharing") <= allowed)
+        .where("is_specific")
+        .withColumn("added", F.greatest(end - F.greatest(reached, "item_at"), F.lit(0)))
+        .withColumn("needed", F.least(F.sum("added").over(reading), F.lit(matching.min_tokens)))
     )
+    return stored(specific.drop("shape", "sharing", "is_specific", "added"), "benchmark-windows")
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The windows of both templates of each item, with their slots. A short item is one window.
+def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of both readings of each item, with their slots. A short item is one window.
 
-    ``source`` is null for a plain window and ``words`` for one that matches word for word. For a
-    widened one it names the template, and ``literals`` says how many it was widened to hold.
+    ``source`` is null for a plain window, ``words`` for one that matches word for word, and
+    ``template`` for one that was widened to hold so many ``literals``.
     """
+    window, min_tokens = matching.window, matching.min_tokens
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
-    both = [F.struct(F.lit(name).alias("of"), F.col(name).alias("template")) for name in _TEMPLATES]
-    templates = with_templates(benchmark.select(item.alias("item"), "text")).select(
-        "item", "words", F.size("words").alias("item_tokens"), F.inline(F.array(*both))
+    shape = F.max_by(F.xxhash64("template"), "is_folded").over(Window.partitionBy("item"))
+    templates = (
+        with_templates(benchmark.select(item.alias("item"), "text"))
+        .drop("text")
+        .withColumns({"item_tokens": F.size("words"), "shape": shape})
+        .where(F.col("item_tokens") >= max(matching.shortest_item, 1))
     )
     at, tokens = F.col("at"), F.col("item_tokens")
     width = F.least(tokens, F.lit(window))
@@ -187,21 +265,21 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFra
 
     # After a number in a document, such a first word would turn into a slot.
     opens_with_unit = (at == 0) & F.get("words", 0).isin(UNITS)
-    by_words = (F.col("of") == "caseless") & ((held < half) | opens_with_unit)
+    by_words = (held < half) | opens_with_unit
     # A long window that begins or ends amid slots finds no item that the others do not.
     opens, closes = (at == 0) | ~_is_slot(F.get("template", at)), at + window == tokens
-    ahead, back = _widened("template", window, needed)
+    ahead, back = _widened(window, needed)
     entries = F.array(
         entry(held >= needed, Span(at, width)),
         entry(by_words, Span(at, width), F.lit("words")),
-        entry(opens | (ahead.width <= min_tokens), ahead, F.col("of"), needed),
-        entry(closes | (back.width <= min_tokens), back, F.col("of"), needed),
+        entry(opens | (ahead.width <= min_tokens), ahead, F.lit("template"), needed),
+        entry(closes | (back.width <= min_tokens), back, F.lit("template"), needed),
     )
     windows = (
-        _with_literals(templates, "template")
+        _with_literals(templates)
         .withColumn("at", F.explode(indices(tokens - width + 1)))
-        .select("item", "item_tokens", "words", "template", F.inline(entries))
-        .where(F.col("width") >= half)
+        .select(*templates.columns, F.inline(entries))
+        .where(F.isnotnull("width"))
     )
 
     def token(step: Column) -> Column:
@@ -223,17 +301,17 @@ def _document_windows(texts: DataFrame, window: int, forms: list[Row]) -> DataFr
     """The hash of each window of the forms that the items have, with the words ``found`` there."""
     at = F.col("at")
     plain = sorted({window}.union(*(widths for source, _, widths in forms if source is None)))
-    spans = [Span(at, F.lit(width)) for _ in _TEMPLATES for width in plain]
-    hashes = [_window_hash(template, width) for template in _TEMPLATES for width in plain]
+    spans = [Span(at, F.lit(width)) for width in plain]
+    hashes = [_window_hash(width) for width in plain]
     for source, literals, widths in forms:
-        if source in _TEMPLATES:
-            added = _widened(source, window, F.lit(literals))
+        if source == "template":
+            added = _widened(window, F.lit(literals))
         else:
             added = [Span(at, F.lit(width)) for width in widths if source == "words"]
         spans += added
         hashes += [F.when(span.width <= max(widths), span.hash(source)) for span in added]
-    for template in sorted({form.source for form in forms}.intersection(_TEMPLATES)):
-        texts = _with_literals(texts, template)
+    if any(form.source == "template" for form in forms):
+        texts = _with_literals(texts)
     narrowest = min([window, *(min(widths) for _, _, widths in forms)])
     start, width = (F.get(F.array(*values), F.col("span")) for values in zip(*spans))
     found = F.slice("words", start + 1, width)
@@ -245,24 +323,24 @@ def _document_windows(texts: DataFrame, window: int, forms: list[Row]) -> DataFr
     )
 
 
-def _with_literals(rows: DataFrame, template: str) -> DataFrame:
+def _with_literals(rows: DataFrame) -> DataFrame:
     """Add the places of a template's literal tokens, and for each place how many lie before it."""
-    literals = f"{template}_literals"
+    template, literals = "template", "template_literals"
 
     def stretch(end: Column, rank: Column) -> Column:
         return F.array_repeat(rank, end - F.coalesce(F.get(literals, rank - 1), F.lit(-1)))
 
     places = F.filter(indices(F.size(template)), lambda at: ~_is_slot(F.get(template, at)))
     ranks = F.flatten(F.transform(F.concat(literals, F.array(F.size(template))), stretch))
-    return rows.withColumn(literals, places).withColumn(f"{template}_ranks", ranks)
+    return rows.withColumn(literals, places).withColumn("template_ranks", ranks)
 
 
-def _widened(template: str, window: int, needed: Column) -> list[Span]:
+def _widened(window: int, needed: Column) -> list[Span]:
     """The window from ``at``, widened ahead and widened back to hold ``needed`` literal tokens.
 
     A width is null if the window holds as many already, or if the text ends first.
     """
-    at, literals, ranks = F.col("at"), f"{template}_literals", f"{template}_ranks"
+    at, literals, ranks = F.col("at"), "template_literals", "template_ranks"
     before, through = F.get(ranks, at), F.get(ranks, at + window)
     lacking = through - before < needed
     first, last = F.get(literals, through - needed), F.get(literals, before + needed - 1)
@@ -272,9 +350,9 @@ def _widened(template: str, window: int, needed: Column) -> list[Span]:
     ]
 
 
-def _window_hash(template: str, width: int) -> Column:
-    codes = [F.get(template, F.col("at") + step) for step in range(width)]
-    return F.xxhash64(F.lit(width), *codes)
+def _window_hash(width: int) -> Column:
+    codes = [F.get("template", F.col("at") + step) for step in range(width)]
+    return F.xxhash64("is_folded", F.lit(width), *codes)
 
 
 def _is_slot(code: Column) -> Column:
@@ -285,6 +363,8 @@ def _is_consistent(slots: Column) -> Column:
     def contradict(one: Column, other: Column) -> Column:
         were_equal, are_equal = one.word == other.word, one.found == other.found
         both_names = (one.kind == NAME) & (other.kind == NAME)
-        return F.when(were_equal, ~are_equal).otherwise(are_equal & both_names)
+        are_alike = F.arrays_overlap(F.split(one.found, " "), F.split(other.found, " "))
+        agree = are_equal | (both_names & are_alike)
+        return F.when(were_equal, ~agree).otherwise(are_equal & both_names)
 
     return ~F.exists(slots, lambda one: F.exists(slots, lambda other: contradict(one, other)))
