@@ -62,6 +62,7 @@ def test_patterns(text):
     ("text", "expected"),
     [
         ("ring +1 (555) 010-9999 4111111111111111 now", "ring <NUMBER_RUN> now"),
+        (f"ring +{'  -  -  '.join('15550109999')} 20240101 now", "ring <NUMBER_RUN> now"),
         ("in 2024 4111111111111111 was used", "in <NUMBER_RUN> was used"),
         ("in 2024 4111111111111112 was used", "in 2024 4111111111111112 was used"),
         ("sum +12345678901234567890 7", "sum +12345678901234567890 7"),
@@ -71,11 +72,15 @@ def test_numbers_that_run_together_are_still_redacted(text, expected):
     assert personal_data.redacted(text, personal_data.pattern_spans(text)) == expected
 
 
-@pytest.mark.parametrize(("chained", "tolerance"), [([1, 1, 0, 1, 1], 1e-6), ([1] * 5, 0.02)])
-def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(chained, tolerance):
+@pytest.mark.parametrize(
+    ("chained", "mentions", "tolerance"),
+    [([1, 1, 0, 1, 1], [0, 4], 1e-6), ([1, 0, 1, 0, 1], [0, 3, 4], 1e-6), ([1] * 5, [0, 4], 0.02)],
+)
+def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(chained, mentions, tolerance):
     random = np.random.default_rng(2)
     weights = crf.Weights(*[random.normal(size=(rows, 3)) for rows in (6, 3, 3)])
-    graph = crf.Graph(np.arange(6)[None], np.array(chained, bool), np.array([0, 4]), np.zeros(2))
+    alike = np.array(mentions), np.zeros(len(mentions))
+    graph = crf.Graph(np.arange(6)[None], np.array(chained, bool), *alike)
     beliefs, exact = crf.Beliefs(graph, weights, rounds=30), np.zeros((3, 6))
     for labels in map(np.array, product(range(3), repeat=6)):
         score = weights.unary[range(6), labels].sum()
@@ -115,6 +120,27 @@ def test_annotations_teach_new_contexts(spark, featurizer, tagger):
     assert personal_data.tag([text], featurizer, personal_data.fit_tagger(annotated)) == [[span]]
 
 
+def test_annotations_teach_new_words(spark, featurizer, tagger):
+    rows = [("we interviewed Quillon today", [("name", 15, 22)]), ("we visited Paris today", [])]
+    annotated = local_frame(spark, rows * 100, struct_of(text=STRING, spans=personal_data.SPANS))
+    texts = [text for text, _ in rows] + ["we interviewed Marsk again", "we visited Marsk again"]
+    assert personal_data.tag(texts, featurizer, tagger) == [[]] * 4
+    taught = personal_data.tag(texts, featurizer, personal_data.fit_tagger(annotated))
+    assert taught == [[("name", 15, 22)], [], [("name", 15, 20)], []]
+
+
+def test_names_in_headers_addresses_and_plain_sentences(tagger, featurizer):
+    cases = {
+        "John Smith was admitted on Monday. Smith has diabetes.": ["John Smith", "Smith"],
+        "From: Alice Johnson": ["Alice Johnson"],
+        "Mail tova.brill@example.org, and Brill will ring.": ["tova.brill@example.org", "Brill"],
+        "Hello World": [],
+        "Subject: Annual Report": [],
+    }
+    for text, spans in zip(cases, personal_data.tag(list(cases), featurizer, tagger)):
+        assert [text[start:end] for _, start, end in spans] == cases[text]
+
+
 def test_odd_rows_and_an_empty_table(spark, odd, empty, tagger):
     assert bag(personal_data.find_personal_data(odd, tagger), "spans") == {((),): len(ODD_ROWS)}
     assert personal_data.find_personal_data(empty, tagger).collect() == []

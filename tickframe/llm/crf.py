@@ -6,7 +6,7 @@ make quadratically many edges; this way evidence still reaches every mention in
 edges share one potential. Label 0 is that of ordinary tokens.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,9 @@ from tickframe.llm.tasks import run_starts
 
 ROUNDS = 6
 _CHAIN_ONLY_ROUNDS = 2
+_FULL_VOTES = 2
+_FIRST_AGREEMENT = 3
+_MOMENTUM = 0.7
 
 
 @dataclass(frozen=True)
@@ -23,12 +26,14 @@ class Graph:
 
     ``features`` has one row per template, holding each token's index into the weights. ``chained``
     says whether a token is tied to the next. ``mentions`` with equal ``words`` are alike.
+    ``sparse`` has two rows, of tokens and of indices, for features that only some tokens have.
     """
 
     features: np.ndarray
     chained: np.ndarray
     mentions: np.ndarray
     words: np.ndarray
+    sparse: np.ndarray = field(default_factory=lambda: np.zeros((2, 0), np.intp))
 
 
 class Weights(NamedTuple):
@@ -42,14 +47,17 @@ class Weights(NamedTuple):
 class Beliefs:
     """The state after some rounds in which every edge passes a message each way at once.
 
-    Arrays have one row per label. Skip edges run from ``leads`` to ``followers``. A lead takes the
-    geometric mean of its followers' messages, so that mere frequency cannot outvote its context.
+    Arrays have one row per label. Skip edges run from ``leads`` to ``followers``. With up to three
+    mentions of a word this is plain sum-product. More followers share the weight of two, so that
+    mere frequency cannot outvote their lead's context.
     """
 
     def __init__(self, graph: Graph, weights: Weights, rounds: int = ROUNDS) -> None:
         self._chained, self._breaks = graph.chained, np.flatnonzero(~graph.chained)
         self._chain, self._skip = np.exp(weights.chain), np.exp(weights.skip)
         scores = sum(weights.unary.take(row, axis=0) for row in graph.features).T.copy()
+        for row, added in zip(scores, weights.unary.take(graph.sparse[1], axis=0).T):
+            row += np.bincount(graph.sparse[0], added, len(row))
         self._evidence = np.exp(np.maximum(scores - scores.max(axis=0), -40))
         # The evidence times all messages that arrive over skip edges.
         self._local = self._evidence.copy()
@@ -96,7 +104,8 @@ class Beliefs:
         self._from_follower = self._with_chain(self._evidence, self.followers)
         self._from_lead = self._with_chain(self._local, self.leads) / self._upward
         downward = _normalized(self._skip.T @ self._from_lead)
-        shares = np.log(_normalized(self._skip @ self._from_follower)) / degree[slot]
+        votes = np.minimum(_FULL_VOTES / degree[slot], 1)
+        shares = np.log(_normalized(self._skip @ self._from_follower)) * votes
         self._upward = np.exp(shares, dtype=downward.dtype)
         pooled = np.exp([np.bincount(slot, share, len(leads)) for share in shares])
         self._local[:, self.followers] = self._evidence.take(self.followers, axis=1) * downward
@@ -116,31 +125,42 @@ def train(
     feature_count: int,
     label_count: int,
     steps: int = 60,
-    rate: float = 0.6,
-    penalty: float = 0.1,
+    rate: float = 0.25,
+    penalty: float = 0.3,
 ) -> Weights:
-    """Raise the penalised likelihood by RMSProp, with beliefs standing in for exact marginals.
+    """Raise the penalised likelihood by RMSProp with momentum; beliefs stand in for marginals.
 
     The rate falls to zero, so that the weights settle instead of swinging around the optimum.
     """
-    sizes = (feature_count, label_count, label_count)
+    # Most features never occur, so training numbers only those that do.
+    used = np.union1d(graph.features, graph.sparse[1])
+    sparse = np.array([graph.sparse[0], used.searchsorted(graph.sparse[1])])
+    graph = replace(graph, features=used.searchsorted(graph.features), sparse=sparse)
+    sizes = (len(used), label_count, label_count)
     weights = Weights(*[np.zeros((size, label_count), np.float32) for size in sizes])
+    # Like mentions agree from the start, or their plain contexts would first be learnt as cues.
+    np.fill_diagonal(weights.skip[1:, 1:], _FIRST_AGREEMENT)
     truth = np.eye(label_count, dtype=np.float32)[:, labels]
     seen_chain = truth[:, :-1][:, graph.chained] @ truth[:, 1:][:, graph.chained].T
-    indices, templates = graph.features.ravel(), len(graph.features)
+    owners = np.append(np.tile(np.arange(len(labels)), len(graph.features)), graph.sparse[0])
+    indices = np.append(graph.features, graph.sparse[1])
     energies = [np.ones_like(values) for values in weights]
+    speeds = [np.zeros_like(values) for values in weights]
     for pace in np.linspace(rate, 0, steps, endpoint=False):
         beliefs = Beliefs(graph, weights)
-        errors = np.tile(truth - beliefs.marginals, templates)
-        unary = np.array([np.bincount(indices, error, feature_count) for error in errors]).T
+        errors = (truth - beliefs.marginals).take(owners, axis=1)
+        unary = np.array([np.bincount(indices, error, len(used)) for error in errors]).T
         chain, skip = beliefs.expected_pairs()
         seen_skip = truth[:, beliefs.leads] @ truth[:, beliefs.followers].T
         slopes = (unary, seen_chain - chain, seen_skip - skip)
-        for values, slope, energy in zip(weights, slopes, energies):
+        for values, slope, energy, speed in zip(weights, slopes, energies, speeds):
             slope = slope - penalty * values
             energy += slope**2 - energy / 10
-            values += pace * slope / np.sqrt(energy + 1e-3)
-    return weights
+            speed += slope / np.sqrt(energy + 1e-3) - (1 - _MOMENTUM) * speed
+            values += pace * speed
+    unary = np.zeros((feature_count, label_count), np.float32)
+    unary[used] = weights.unary
+    return weights._replace(unary=unary)
 
 
 def _normalized(messages: np.ndarray) -> np.ndarray:

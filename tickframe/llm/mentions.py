@@ -1,14 +1,16 @@
 """From texts to the tokens, features and skip edges that the personal-data tagger works on."""
 
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 
 from tickframe.llm.crf import Graph
-from tickframe.llm.tasks import all_characters, code_points, offsets_of
+from tickframe.llm.shingles import mix
+from tickframe.llm.tasks import all_characters, code_points, offsets_of, run_starts
 
-# Words that announce or accompany personal data. Each group is one class of token.
+# Words that announce, accompany or rule out personal data. Each group is one class of token.
 CUES = {
     "title": "mr mrs ms miss dr prof sir herr frau monsieur madame mme señor señora sr sra",
     "greeting": "dear hello hi regards sincerely lieber liebe cher chère estimado estimada",
@@ -19,17 +21,34 @@ CUES = {
     "numbering": "number no nr numéro número nummer",
     "street": "street road avenue lane drive boulevard rd ave straße strasse weg platz",
     "street_first": "rue calle avenida chemin",
+    "pronoun": "we you he she it they who this that the er sie wir ich il elle nous ella",
+    "opener": "and but or if when then after before while later yesterday today dann puis luego",
+    "given_name": """
+        james john robert michael william david richard joseph thomas charles daniel matthew andrew
+        steven paul peter george kevin brian edward mary patricia jennifer linda elizabeth barbara
+        susan jessica sarah karen nancy emily emma alice olivia laura helen jane hans klaus jürgen
+        stefan wolfgang andreas ursula sabine monika petra pierre jacques michel philippe françois
+        nicolas marie sophie isabelle nathalie josé juan carlos antonio manuel miguel maría carmen
+        lucía isabel mohammed ahmed fatima ivan olga giovanni hiroshi priya
+    """,
 }
 MARKS = ".,:@-'\n=<("
 # The shapes of words and numbers. Those that could name a person get skip edges.
-_NAME_LIKE = ("capital", "upper", "long", "mixed")
+_NAME_LIKE = ("capital", "upper", "long", "mixed", "mailbox")
 SHAPES = ("edge", "other", "pattern", "lower", "initial", "small", *_NAME_LIKE)
 CLASSES = (*SHAPES, *MARKS, *CUES, *(group.capitalize() for group in CUES))
 # Each template joins the classes at these distances from a token.
 TEMPLATES = ((0,), (0, -1), (0, 1), (0, -3), (0, -1, -2), (0, 1, 2))
 FEATURE_COUNT = sum(len(CLASSES) ** len(template) for template in TEMPLATES)
+# A token that could name a person also has features of the words and classes at these distances
+# from its run of such tokens, of that run's length, and of its own word, beginning and ending.
+CONTEXTS = ((-1,), (-2, -1), (1,), (1, 2))
+LONGEST_RUN = 5
+AFFIX_LETTERS = 3
+LEAST_OCCURRENCES = 8
 
 _CLASS = {name: number for number, name in enumerate(CLASSES)}
+_MENTIONS = [_CLASS[name] for name in (*_NAME_LIKE, "Given_name")]
 _LOWER, _UPPER, _DIGIT, _MARK = 1, 2, 4, 8
 _SMALL_NUMBER_DIGITS = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +65,22 @@ class Tokens:
     is_word: np.ndarray
     in_pattern: np.ndarray
     graph: Graph
+    # Hashes with a column for each of the graph's mentions; the last three rows are its own.
+    word_features: np.ndarray
+
+    def frequent_word_features(self, real_from: int) -> np.ndarray:
+        """Those worth learning. The words before the place ``real_from`` are random syllables."""
+        contexts, own = np.split(self.word_features, [-3])
+        is_real = self.starts[self.graph.mentions] >= real_from
+        hashes, counts = np.unique(np.append(contexts, own[:, is_real]), return_counts=True)
+        return hashes[counts >= LEAST_OCCURRENCES]
+
+    def graph_with(self, lexicon: np.ndarray) -> Graph:
+        """The graph with those word features that are in a sorted, non-empty ``lexicon``."""
+        places = lexicon.searchsorted(self.word_features)
+        is_known = lexicon.take(places, mode="clip") == self.word_features
+        owners = self.graph.mentions[is_known.nonzero()[1]]
+        return replace(self.graph, sparse=np.array([owners, FEATURE_COUNT + places[is_known]]))
 
 
 class Featurizer:
@@ -66,7 +101,7 @@ class Featurizer:
         self._mark_classes = np.full(129, _CLASS["other"])
         self._mark_classes[list(map(ord, MARKS))] = [_CLASS[mark] for mark in MARKS]
 
-        points = code_points(" ".join(CUES.values()))
+        points = code_points(" ".join(CUES.values()).replace("\n", " "))
         hashes = self._hashes(points, *self._split(points)[1:])
         groups = [_CLASS[group] for group, words in CUES.items() for _ in words.split()]
         self._cue_hashes, self._cue_classes = np.sort(hashes), np.array(groups)[hashes.argsort()]
@@ -78,21 +113,39 @@ class Featurizer:
         kinds, starts, ends = self._split(points)
         hashes = self._hashes(points, starts, ends)
         classes = self._classes(points, kinds, starts, ends, hashes)
-        for offset, spans in zip(text_starts, patterns):
-            for _, start, end in spans:
+        is_word = kinds.take(starts) != _MARK
+        for offset, text, spans in zip(text_starts, texts, patterns):
+            for kind, start, end in spans:
                 first = ends.searchsorted(offset + start, side="right")
                 classes[first : starts.searchsorted(offset + end)] = _CLASS["pattern"]
+                if kind == "email":
+                    local = slice(first, starts.searchsorted(offset + text.index("@", start)))
+                    classes[local][kinds[starts[local]] < _DIGIT] = _CLASS["mailbox"]
 
         text_no = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(text_starts)))
         # Mentions in one text are alike if they differ only in case, accents or a final "s".
         has_s = self._folded.take(points.take(ends - 1)) == ord("s")
         stems = hashes - has_s * np.uint64(ord("s")) * self._powers.take((ends - starts - 1) & 63)
-        mentions = np.flatnonzero(np.isin(classes, [_CLASS[shape] for shape in _NAME_LIKE]))
+        mentions = np.flatnonzero(np.isin(classes, _MENTIONS))
         words = stems[mentions] + text_no[mentions].astype(np.uint64)
-        features = _features(_neighbours(classes, text_no))
+        features = _features(_neighbours(classes, text_no, slice(None), TEMPLATES))
         graph = Graph(features, text_no[1:] == text_no[:-1], mentions, words)
-        is_word, in_pattern = kinds.take(starts) != _MARK, classes == _CLASS["pattern"]
-        return Tokens(text_starts, starts, ends, is_word, in_pattern, graph)
+        in_pattern = (classes == _CLASS["pattern"]) | (classes == _CLASS["mailbox"])
+        word_features = np.vstack(
+            [
+                _context_features(hashes, text_no, mentions),
+                _context_features(classes.astype(np.uint64), text_no, mentions),
+                self._own_features(points, starts[mentions], ends[mentions]),
+            ]
+        )
+        salts = np.arange(len(word_features), dtype=np.uint64)[:, None]
+        return Tokens(text_starts, starts, ends, is_word, in_pattern, graph, word_features + salts)
+
+    def _own_features(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        beginnings = starts, np.minimum(starts + AFFIX_LETTERS, ends)
+        endings = np.maximum(ends - AFFIX_LETTERS, starts), ends
+        parts = (starts, ends), beginnings, endings
+        return mix(np.array([self._hashes(points, *part) for part in parts]))
 
     def _split(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         kinds = self._kinds.take(points)
@@ -133,12 +186,26 @@ class Featurizer:
         return np.select(*zip(*rules), default=_CLASS["lower"]).astype(np.int32)
 
 
-def _neighbours(classes: np.ndarray, text_no: np.ndarray) -> dict[int, np.ndarray]:
-    """For each distance, the class of the token that far away in the same text."""
-    places = np.arange(len(classes)) + _REACH * (text_no + 1)
-    padded = np.full(places[-1] + _REACH + 1, _CLASS["edge"], classes.dtype)
-    padded[places] = classes
-    return {step: padded.take(places + step) for step in set().union(*TEMPLATES)}
+def _neighbours(
+    values: np.ndarray, text_no: np.ndarray, tokens: np.ndarray | slice, templates: tuple
+) -> dict[int, np.ndarray]:
+    """For each distance, the value that far from each of ``tokens``, or 0 beyond its text."""
+    places = np.arange(len(values)) + _REACH * (text_no + 1)
+    padded = np.zeros(places[-1] + _REACH + 1, values.dtype)
+    padded[places] = values
+    return {step: padded.take(places[tokens] + step) for step in set().union(*templates)}
+
+
+def _context_features(hashes: np.ndarray, text_no: np.ndarray, mentions: np.ndarray) -> np.ndarray:
+    """All words of a name get the same evidence: what stands around the whole of it."""
+    firsts = run_starts(mentions - np.arange(len(mentions)))
+    lengths = np.diff(firsts, append=len(mentions))
+    before = _neighbours(hashes, text_no, mentions[firsts], CONTEXTS)
+    after = _neighbours(hashes, text_no, mentions[firsts] + lengths - 1, CONTEXTS)
+    parts = [[(before if step < 0 else after)[step] for step in context] for context in CONTEXTS]
+    parts.append([np.minimum(lengths, LONGEST_RUN).astype(np.uint64)])
+    joined = [reduce(lambda so_far, part: mix(so_far + part), each, 0) for each in parts]
+    return np.repeat(joined, lengths, axis=1)
 
 
 def _features(near: dict[int, np.ndarray]) -> np.ndarray:

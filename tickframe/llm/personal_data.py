@@ -2,10 +2,12 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by patterns. A skip-chain
 conditional random field adds names, street addresses, handles and id numbers: a mention that its
-context gives away passes its label on to like mentions anywhere in the same text.
+context gives away passes its label on to like mentions anywhere in the same text, and so does a
+name in an e-mail address.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,21 +40,30 @@ KINDS = (*PATTERNS, NUMBER_RUN, *TAGGED_KINDS)
 
 # Message passing is fastest on as much text as fits in the processor's cache.
 _SLICE_BYTES = 1 << 16
-# Fifteen digits, each with two separators.
-_LONGEST_PHONE = 48
+_LEADING_PHONE = regex.compile(r"(?:[^0-9]*+[0-9]){8,15}[^0-9\x20]*+\x20")
 _LONE_CARD = regex.compile(r"(?<![0-9])[0-9]{16,19}(?![0-9])")
 
 
+class Tagger(NamedTuple):
+    """The field's ``crf.Weights``, and the sorted hashes of the word features that it knows."""
+
+    unary: np.ndarray
+    chain: np.ndarray
+    skip: np.ndarray
+    lexicon: np.ndarray
+
+
 def fit_tagger(
     annotated: DataFrame | None = None, sample_texts: int = 2000, sample_chars: int = 2_000_000
-) -> crf.Weights:
+) -> Tagger:
     """Train on the built-in made-up examples and, if given, on a sample of annotated texts.
 
     ``annotated`` has ``text`` and ``spans``. The sample holds at most ``sample_texts`` whole texts,
     chosen by their hashes, with ``sample_chars`` characters together. Null texts are passed over,
-    and null spans mean that there are none.
+    and null spans mean that there are none. Neighbouring words are learnt from all examples, and a
+    token's own word and affixes from the annotated ones, once they have occurred a few times.
     """
-    examples = seed_examples()
+    seed_count = len(examples := seed_examples())
     if annotated is not None:
         draw, size = F.xxhash64("text"), F.length("text")
         drawn = annotated.where(size <= sample_chars).orderBy(draw).limit(sample_texts)
@@ -70,20 +81,29 @@ def fit_tagger(
                 places = offset + np.clip([start, end], 0, len(text))
                 first, stop = tokens.starts.searchsorted(places)
                 labels[first:stop] = 1 + TAGGED_KINDS.index(kind)
-    return crf.train(tokens.graph, labels, FEATURE_COUNT, 1 + len(TAGGED_KINDS))
+    # A part of an e-mail address has the label that the same word has elsewhere in its text.
+    mentions, (_, words) = tokens.graph.mentions, np.unique(tokens.graph.words, return_inverse=True)
+    elsewhere = np.zeros(len(mentions), int)
+    np.maximum.at(elsewhere, words, labels[mentions])
+    labels[mentions] = np.where(tokens.in_pattern[mentions], elsewhere[words], labels[mentions])
+
+    lexicon = tokens.frequent_word_features(tokens.text_starts[seed_count])
+    sizes = FEATURE_COUNT + len(lexicon), 1 + len(TAGGED_KINDS)
+    return Tagger(*crf.train(tokens.graph_with(lexicon), labels, *sizes), lexicon)
 
 
-def find_personal_data(docs: DataFrame, tagger: crf.Weights) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the ``spans`` of each whole ``text``: ``kind``, ``start`` and exclusive ``end``.
 
     Places count code points. Spans are ordered by kind, as in ``KINDS``, and then by start. Those
     of different patterns may overlap; the tagger's never overlap them. A null or empty text has no
-    spans. Each row is treated alone. An earlier ``spans`` is replaced; other columns pass through.
+    spans, and a token that is as likely ordinary as not is ordinary. Each row is treated alone, and
+    an empty table stays empty. An earlier ``spans`` is replaced; other columns pass through.
     """
     return docs.withColumn("spans", _tagged(docs, tagger, SPANS, lambda _, spans: spans))
 
 
-def redact_personal_data(docs: DataFrame, tagger: crf.Weights) -> DataFrame:
+def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace each such span in ``text`` by its kind, as in ``<EMAIL>``; a null text stays null."""
     return docs.withColumn("text", _tagged(docs, tagger, STRING, redacted))
 
@@ -106,11 +126,11 @@ def pattern_spans(text: str) -> list[Span]:
     return spans + sorted(runs)
 
 
-def tag(texts: list[str], featurizer: Featurizer, tagger: crf.Weights) -> list[list[Span]]:
+def tag(texts: list[str], featurizer: Featurizer, tagger: Tagger) -> list[list[Span]]:
     """All spans of each of some texts."""
     spans = list(map(pattern_spans, texts))
-    tokens = featurizer.tokens(texts, spans)
-    labels = crf.Beliefs(tokens.graph, tagger).marginals.argmax(axis=0)
+    tokens, weights = featurizer.tokens(texts, spans), crf.Weights(*tagger[:3])
+    labels = crf.Beliefs(tokens.graph_with(tagger.lexicon), weights).marginals.argmax(axis=0)
     for text_no, span in _entities(tokens, labels):
         spans[text_no].append(span)
     return [sorted(each, key=lambda span: KINDS.index(span[0])) for each in spans]
@@ -128,9 +148,9 @@ def redacted(text: str | None, spans: Sequence[Span]) -> str | None:
     return "".join([*parts, text[done:]])
 
 
-def _tagged(docs: DataFrame, tagger: crf.Weights, kind: DataType, finish: Callable) -> Column:
+def _tagged(docs: DataFrame, tagger: Tagger, kind: DataType, finish: Callable) -> Column:
     """What ``finish`` makes of each text and its spans."""
-    tools = per_worker(docs.sparkSession, lambda *own: (Featurizer(), crf.Weights(*own)), *tagger)
+    tools = per_worker(docs.sparkSession, lambda *own: (Featurizer(), Tagger(*own)), *tagger)
     arrow_type = to_arrow_type(kind)
 
     def step(texts: pa.Array) -> pa.Array:
@@ -158,8 +178,7 @@ def _holds_a_number(kind: str, failed: str) -> bool:
     """Whether a failed match is a sound card or phone number with further digits after a space."""
     if kind == "card":
         return any(_is_plausible(kind, card) for card in _LONE_CARD.findall(failed))
-    spaces = (at for at, symbol in enumerate(failed[:_LONGEST_PHONE]) if symbol == " ")
-    return kind == "phone" and any(_is_plausible(kind, failed[:at]) for at in spaces)
+    return kind == "phone" and bool(_LEADING_PHONE.match(failed))
 
 
 def _is_plausible(kind: str, value: str) -> bool:

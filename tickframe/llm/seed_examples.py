@@ -1,7 +1,7 @@
 """Made-up annotated texts, from which a tagger can be trained where no annotations exist yet.
 
-The tagger sees only the shapes of words and a few cues, so random syllables serve as words and
-names.
+Random syllables serve as surnames and as most of the filler, so these texts teach shapes, cues and
+the real words that stand next to names.
 """
 
 import random
@@ -11,6 +11,17 @@ from tickframe.llm.mentions import CUES
 
 # A field in capitals is personal data of the kind below; the others are cues or filler.
 _KINDS = {"N": "name", "A": "address", "H": "handle", "I": "id_number"}
+# Words that stand before or after people's names, and those that stand by other capitalised words.
+_PHRASES = {
+    "header": "from|to|cc|von|witness",
+    "before": "written by|spoke with|talked to|told|thanked|married|asked|colleague|friend",
+    "after": "said|says|wrote|replied|was admitted|was born|died|sagte|dijo|a dit",
+    "other_header": "subject|date|title|note|source|location",
+    "other_before": "in|from|to|at|on|the|of|with|by|de|and",
+    "other_after": "was|is|has|a|and|in|was built",
+    "common": "in|the|of|and|on|at|for|to|about|before|de|und|en",
+    "crowd": "world|all|team|everyone|there",
+}
 _INTRODUCTIONS = {
     "NAME": (
         "{words} {Title}. {NAME}",
@@ -27,6 +38,16 @@ _INTRODUCTIONS = {
         "{Role} {NAME}",
         "{Role} {NAME} <{email}>",
     ),
+    "NAME_IN_PROSE": (
+        *["{Header}: {NAME}", "{words} {before} {NAME}", "{NAME} {after}"] * 2,
+        "{words} {NAME} {after}",
+        "{NAME_KNOWN}",
+        "{words} {NAME_KNOWN}",
+        "{NAME} <{own_email}>",
+        "{NAME_AGAIN} {word} {word}. {words} {own_email}",
+        "{words} {own_email} {word}, {word} {word} {word} {NAME_AGAIN}",
+        "{words} {own_email}, {word} {word} {word} {NAME_AGAIN}",
+    ),
     "HANDLE": ("{Account}: {HANDLE}", "{words} {account} {HANDLE}", "{words} @{HANDLE}"),
     "ID": (
         "{Document}: {ID}",
@@ -39,7 +60,17 @@ _INTRODUCTIONS = {
     "ADDRESS": ("{words} {ADDRESS}", "{Word}: {ADDRESS},"),
 }
 # Later mentions have no cue. The same sentences also repeat harmless words, their lookalikes.
-_REPEATS = ("{%s}", "{words} {%s}", "{words}, {%s}", "{words} {%s}'s", "{words} {%s} {cue}")
+_REPEATS = (
+    "{%s}",
+    "{%s} {other_after}",
+    "{Opener} {%s}",
+    "{words} {%s}",
+    "{words} {other_before} {%s}",
+    "{words}, {%s}",
+    "{words}, {usual} {%s}",
+    "{words} {%s}'s",
+    "{words} {%s} {cue}",
+)
 _LOOKALIKES = {"NAME": "Topic", "HANDLE": "label", "ID": "serial"}
 # Sentences that look much the same but hold no personal data.
 _DECOYS = (
@@ -71,6 +102,12 @@ _DECOYS = (
     "{words} {cue}. {Word}",
     "{words} {cue}.\n{Topic}",
     "{Cue}",
+    *["{Other_header}: {Topic}", "{Greeting} {Crowd}"] * 2,
+    *["{words} {other_before} {Topic}", "{Topic} {other_after}"] * 3,
+    "{Other_header}: {Word} {Word}",
+    "{Pronoun} {after}",
+    *["{Usual} {usual} {usual}. {Usual}. {Usual} {usual}.\n{Usual} {usual}, {usual} {Usual}"] * 4,
+    "{Refrain} {word} {refrain}@example.org",
     *[f"{{{cue}}} {{word}}. {{Word}}" for cue in ("Cue", "Greeting", "Title", "Naming", "Role")],
     "{Greeting}.\n{Word}",
     "{Numbering}. {Word}",
@@ -78,24 +115,34 @@ _DECOYS = (
     "{words} {numbering} {code}",
     "{words} {street} {Word}",
 )
+# What follows a sentence is the same for all kinds, and so gives nothing away.
+_ENDINGS = (
+    ". ",
+    ".\n",
+    " {word}. ",
+    " {word} {word}.\n",
+    ", {word}. ",
+    " {common} {word}. ",
+    " {word} {Word}, {word}. ",
+)
 
 
-def seed_examples(count: int = 400, seed: int = 7) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def seed_examples(count: int = 1100, seed: int = 7) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """``count`` short texts, each with its spans as kind, start and end."""
     chance = random.Random(seed)
     return [_example(chance) for _ in range(count)]
 
 
 def _example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
-    subject = chance.choice(["NAME", "NAME", "NAME", "HANDLE", "ID", "ADDRESS"])
-    sentences = [*chance.choices(_DECOYS, k=6), chance.choice(_INTRODUCTIONS[subject])]
-    fields = _fields(chance)
-    for field, count in (f"{subject}_AGAIN", chance.randint(0, 2)), (_LOOKALIKES.get(subject), 4):
+    style = chance.choice([*["NAME", "NAME_IN_PROSE"] * 3, "HANDLE", "ID", "ADDRESS"])
+    subject = style.partition("_")[0]
+    sentences = [*chance.choices(_DECOYS, k=5), chance.choice(_INTRODUCTIONS[style])]
+    fields = _fields(chance, is_known="KNOWN" in sentences[-1])
+    for field in f"{subject}_AGAIN", _LOOKALIKES.get(subject):
         if field in fields:
-            sentences += [each % field for each in chance.choices(_REPEATS, k=count)]
+            sentences += [each % field for each in chance.choices(_REPEATS, k=chance.randint(0, 4))]
     chance.shuffle(sentences)
-    endings = [". ", ".\n", " {word}. ", " {word} {word}.\n", ", {word}. "]
-    template = "".join(sentence + chance.choice(endings) for sentence in sentences)
+    template = "".join(sentence + chance.choice(_ENDINGS) for sentence in sentences)
 
     text, spans = "", []
     for place, part in enumerate(re.split("[{}]", template)):
@@ -106,7 +153,7 @@ def _example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     return text.rstrip(chance.choice([" \n", ". \n"])), spans
 
 
-def _fields(chance: random.Random) -> dict:
+def _fields(chance: random.Random, is_known: bool) -> dict:
     """A function for each field; those about the text's person keep giving the same one."""
 
     def word() -> str:
@@ -120,13 +167,20 @@ def _fields(chance: random.Random) -> dict:
         return chance.choice(CUES[group].split())
 
     first, middle, last, topic, other = (word().capitalize() for _ in range(5))
+    known = cue("given_name").capitalize()
+    first = known if is_known or chance.random() < 0.25 else first
     middle = chance.choice([middle, middle, f"{middle[0]}."])
     name = chance.choice([last, f"{first} {last}", f"{first} {last}", f"{first} {middle} {last}"])
     handle, label, serial = word() + digits(1, 4), word() + digits(1, 4), digits(7, 11)
+    numbered, vocabulary = f"{topic.lower()}.{digits(1, 3)}", [word() for _ in range(4)]
     grouped = f"{digits(3, 3)}-{digits(2, 2)}-{digits(4, 4)}"
     number = chance.choice([digits(7, 11), first[0] + digits(7, 8), grouped])
     plain = {"word": word, "cue": lambda: cue(chance.choice(list(CUES)))}
     plain |= {group: lambda group=group: cue(group) for group in CUES}
+    plain |= {key: lambda key=key: chance.choice(_PHRASES[key].split("|")) for key in _PHRASES}
+    usual = [lambda: chance.choice(vocabulary)] * 4
+    usual += [plain[key] for key in ("common", "other_before", "other_after", "pronoun", "opener")]
+    plain["usual"] = lambda: chance.choice(usual)()
     fields = {key.capitalize(): lambda key=key: plain[key]().capitalize() for key in plain}
     addresses = [
         f"{digits(1, 4)} {first} {fields['Street']()}",
@@ -148,8 +202,11 @@ def _fields(chance: random.Random) -> dict:
         "small": lambda: digits(1, 4),
         "long": lambda: digits(6, 16),
         "code": lambda: digits(1, 2) + word() + digits(1, 3),
-        "email": lambda: f"{word()}@example.org",
+        "email": lambda: f"{chance.choice([word(), numbered])}@example.org",
+        "own_email": lambda: f"{first}.{last}@example.org".lower(),
+        "refrain": topic.lower,
         "NAME": lambda: name,
+        "NAME_KNOWN": lambda: f"{known} {last}",
         "NAME_AGAIN": lambda: chance.choice([last, last, name.split()[0], last.upper()]),
         "HANDLE": lambda: handle,
         "HANDLE_AGAIN": lambda: handle,
