@@ -2,12 +2,13 @@
 
 Each stage takes the documents that the one before it kept. All but the last return exactly the
 columns of ``documents``, so extra columns are dropped; an empty table stays empty throughout.
+Every stage reads texts whole, however long, and takes rows whose id is null or repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import DOCUMENTS, read_corpus, read_documents, stored
+from tickframe.llm.corpus import DOCUMENTS, Relay, read_corpus, read_documents
 from tickframe.llm.decontamination import remove_contaminated
 from tickframe.llm.jaccard import keep_one_per_class
 from tickframe.llm.language import fit_languages, identify_languages
@@ -20,6 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are far from every language in ``docs``, and those without a letter.
 
     Null and empty texts therefore go. A missing ``lang`` is filled in; a given one stays.
+    Repeated rows are judged alike, and of equally near languages the first by name is taken.
     """
     docs = docs.select(DOCUMENTS.names)
     known = identify_languages(docs, fit_languages(docs)).where(~F.col("rejected"))
@@ -27,24 +29,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of copies, repeated rows included. Texts without words stay."""
+    """Keep one row of each class of copies, repeated rows included. Texts without words stay.
+
+    A similarity of exactly 0.8 links. The smallest id stays, and of equal ids the lower text hash.
+    """
     return keep_one_per_class(docs.select(DOCUMENTS.names), words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop every row that contains an item of the folder's benchmark. Null and empty texts stay.
+
+    A match of exactly the required length counts, and repeated rows all go or all stay.
+    """
     benchmark = read_corpus(spark, sf_dir, "benchmark")
     return remove_contaminated(docs.select(DOCUMENTS.names), benchmark)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders for personal data and recount ``n_chars``. All rows and null texts stay."""
+    """Put placeholders for personal data and recount ``n_chars``. All rows and null texts stay.
+
+    Of spans that begin at the same place, the kind that is listed first names the placeholder.
+    """
     redacted = redact_personal_data(docs.select(DOCUMENTS.names), fit_tagger())
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null or empty text, with digests of their round trip."""
+    """Each row's token ids, none for a null or empty text, with digests of their round trip.
+
+    A text has just one encoding, and repeated rows each get it.
+    """
     encoded = with_round_trip(docs.select(DOCUMENTS.names), TokenizerFile.load(WORD_BPE))
     return encoded.select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids", "lang", "source"
@@ -62,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    docs, results = read_documents(spark, sf_dir), Relay(spark, "pipeline")
+    for _, stage in STAGES:
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs

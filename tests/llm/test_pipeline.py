@@ -1,10 +1,15 @@
 """Each stage of the pipeline on the sample corpus, with one made-up case for every stage."""
 
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pandas as pd
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, documents, library_ids
-from tickframe.llm.corpus import DOCUMENTS, stored
+from tests.llm.support import ODD_ROWS, bag, documents, library_ids
+from tickframe.llm.corpus import DOCUMENTS, Relay, stored
 from tickframe.llm.tokenizing import WORD_BPE, TokenizerFile
 
 
@@ -25,6 +30,8 @@ def test_every_stage_takes_effect_and_leaves_clean_text_alone(spark, corpus_dir,
         assert name == "language_id" or docs.dtypes == documents(spark, []).dtypes[: len(DOCUMENTS)]
         docs = stored(stage(spark, docs, corpus_dir), name)
         kept = {row.doc_id: row for row in docs.collect()}
+        if name == "language_id":
+            assert all(row.text and row.text.strip() for row in docs.collect())
         left -= {name}
         assert {case for case, (doc_id, _) in cases.items() if doc_id in kept} == left
 
@@ -34,6 +41,25 @@ def test_every_stage_takes_effect_and_leaves_clean_text_alone(spark, corpus_dir,
     assert len(kept) > 0.75 * len(corpus)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_later_stages_take_odd_rows_and_extra_columns_themselves(spark, corpus_dir, odd, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd, corpus_dir)
+    if name == "bpe_encoding":
+        tokenizer = TokenizerFile.load(WORD_BPE)
+        expected = [(doc_id, tuple(library_ids(tokenizer, text))) for doc_id, text in ODD_ROWS]
+        assert bag(result, "doc_id", "token_ids") == Counter(expected)
+    else:
+        kept = set(ODD_ROWS) if name == "ngram_jaccard_join" else ODD_ROWS
+        assert result.columns == DOCUMENTS.names and bag(result, "doc_id", "text") == Counter(kept)
+
+
+def test_a_relay_keeps_only_its_last_table(spark):
+    relay = Relay(spark, "test")
+    first = relay.store(spark.range(3))
+    (folder,) = {Path(urlparse(file).path).parents[1] for file in first.inputFiles()}
+    assert relay.store(first.where("id > 0")).count() == 2 and len(list(folder.iterdir())) == 1
+
+
 def test_an_empty_corpus(spark, corpus_dir, empty, tmp_path):
     empty.write.parquet(f"{tmp_path}/documents.parquet")
     pd.read_parquet(f"{corpus_dir}/benchmark.parquet").to_parquet(tmp_path / "benchmark.parquet")

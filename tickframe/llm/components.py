@@ -7,7 +7,7 @@ shuffle and split in the join. The number of rounds grows with the logarithm of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import join_aggregate, stored
+from tickframe.llm.corpus import Relay, join_aggregate
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downhill = edges.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    links = stored(downhill.distinct(), "links")
+    rounds = Relay(edges.sparkSession, "links")
+    links = rounds.store(downhill.distinct())
     while not _are_stars(links):
-        links = stored(_small_star(_large_star(links)), "links")
+        links = rounds.store(_small_star(_large_star(links)))
     return links
 
 

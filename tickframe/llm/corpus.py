@@ -68,9 +68,23 @@ def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFr
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, whose columns can be read singly."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return _stored_at(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Relay:
+    """Scratch tables of which each is needed only until the next one has been stored."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder, self._count = Folder(spark, scratch_folder(spark, label)), 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as ``stored`` does, then remove the table that this relay wrote before."""
+        earlier, name = str(self._count), str(self._count + 1)
+        table = _stored_at(rows, f"{self._folder.path}/{name}")
+        self._folder.note_own(name, write_id=name)
+        self._folder.remove_own(earlier, write_id=earlier)
+        self._count += 1
+        return table
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -132,3 +146,8 @@ def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     name = spare_name(docs, "doc")
     listed = keys.select(F.col("doc").alias(name))
     return join_listed(docs.withColumn(name, row_key()), listed, name, how).drop(name)
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
