@@ -11,7 +11,7 @@ import pytest
 from tests.llm.support import ODD_ROWS, bag, documents, prose
 from tests.support import physical_plan, setting
 from tickframe.llm import corpus as tables
-from tickframe.llm import queries
+from tickframe.llm import jaccard, queries
 from tickframe.llm.components import connected_components
 from tickframe.llm.jaccard import keep_one_per_class, similarity_classes
 
@@ -34,6 +34,10 @@ def all_pairs(rows, words, threshold):
     return Counter((ids[no], len(sets[no]), smallest[no], links[no]) for no in range(len(rows)))
 
 
+def without_counts(classes):
+    return Counter(row[:3] for row in classes.elements())
+
+
 def families():
     """Chains and stars of edits, texts that are mostly one passage, and very short texts."""
     draw, texts = random.Random(4), []
@@ -58,13 +62,31 @@ def families():
 def test_no_link_is_lost(spark, monkeypatch, words, threshold, group_sets, broadcast_rows):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     rows = families() + ODD_ROWS
-    found = similarity_classes(documents(spark, rows), words, threshold, group_sets)
-    assert bag(found, "*") == all_pairs(rows, words, threshold)
+    arguments = documents(spark, rows), words, threshold, group_sets
+    expected = all_pairs(rows, words, threshold)
+    assert bag(similarity_classes(*arguments, count_links=True), "*") == expected
+    assert bag(similarity_classes(*arguments), "*") == without_counts(expected)
+
+
+def test_the_groups_of_a_large_family_meet_once_each(spark, monkeypatch):
+    met, meetings = [], jaccard._meetings
+
+    def counted(groups, pairs):
+        met.append((pairs.count(), groups.count()))
+        return meetings(groups, pairs)
+
+    words = prose(300).split()
+    edits = [[*words[: no % 300], f"edit{no}", *words[no % 300 + 1 :]] for no in range(600)]
+    monkeypatch.setattr(jaccard, "_meetings", counted)
+    found = similarity_classes(documents(spark, enumerate(map(" ".join, edits))), 3, 0.9, 10)
+    assert bag(found, "component_id") == {(0,): 600}
+    pair_counts, (group_count, *_) = zip(*met)
+    assert group_count >= 60 and sum(pair_counts) <= group_count
 
 
 def test_classes_of_the_corpus(spark, corpus_dir, corpus):
     expected = all_pairs(list(zip(corpus.doc_id, corpus.text)), 3, 0.9)
-    assert bag(queries.near_duplicate_classes(spark, corpus_dir), "*") == expected
+    assert bag(queries.near_duplicate_classes(spark, corpus_dir), "*") == without_counts(expected)
 
 
 def test_one_row_of_each_class_stays(spark):

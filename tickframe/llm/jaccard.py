@@ -10,6 +10,10 @@
    only the sets that qualify open that group.
 5. Each meeting returns a row per linked set, not per pair, and components are found from those.
 
+Unless links are to be counted, a group first meets just one of those that share its tokens. After
+that, groups meet only for sets that are still in different components, so the work on a large
+family of near copies grows with its size and not with its pairs.
+
 Every filter is a bound, so no link is lost. Shingles are compared by 64-bit hashes.
 """
 
@@ -37,6 +41,7 @@ from tickframe.llm.corpus import (
 )
 from tickframe.llm.shingles import Group, shingle_sets
 from tickframe.llm.tasks import arrow_column, bound_batches
+from tickframe.operators.skew import spread_by
 from tickframe.schemas import INT, LONG, struct_of
 
 GROUP_SETS = 512
@@ -47,7 +52,7 @@ _PROFILE = struct_of(n_shingles=LONG, digest=BinaryType(), landmarks=_LONGS, wit
 _GROUP = struct_of(
     group=LONG, sets=_LONGS, copies=_LONGS, union=_LONGS, entries=ArrayType(INT), sizes=_LONGS
 )
-_PROBE = struct_of(group=LONG, token=LONG)
+_PROBE = struct_of(group=LONG, label=LONG, token=LONG)
 _LINK = struct_of(set=LONG, peer=LONG, n_links=LONG)
 
 # The first shingle above each of these hashes is a landmark; similar sets have the same ones.
@@ -57,29 +62,33 @@ _WITNESS_MARGIN = Fraction(1, 8)
 
 
 def similarity_classes(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, group_sets: int = GROUP_SETS
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    group_sets: int = GROUP_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every row of ``docs``.
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
     Two rows link if the Jaccard similarity of their whole texts is ``threshold`` or more; a tie
-    links. ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the rows
-    linked directly, copies included.
+    links. ``component_id`` is the smallest id that links lead to. ``count_links`` adds ``n_links``,
+    the rows linked directly, copies included, for which all groups of a family have to meet.
 
     A text that is null or has no word has no shingle and links with nothing. Repeated rows are
     copies. Rows that share an id or have none are each judged by their own text, and a component
     without any id has a null one. Other columns are ignored; an empty table gives no rows.
     """
-    rows = _linked_rows(docs, words, threshold, group_sets)
+    rows = _linked_rows(docs, words, threshold, group_sets, count_links)
     linked = rows.where(F.col("n_links") > 0)
     names = linked.groupBy("component").agg(F.min("doc.doc_id").alias("smallest"))
     component_id = F.coalesce("smallest", "doc.doc_id").alias("component_id")
     named = rows.join(broadcast_if_small(stored(names, "class-names")), "component", "left")
-    return named.select("doc.doc_id", "n_shingles", component_id, "n_links")
+    return named.select("doc.doc_id", "n_shingles", component_id, *["n_links"] * count_links)
 
 
 def keep_one_per_class(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row, unchanged, of each such component: that with the smallest id, null coming last."""
-    linked = _linked_rows(docs, words, threshold, GROUP_SETS).where(F.col("n_links") > 0)
+    linked = _linked_rows(docs, words, threshold, GROUP_SETS, False).where(F.col("n_links") > 0)
     precedence = F.struct(F.col("doc.doc_id").isNull(), "doc")
     firsts = linked.groupBy("component").agg(F.min_by("doc", precedence).alias("first"))
     verdicts = join_aggregate(linked.groupBy("component", "doc").count(), firsts, "component")
@@ -90,8 +99,13 @@ def keep_one_per_class(docs: DataFrame, words: int = 5, threshold: float = 0.8)
     return filter_by_key(docs, contested, "anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _linked_rows(docs: DataFrame, words: int, threshold: float, group_sets: int) -> DataFrame:
-    """Each row's key ``doc``, ``n_shingles`` and ``n_links``, and a label of its ``component``."""
+def _linked_rows(
+    docs: DataFrame, words: int, threshold: float, group_sets: int, count_links: bool
+) -> DataFrame:
+    """Each row's key ``doc``, ``n_shingles`` and ``n_links``, and a label of its ``component``.
+
+    Without ``count_links``, ``n_links`` only tells whether the row has any.
+    """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -102,15 +116,23 @@ def _linked_rows(docs: DataFrame, words: int, threshold: float, group_sets: int)
     release_shuffles(docs.sparkSession)
     groups = stored(_groups(texts, sets, words, group_sets), "groups")
     within = groups.where(F.size("sets") > 1).select(F.struct("*").alias("asking"))
-    across = _meetings(_outgoing(groups, exact), exact)
+    outgoing = _outgoing(groups, exact)
+    inner = stored(_links(within, exact), "inner-links")
     release_shuffles(docs.sparkSession)
-    links = stored(_links(within, exact).union(_links(across, exact)), "set-links")
+    if count_links:
+        apart = outgoing.withColumn("sets", F.array_repeat("group", F.size("sets")))
+        across = _meetings(outgoing, _open_pairs(_probes(apart, exact)))
+        links = inner.union(stored(_links(across, exact), "outer-links"))
+        roots = connected_components(links.select("set", "peer"))
+    else:
+        roots = _components(outgoing, inner.select("set", "peer"), exact)
+        ends = F.explode(F.array("node", "root")).alias("set")
+        links = roots.select(ends, F.lit(1).alias("n_links"))
 
-    roots = connected_components(links.select("set", "peer")).withColumnRenamed("node", "set")
     facts = (
         sets.select("set", "digest", (F.col("copies") - 1).alias("n_links"))
         .unionByName(links.drop("peer"), allowMissingColumns=True)
-        .unionByName(roots, allowMissingColumns=True)
+        .unionByName(roots.withColumnRenamed("node", "set"), allowMissingColumns=True)
         .groupBy("set")
         .agg(F.max("digest"), F.sum("n_links"), F.coalesce(F.max("root"), "set"))
         .toDF("set", "digest", "n_links", "root")
@@ -229,8 +251,27 @@ def _outgoing(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return stored(groups.join(names, "group", "semi"), "outgoing")
 
 
-def _meetings(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of groups, ``asking`` and ``asked``, that can hold a link, each pair once."""
+def _components(groups: DataFrame, inner: DataFrame, threshold: Fraction) -> DataFrame:
+    """The components of all sets, given each one's smallest ``peer`` within its group."""
+    members = groups.select("group", F.posexplode("sets").alias("place", "set"))
+    placed = F.struct("place", F.coalesce("peer", "set").alias("label"))
+    labels = F.sort_array(F.collect_list(placed))["label"].alias("sets")
+    peers = stored(members.join(inner, "set", "left").groupBy("group").agg(labels), "peers")
+    labelled = groups.drop("sets").join(peers, "group")
+
+    def edges(pairs: DataFrame) -> DataFrame:
+        return _links(_meetings(labelled, pairs), threshold).select("set", "peer")
+
+    probes = _probes(labelled, threshold)
+    roots = connected_components(inner.union(edges(_first_pairs(probes))))
+    merged = probes.join(roots.toDF("label", "root"), "label", "left")
+    merged = merged.select("group", F.coalesce("root", "label").alias("label"), "token")
+    pairs = stored(_open_pairs(merged), "open-pairs")
+    return roots if pairs.isEmpty() else connected_components(roots.union(edges(pairs)))
+
+
+def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each group and each ``label`` in its ``sets``, the tokens by which those can link."""
     matrix = groups.select("group", F.explode("union").alias("token"))
     spread = matrix.groupBy("token").count().where(F.col("count") > 1)
     shared = F.collect_list(F.struct("token", "count")).alias("shared")
@@ -239,26 +280,49 @@ def _meetings(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = []
+            found = []
             for row in batch.to_struct_array():
                 group, known = _opened(row), row["shared"].values
                 holders = np.ones(len(group.union), np.int64)
                 holders[group.union.searchsorted(known.field("token"))] = known.field("count")
-                tokens.append(group.probes(holders, threshold))
-            names = batch["group"].to_numpy().repeat(list(map(len, tokens)))
-            yield pa.record_batch([names, np.concatenate(tokens)], _PROBE.names)
+                found.append(group.probes(holders, *_arrays(row, "sets"), threshold))
+            names = batch["group"].to_numpy().repeat([each.shape[1] for each in found])
+            yield pa.record_batch([names, *np.hstack(found)], _PROBE.names)
 
-    probes = stored(described.drop("sets", "copies").mapInArrow(probe, _PROBE), "probes")
-    found = probes.toDF("query", "token").join(probes.toDF("target", "token"), "token")
-    packed = groups.select("group", F.struct("*"))
+    return stored(described.drop("copies").mapInArrow(probe, _PROBE), "probes")
+
+
+def _first_pairs(probes: DataFrame) -> DataFrame:
+    """For each group and label, the first group that has its most widely held token."""
+    holders = probes.groupBy("token").agg(F.count("*").alias("held"), F.min("group").alias("first"))
+    later = join_aggregate(probes, holders, "token").where("first < group")
+    partner = F.max_by("first", F.struct("held", "token")).alias("partner")
+    return later.groupBy("group", "label").agg(partner).drop("label").distinct()
+
+
+def _open_pairs(probes: DataFrame) -> DataFrame:
+    """The pairs of groups that can hold a link between different labels, each pair once."""
+    # Of two different labels, one is not the token's most common, so that one need not ask.
+    shares = probes.groupBy("token", "label").count()
+    usual = shares.groupBy("token").agg(F.max(F.struct("count", "label"))["label"].alias("usual"))
+    asking = join_aggregate(probes, usual, "token").where("label != usual")
     return (
-        found.where("query < target")
-        .select("query", "target")
+        asking.join(probes.toDF("other", "other_label", "token"), "token")
+        .where("label != other_label AND group != other")
+        .select(F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
         .distinct()
+    )
+
+
+def _meetings(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The groups ``asking`` and ``asked`` for each pair of names, dealt out evenly over tasks."""
+    packed = groups.select("group", F.struct("*"))
+    met = (
+        pairs.toDF("query", "target")
         .join(packed.toDF("query", "asking"), "query")
         .join(packed.toDF("target", "asked"), "target")
-        .select("asking", "asked")
     )
+    return spread_by(met, "query", "target").select("asking", "asked")
 
 
 def _links(meetings: DataFrame, threshold: Fraction) -> DataFrame:

@@ -62,9 +62,10 @@ class Group:
         union, entries = np.unique(np.concatenate(sets), return_inverse=True)
         return cls(union, entries.astype(np.int32), np.array(list(map(len, sets))))
 
-    def probes(self, spread: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """The tokens by which other groups can be found, given how many groups hold each token.
+    def probes(self, spread: np.ndarray, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """The sets' ``labels`` above the tokens by which those sets can find other groups.
 
+        ``spread`` says how many groups hold each token of the union.
         With all tokens in one order, rarest first, two linked sets share one among those that each
         could spare plus one. Tokens that no other group holds take their place but find nothing.
         """
@@ -72,8 +73,10 @@ class Group:
         ranks = np.split(order.argsort()[self.entries], offsets_of(self.sizes)[1:-1])
         lengths = self.sizes - least_overlap(self.sizes, threshold) + 1
         leading = [np.sort(own)[:length] for own, length in zip(ranks, lengths)]
-        chosen = order[np.unique(np.concatenate(leading))]
-        return self.union[chosen[spread[chosen] > 1]]
+        names, owners = np.unique(labels, return_inverse=True)
+        pairs = np.unique(owners.repeat(lengths) * len(order) + np.concatenate(leading))
+        owners, chosen = pairs // len(order), order[pairs % len(order)]
+        return np.array([names[owners], self.union[chosen]])[:, spread[chosen] > 1]
 
     def links(self, target: "Group", threshold: Fraction) -> np.ndarray:
         """Which of these sets, by row, reach the threshold with which other ones of ``target``.
