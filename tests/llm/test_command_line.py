@@ -20,3 +20,15 @@ def test_redacted_text_is_sharded_and_counted(spark, tmp_path):
     ids = library_ids(TokenizerFile.load(BYTE_BPE), "Ask <EMAIL>")
     assert TokenShards(spark, f"{tmp_path}/shards").documents().first().token_ids == [*ids, 0]
     assert TokenRollup(spark, f"{tmp_path}/totals").totals().first().n_tokens == len(ids)
+
+
+def test_a_manifest_is_written_and_later_held_against_the_documents(spark, tmp_path, capsys):
+    raw = pd.DataFrame({"doc_id": [1, 2], "text": ["One", "Two"]})
+    raw = raw.assign(lang="en", source="web", n_chars=3)
+    raw.to_parquet(tmp_path / "raw")
+    raw.replace("Two", "Too").to_parquet(tmp_path / "later")
+    main(["manifest", f"{tmp_path}/raw", f"{tmp_path}/sealed"], spark)
+    main(["verify", f"{tmp_path}/later", f"{tmp_path}/out", f"--manifest={tmp_path}/sealed"], spark)
+    checked = pd.read_parquet(tmp_path / "out").set_index("doc_id")
+    assert checked.verified.to_dict() == {1: True, 2: False}
+    assert checked.folded_root[1] == capsys.readouterr().out.strip()

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.llm import bpe, jaccard, language, personal_data, quality, token_counts
 from tickframe.llm.credentials import find_secrets
 from tickframe.llm.decontamination import remove_contaminated
+from tickframe.llm.divergence import audit_sources
+from tickframe.llm.license_templates import standard_templates
+from tickframe.llm.licenses import scan_licenses
+from tickframe.llm.manifest import Manifest, write_manifest
 from tickframe.llm.syncmers import with_fingerprints
 from tickframe.llm.token_shards import write_shards
 from tickframe.llm.tokenizing import TokenizerFile
@@ -20,6 +24,8 @@ _OPTIONS = {
     "benchmark": {"required": True, "help": "Parquet table of item_id and text"},
     "labels": {"required": True, "help": "Parquet table of doc_id and quality"},
     "tokenizer": {"required": True, "help": "JSON file: a full path, or a name in TOKENIZER_DIR"},
+    "templates": {"help": "Parquet table of label, family and text, beside the standard notices"},
+    "manifest": {"required": True, "help": "folder that the manifest job wrote"},
     "end-id": {"required": True, "type": int, "help": "the id that ends each document"},
     "batch": {"required": True, "type": int, "help": "ascending number of this batch"},
     "change": {"choices": ["insert", "delete", "revise"], "default": "insert"},
@@ -90,6 +96,30 @@ def count(docs: DataFrame, options: Namespace) -> None:
     rollup.commit(token_counts.as_changes(counted, options.change), options.batch)
 
 
+def licenses(docs: DataFrame, options: Namespace) -> DataFrame:
+    """List the licences that each document names or holds a notice of."""
+    templates = standard_templates(docs.sparkSession)
+    if options.templates:
+        templates = templates.unionByName(docs.sparkSession.read.parquet(options.templates))
+    return scan_licenses(docs, templates)
+
+
+def manifest(docs: DataFrame, options: Namespace) -> None:
+    """Write the Merkle manifest of the documents and print its root."""
+    print(write_manifest(docs, options.output).root)
+
+
+def verify(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Say for each row of a manifest whether the documents still hold it unchanged."""
+    checked = Manifest(docs.sparkSession, options.manifest).verify(docs)
+    return checked.select("doc_id", "source", "folded_root", "verified")
+
+
+def divergence(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Rank each source's distances from the others, and the terms that set it apart."""
+    return audit_sources(docs)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickframe.llm", description="Text jobs on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="job", required=True)
@@ -104,6 +134,10 @@ def _parser() -> ArgumentParser:
         encode: ["tokenizer"],
         shard: ["tokenizer", "end-id"],
         count: ["tokenizer", "batch", "change"],
+        licenses: ["templates"],
+        manifest: [],
+        verify: ["manifest"],
+        divergence: [],
     }
     for job, names in jobs.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
