@@ -68,7 +68,7 @@ def opened(monkeypatch):
     batches, read = [], TickStore.read_lines
 
     def recorded(store, paths):
-        batches.append(paths)
+        batches.append(list(paths))
         return read(store, paths)
 
     monkeypatch.setattr(TickStore, "read_lines", recorded)

@@ -19,7 +19,7 @@ from tickframe.operators.admission import LOADED, judge_files, stop_at_first_rej
 from tickframe.operators.tick_files import new_files, parse_lines, tick_files
 from tickframe.schemas import FILE_LISTING, LONG, STRING, TIMESTAMP, struct_of
 from tickframe.session import cached, empty_frame, local_frame, materialize
-from tickframe.sources.listing import in_batches
+from tickframe.sources.listing import Batch, in_batches
 from tickframe.sources.tick_store import TickStore
 from tickframe.sources.versioned import VersionedTable
 
@@ -78,8 +78,8 @@ def backfill(store: TickStore, file_paths: Sequence[str], table: TickTable) -> D
     sizes = [store.folder.extent(path)[1] for path in file_paths]
     stopped: set[str] = set()
 
-    def load(paths: list[str]) -> list[Row]:
-        with _judged(store, paths, table) as (lines, judged):
+    def load(batch: Batch) -> list[Row]:
+        with _judged(store, batch, table) as (lines, judged):
             verdicts = _logged(stop_at_first_rejection(materialize(judged), "turn", stopped))
             if (loaded := _loaded_files(spark, verdicts)) is not None:
                 table.append_load(lines.join(F.broadcast(loaded), "file_path"))
@@ -118,8 +118,8 @@ def _pending_files(store: TickStore, warehouse: Warehouse) -> DataFrame:
 
 
 def _load_files(store: TickStore, files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    def load(paths: list[str]) -> list[Row]:
-        with _judged(store, paths, warehouse.ticks) as (lines, judged):
+    def load(batch: Batch) -> list[Row]:
+        with _judged(store, batch, warehouse.ticks) as (lines, judged):
             verdicts = _logged(judged)
             if (loaded := _loaded_files(store.spark, verdicts)) is not None:
                 warehouse.load(lines.join(F.broadcast(loaded), "file_path"), loaded)
@@ -130,11 +130,11 @@ def _load_files(store: TickStore, files: DataFrame, warehouse: Warehouse) -> Dat
 
 @contextmanager
 def _judged(
-    store: TickStore, paths: list[str], table: TickTable
+    store: TickStore, batch: Batch, table: TickTable
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The parsed lines of one batch, cached, and its files' verdicts if they load in this order."""
-    files = _in_turn(store.spark, paths)
-    lines = store.read_lines(paths).join(F.broadcast(files.drop("symbol")), "file_path")
+    files = _in_turn(store.spark, batch)
+    lines = store.read_lines(batch).join(F.broadcast(files.drop("symbol")), "file_path")
     with cached(parse_lines(lines)) as parsed:
         judged = judge_files(parsed, table.read_overlapping(parsed), turn="turn")
         verdicts = files.join(judged.drop("symbol", "turn"), "file_path", "left")
@@ -142,7 +142,7 @@ def _judged(
         yield parsed, verdicts.fillna({"status": LOADED, "tick_count": 0, "minute_count": 0})
 
 
-def _in_turn(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _in_turn(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     numbered = local_frame(spark, list(enumerate(paths)), struct_of(turn=LONG, file_path=STRING))
     return tick_files(numbered)
 

@@ -6,7 +6,7 @@ therefore measures every header, and files that are alike are then read together
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -52,7 +52,7 @@ def read_by_name(
     return reduce(DataFrame.union, parts, empty_frame(folder.spark, schema))
 
 
-def measure_headers(folder: Folder, paths: Sequence[str]) -> dict[str, Header]:
+def measure_headers(folder: Folder, paths: Iterable[str]) -> dict[str, Header]:
     """The header of each file that has one. Quoted line breaks may spread it over many lines."""
     starts = _lines(folder, paths, F.col("block") == 0)
     first_lines = starts.groupBy("file_path").agg(F.min_by("line", "serial").alias("line"))
@@ -64,7 +64,7 @@ def measure_headers(folder: Folder, paths: Sequence[str]) -> dict[str, Header]:
     return {path: Header(commas + 1, end or "\n") for path, (commas, end) in found.items()}
 
 
-def _lines(folder: Folder, paths: Sequence[str], in_blocks: Column) -> DataFrame:
+def _lines(folder: Folder, paths: Iterable[str], in_blocks: Column) -> DataFrame:
     lines = folder.spark.read.text(folder.scan_paths(paths), lineSep="\n").select(
         folder.relative_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -20,10 +20,13 @@ from tickframe.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-# A task that has found this many folders beyond its share hands the rest back to be dealt out.
+# A task that has listed this many folders beyond its share hands the rest back to be dealt out.
 FOLDERS_PER_TASK = 256
 _ROWS_PER_BATCH = 10_000
 
+# The paths of some files, in order, with their sizes.
+Batch = dict[str, int]
+
 
 @dataclass(frozen=True)
 class BatchLimit:
@@ -36,14 +39,14 @@ class BatchLimit:
         if min(self.files, self.size_bytes) < 1:
             raise ValueError("A batch must have room for at least one file and one byte")
 
-    def cut(self, sized_paths: Iterable[tuple[str, int]]) -> Iterator[list[str]]:
-        """The paths, in their order, in runs that keep within this limit."""
-        batch, total = [], 0
+    def cut(self, sized_paths: Iterable[tuple[str, int]]) -> Iterator[Batch]:
+        """The distinct paths, in their order, in runs that keep within this limit."""
+        batch, total = {}, 0
         for path, size in sized_paths:
             if batch and (len(batch) == self.files or total + size > self.size_bytes):
                 yield batch
-                batch, total = [], 0
-            batch.append(path)
+                batch, total = {}, 0
+            batch[path] = size
             total += size
         if batch:
             yield batch
@@ -75,7 +78,7 @@ def list_files(folder: Folder, prefix: str = "") -> DataFrame:
         unvisited = spread_by(unvisited, "file_path")
 
 
-def in_batches(files: DataFrame, order: Sequence[str], limit: BatchLimit) -> Iterator[list[str]]:
+def in_batches(files: DataFrame, order: Sequence[str], limit: BatchLimit) -> Iterator[Batch]:
     """The paths of a stored listing, in batches, by the non-null columns ``order`` and by path.
 
     Spark plans a scan from a list of paths, so these are fetched, ``limit.files`` at a time.

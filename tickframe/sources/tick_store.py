@@ -1,12 +1,12 @@
 """The folder, local or in an object store, into which tick files are delivered."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.sources.folders import Folder
-from tickframe.sources.listing import BatchLimit, list_files
+from tickframe.sources.listing import Batch, BatchLimit, list_files
+
+_BYTES_PER_TASK = 32 << 20
 
 
 class TickStore:
@@ -41,9 +41,11 @@ class TickStore:
         timed = files.join(stated, "file_path", "left")
         return timed.withColumn("arrival", F.unix_micros(F.coalesce("arrival", "modified_at")))
 
-    def read_lines(self, file_paths: Sequence[str]) -> DataFrame:
-        """``file_path`` and ``line_text`` of some files. Large ones are split over tasks."""
-        return self.spark.read.text(self.folder.scan_paths(file_paths)).select(
+    def read_lines(self, files: Batch) -> DataFrame:
+        """``file_path`` and ``line_text``. Large files are split, and small ones share tasks."""
+        cores = self.spark.sparkContext.defaultParallelism
+        text = self.spark.read.text(self.folder.scan_paths(files))
+        return text.coalesce(max(cores, sum(files.values()) // _BYTES_PER_TASK)).select(
             self.folder.relative_path(F.col("_metadata.file_path")).alias("file_path"),
             F.col("value").alias("line_text"),
         )

@@ -109,6 +109,12 @@ class VersionedTable(Table):
         """The number of the last delta from ``source``, or -1."""
         return self.contents().marks.get(source, -1)
 
+    def set_mark(self, source: str, number: int) -> None:
+        """Record that the table has all rows of ``source`` up to ``number``."""
+        now = self.contents()
+        now.marks[source] = number
+        self.folder.write_record(_RECORD, asdict(now))
+
     def read(self) -> DataFrame:
         now = self.contents()
         return self._read_merged(now.base, now.deltas, F.lit(True))
