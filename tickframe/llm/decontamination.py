@@ -26,7 +26,7 @@ from tickframe.llm.corpus import (
     stored,
     whole_text,
 )
-from tickframe.llm.expressions import UNSPACED, indices
+from tickframe.llm.expressions import UNSPACED, indices, let
 
 logger = logging.getLogger(__name__)
 
@@ -48,12 +48,15 @@ NUMBER, NAME, UNIT = 1, 2, 3
 
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
 _DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
-# The first branch only makes the second faster for plain letters.
-_TOKEN = rf"[A-Za-z]++{_LETTER}*+|{_LETTER}++|{_DIGITS}|[{UNSPACED}]"
-_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+# The first branch, and each lookahead at the start of a pattern, only make the search faster.
+_PLAIN = rf"[A-Za-z]++{_LETTER}*+|{_LETTER}++|{_DIGITS}|[{UNSPACED}]"
+_TOKEN = rf"(?=[^ ,.\n])(?:{_PLAIN})"
+_FIRST_LETTERS = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
+_NUMBER_WORD = rf"(?i:(?={_FIRST_LETTERS})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
 _NUMBER_RUN = rf"(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})++"
 _NAME_WORD = rf"\p{{Lu}}\p{{M}}*+(?:\p{{Ll}}{_LETTER}*+|\p{{Lu}}{{1,2}}+(?!{_LETTER}))"
-_FOLDED_TOKEN = rf"{_NUMBER_RUN}|{_NAME_WORD}(?:[ -]{_NAME_WORD})*+|{_TOKEN}|[$€£¥%]"
+_NAME_RUN = rf"{_NAME_WORD}(?:[ -]{_NAME_WORD})*+"
+_FOLDED_TOKEN = rf"(?=[^ ,.\n])(?:{_NUMBER_RUN}|(?![a-z]){_NAME_RUN}|{_PLAIN}|[$€£¥%])"
 _PRICE = rf"([$€£¥])({_NUMBER_RUN}|{_DIGITS})"
 
 
@@ -145,9 +148,9 @@ def with_templates(rows: DataFrame) -> DataFrame:
 
     def folded(token: Column, word: Column) -> Column:
         is_run = word.contains(" ") | word.contains("-")
-        is_name = ~token.between("a", "{") & token.rlike(f"^{_NAME_WORD}")
+        is_name = (token != word) & token.rlike(f"^{_NAME_WORD}") & ~word.isin(NUMBER_WORDS)
         runs = F.when(is_run & word.rlike(f"^{_NUMBER_RUN}$"), NUMBER)
-        return runs.when(is_name & (number(word) != NUMBER), NAME).otherwise(number(word))
+        return runs.when(is_name, NAME).otherwise(number(word))
 
     def unit(code: Column, at: Column) -> Column:
         follows_number, word = F.get(numbered, at - 1) == NUMBER, F.get("words", at)
@@ -155,13 +158,16 @@ def with_templates(rows: DataFrame) -> DataFrame:
 
     prices_turned = F.regexp_replace(whole_text(), _PRICE, " $2 $1")
     split = F.when(is_folded, F.regexp_extract_all(prices_turned, F.lit(_FOLDED_TOKEN), 0))
+    plain_words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_TOKEN), 0)
+    lowered = F.when(is_folded, F.transform(tokens, lambda token: F.lower(token)))
     coded = F.when(is_folded, F.zip_with(tokens, "words", folded))
+    with_units = F.when(F.array_contains(numbered, NUMBER), F.transform(numbered, unit))
     return (
         rows.withColumn("is_folded", F.explode(F.lit([False, True])))
-        .withColumn(tokens, split.otherwise(F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)))
-        .withColumn("words", F.transform(tokens, lambda token: F.lower(token)))
+        .withColumn(tokens, split)
+        .withColumn("words", lowered.otherwise(plain_words))
         .withColumn(numbered, coded.otherwise(F.transform("words", number)))
-        .withColumn("template", F.transform(numbered, unit))
+        .withColumn("template", with_units.otherwise(F.col(numbered)))
         .drop(tokens, numbered)
     )
 
@@ -265,7 +271,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
     # After a number in a document, such a first word would turn into a slot.
     opens_with_unit = (at == 0) & F.get("words", 0).isin(UNITS)
-    by_words = (held < half) | opens_with_unit
+    by_words = ~F.col("is_folded") & ((held < half) | opens_with_unit)
     # A long window that begins or ends amid slots finds no item that the others do not.
     opens, closes = (at == 0) | ~_is_slot(F.get("template", at)), at + window == tokens
     ahead, back = _widened(window, needed)
@@ -276,7 +282,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         entry(closes | (back.width <= min_tokens), back, F.lit("template"), needed),
     )
     windows = (
-        _with_literals(templates)
+        _with_literals(templates, F.lit(True))
         .withColumn("at", F.explode(indices(tokens - width + 1)))
         .select(*templates.columns, F.inline(entries))
         .where(F.isnotnull("width"))
@@ -310,8 +316,8 @@ def _document_windows(texts: DataFrame, window: int, forms: list[Row]) -> DataFr
             added = [Span(at, F.lit(width)) for width in widths if source == "words"]
         spans += added
         hashes += [F.when(span.width <= max(widths), span.hash(source)) for span in added]
-    if any(form.source == "template" for form in forms):
-        texts = _with_literals(texts)
+    if most := max((form.literals for form in forms if form.source == "template"), default=0):
+        texts = _with_literals(texts, _has_crowded_slots(window, window - most + 1))
     narrowest = min([window, *(min(widths) for _, _, widths in forms)])
     start, width = (F.get(F.array(*values), F.col("span")) for values in zip(*spans))
     found = F.slice("words", start + 1, width)
@@ -323,7 +329,18 @@ def _document_windows(texts: DataFrame, window: int, forms: list[Row]) -> DataFr
     )
 
 
-def _with_literals(rows: DataFrame) -> DataFrame:
+def _has_crowded_slots(window: int, count: int) -> Column:
+    """Whether any window of a template has ``count`` slots. In few texts one does."""
+    places = F.transform("template", lambda code, at: F.when(code.between(NUMBER, UNIT), at))
+
+    def any_crowded(slots: Column) -> Column:
+        starts = F.filter(slots, lambda at, no: F.get(slots, no + count - 1) < at + window)
+        return F.size(starts) > 0
+
+    return let(F.array_except(places, F.array(F.lit(None))), any_crowded)
+
+
+def _with_literals(rows: DataFrame, wanted: Column) -> DataFrame:
     """Add the places of a template's literal tokens, and for each place how many lie before it."""
     template, literals = "template", "template_literals"
 
@@ -332,7 +349,7 @@ def _with_literals(rows: DataFrame) -> DataFrame:
 
     places = F.filter(indices(F.size(template)), lambda at: ~_is_slot(F.get(template, at)))
     ranks = F.flatten(F.transform(F.concat(literals, F.array(F.size(template))), stretch))
-    return rows.withColumn(literals, places).withColumn("template_ranks", ranks)
+    return rows.withColumn(literals, F.when(wanted, places)).withColumn("template_ranks", ranks)
 
 
 def _widened(window: int, needed: Column) -> list[Span]:
