@@ -302,13 +302,15 @@ def _first_pairs(probes: DataFrame) -> DataFrame:
 
 def _open_pairs(probes: DataFrame) -> DataFrame:
     """The pairs of groups that can hold a link between different labels, each pair once."""
+    sole_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")
+    held = stored(probes.groupBy("token", "group").agg(sole_label), "held-tokens")
     # Of two different labels, one is not the token's most common, so that one need not ask.
-    shares = probes.groupBy("token", "label").count()
+    shares = held.dropna().groupBy("token", "label").count()
     usual = shares.groupBy("token").agg(F.max(F.struct("count", "label"))["label"].alias("usual"))
-    asking = join_aggregate(probes, usual, "token").where("label != usual")
+    asking = join_aggregate(held, usual, "token", "left").where("(label = usual) IS NOT TRUE")
     return (
-        asking.join(probes.toDF("other", "other_label", "token"), "token")
-        .where("label != other_label AND group != other")
+        asking.join(held.toDF("token", "other", "other_label"), "token")
+        .where("(label = other_label) IS NOT TRUE AND (group < other OR other_label = usual)")
         .select(F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
         .distinct()
     )
