@@ -95,7 +95,8 @@ def find_secrets(
     then as the detectors are.
 
     Texts are searched whole; a null or empty one has no spans. Rows that are repeated, share an id
-    or have none each get the spans of their own text. Other columns are ignored.
+    or have none each get the spans of their own text. Other columns are ignored, and an empty table
+    gives no rows.
     """
     parts = stored(_parts(docs, detectors), "credential-parts")
     reported = _with_links(parts, reach).where(

@@ -119,7 +119,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float = 0
     A text that is null or has no letter is ``und``, scores 0 and is rejected. A model without
     languages calls the others ``und`` too, but has no distance to reject them by.
 
-    Each row is treated alone. Columns of those three names are replaced; others pass through.
+    Each row is treated alone, and an empty table stays empty. Columns of those three names are
+    replaced; others pass through.
     """
 
     def equip(fields: dict) -> tuple[Vectorizer, LanguageModel]:

@@ -23,7 +23,8 @@ def with_fingerprints(docs: DataFrame, k: int = 8, s: int = 3, symbol: str = WOR
     """Add the ``anchors`` of each whole ``text`` and their written form, ``fingerprint``.
 
     Equal texts get equal results, and a null text counts as empty. Each row is treated alone, so
-    repeated rows stay repeated. Columns of those two names are replaced; others pass through.
+    repeated rows stay repeated and an empty table stays empty. Columns of those two names are
+    replaced; others pass through.
     """
     anchored = docs.withColumn("anchors", anchors(F.col("text"), k, s, symbol))
     return anchored.withColumn("fingerprint", fingerprint(F.col("anchors")))

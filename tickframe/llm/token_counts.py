@@ -19,7 +19,8 @@ _VERSION = struct_of(KEYS, n_docs=LONG, n_tokens=LONG, docs_delta=LONG, tokens_d
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add ``n_tokens`` of each whole ``text``, 0 if it is null or empty, and ``tokenizer_version``.
 
-    Columns of those names are replaced; all others pass through.
+    No text is cut, however long, and an empty table stays empty. Columns of those names are
+    replaced; all others pass through.
     """
     encoder = per_worker(docs.sparkSession, library_encoder, tokenizer.definition)
 
