@@ -120,6 +120,7 @@ def _linked_rows(
     inner = stored(_links(within, exact), "inner-links")
     release_shuffles(docs.sparkSession)
     if count_links:
+        outgoing = stored(outgoing, "outgoing")
         apart = outgoing.withColumn("sets", F.array_repeat("group", F.size("sets")))
         across = _meetings(outgoing, _open_pairs(_probes(apart, exact)))
         links = inner.union(stored(_links(across, exact), "outer-links"))
@@ -248,7 +249,7 @@ def _outgoing(groups: DataFrame, threshold: Fraction) -> DataFrame:
     counted = sized.join(_private_counts(groups, "group", "union"), "group", "left")
     names = counted.where(shareable * threshold.denominator >= F.col("least") * threshold.numerator)
     names = broadcast_if_small(stored(names.select("group"), "outgoing-names"))
-    return stored(groups.join(names, "group", "semi"), "outgoing")
+    return groups.join(names, "group", "semi")
 
 
 def _components(groups: DataFrame, inner: DataFrame, threshold: Fraction) -> DataFrame:
@@ -256,8 +257,8 @@ def _components(groups: DataFrame, inner: DataFrame, threshold: Fraction) -> Dat
     members = groups.select("group", F.posexplode("sets").alias("place", "set"))
     placed = F.struct("place", F.coalesce("peer", "set").alias("label"))
     labels = F.sort_array(F.collect_list(placed))["label"].alias("sets")
-    peers = stored(members.join(inner, "set", "left").groupBy("group").agg(labels), "peers")
-    labelled = groups.drop("sets").join(peers, "group")
+    peers = members.join(inner, "set", "left").groupBy("group").agg(labels)
+    labelled = stored(groups.drop("sets").join(stored(peers, "peers"), "group"), "labelled")
 
     def edges(pairs: DataFrame) -> DataFrame:
         return _links(_meetings(labelled, pairs), threshold).select("set", "peer")
@@ -266,7 +267,7 @@ def _components(groups: DataFrame, inner: DataFrame, threshold: Fraction) -> Dat
     roots = connected_components(inner.union(edges(_first_pairs(probes))))
     merged = probes.join(roots.toDF("label", "root"), "label", "left")
     merged = merged.select("group", F.coalesce("root", "label").alias("label"), "token")
-    pairs = stored(_open_pairs(merged), "open-pairs")
+    pairs = _open_pairs(merged)
     return roots if pairs.isEmpty() else connected_components(roots.union(edges(pairs)))
 
 
@@ -297,7 +298,7 @@ def _first_pairs(probes: DataFrame) -> DataFrame:
     holders = probes.groupBy("token").agg(F.count("*").alias("held"), F.min("group").alias("first"))
     later = join_aggregate(probes, holders, "token").where("first < group")
     partner = F.max_by("first", F.struct("held", "token")).alias("partner")
-    return later.groupBy("group", "label").agg(partner).drop("label").distinct()
+    return stored(later.groupBy("group", "label").agg(partner).drop("label").distinct(), "pairs")
 
 
 def _open_pairs(probes: DataFrame) -> DataFrame:
@@ -308,23 +309,22 @@ def _open_pairs(probes: DataFrame) -> DataFrame:
     shares = held.dropna().groupBy("token", "label").count()
     usual = shares.groupBy("token").agg(F.max(F.struct("count", "label"))["label"].alias("usual"))
     asking = join_aggregate(held, usual, "token", "left").where("(label = usual) IS NOT TRUE")
-    return (
+    pairs = (
         asking.join(held.toDF("token", "other", "other_label"), "token")
         .where("(label = other_label) IS NOT TRUE AND (group < other OR other_label = usual)")
         .select(F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
-        .distinct()
     )
+    return stored(pairs.distinct(), "pairs")
 
 
 def _meetings(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The groups ``asking`` and ``asked`` for each pair of names, dealt out evenly over tasks."""
-    packed = groups.select("group", F.struct("*"))
-    met = (
-        pairs.toDF("query", "target")
-        .join(packed.toDF("query", "asking"), "query")
-        .join(packed.toDF("target", "asked"), "target")
-    )
-    return spread_by(met, "query", "target").select("asking", "asked")
+    """The groups ``asking`` and ``asked`` for stored pairs of names. No other group is shuffled."""
+    met = spread_by(pairs.toDF("query", "target"), "query", "target")
+    for name, role in (("query", "asking"), ("target", "asked")):
+        packed = groups.select("group", F.struct("*")).toDF(name, role)
+        named = pairs.toDF("query", "target").select(name)
+        met = met.join(join_listed(packed, named, name, "semi"), name)
+    return met.select("asking", "asked")
 
 
 def _links(meetings: DataFrame, threshold: Fraction) -> DataFrame:
