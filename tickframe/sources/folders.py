@@ -3,8 +3,8 @@
 import json
 import re
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from functools import partial
 from operator import itemgetter
 from urllib.parse import quote
@@ -79,10 +79,6 @@ class Folder:
         found = self._glob(f"{pattern}/{marker}")
         return sorted(status.getPath().getParent().getName() for status in found)
 
-    def create(self) -> None:
-        """Create the folder if it does not exist."""
-        self._system.mkdirs(self._root)
-
     def touch(self, name: str) -> None:
         """Create the empty file ``name``."""
         self._system.create(self._path_class(f"{self.path}/{name}")).close()
@@ -123,6 +119,17 @@ class Folder:
         del _MADE_HERE[made]
         return True
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """The name of a new hidden folder in this one, which is removed again after the block."""
+        name = f"_drafts-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path_class(f"{self.path}/{name}"))
+        self.note_own(name, write_id=name)
+        try:
+            yield name
+        finally:
+            self.remove_own(name, write_id=name)
+
     def arrow_location(self) -> tuple[FileSystem, str]:
         """The folder as Python tasks reach it: on a shared mount, S3, GCS, Azure or HDFS.
 

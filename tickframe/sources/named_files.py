@@ -1,12 +1,14 @@
 """Writing text files whose names come from the data, straight from the tasks.
 
 Spark's writers name their files themselves, and commit one folder per name on a single machine.
-Here each task writes its own files under their final names, and a retried task writes them anew.
+Here each task writes a file as a hidden draft and then renames it, and a retried task does so anew.
 Tasks reach the folder through Arrow's file systems: a shared mount, S3, GCS, Azure or HDFS.
 """
 
 import posixpath
+import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,6 +30,8 @@ _ESCAPES = (
     (r"(?<![^/])_(?=[^/]*\z)", "%5F"),
     (r"(?<![^/])(?![^/])", "%00"),
 )
+# Tasks that do not find this file among the drafts see another folder under the same path.
+_SHARED = ".shared"
 
 
 def stored_path(key: Column) -> Column:
@@ -43,21 +47,32 @@ def object_key(path: Column) -> Column:
 
 
 def write_files(lines: DataFrame, folder: Folder) -> None:
-    """Write each ``file_path`` with its ``line_text`` in order of ``line_no``; null is no line."""
-    folder.create()
+    """Write each ``file_path`` with its ``line_text`` in order of ``line_no``; null is no line.
+
+    A file appears, or takes the place of an earlier one, only once it is whole, so a lost executor
+    leaves no torn file behind. A folder that the executors do not share with the submitting process
+    is refused.
+    """
     system, root = folder.arrow_location()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not system.get_file_info(f"{root}/{drafts}/{_SHARED}").is_file:
+            raise FileNotFoundError(f"{root} is not shared by all executors")
         for path, parts in groupby(_runs(batches), itemgetter(0)):
-            system.create_dir(posixpath.dirname(f"{root}/{path}"))
-            with system.open_output_stream(f"{root}/{path}", compression=None) as file:
+            draft = f"{root}/{drafts}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(draft, compression=None) as file:
                 for _, texts in parts:
                     file.write("".join(f"{text}\n" for text in texts).encode())
+            system.create_dir(posixpath.dirname(f"{root}/{path}"))
+            system.move(draft, f"{root}/{path}")
         return iter(())
 
     named = lines.select(stored_path(F.col("file_path")).alias("path"), "line_no", "line_text")
     ordered = spread_by(named, "path").sortWithinPartitions("path", "line_no")
-    ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    with folder.temporary_folder() as drafts:
+        folder.touch(f"{drafts}/{_SHARED}")
+        written = ordered.mapInArrow(partial(write, drafts), "path string")
+        written.write.format("noop").mode("append").save()
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
