@@ -113,6 +113,20 @@ def test_notices_are_labelled_by_their_closest_template(spark, templates, monkey
     assert 0.8 < scores[100] < scores[101] == 1 and scores[105] == scores[1] == 0
 
 
+def test_templates_too_many_to_broadcast_give_the_same_result(spark, monkeypatch):
+    # The notices are made up. Those of the family compete, although they go to different sets.
+    notice = prose(30, seed=1)
+    made_up = [("plain", "one", notice), ("strict", "one", f"{notice} and no more")]
+    made_up += [("other", None, prose(12, seed=2))]
+    rows = [(1, notice), *[(None, f"{prose(70)} {made_up[1][2]} {made_up[2][2]}")] * 2, (2, None)]
+    tables = documents(spark, rows).repartition(3), local_frame(spark, made_up, TEMPLATES)
+    monkeypatch.setattr(licenses, "BROADCAST_ROWS", 40)
+    expected = Counter(plain_blocks(rows, made_up, 0.8, 48))
+    assert bag(find_license_blocks(*tables), "*") == expected
+    labels = {(1, ("plain",)): 1, (None, ("other", "strict")): 2, (2, ()): 1}
+    assert bag(scan_licenses(*tables), "doc_id", "labels") == labels
+
+
 def test_empty_tables(spark, empty, templates):
     assert scan_licenses(empty, templates).collect() == []
     unaided = scan_licenses(documents(spark, [(1, "under the MIT License")]), templates.limit(0))

@@ -4,11 +4,13 @@ A token is a pair of neighbouring words. A block contains a template if it has a
 template's tokens. With all tokens ordered by their frequency in the corpus, rarest first, such a
 pair must share a token in the prefixes of both (Xiao et al., 2008). Only prefixes are joined, and
 the length and positional filters thin the pairs out before they are verified. No filter can lose a
-match. Everything here is built from Spark's own functions, and the texts are read once.
+match. Everything here is built from Spark's own functions. The texts are never shuffled: they are
+read once for each set of templates that is small enough to broadcast.
 """
 
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.clock import floor_div
 from tickframe.llm.corpus import stored, whole_text
 from tickframe.llm.expressions import indices, let
-from tickframe.operators.skew import BROADCAST_ROWS
+from tickframe.operators.skew import BROADCAST_ROWS, number_rows
 from tickframe.schemas import LONG
 
 # Phrases that name a licence wherever their words stand in a row, each with its label.
@@ -96,16 +98,43 @@ def _match(
     if not 0 < threshold <= 1 or stride < 1:
         raise ValueError("threshold must be above 0 and at most 1, and stride at least 1")
     templates = stored(_template_sets(templates, Fraction(str(threshold))), "license-templates")
-    token_count, longest, least_needed = templates.agg(
-        F.sum("size"), F.max("length"), F.min("needed")
+    token_count, largest, longest, least_needed = templates.agg(
+        F.sum("size"), F.max("size"), F.max("length"), F.min("needed")
     ).first()
-    if (token_count or 0) > BROADCAST_ROWS:
-        raise ValueError(f"Templates of over {BROADCAST_ROWS} tokens in all need several scans")
+    if (largest or 0) > BROADCAST_ROWS:
+        raise ValueError(f"Split the template of {largest} tokens into passages")
     stride, least_needed = max(stride, longest or 0), least_needed or 1
 
-    # The check above bounds all that is collected or broadcast from here on.
+    sets = _dealt_out(templates, -(-(token_count or 1) // BROADCAST_ROWS))
+    texts, row_id = docs.select("doc_id", "text"), F.monotonically_increasing_id()
+    if len(sets) > 1:
+        # Ids may be null or repeated, so only a stored copy has the same row numbers in every scan.
+        texts, row_id = stored(texts.withColumn("row_id", row_id), "license-texts"), F.col("row_id")
+    scans, matches = zip(
+        *(_match_set(texts, row_id, each, phrases, stride, least_needed) for each in sets)
+    )
+    return scans[0], reduce(DataFrame.union, matches)
+
+
+def _dealt_out(templates: DataFrame, count: int) -> list[DataFrame]:
+    """``count`` sets of templates. Dealt in order of size, they differ by at most the largest."""
+    if count == 1:
+        return [templates]
+    numbered = stored(number_rows(templates, [], ["size", "template_id"]), "license-templates")
+    return [numbered.where(F.col("row_no") % count == no).drop("row_no") for no in range(count)]
+
+
+def _match_set(
+    texts: DataFrame,
+    row_id: Column,
+    templates: DataFrame,
+    phrases: Mapping[str, str],
+    stride: int,
+    least_needed: int,
+) -> tuple[DataFrame, DataFrame]:
+    """``_match`` for templates of at most twice ``BROADCAST_ROWS`` tokens, which are broadcast."""
     known = [token for (token,) in templates.select(F.explode("tokens")).distinct().collect()]
-    scans = stored(_scan(docs, known, phrases), "license-scans")
+    scans = stored(_scan(texts, row_id, known, phrases), "license-scans")
     ranks = F.broadcast(stored(_ranks(scans, templates), "license-ranks"))
     ordered = _ordered_templates(templates, ranks)
     blocks = stored(_blocks(scans, ranks, stride, least_needed), "license-blocks")
@@ -151,7 +180,9 @@ def _template_sets(templates: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
-def _scan(docs: DataFrame, known: list[int], phrases: Mapping[str, str]) -> DataFrame:
+def _scan(
+    texts: DataFrame, row_id: Column, known: list[int], phrases: Mapping[str, str]
+) -> DataFrame:
     """The phrases of each text, and its ``hits``: the places and tokens that some template has.
 
     No other token can add to an overlap, so the rest of the text is not needed again.
@@ -171,8 +202,8 @@ def _scan(docs: DataFrame, known: list[int], phrases: Mapping[str, str]) -> Data
     hits = F.transform(
         hit_places, lambda at: F.struct(at.alias("at"), _token(words, at).alias("token"))
     )
-    found = docs.select("doc_id", _words().alias("words")).select(
-        F.monotonically_increasing_id().alias("row_id"),
+    found = texts.withColumn("words", _words()).select(
+        row_id.alias("row_id"),
         "doc_id",
         F.size(words).cast(LONG).alias("n_words"),
         F.when(F.size(words) > 1, hits).alias("hits"),
