@@ -32,3 +32,7 @@ def test_a_manifest_is_written_and_later_held_against_the_documents(spark, tmp_p
     checked = pd.read_parquet(tmp_path / "out").set_index("doc_id")
     assert checked.verified.to_dict() == {1: True, 2: False}
     assert checked.folded_root[1] == capsys.readouterr().out.strip()
+
+    sealed = f"--manifest={tmp_path}/sealed"
+    main(["changes", f"{tmp_path}/later", f"{tmp_path}/changes", sealed], spark)
+    assert pd.read_parquet(tmp_path / "changes").values.tolist() == [[2, "web", "changed"]]

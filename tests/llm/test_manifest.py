@@ -118,6 +118,29 @@ def test_changed_missing_and_added_rows_are_told_apart(spark, manifest):
     assert bag(manifest.unlisted(later), "*") == Counter((r[0], r[3]) for r in changes.values())
 
 
+@pytest.mark.parametrize("tile_levels", [1, 2])
+def test_two_manifests_tell_what_changed_between_them(spark, manifest, tmp_path, tile_levels):
+    lost = [ROWS[0], (-33, "Text 1", "en", "a", 1), (1, None, None, None, None)]
+    gained = [(-33, "Text 1", "en", "moved", 1), (1, "", None, None, None), ROWS[1]]
+    gained += [(9999, "Appended", "en", "big", 8), (None, "No id", "en", "é", 5)]
+    rows = list((Counter(ROWS) - Counter(lost)).elements()) + gained
+    later = write_manifest(documents(spark, rows), str(tmp_path), tile_levels)
+    assert bag(later.changes_since(manifest), "*") == Counter(
+        [
+            (-40, "", "removed"),
+            (-33, "a", "removed"),
+            (-33, "moved", "added"),
+            (1, None, "changed"),
+            (-40, "*", "added"),
+            (9999, "big", "added"),
+            (None, "é", "added"),
+        ]
+    )
+    assert later.changes_since(later).isEmpty()
+    if tile_levels == 1:
+        assert later._leaves_outside(manifest).where("tree = '+big'").count() == 531 % 16
+
+
 @pytest.mark.parametrize("rows", [ROWS[:1], ROWS[:60]], ids=["a lone leaf", "several sources"])
 def test_the_audit(spark, rows):
     def change(row):
@@ -130,5 +153,6 @@ def test_the_audit(spark, rows):
 def test_an_empty_table_has_no_root_and_no_folder_is_written_twice(empty, odd, tmp_path):
     manifest = write_manifest(empty, str(tmp_path))
     assert manifest.root is None and manifest.verify(odd).collect() == []
+    assert manifest.changes_since(manifest).collect() == []
     with pytest.raises(FileExistsError):
         write_manifest(odd, str(tmp_path))

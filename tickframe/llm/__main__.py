@@ -16,7 +16,7 @@ from tickframe.llm.manifest import Manifest, write_manifest
 from tickframe.llm.syncmers import with_fingerprints
 from tickframe.llm.token_shards import write_shards
 from tickframe.llm.tokenizing import TokenizerFile
-from tickframe.session import own_session
+from tickframe.session import own_session, scratch_folder
 
 Job = Callable[[DataFrame, Namespace], DataFrame | None]
 
@@ -115,6 +115,13 @@ def verify(docs: DataFrame, options: Namespace) -> DataFrame:
     return checked.select("doc_id", "source", "folded_root", "verified")
 
 
+def changes(docs: DataFrame, options: Namespace) -> DataFrame:
+    """List the rows that were added, removed or changed since a manifest was written."""
+    spark = docs.sparkSession
+    earlier = Manifest(spark, options.manifest)
+    return write_manifest(docs, scratch_folder(spark, "manifest")).changes_since(earlier)
+
+
 def divergence(docs: DataFrame, options: Namespace) -> DataFrame:
     """Rank each source's distances from the others, and the terms that set it apart."""
     return audit_sources(docs)
@@ -137,6 +144,7 @@ def _parser() -> ArgumentParser:
         licenses: ["templates"],
         manifest: [],
         verify: ["manifest"],
+        changes: ["manifest"],
         divergence: [],
     }
     for job, names in jobs.items():

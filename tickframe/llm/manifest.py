@@ -20,7 +20,7 @@ from tickframe.functions.clock import floor_div
 from tickframe.llm.corpus import stored
 from tickframe.llm.postorder import ARITY, Node, append_nodes, extract_proofs, position
 from tickframe.llm.tasks import stream_groups
-from tickframe.operators.skew import number_rows
+from tickframe.operators.skew import join_lookup, number_rows
 from tickframe.schemas import INT, LONG, STRING, struct_of
 from tickframe.sources.folders import Folder, literal_path
 
@@ -140,6 +140,37 @@ class Manifest:
         rows = docs.select("doc_id", "source", leaf_digest().alias("digest")).distinct()
         return rows.join(self._leaves(), "digest", "left_anti").drop("digest")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """``doc_id``, ``source`` and ``change`` of each row that differs from an earlier manifest.
+
+        ``change`` is 'added', 'removed' or 'changed'; a row that went to another source was removed
+        from the one and added to the other. Rows with the same source and id, null included, are
+        reported once, also if only their number differs. No text is read, and leaves are compared
+        only in tiles whose tops differ.
+        """
+        gained = self._leaves_outside(earlier).withColumn("surplus", F.lit(1))
+        lost = earlier._leaves_outside(self).withColumn("surplus", F.lit(-1))
+        change = F.when(F.min("surplus") > 0, "added").when(F.max("surplus") < 0, "removed")
+        return (
+            gained.union(lost)
+            .groupBy("doc_id", "tree", "digest")
+            .agg(F.sum("surplus").alias("surplus"))
+            .where("surplus != 0")
+            .groupBy("doc_id", _source_name())
+            .agg(change.otherwise("changed").alias("change"))
+        )
+
+    def _leaves_outside(self, other: "Manifest") -> DataFrame:
+        """The leaves of the tiles that ``other`` does not have with the same top."""
+        tiles = self._tile_tops().join(other._tile_tops(), [*_TILE, "digest"], "left_anti")
+        leaves = self._tiled(self._leaves(), 0).select(*_TILE, "doc_id", "digest")
+        return join_lookup(leaves, tiles.select(_TILE), _TILE, salts=1)
+
+    def _tile_tops(self) -> DataFrame:
+        nodes = _read_tier(self.spark, f"{self.path}/sources", 0)
+        tops = nodes.where(F.isnull("position") | (F.col("level") == self._tile_levels))
+        return self._tiled(tops, 0).select(*_TILE, "digest")
+
     def _tier(self, part: str, tier: int) -> DataFrame:
         return _read_tier(self.spark, f"{self.path}/{part}", tier).where(F.isnotnull("position"))
 
@@ -169,9 +200,8 @@ class Manifest:
         nodes = self._tiled(leaves, 0).unionByName(inner, allowMissingColumns=True)
         if tiles is not None:
             nodes, tops = (rows.join(tiles, _TILE, "left_semi") for rows in (nodes, tops))
-        source = F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("source")
         return self._extend(nodes, tops, 0).select(
-            "doc_id", source, F.col("digest").alias("leaf"), "subroot", "proof", "found"
+            "doc_id", _source_name(), F.col("digest").alias("leaf"), "subroot", "proof", "found"
         )
 
     def _siblings(self, part: str, tier: int) -> DataFrame:
@@ -196,6 +226,10 @@ def _tree_name() -> Column:
     return F.coalesce(F.concat(F.lit("+"), "source"), F.lit(""))
 
 
+def _source_name() -> Column:
+    return F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("source")
+
+
 def _row_key(tree: Column) -> Column:
     return F.concat_ws("", F.col("doc_id").cast(STRING), tree).alias("key")
 
