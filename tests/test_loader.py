@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -16,7 +17,8 @@ from tests.odd_rows import NEW_YEAR_MILLIS
 from tests.support import assert_same, frame, physical_plan
 from tickframe.cli import main
 from tickframe.jobs import loader
-from tickframe.jobs.warehouse import Warehouse
+from tickframe.jobs.warehouse import TickTable, Warehouse
+from tickframe.operators.admission import covering_ranges, id_ranges
 from tickframe.operators.bars import minute_bars
 from tickframe.schemas import BAR_KEY, LOADED_TICKS
 from tickframe.sources.folders import Folder
@@ -334,16 +336,60 @@ def test_the_key_check_reads_only_loads_whose_ids_overlap(spark, warehouse):
     def ticks(symbol, *ids):
         return frame(spark, LOADED_TICKS, [{"symbol": symbol, "trade_id": no} for no in ids])
 
+    def near(*ids):
+        return warehouse.ticks.read_overlapping(id_ranges(ticks("A", *ids)))
+
     for load in (ticks("A", 1, 5), ticks("A", 6, 9), ticks("B", 1, 99)):
         warehouse.ticks.append_load(load)
-    assert_same(warehouse.ticks.read_overlapping(ticks("A", 9, 12)), ticks("A", 6, 9), "trade_id")
-    assert not warehouse.ticks.read_overlapping(ticks("A", 10, 12)).inputFiles()
+    assert_same(near(9, 12), ticks("A", 6, 9), "trade_id")
+    assert not near(10, 12).inputFiles()
 
     dated = [{"symbol": "A", "trade_id": no, "trade_time": no * 86_400_000} for no in (20, 21)]
     warehouse.ticks.append_load(frame(spark, LOADED_TICKS, dated))
     warehouse.ticks.maintain()
-    overlapping = warehouse.ticks.read_overlapping(ticks("A", 21, 30))
-    assert [tick.trade_id for tick in overlapping.collect()] == [21]
+    assert [tick.trade_id for tick in near(21, 30).collect()] == [21]
+
+
+def test_an_old_file_sent_again_does_not_open_the_days_since(
+    store, warehouse, deliver, monkeypatch
+):
+    days, read = set(), TickTable.read_overlapping
+
+    def recorded(table, ranges):
+        rows = read(table, ranges)
+        days.update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    deliver("A-trades-2023-12.csv", [1 + day * DAY_IDS for day in range(6)], 0)
+    loader.backfill_bars(store, ["A-trades-2023-12.csv"], warehouse)
+    files = {
+        "A-trades-again.csv": ([1], "repeated_id"),
+        "A-trades-torn.csv": ([1 + 3 * DAY_IDS, None], "malformed"),
+        "A-trades-new.csv": ([9 * DAY_IDS], "loaded"),
+    }
+    for path, (ids, _) in files.items():
+        deliver(path, ids, 1)
+    monkeypatch.setattr(TickTable, "read_overlapping", recorded)
+    found = statuses(loader.ingest_new_files(store, warehouse))
+    assert found == {path: status for path, (_, status) in files.items()}
+    assert days == {"year_month_day=20231231"}
+
+
+@pytest.mark.parametrize("most", [1, 4, 100])
+def test_covering_ranges_leave_the_widest_gaps_open(spark, most):
+    draw, given, expected = random.Random(2), [], []
+    for symbol in "ABC":
+        lows = draw.choices(range(0, 300, 5), k=30)
+        ranges = [(symbol, low, low + draw.randrange(8)) for low in lows]
+        ids = sorted({no for _, low, high in ranges for no in range(low, high + 1)})
+        gaps = sorted((end - start, end, start) for end, start in pairwise(ids) if start > end + 1)
+        ends = sorted([ids[0], ids[-1], *(no for gap in gaps[: most - 1] for no in gap[1:])])
+        given += ranges
+        expected += [(symbol, *pair) for pair in zip(ends[::2], ends[1::2])]
+    extremes = [("Z", no, no) for no in (-(2**63), 2**63 - 1)]
+    expected += extremes if most > 1 else [("Z", -(2**63), 2**63 - 1)]
+    rows = spark.createDataFrame(given + extremes, "symbol string, low long, high long")
+    assert sorted(covering_ranges(rows, most).collect()) == expected
 
 
 def test_adopted_tables_are_taken_as_they_are(spark, store, warehouse, data_dir, stated):

@@ -136,7 +136,7 @@ def _judged(
     files = _in_turn(store.spark, batch)
     lines = store.read_lines(batch).join(F.broadcast(files.drop("symbol")), "file_path")
     with cached(parse_lines(lines)) as parsed:
-        judged = judge_files(parsed, table.read_overlapping(parsed), turn="turn")
+        judged = judge_files(parsed, table.read_overlapping, turn="turn")
         verdicts = files.join(judged.drop("symbol", "turn"), "file_path", "left")
         # A file without lines has no verdict yet; it loads and adds nothing.
         yield parsed, verdicts.fillna({"status": LOADED, "tick_count": 0, "minute_count": 0})

@@ -1,10 +1,10 @@
 """Deciding which tick files may be loaded. (symbol, trade_id) is the tick table's primary key."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.grouped import sweep
@@ -18,6 +18,9 @@ MALFORMED = "malformed"
 REPEATED_ID = "repeated_id"
 NOT_REACHED = "not_reached"
 
+# A stored key is compared with at most this many ranges of its symbol's new ids.
+RANGES_PER_SYMBOL = 16
+
 _COUNTS = ("tick_count", "minute_count")
 
 
@@ -27,11 +30,32 @@ def id_ranges(ticks: DataFrame, *keys: str) -> DataFrame:
     return ticks.groupBy("symbol", *keys).agg(*ends)
 
 
+def covering_ranges(ranges: DataFrame, most: int = RANGES_PER_SYMBOL) -> DataFrame:
+    """For each symbol, up to ``most`` separate ranges that cover all its given ones.
+
+    The widest gaps stay open and the others are bridged. An old file that is sent again beside a
+    new one thus does not bring in all the history between them.
+    """
+    of_symbol = Window.partitionBy("symbol")
+    ascending, widest_first = of_symbol.orderBy("low"), of_symbol.orderBy(F.desc("gap"), "low")
+    reached = F.max("high").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
+    stays_open = (F.col("gap") > 1) & (F.row_number().over(widest_first) < most)
+    return (
+        ranges.select("symbol", "low", "high")
+        .withColumn("gap", F.col("low").cast("decimal(20, 0)") - reached)
+        .withColumn("stays_open", stays_open)
+        .withColumn("range_no", F.count_if("stays_open").over(ascending))
+        .groupBy("symbol", "range_no")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .drop("range_no")
+    )
+
+
 def repeated_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that are on two valid ones of the parsed ``lines``, or on one and in ``stored``."""
     ticks = materialize(lines.select(*TICK_KEY, "file_path")).dropna(subset="trade_id")
     return (
-        _repeats_per_file(ticks, _stored_keys_near(ticks, stored))
+        _repeats_per_file(ticks, _stored_keys_in(id_ranges(ticks), stored))
         .groupBy(*TICK_KEY)
         .agg(
             F.sum("count").alias("line_count"),
@@ -42,16 +66,21 @@ def repeated_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(lines: DataFrame, stored: DataFrame, turn: str) -> DataFrame:
+def judge_files(
+    lines: DataFrame, read_stored: Callable[[DataFrame], DataFrame], turn: str
+) -> DataFrame:
     """Give each file of parsed ``lines`` a ``status`` and the ticks and minutes that it adds.
 
     Files are taken in order of the column ``turn``, then of their path, each all or nothing. A
     file is malformed if any line is invalid. It has a repeated id if one of its keys occurs twice
-    in it, is in ``stored`` or is in a file loaded before it. A rejected file's ids stay free.
+    in it, is stored already or is in a file loaded before it. A rejected file's ids stay free.
+    ``read_stored`` gets ranges of ids, and returns at least the stored ticks that lie in them.
     """
     files = materialize(_profile_files(lines, turn))
     well_formed = files.where("is_well_formed")
-    claims = _contested_claims(lines.where("is_valid"), well_formed, stored)
+    ranges = materialize(covering_ranges(well_formed))
+    stored_keys = _stored_keys_in(ranges, read_stored(ranges))
+    claims = _contested_claims(lines.where("is_valid"), stored_keys)
     claims = claims.join(well_formed.select("file_path", turn), "file_path")
     losers = sweep(claims, "symbol", [turn, "file_path"], _first_come_first_served)
     status = (
@@ -93,22 +122,22 @@ def _profile_files(lines: DataFrame, turn: str) -> DataFrame:
             F.bool_and("is_valid").alias("is_well_formed"),
             F.count("*").alias("tick_count"),
             F.count_distinct("timestamp_min").alias("minute_count"),
-            F.array(F.min("trade_id"), F.max("trade_id")).alias("id_range"),
+            F.min("trade_id").alias("low"),
+            F.max("trade_id").alias("high"),
         )
     )
 
 
-def _stored_keys_near(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored keys within each symbol's range of ``new`` ids, marked ``is_stored``.
+def _stored_keys_in(ranges: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored keys within the ``ranges`` of their symbol, marked ``is_stored``.
 
     The tick table dwarfs any load, so its other keys are dropped at the scan and never shuffled.
     """
-    ranges = id_ranges(new)
-    symbols, lowest, highest = ranges.agg(F.count("*"), F.min("low"), F.max("high")).first()
+    count, lowest, highest = ranges.agg(F.count("*"), F.min("low"), F.max("high")).first()
     keys = stored.where(F.col("trade_id").between(lowest, highest))
-    if symbols <= BROADCAST_ROWS:
-        keys = keys.join(F.broadcast(ranges), "symbol")
-        keys = keys.where(F.col("trade_id").between(F.col("low"), F.col("high")))
+    if count <= BROADCAST_ROWS:
+        is_inside = F.expr("symbol = owner AND trade_id BETWEEN low AND high")
+        keys = keys.join(F.broadcast(ranges.toDF("owner", "low", "high")), is_inside, "left_semi")
     return keys.select(*TICK_KEY, F.lit(True).alias("is_stored"))
 
 
@@ -134,15 +163,14 @@ def _repeats_per_file(ticks: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return ticks.groupBy(*TICK_KEY, "file_path").count().join(repeats, TICK_KEY)
 
 
-def _contested_claims(ticks: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+def _contested_claims(ticks: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """One row per file and contest, so a file sent twice gives two rows however long it is.
 
     ``is_barred`` marks a claim that fails whatever the other files do, because one of its keys is
     stored or occurs twice in the file.
     """
-    id_ends = files.select("symbol", F.explode("id_range").alias("trade_id"))
     return (
-        _repeats_per_file(ticks, _stored_keys_near(id_ends, stored))
+        _repeats_per_file(ticks, stored_keys)
         .groupBy("symbol", "file_path", "contest")
         .agg(F.bool_or((F.col("count") > 1) | F.col("is_stored")).alias("is_barred"))
     )
