@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, prose
-from tickframe.llm import queries
+from tickframe.llm import language, queries
 from tickframe.llm.corpus import read_corpus
 from tickframe.llm.language import fit_languages, identify_languages
 
@@ -59,6 +60,31 @@ def test_the_usual_fit_covers_texts_outside_the_sample(spark, corpus_dir):
     assert (model.noise > 0).all()
 
 
+def test_document_frequencies_count_every_labelled_row_once(spark):
+    texts = [prose(30, seed % 7) for seed in range(20)] + ["la la la la"]
+    docs = documents(spark, [(no, text, "ab"[no % 2]) for no, text in enumerate(texts)])
+    vectorizer = language.Vectorizer()
+    features = np.concatenate([vectorizer.counts(text)[0] for text in texts])
+    frequencies = np.bincount(features, minlength=language.FEATURES)
+    expected = 1 + np.log((1 + len(texts)) / (1 + frequencies))
+    np.testing.assert_allclose(fit_languages(docs).idf, expected, rtol=1e-6)
+    with pytest.raises(ValueError, match="2 values"):
+        fit_languages(docs, max_languages=1)
+
+
+@pytest.mark.parametrize("wanted", [1, 200])
+def test_the_sample_is_that_of_ranking_all_texts(spark, wanted):
+    is_rare = F.col("id") < 30
+    texts = spark.range(20_030).select(
+        F.when(is_rare, "rare").otherwise("common").alias("lang"),
+        F.col("id").alias("text_hash"),
+        F.when(is_rare, 30).otherwise(20_000).alias("count"),
+    )
+    ranked = texts.withColumn("draw", F.xxhash64("text_hash")).toPandas().sort_values("draw")
+    drawn = language._draw(texts, wanted).toPandas()
+    assert sorted(drawn.text_hash) == sorted(ranked.groupby("lang").tail(wanted).text_hash)
+
+
 def test_odd_rows_and_an_empty_table(spark, empty, without_spanish):
     docs = documents(spark, [*ODD_ROWS, (7, "12 + 3 = ½ 🙂"), (8, "汉")])
     rows = identify_languages(docs, without_spanish).collect()

@@ -26,7 +26,7 @@ from tickframe.llm.tasks import (
     to_lists,
 )
 from tickframe.operators.skew import join_lookup, last_n_per_key
-from tickframe.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, struct_of
+from tickframe.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct_of
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
@@ -37,6 +37,8 @@ _PROFILE = struct_of(
     lang=STRING, centroids=BinaryType(), members=ArrayType(LONG), cosines=ArrayType(DOUBLE)
 )
 _FIT = struct_of(lang=STRING, text_hash=LONG, size=LONG, cosine=DOUBLE)
+# Either the bands of a text or, without a language, a feature and how many texts of a task have it.
+_MARKS = struct_of(lang=STRING, text_hash=LONG, keys=ArrayType(LONG), n_docs=LONG)
 _MIXER = np.uint32(0x9E3779B1)
 _CLUSTERING_ROUNDS = 10
 _MIN_CLUSTER_SIZE = 20
@@ -66,7 +68,10 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1000
+    docs: DataFrame,
+    centroids_per_language: int = 4,
+    sample_per_language: int = 1000,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn from the ``text`` of the rows that have a ``lang`` and at least one letter.
 
@@ -74,15 +79,19 @@ def fit_languages(
     of near copies. A language's centroids are clustered from at most ``sample_per_language`` of
     these whole texts, chosen by their hashes, and its usual fit is taken from all of them. Without
     any such row the model knows no language.
+
+    Every worker holds all centroids, at a quarter of a megabyte each, so over ``max_languages``
+    values of ``lang`` are an error.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    idf = _inverse_document_frequencies(labelled)
     keys = ["lang", "text_hash"]
     texts = labelled.select("lang", F.xxhash64("text").alias("text_hash"), "text")
-    representatives = stored(_representatives(texts), "representatives")
-    # A large family's greatest hash is high; hashing it again gives all families the same chance.
-    drawn = representatives.withColumn("draw", F.xxhash64("text_hash"))
-    chosen = last_n_per_key(drawn, ["lang"], "draw", sample_per_language)
+    idf, representatives = _weights_and_representatives(texts)
+    sizes = stored(representatives.groupBy("lang").count(), "language-sizes")
+    if (languages := sizes.count()) > max_languages:
+        raise ValueError(f"lang has {languages} values; mend it or raise max_languages")
+    # From here on, that check bounds all that is collected or broadcast.
+    chosen = _draw(representatives.join(F.broadcast(sizes), "lang"), sample_per_language)
     sample = join_lookup(texts, chosen, keys).dropDuplicates(keys)
     vectorizer = per_worker(docs.sparkSession, Vectorizer, idf)
 
@@ -153,13 +162,8 @@ class Vectorizer:
         self._is_letter = np.strings.isalpha(all_characters())
 
     def counts(self, text: str) -> Vector:
-        """The features that occur, and how often. Any run of other characters is one space."""
-        symbols = self._symbols(text)
-        hashes, grams = symbols * _MIXER, []
-        for length in range(1, LONGEST_GRAM):
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ symbols[length:]) * _MIXER
-            grams.append(hashes)
-        features = np.concatenate(grams) // np.uint32((1 << 32) // FEATURES)
+        """The features that occur, and how often."""
+        features = _features(self.symbols(text))
         features.sort()
         starts = run_starts(features)
         return features.take(starts), np.append(starts[1:], len(features))[: len(starts)] - starts
@@ -170,18 +174,8 @@ class Vectorizer:
         weights = (1 + np.log(counts.astype(np.float32))) * self._idf.take(features)
         return (features, weights / np.sqrt(weights @ weights)), int(counts.sum())
 
-    def landmarks(self, text: str) -> np.ndarray:
-        """Hashes of some long runs of letters and spaces. Near copies agree in most of them."""
-        symbols = self._symbols(text)
-        padding = np.zeros(max(_SHINGLE_SYMBOLS - len(symbols), 0), np.uint32)
-        hashes, length = np.concatenate([symbols, padding]) * _MIXER, 1
-        while length < _SHINGLE_SYMBOLS:
-            hashes = (hashes[:-length] ^ (hashes[:-length] >> 15) ^ hashes[length:]) * _MIXER
-            length *= 2
-        hashes.sort()
-        return hashes.take(hashes.searchsorted(_LANDMARK_HASHES), mode="wrap")
-
-    def _symbols(self, text: str) -> np.ndarray:
+    def symbols(self, text: str) -> np.ndarray:
+        """The codes of the lower-case letters. Any run of other characters is one space."""
         points = code_points(f" {text.lower()} ")
         letters = self._is_letter.take(points)
         kept = letters.copy()
@@ -190,51 +184,83 @@ class Vectorizer:
         return (points * letters).compress(kept) + np.uint32(1)
 
 
-def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    vectorizer = per_worker(docs.sparkSession, Vectorizer)
-    schema = struct_of(feature=INT, n_docs=LONG)
+def _features(symbols: np.ndarray) -> np.ndarray:
+    """The feature of each n-gram."""
+    hashes, grams = symbols * _MIXER, []
+    for length in range(1, LONGEST_GRAM):
+        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ symbols[length:]) * _MIXER
+        grams.append(hashes)
+    return np.concatenate(grams) // np.uint32((1 << 32) // FEATURES)
+
+
+def _landmarks(symbols: np.ndarray) -> np.ndarray:
+    """Hashes of some long runs of letters and spaces. Near copies agree in most of them."""
+    padding = np.zeros(max(_SHINGLE_SYMBOLS - len(symbols), 0), np.uint32)
+    hashes, length = np.concatenate([symbols, padding]) * _MIXER, 1
+    while length < _SHINGLE_SYMBOLS:
+        hashes = (hashes[:-length] ^ (hashes[:-length] >> 15) ^ hashes[length:]) * _MIXER
+        length *= 2
+    hashes.sort()
+    return hashes.take(hashes.searchsorted(_LANDMARK_HASHES), mode="wrap")
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bands(landmarks: list[np.ndarray]) -> pa.Array:
+    """Near copies almost surely share a band, and texts with only a line in common seldom do."""
+    bands = np.arange(_BANDS, dtype=np.uint64)
+    for part in np.array(landmarks, "u8").reshape(-1, *_LANDMARK_HASHES.shape).swapaxes(0, 1):
+        bands = mix(bands + part)
+    return to_lists(bands.ravel().view("i8"), _BANDS * np.arange(len(landmarks) + 1))
+
+
+def _weights_and_representatives(texts: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """The inverse document frequencies, and ``lang`` and ``text_hash`` of one text per family.
+
+    Those are the texts that have the greatest hash in all their bands. One pass finds both.
+    """
+    vectorizer, schema = per_worker(texts.sparkSession, Vectorizer), to_arrow_schema(_MARKS)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The entry after the last feature counts all documents.
         totals = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
             totals[FEATURES] += batch.num_rows
-            for text in batch["text"].to_pylist():
-                totals[vectorizer().counts(text)[0]] += 1
+            landmarks = []
+            for symbols in map(vectorizer().symbols, batch["text"].to_pylist()):
+                # An index that repeats is raised only once.
+                totals[_features(symbols).astype(np.intp)] += 1
+                landmarks.append(_landmarks(symbols))
+            row = [batch["lang"], batch["text_hash"], _bands(landmarks), pa.nulls(batch.num_rows)]
+            yield pa.record_batch(row, schema=schema)
         seen = np.flatnonzero(totals)
-        yield pa.record_batch([seen, totals[seen]], schema=to_arrow_schema(schema))
-
-    partial = docs.select("text").mapInArrow(count, schema)
-    summed = partial.groupBy("feature").agg(F.sum("n_docs").alias("n_docs")).toArrow()
-    totals = np.zeros(FEATURES + 1)
-    totals[summed["feature"].to_numpy()] = summed["n_docs"].to_numpy()
-    return (1 + np.log((1 + totals[FEATURES]) / (1 + totals[:FEATURES]))).astype(np.float32)
+        features, blank = to_lists(seen, np.arange(len(seen) + 1)), pa.nulls(len(seen))
+        yield pa.record_batch([blank, blank, features, totals[seen]], schema=schema)
+
+    is_feature = F.isnull("lang")
+    tallies = (
+        texts.mapInArrow(mark, _MARKS)
+        .withColumn("key", F.explode("keys"))
+        .groupBy("lang", "key")
+        .agg(F.max("text_hash").alias("text_hash"), F.sum("n_docs").alias("n_docs"))
+        .groupBy("lang", F.coalesce("text_hash", "key").alias("key"))
+        .agg(F.count("*").alias("bands_won"), F.sum("n_docs").alias("n_docs"))
+    )
+    kept = stored(tallies.where(is_feature | (F.col("bands_won") == _BANDS)), "language-tallies")
+    summed, totals = kept.where(is_feature).toArrow(), np.zeros(FEATURES + 1)
+    totals[summed["key"].to_numpy()] = summed["n_docs"].to_numpy()
+    idf = (1 + np.log((1 + totals[FEATURES]) / (1 + totals[:FEATURES]))).astype(np.float32)
+    return idf, kept.where(~is_feature).select("lang", F.col("key").alias("text_hash"))
 
 
-def _representatives(texts: DataFrame) -> DataFrame:
-    """The ``lang`` and ``text_hash`` of the texts that have the greatest hash in all their bands.
+def _draw(texts: DataFrame, wanted: int) -> DataFrame:
+    """Those ``wanted`` of each language's ``count`` texts that have the highest ``draw``.
 
-    Near copies almost surely share a band, and texts with only a line in common seldom do.
+    Draws are spread evenly, so the top of their range holds about twice as many texts as wanted.
+    Only these are ranked, and a language of any size sends equally few to its task.
     """
-    vectorizer = per_worker(texts.sparkSession, Vectorizer)
-
-    def step(batch: pa.Array) -> pa.Array:
-        landmarks = np.array([vectorizer().landmarks(text) for text in batch.to_pylist()], "u8")
-        bands = np.arange(_BANDS, dtype=np.uint64)
-        for part in landmarks.reshape(-1, *_LANDMARK_HASHES.shape).swapaxes(0, 1):
-            bands = mix(bands + part)
-        return to_lists(bands.ravel().view("i8"), _BANDS * np.arange(len(batch) + 1))
-
-    return (
-        texts.withColumn("bands", arrow_column(step, ArrayType(LONG), F.col("text")))
-        .select("lang", "text_hash", F.explode("bands").alias("band"))
-        .groupBy("lang", "band")
-        .agg(F.max("text_hash").alias("text_hash"))
-        .groupBy("lang", "text_hash")
-        .count()
-        .where(F.col("count") == _BANDS)
-        .drop("count")
-    )
+    # A large family's greatest hash is high; hashing it again gives all families the same chance.
+    drawn = texts.withColumn("draw", F.xxhash64("text_hash"))
+    is_near_top = (0.5 - F.col("draw") / 2.0**64) * F.col("count") <= 2 * wanted + 40
+    return last_n_per_key(drawn.where(is_near_top).drop("count"), ["lang"], "draw", wanted)
 
 
 def _cluster(vectors: tuple[Vector, ...], count: int) -> tuple[np.ndarray, np.ndarray]:
