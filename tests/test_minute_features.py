@@ -7,7 +7,7 @@ import pytest
 
 from tests import plain
 from tests.odd_rows import NEW_YEAR_MINUTE, bar
-from tests.support import assert_same, frame, per_symbol, to_pandas
+from tests.support import assert_same, frame, per_symbol, physical_plan, to_pandas
 from tickframe.cli import main
 from tickframe.jobs import feature_tables
 from tickframe.operators import minute_indicators
@@ -16,6 +16,7 @@ from tickframe.operators.scaling import apply_scaler
 from tickframe.plans import minutes
 from tickframe.schemas import BAR_KEY, MINUTE_BARS
 from tickframe.session import materialize
+from tickframe.sources.tables import Table
 from tickframe.sources.versioned import open_table
 
 
@@ -30,6 +31,19 @@ def long_series():
     return [bar("LONG", int(minute), close) for minute, close in zip(times, closes)]
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plan of every frame that is written to a table."""
+    plans, writer = [], Table._writer
+
+    def recorded(table, rows, *arguments):
+        plans.append(physical_plan(rows))
+        return writer(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_writer", recorded)
+    return plans
+
+
 def plain_indicators(bars):
     return per_symbol(to_pandas(bars), "timestamp_min", plain.minute_indicators)
 
@@ -47,6 +61,26 @@ def test_indicator_table(result, expected_indicators):
     assert_same(found, expected_indicators, BAR_KEY)
 
 
+def test_bounded_tasks_write_the_indicator_rows_that_they_compute(
+    spark, tmp_path, written, monkeypatch
+):
+    monkeypatch.setattr(feature_tables, "_MOST_TASK_ROWS", 400)
+    rows = [bar(f"S{no % 20}", NEW_YEAR_MINUTE + no, 1.0 + no % 7) for no in range(1200)]
+    bars = frame(spark, MINUTE_BARS, rows)
+    stored = feature_tables.build_indicator_table(bars, str(tmp_path), "unshuffled")
+    assert_same(stored, plain_indicators(bars), BAR_KEY)
+    assert "Exchange" not in written[0].partition("FlatMapGroupsInArrow")[0]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+def test_bars_are_shuffled_once_however_many_days_they_fill(spark):
+    bars = spark.range(260_000).selectExpr(
+        "string(id % 260) AS symbol", "id div 260 * 1440 AS timestamp_min", "1D AS close_price"
+    )
+    plan = physical_plan(minute_indicators.with_indicators(bars))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_latest_indicator_rows(result, expected_indicators):
     expected = expected_indicators.groupby("symbol").tail(1)
     assert_same(result(minutes.latest_indicator_rows), expected, "symbol")
