@@ -1,13 +1,20 @@
 """The ready-made queries that train and use the model, at their full settings."""
 
+import os
+from functools import partial
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same, per_symbol
+from tests.odd_rows import NEW_YEAR_MINUTE, bar
+from tests.support import assert_same, frame, per_symbol
 from tickframe.forecast.datasets import FEATURES
+from tickframe.forecast.model import Boosting
+from tickframe.jobs import training
 from tickframe.plans import forecasts
-from tickframe.schemas import BAR_KEY
+from tickframe.schemas import BAR_KEY, MINUTE_BARS
 
 
 def test_training_and_its_reports(result):
@@ -64,3 +71,15 @@ def test_live_forecast_errors_cover_every_forecast(result):
     errors = result(forecasts.live_forecast_errors)
     assert_same(errors, result(forecasts.stream_forecasts)[issued], issued[:2])
     assert errors.observed_open.notna().any() and errors.delay_seconds.min() >= 0
+
+
+def test_each_call_trains_on_the_bars_as_they_are_now(spark, tmp_path, monkeypatch):
+    short = partial(training.train_forecaster, settings=Boosting(tree_count=1))
+    monkeypatch.setattr(training, "train_forecaster", short)
+    file = tmp_path / "stored_bars.parquet"
+    # Both versions of the file have the same size and time.
+    for price in (2.0, 3.0):
+        bars = [bar("A", NEW_YEAR_MINUTE + no, price) for no in range(80)]
+        pq.write_table(frame(spark, MINUTE_BARS, bars).toArrow(), file, compression="none")
+        os.utime(file, (1, 1))
+        assert forecasts.saved_model(spark, str(tmp_path)).scaler.target_mean == price

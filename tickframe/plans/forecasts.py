@@ -16,16 +16,14 @@ from tickframe.operators.minute_indicators import (
 from tickframe.operators.scaling import apply_scaler, fit_scaler
 from tickframe.plans.live import follow_live_bars, fresh_run
 from tickframe.schemas import BAR_KEY
-from tickframe.session import application_folder, empty_frame, materialize, scratch_folder
+from tickframe.session import empty_frame, materialize, scratch_folder
 from tickframe.sources.dataset import read_table, stream_table
-from tickframe.sources.folders import Folder
 from tickframe.sources.versioned import save_table
 from tickframe.streaming.collector import LiveCollector
 from tickframe.streaming.monitor import ForecastErrors, ForecastLog, ForecastTimeline
 
 _PRICES = ("open_price", "close_price", "max_price", "min_price")
 _FORECAST = ("forecast_time", "predicted_close")
-_TRAINED = "_TRAINED"
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +64,9 @@ def tune_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the dataset's model anew, and give its prediction for every labelled row."""
+    folder = scratch_folder(spark, "model")
     try:
-        return _train(spark, data_dir).select(training.PREDICTIONS.names)
+        return _train(spark, data_dir, folder).select(training.PREDICTIONS.names)
     except NoTrainingRows:
         return empty_frame(spark, training.PREDICTIONS)
 
@@ -138,18 +137,14 @@ def feed_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> Forecaster:
-    """Load the model that this application saved for these bars, training it first if need be."""
-    folder = _model_folder(spark, data_dir)
-    if not folder.has(_TRAINED):
-        _train(spark, data_dir)
-    return model.load_model(spark, folder.path)
+    """Train and save a model on the bars as they are now, and load it. Training is repeatable."""
+    folder = scratch_folder(spark, "model")
+    _train(spark, data_dir, folder)
+    return model.load_model(spark, folder)
 
 
-def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _model_folder(spark, data_dir)
-    predictions = training.train_forecaster(spark, _stored_indicators(spark, data_dir), folder.path)
-    folder.touch(_TRAINED)
-    return predictions
+def _train(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return training.train_forecaster(spark, _stored_indicators(spark, data_dir), folder)
 
 
 def _stored_indicators(spark: SparkSession, data_dir: str) -> str:
@@ -166,9 +161,3 @@ def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     start = datasets.is_after(datasets.TRAINING_CUTOFF)
     rows = with_indicators(_stored_prices(spark, data_dir), start, names=["bb_upper", "ema_50"])
     return datasets.training_set(rows)
-
-
-def _model_folder(spark: SparkSession, data_dir: str) -> Folder:
-    """A folder named after the version of the bars' files, so that new bars get a new model."""
-    version = Folder(spark, f"{data_dir}/stored_bars.parquet").version()
-    return Folder(spark, f"{application_folder(spark)}/model-{version}")

@@ -69,11 +69,6 @@ class Folder:
         content = self._system.getContentSummary(self._path_class(f"{self.path}/{name}"))
         return content.getFileCount(), content.getLength()
 
-    def version(self) -> str:
-        """A digest of the location, size and time of last change, made without reading a file."""
-        changed_at = self._system.getFileStatus(self._root).getModificationTime()
-        return uuid.uuid5(uuid.NAMESPACE_URL, repr((self.path, self.extent(), changed_at))).hex
-
     def folders_with(self, pattern: str, marker: str) -> list[str]:
         """Names of the folders that match the glob ``pattern`` and hold the file ``marker``."""
         found = self._glob(f"{pattern}/{marker}")
