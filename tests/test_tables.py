@@ -49,6 +49,17 @@ def test_a_table_replaces_its_older_version_but_no_other_files(spark, tmp_path,
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_prices_take_less_space_than_in_default_parquet(spark, tmp_path):
+    def size(name):
+        return sum(path.stat().st_size for path in (tmp_path / name).rglob("*.parquet"))
+
+    walk = F.round(100 + F.col("id") / 50 + F.rand(1), 2).alias("price")
+    prices = spark.range(20_000, numPartitions=1).select(walk)
+    prices.write.option("parquet.enable.dictionary", "false").parquet(f"{tmp_path}/default")
+    assert numbers(save_table(prices, f"{tmp_path}/table")) == numbers(prices)
+    assert size("table") < 0.8 * size("default")
+
+
 def test_a_failed_export_leaves_the_old_files(spark, tmp_path):
     export_table(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="Stopped"):

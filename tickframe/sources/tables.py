@@ -26,6 +26,8 @@ _CSV_DIALECT = {
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
 
 _READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS}
+# Snappy, the default, finds little to save in columns of prices.
+_PARQUET_CODEC = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _COMPLETE = "_SUCCESS"
 _LATEST = "_LATEST"
 
@@ -64,10 +66,11 @@ class Table:
         # Prices rarely repeat, and trying to build dictionaries of them doubles the writing time.
         doubles = [field.name for field in self.schema if field.dataType == DOUBLE]
         plain_doubles = {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
+        options = _CSV_DIALECT if self.file_format == "csv" else _PARQUET_CODEC | plain_doubles
         return (
             rows.write.format(self.file_format)
             .mode("overwrite")
-            .options(**(_CSV_DIALECT if self.file_format == "csv" else plain_doubles))
+            .options(**options)
             .option("partitionOverwriteMode", partition_mode)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         )
