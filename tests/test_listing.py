@@ -4,9 +4,10 @@ import os
 
 import pytest
 
+from tests.support import setting
 from tickframe.sources import listing
 from tickframe.sources.folders import Folder
-from tickframe.sources.listing import BatchLimit, list_files
+from tickframe.sources.listing import BatchLimit, in_loads, list_files
 
 PATHS = [
     "top.csv",
@@ -56,3 +57,12 @@ def test_batches_keep_within_both_limits_and_lose_no_file():
     sizes = zip("abcdefg", [1, 1, 1, 1, 50, 6, 5])
     assert ["".join(batch) for batch in BatchLimit(3, 10).cut(sizes)] == ["abc", *"defg"]
     assert not list(BatchLimit().cut([]))
+
+
+@pytest.mark.parametrize("limit", [BatchLimit(3, 10), BatchLimit(None, 11)])
+def test_loads_are_cut_like_batches(spark, limit):
+    sizes = dict(zip("gabcdef", [1, 1, 0, 1, 50, 6, 5]))
+    rows = ", ".join(f"('{path}', {size}L, {int(path != 'g')}L)" for path, size in sizes.items())
+    files = spark.sql(f"VALUES {rows}").toDF("file_path", "size_bytes", "turn")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert [*map(list, in_loads(files, limit))] == [*map(list, limit.cut(sizes.items()))]

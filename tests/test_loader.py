@@ -21,8 +21,9 @@ from tickframe.jobs.warehouse import TickTable, Warehouse
 from tickframe.operators.admission import covering_ranges, id_ranges
 from tickframe.operators.bars import minute_bars
 from tickframe.schemas import BAR_KEY, LOADED_TICKS
+from tickframe.sources import small_files
 from tickframe.sources.folders import Folder
-from tickframe.sources.listing import BatchLimit
+from tickframe.sources.listing import BatchLimit, Load
 from tickframe.sources.tick_store import TickStore
 from tickframe.sources.versioned import Backlog, VersionedTable, open_table
 from tickframe.streaming.loading import watch_tick_files
@@ -174,6 +175,36 @@ def test_a_backlog_loads_in_bounded_batches_in_order_of_arrival(store, warehouse
     assert_holds(warehouse, range(1, 40), paths[::2])
 
 
+def test_any_number_of_small_files_make_one_load(store, warehouse, deliver, monkeypatch):
+    files = {f"A-trades-{no}.csv": [no] for no in range(BatchLimit.files + 1)}
+    for path, ids in files.items():
+        deliver(path, ids, 1)
+    deliver("A-trades-again.csv", [7], 2)
+    monkeypatch.delattr(Folder, "scan_paths")
+    expected = dict.fromkeys(files, "loaded") | {"A-trades-again.csv": "repeated_id"}
+    assert statuses(loader.ingest_new_files(store, warehouse)) == expected
+    assert warehouse.ticks.last_load() == 1
+    assert_holds(warehouse, range(len(files)), files)
+
+
+def test_tasks_find_the_same_lines_as_the_text_reader(spark, store, tmp_path, monkeypatch):
+    def lines(root):
+        source = TickStore(spark, root)
+        files = source.listing().selectExpr("file_path", "size_bytes", "size_bytes AS turn")
+        found = source.read_lines(Load(files))
+        return sorted(found.selectExpr("file_path", "turn", "hex(line_text)").collect())
+
+    # Made-up contents; the last is deliberately not UTF-8.
+    contents = [b"", b"\n", b"\xef\xbb\xbfa\r\n\r\nb\rc\n", b"a\x0b\x0c\xc2\x85\0b", b"\xff\n\rz"]
+    for no, content in enumerate(contents):
+        (tmp_path / "store é" / f"A-trades-{no}.csv").write_bytes(content)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lines.link./in", tmp_path.as_uri())
+    expected = lines("viewfs://lines/in/store é")
+    assert len(expected) == 9 and lines(store.folder.path) == expected
+    monkeypatch.setattr(small_files, "SMALL_BYTES", 4)
+    assert lines(store.folder.path) == expected
+
+
 def test_stops_during_upkeep_lose_nothing_and_a_rerun_finishes_it(
     spark, store, warehouse, deliver, monkeypatch, tmp_path
 ):

@@ -24,7 +24,7 @@ from tickframe.sources.collector_files import read_json_dumps, stream_live_bars,
 from tickframe.sources.dataset import read_parquet
 from tickframe.sources.listing import BatchLimit
 from tickframe.sources.tables import BatchLog, Snapshot, export_table
-from tickframe.sources.tick_store import TickStore
+from tickframe.sources.tick_store import LOAD_LIMIT, TickStore
 from tickframe.sources.versioned import is_versioned
 from tickframe.streaming import collector, loading, monitor
 from tickframe.streaming.runner import StreamRun
@@ -274,7 +274,7 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if "store" in locations:
             command.add_argument("--prefix", default="", help="see only the paths that begin so")
-            for name, most in (("files", BatchLimit.files), ("bytes", BatchLimit.size_bytes)):
+            for name, most in (("files", LOAD_LIMIT.files), ("bytes", LOAD_LIMIT.size_bytes)):
                 hint = f"the most {name} that make one load"
                 command.add_argument(f"--batch-{name}", type=int, default=most, help=hint)
         if "ledger" in locations or job is indicators:

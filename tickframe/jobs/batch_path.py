@@ -10,7 +10,7 @@ from tickframe.jobs.feature_tables import refresh_indicator_table
 from tickframe.jobs.loader import ingest_new_files
 from tickframe.jobs.training import train_forecaster
 from tickframe.jobs.warehouse import Warehouse
-from tickframe.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
+from tickframe.schemas import DOUBLE, LONG, MINUTE_BARS, STRING, TIMESTAMP, struct_of
 from tickframe.session import empty_frame, materialize
 from tickframe.sources.tick_store import TickStore
 
@@ -39,7 +39,8 @@ def files_to_forecast(
     restarted. Without training rows there is no forecast.
     """
     ingest_new_files(store, warehouse)
-    indicators = refresh_indicator_table(materialize(warehouse.bars.read()), indicator_path)
+    bars = materialize(warehouse.bars.read().select(MINUTE_BARS.names))
+    indicators = refresh_indicator_table(bars, indicator_path)
     try:
         predictions = train_forecaster(store.spark, indicator_path, model_folder, settings=settings)
     except NoTrainingRows:

@@ -5,14 +5,15 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tickframe.functions.frames import running
 from tickframe.operators.skew import spread_by
 from tickframe.schemas import FILE_LISTING, STRING, struct_of
 from tickframe.session import local_frame, materialize
@@ -23,6 +24,7 @@ logger = logging.getLogger(__name__)
 # A task that has listed this many folders beyond its share hands the rest back to be dealt out.
 FOLDERS_PER_TASK = 256
 _ROWS_PER_BATCH = 10_000
+_IN_TURN = ("turn", "file_path")
 
 # The paths of some files, in order, with their sizes.
 Batch = dict[str, int]
@@ -30,13 +32,16 @@ Batch = dict[str, int]
 
 @dataclass(frozen=True)
 class BatchLimit:
-    """The most files, and bytes, that are read at once. A larger file makes a batch by itself."""
+    """The most files, and bytes, that are read at once. A larger file makes a batch by itself.
 
-    files: int = 10_000
+    ``files`` bounds a list of paths. It can be None where the files stay in a Spark table.
+    """
+
+    files: int | None = 10_000
     size_bytes: int = 64 << 30
 
     def __post_init__(self) -> None:
-        if min(self.files, self.size_bytes) < 1:
+        if self.size_bytes < 1 or (self.files is not None and self.files < 1):
             raise ValueError("A batch must have room for at least one file and one byte")
 
     def cut(self, sized_paths: Iterable[tuple[str, int]]) -> Iterator[Batch]:
@@ -52,22 +57,40 @@ class BatchLimit:
             yield batch
 
 
-def list_files(folder: Folder, prefix: str = "") -> DataFrame:
-    """``file_path``, ``modified_at`` and ``size_bytes`` of the files whose path has the prefix.
+@dataclass(frozen=True)
+class Load:
+    """Files that are loaded together, as rows of ``file_path``, ``size_bytes`` and ``turn``."""
 
-    Files are found at any depth, also empty ones and those in folders whose names begin with ``_``
-    or ``.``. Tasks walk the folders, and no entry passes through the submitting process. Only a
-    file system that Arrow cannot open is listed by that process's JVM, with a warning.
-    """
+    files: DataFrame
+
+    def __iter__(self) -> Iterator[str]:
+        """The paths in their turn, fetched page by page."""
+        return chain.from_iterable(in_batches(self.files, ["turn"], BatchLimit()))
+
+
+def task_location(folder: Folder) -> tuple[FileSystem, str] | None:
+    """The folder as Python tasks reach it, or None, with a warning, if Arrow cannot open it."""
     try:
         system, root = folder.arrow_location()
         if system.get_file_info(root).type == FileType.NotFound and folder.has():
             raise FileNotFoundError(root)
     except (OSError, pa.ArrowException) as problem:
         logger.warning("Tasks cannot list %s, so one machine does: %s", folder.path, problem)
+        return None
+    return system, root
+
+
+def list_files(folder: Folder, prefix: str = "") -> DataFrame:
+    """``file_path``, ``modified_at`` and ``size_bytes`` of the files whose path has the prefix.
+
+    Files are found at any depth, also empty ones and those in folders whose names begin with ``_``
+    or ``.``. Tasks walk the folders, and no entry passes through the submitting process. Only a
+    file system that Arrow cannot open is listed by that process's JVM, with a warning.
+    """
+    if (location := task_location(folder)) is None:
         return _list_through_hadoop(folder, prefix)
 
-    walk = partial(_walk, system, root, prefix, FOLDERS_PER_TASK)
+    walk = partial(_walk, *location, prefix, FOLDERS_PER_TASK)
     start = "".join(prefix.rpartition("/")[:2])
     unvisited, rounds = local_frame(folder.spark, [(start,)], struct_of(file_path=STRING)), []
     while True:
@@ -98,6 +121,38 @@ def in_batches(files: DataFrame, order: Sequence[str], limit: BatchLimit) -> Ite
     return limit.cut(sized_paths())
 
 
+def in_loads(files: DataFrame, limit: BatchLimit) -> Iterator[Load]:
+    """A stored listing by ``turn`` and path, cut where ``limit.cut`` would. No path is fetched."""
+    count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    most = limit.files or count
+    if not count:
+        return
+    if count <= most and size <= limit.size_bytes:
+        yield Load(files)
+        return
+    totalled, number, filled = _with_running_totals(files), F.col("files"), F.col("bytes")
+    done = done_bytes = 0
+    while done < count:
+        fits = (number == done + 1) | (filled - done_bytes <= limit.size_bytes)
+        taken = totalled.where((number - done).between(1, most) & fits)
+        done, done_bytes = taken.agg(F.max(number), F.max(filled)).first()
+        yield Load(taken.select(files.columns))
+
+
+def _with_running_totals(files: DataFrame) -> DataFrame:
+    """Add the ``files`` and ``bytes`` up to each file: those in its range and in earlier ranges."""
+    ranged = materialize(
+        files.repartitionByRange(*_IN_TURN).withColumn("range_no", F.spark_partition_id())
+    )
+    sums = {"files": F.count("*"), "bytes": F.sum("size_bytes")}
+    across = running(Window.orderBy("range_no"))
+    within = running(Window.partitionBy("range_no").orderBy(*_IN_TURN))
+    ranges = ranged.groupBy("range_no").agg(*[sums[name].alias(name) for name in sums])
+    earlier = ranges.withColumns({name: F.sum(name).over(across) - F.col(name) for name in sums})
+    totals = {name: F.col(name) + sums[name].over(within) for name in sums}
+    return materialize(ranged.join(F.broadcast(earlier), "range_no").withColumns(totals))
+
+
 def _walk(
     system: FileSystem, root: str, prefix: str, extra: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,20 @@
 """The folder, local or in an object store, into which tick files are delivered."""
 
+from codecs import BOM_UTF8
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
+from tickframe.operators.skew import join_lookup
+from tickframe.schemas import STRING
 from tickframe.sources.folders import Folder
-from tickframe.sources.listing import Batch, BatchLimit, list_files
+from tickframe.sources.listing import Batch, BatchLimit, Load, in_batches, list_files
+from tickframe.sources.small_files import read_small_files
+
+# Every load checks its keys against the stored ticks, so small files should not make many loads.
+LOAD_LIMIT = BatchLimit(files=None)
 
 _BYTES_PER_TASK = 32 << 20
 
@@ -24,7 +34,7 @@ class TickStore:
         root: str,
         prefix: str = "",
         inventory: DataFrame | None = None,
-        limit: BatchLimit = BatchLimit(),
+        limit: BatchLimit = LOAD_LIMIT,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
@@ -41,11 +51,26 @@ class TickStore:
         timed = files.join(stated, "file_path", "left")
         return timed.withColumn("arrival", F.unix_micros(F.coalesce("arrival", "modified_at")))
 
-    def read_lines(self, files: Batch) -> DataFrame:
-        """``file_path`` and ``line_text``. Large files are split, and small ones share tasks."""
+    def read_lines(self, load: Load) -> DataFrame:
+        """``file_path``, ``turn`` and ``line_text``. Large files are split; others share tasks."""
+        small, others = read_small_files(self.folder, load.files, _lines, ArrayType(BinaryType()))
+        texts = F.explode(F.col("content").cast(ArrayType(STRING)))
+        lines = small.select("file_path", "turn", texts.alias("line_text"))
+        scans = [self._scan(paths) for paths in in_batches(others, [], BatchLimit())]
+        if not scans:
+            return lines
+        turns = others.select("file_path", "turn")
+        return lines.unionByName(join_lookup(reduce(DataFrame.union, scans), turns, ["file_path"]))
+
+    def _scan(self, files: Batch) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         text = self.spark.read.text(self.folder.scan_paths(files))
         return text.coalesce(max(cores, sum(files.values()) // _BYTES_PER_TASK)).select(
             self.folder.relative_path(F.col("_metadata.file_path")).alias("file_path"),
             F.col("value").alias("line_text"),
         )
+
+
+def _lines(data: bytes) -> list[bytes]:
+    """The lines that Spark's text reader finds in a file."""
+    return data.removeprefix(BOM_UTF8).splitlines()
