@@ -18,9 +18,11 @@ from tests.support import assert_same, frame, physical_plan
 from tickframe.cli import main
 from tickframe.jobs import loader
 from tickframe.jobs.warehouse import TickTable, Warehouse
+from tickframe.operators import admission
 from tickframe.operators.admission import covering_ranges, id_ranges
 from tickframe.operators.bars import minute_bars
-from tickframe.schemas import BAR_KEY, LOADED_TICKS
+from tickframe.operators.tick_files import parse_lines
+from tickframe.schemas import BAR_KEY, FILE_LINES, LOADED_TICKS
 from tickframe.sources import small_files
 from tickframe.sources.folders import Folder
 from tickframe.sources.listing import BatchLimit, Load
@@ -406,6 +408,23 @@ def test_an_old_file_sent_again_does_not_open_the_days_since(
     assert days == {"year_month_day=20231231"}
 
 
+def test_a_stray_id_does_not_bring_the_stored_keys_into_the_shuffle(spark, monkeypatch):
+    shuffled, find = [], admission._repeats_per_file
+
+    def recorded(ticks, stored_keys):
+        shuffled.append(stored_keys.count())
+        return find(ticks, stored_keys)
+
+    files = {f"A-trades-{no}.csv": [no * 200, 90_000 + no] for no in range(101)}
+    rows = [{"file_path": path, "line_text": f"{no},,,,,,"} for path in files for no in files[path]]
+    lines = parse_lines(frame(spark, FILE_LINES, rows).selectExpr("*", "0 AS turn"))
+    stored = spark.range(20_000).selectExpr("'A' AS symbol", "id AS trade_id")
+    monkeypatch.setattr(admission, "_repeats_per_file", recorded)
+    found = statuses(admission.judge_files(lines, lambda ranges: stored, "turn"))
+    assert found == dict.fromkeys(files, "repeated_id") | {"A-trades-100.csv": "loaded"}
+    assert shuffled[0] < 2_000
+
+
 @pytest.mark.parametrize("most", [1, 4, 100])
 def test_covering_ranges_leave_the_widest_gaps_open(spark, most):
     draw, given, expected = random.Random(2), [], []

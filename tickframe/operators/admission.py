@@ -21,6 +21,8 @@ NOT_REACHED = "not_reached"
 # A stored key is compared with at most this many ranges of its symbol's new ids.
 RANGES_PER_SYMBOL = 16
 
+# The bitmap of a load's keys has a 64-bit word for every few keys, up to 8 MB.
+_KEYS_PER_WORD, _MOST_WORDS = 4, 1 << 20
 _COUNTS = ("tick_count", "minute_count")
 
 
@@ -79,8 +81,9 @@ def judge_files(
     files = materialize(_profile_files(lines, turn))
     well_formed = files.where("is_well_formed")
     ranges = materialize(covering_ranges(well_formed))
+    ticks, (tick_count,) = lines.where("is_valid"), files.agg(F.sum("tick_count")).first()
     stored_keys = _stored_keys_in(ranges, read_stored(ranges))
-    claims = _contested_claims(lines.where("is_valid"), stored_keys)
+    claims = _contested_claims(ticks, _possibly_among(stored_keys, ticks, tick_count or 0))
     claims = claims.join(well_formed.select("file_path", turn), "file_path")
     losers = sweep(claims, "symbol", [turn, "file_path"], _first_come_first_served)
     status = (
@@ -141,6 +144,20 @@ def _stored_keys_in(ranges: DataFrame, stored: DataFrame) -> DataFrame:
     return keys.select(*TICK_KEY, F.lit(True).alias("is_stored"))
 
 
+def _possibly_among(keys: DataFrame, ticks: DataFrame, tick_count: int) -> DataFrame:
+    """All ``keys`` that ``ticks`` have, and the few others that hash to the same bits.
+
+    One stray id stretches a file's range over the symbol's history, so ranges alone can let most
+    of the tick table through.
+    """
+    code = F.xxhash64(*TICK_KEY)
+    word = F.pmod(F.shiftright(code, 6), min(tick_count // _KEYS_PER_WORD + 1, _MOST_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
+    bitmap = ticks.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return keys.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _repeats_per_file(ticks: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """For every repeated key and every file that holds it, the ``count`` of its lines there.
 
