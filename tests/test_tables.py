@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import physical_plan
 from tickframe.schemas import LONG, struct_of
 from tickframe.session import scratch_folder
 from tickframe.sources import folders
@@ -60,6 +61,20 @@ def test_prices_take_less_space_than_in_default_parquet(spark, tmp_path):
     assert size("table") < 0.8 * size("default")
 
 
+def test_periods_are_found_by_compiled_code(spark, tmp_path, monkeypatch):
+    rows = spark.range(4).selectExpr("nullif(id, 3) * 30000 AS timestamp_min")
+    plans, collect = [], type(rows).collect
+
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(type(rows), "collect", recorded)
+    table = VersionedTable(spark, str(tmp_path), MINUTES, "month")
+    assert table.periods_of(rows) == [0, 197001, 197002]
+    assert plans and not any("ObjectHashAggregate" in plan for plan in plans)
+
+
 def test_a_failed_export_leaves_the_old_files(spark, tmp_path):
     export_table(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="Stopped"):

@@ -139,7 +139,9 @@ class VersionedTable(Table):
         """The periods that ``rows`` fall in. The calendar bounds this list, not the row count."""
         if self.period is None:
             return [UNDATED]
-        return sorted(rows.agg(F.collect_set(self.period_number())).first()[0])
+        # Inside collect_set, Spark would interpret the date arithmetic instead of compiling it.
+        periods = rows.select(self.period_number()).distinct()
+        return sorted(period for (period,) in periods.collect())
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Store ``rows``, which may be derived from this table, in place of all of it.
