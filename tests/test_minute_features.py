@@ -151,6 +151,16 @@ def test_refresh_rewrites_only_what_changed(spark, tmp_path, long_series):
     assert files("*") == current
 
 
+def test_refreshes_shuffle_no_indicator_rows_and_pile_up_no_files(spark, tmp_path, written):
+    rows = [bar("ABC"[no % 3], NEW_YEAR_MINUTE + 30 * no, 1.0 + no % 7) for no in range(200)]
+    for count in (198, 199, 200):
+        bars = frame(spark, MINUTE_BARS, rows[:count])
+        stored = feature_tables.refresh_indicator_table(bars, str(tmp_path), "kept_current")
+        assert "Exchange" not in written[-1].partition("FlatMapGroupsInArrow")[0]
+    assert_same(stored, plain_indicators(bars), BAR_KEY)
+    assert len(feature_tables.indicator_table(spark, str(tmp_path)).read().inputFiles()) <= 2
+
+
 def test_ml_ready_table(result, expected_indicators):
     def standardise(rows):
         scaled = rows[feature_tables.STANDARDISED_COLUMNS]
