@@ -234,6 +234,26 @@ def test_stops_during_upkeep_lose_nothing_and_a_rerun_finishes_it(
     assert statuses(loader.ingest_new_files(store, warehouse)) == {"A-trades-3.csv": "repeated_id"}
 
 
+def test_upkeep_rewrites_a_large_day_only_once_its_late_ticks_are_many(spark, warehouse, tmp_path):
+    def files_after(start, end):
+        ticks = spark.range(start, end).selectExpr(
+            "'A' AS symbol", "id AS trade_id", "rand() AS price", f"{NEW_YEAR_MILLIS} AS trade_time"
+        )
+        table.append_load(frame(spark, LOADED_TICKS, []).unionByName(ticks, True))
+        table.maintain()
+        for rows in (table.read_days(date(2024, 1, 1)), spark.table(table.catalog_name)):
+            assert rows.selectExpr("count(*)", "sum(trade_id)").first() == (end, sum(range(end)))
+        return set(tmp_path.rglob("year_month_day=*/*.parquet"))
+
+    table = warehouse.ticks
+    large = files_after(0, 60_000)
+    for start, end in [(60_000, 60_001), (60_001, 90_000)]:
+        files = files_after(start, end)
+        assert large < files and len(files) == 2
+    merged = files_after(90_000, 90_001)
+    assert len(merged) == 1 and not merged & files
+
+
 def test_reading_one_day_of_a_backfill_skips_the_others(spark, store, warehouse, deliver):
     deliver("A-trades-2023-12.csv", [1, DAY_IDS, DAY_IDS + 1, 2 * DAY_IDS], 0)
     loader.backfill(store, ["A-trades-2023-12.csv"], warehouse.ticks)
