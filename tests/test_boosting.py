@@ -2,14 +2,16 @@
 
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import setting
-from tickframe.forecast import boosting
+from tickframe.forecast import boosting, histograms
 from tickframe.forecast.boosting import fit_forecaster, fit_forecasters
 from tickframe.forecast.datasets import FEATURES
 from tickframe.forecast.model import Boosting, load_model, save_model
@@ -112,6 +114,40 @@ def test_models_that_share_passes_equal_those_fitted_alone(
     assert_same_model(together[0][0], fit_forecaster(early, deep))
 
 
+def test_blocks_are_filled_across_arrow_batches(spark, rows, short_model, monkeypatch):
+    sizes, run = [], boosting._run_pass
+
+    def recorded(blocks, *arguments):
+        sizes.append(blocks.count())
+        return run(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_run_pass", recorded)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"):
+        assert_same_model(fit_forecaster(rows, SHORT), short_model)
+    assert set(sizes) == {1}
+
+    numbers = np.repeat([0, 1, 4], [75_000, 3, 40_000])
+    batches = pa.table({"fold_no": numbers, "no": np.arange(len(numbers))}).to_batches(10_000)
+    runs = list(boosting._block_runs(iter(batches)))
+    assert pa.concat_tables(runs) == pa.Table.from_batches(batches)
+    assert [len(run) for run in runs] == [32_768, 32_768, 9_464, 3, 32_768, 7_232]
+
+
+def test_trees_that_share_a_salt_each_get_their_own_sample():
+    draw, count = np.random.default_rng(1), 4000
+    bins, targets = draw.integers(0, 2, (5, count), np.uint8), draw.integers(-(2**34), 2**34, count)
+    draws, is_held_out = draw.integers(-(2**63), 2**63, count), draw.random(count) < 0.1
+    salts = np.array([3, 2**63 + 5, 3, 3, 7, 3], np.uint64)
+    limits = np.array([2**63, 2**62, 2**64 - 1, 2**63, 2**64 - 1, 2**60], np.uint64)
+    block = histograms.make_block(0, bins, targets, draws, is_held_out, 1)
+    counts, sums = histograms._drawn_by_cell(block, SimpleNamespace(salts=salts, limits=limits))
+
+    is_drawn = (draws.view(np.uint64) * salts[:, None] <= limits[:, None]) & ~is_held_out
+    in_cell = (bins[:, :, None] == block["cells"][:, None, :]).all(axis=0).astype(np.int64)
+    assert np.array_equal(counts, is_drawn @ in_cell)
+    assert np.array_equal(sums, (is_drawn * targets) @ in_cell)
+
+
 def test_no_tree_is_begun_after_the_tenth_round_without_gain(rows, table, passes):
     model = fit_forecaster(rows, Boosting(tree_count=300, learning_rate=0.6, max_depth=5))
     held_out = table[table.row_no % 10 == 0]

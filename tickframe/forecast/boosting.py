@@ -15,7 +15,7 @@ import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 from operator import attrgetter
 
 import numpy as np
@@ -31,6 +31,7 @@ from tickframe.forecast.histograms import BLOCK_ROWS, TARGET_BITS, Block, Splits
 from tickframe.forecast.model import Boosting, Forecaster, NoTrainingRows, Scaler
 from tickframe.forecast.trees import BINS, SLOT
 from tickframe.operators.scaling import SMALLEST_DEVIATION
+from tickframe.operators.skew import tasks_for
 from tickframe.schemas import BAR_KEY, INT, struct_of
 from tickframe.session import checkpoint_root
 
@@ -282,15 +283,12 @@ def _binned_blocks(rows: DataFrame, folds: list[_Fold], trial_count: int) -> RDD
     scalers = {fold.number: fold.scaler for fold in folds}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            changes = np.flatnonzero(np.diff(batch["fold_no"].to_numpy())) + 1
-            cuts = sorted({*range(0, len(batch), BLOCK_ROWS), *changes, len(batch)})
-            for start, stop in zip(cuts, cuts[1:]):
-                numbers, *features, targets, draws, is_held_out = map(np.array, batch[start:stop])
-                scaler = scalers[numbers[0]]
-                arrays = scaler.bins(features), scaler.steps(targets), draws, is_held_out
-                packed = [[array.tobytes()] for array in arrays]
-                yield pa.record_batch([numbers[:1], *packed], ["fold_no", *_PACKED])
+        for run in _block_runs(batches):
+            numbers, *features, targets, draws, is_held_out = map(np.array, run.columns)
+            scaler = scalers[numbers[0]]
+            arrays = scaler.bins(features), scaler.steps(targets), draws, is_held_out
+            packed = [[array.tobytes()] for array in arrays]
+            yield pa.record_batch([numbers[:1], *packed], ["fold_no", *_PACKED])
 
     def unpack(row: Row) -> Block:
         bins, *others = (np.frombuffer(row[name], kind) for name, kind in _PACKED.items())
@@ -298,9 +296,20 @@ def _binned_blocks(rows: DataFrame, folds: list[_Fold], trial_count: int) -> RDD
         return histograms.make_block(row.fold_no, bins, *others, trial_count)
 
     load = trial_count * sum(fold.row_count for fold in folds)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(cores, load / _LEAST_TASK_LOAD), load / _MOST_TASK_LOAD))
+    tasks = tasks_for(rows.sparkSession, load, _LEAST_TASK_LOAD, _MOST_TASK_LOAD)
     order = "fold_no", "open_price", "draw"
     schema = struct_of(fold_no=INT, **dict.fromkeys(_PACKED, BinaryType()))
     ranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return ranged.mapInArrow(pack, schema).rdd.map(unpack)
+
+
+def _block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Runs of up to ``BLOCK_ROWS`` rows of one fold, which reach across Arrow's smaller batches."""
+    rest: list[pa.Table] = []
+    for batch in batches:
+        rows = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+        changes = np.flatnonzero(np.diff(rows["fold_no"].to_numpy())) + 1
+        starts = sorted({*range(0, len(rows), BLOCK_ROWS), *changes})
+        yield from (rows[start:stop] for start, stop in pairwise(starts))
+        rest = [rows[start:] for start in starts[-1:]]
+    yield from rest

@@ -16,14 +16,15 @@ TARGET_BITS = 34
 
 
 class Block(TypedDict):
-    """Training rows of one fold, sorted by cell, and each trial's prediction for every cell."""
+    """The fitted rows of one fold, sums by cell, and each trial's prediction for every cell."""
 
     fold_no: int
     cells: np.ndarray
-    cell_starts: np.ndarray
+    cell_numbers: np.ndarray
     targets: np.ndarray
     draws: np.ndarray
-    is_fitted: np.ndarray
+    fitted_counts: np.ndarray
+    fitted_sums: np.ndarray
     held_counts: np.ndarray
     held_sums: np.ndarray
     predictions: np.ndarray
@@ -79,24 +80,28 @@ def make_block(
 ) -> Block:
     """Group up to ``BLOCK_ROWS`` rows by cell. Every prediction starts at zero."""
     cells, cell_numbers = distinct_cells(bins)
-    order = np.argsort(cell_numbers)
-    starts, targets, is_held_out = _starts(cell_numbers[order]), targets[order], is_held_out[order]
+    cell_count, is_fitted = cells.shape[1], ~is_held_out
+
+    def by_cell(values: np.ndarray) -> np.ndarray:
+        return np.bincount(cell_numbers, values).astype(np.int64)
+
     return Block(
         fold_no=fold_no,
         cells=cells,
-        cell_starts=starts,
-        targets=targets,
-        draws=draws[order].view(np.uint64),
-        is_fitted=~is_held_out,
-        held_counts=np.add.reduceat(is_held_out, starts, dtype=np.int64),
-        held_sums=np.add.reduceat(targets * is_held_out, starts),
-        predictions=np.zeros((trial_count, len(starts)), np.int64),
+        cell_numbers=cell_numbers[is_fitted].astype(np.min_scalar_type(cell_count)),
+        targets=targets[is_fitted].astype(float),
+        draws=draws[is_fitted].view(np.uint64),
+        fitted_counts=by_cell(is_fitted),
+        fitted_sums=by_cell(targets * is_fitted),
+        held_counts=by_cell(is_held_out),
+        held_sums=by_cell(targets * is_held_out),
+        predictions=np.zeros((trial_count, cell_count), np.int64),
     )
 
 
 def tally_block(block: Block, work: Work, fit_count: int) -> Tally:
     """The block's histograms for all growing trees, and the held-out gains of the finished ones."""
-    cells, starts = block["cells"], block["cell_starts"]
+    cells = block["cells"]
     leaves = find_leaves(work.trees, work.depths, cells)
     values = leaf_values(work.trees, leaves)
     earlier = np.cumsum(values, axis=0) - values
@@ -111,22 +116,23 @@ def tally_block(block: Block, work: Work, fit_count: int) -> Tally:
     saved = steps * (2 * held_residuals - block["held_counts"] * steps)
     held_gains[work.judged_fits] = saved.sum(axis=1)
 
-    is_drawn = (block["draws"] * work.salts[:, None] <= work.limits[:, None]) & block["is_fitted"]
-    counts = np.add.reduceat(is_drawn, starts, axis=1, dtype=np.int64)
-    sums = np.add.reduceat(is_drawn * block["targets"], starts, axis=1)
+    counts, sums = _drawn_by_cell(block, work)
     sums -= counts * predicted_before(work.growing)
 
     widths, keys_per_leaf = 2 ** work.depths[work.growing], len(cells) * BINS
     leaf_numbers = leaves[work.growing] + (np.cumsum(widths) - widths)[:, None]
     within_leaf = cells + np.arange(0, keys_per_leaf, BINS)[:, None]
-    keys = (leaf_numbers * keys_per_leaf + within_leaf[:, None, :]).ravel()
+    # A block fills few of the bins, and only those get a counter.
+    filled, places = np.unique(within_leaf, return_inverse=True)
+    keys = (leaf_numbers * len(filled) + places.reshape(len(cells), 1, -1)).ravel()
     key_counts, key_sums = (
         np.bincount(keys, np.tile(measure.astype(float).ravel(), len(cells)))
         for measure in (counts, sums)
     )
     occupied = np.flatnonzero(key_counts > 0)
+    in_leaf, place = np.divmod(occupied, len(filled))
     return Tally(
-        keys=occupied + work.first_leaf * keys_per_leaf,
+        keys=(in_leaf + work.first_leaf) * keys_per_leaf + filled[place],
         counts=key_counts[occupied].astype(np.int64),
         sums=key_sums[occupied].astype(np.int64),
         held_gains=held_gains,
@@ -199,6 +205,28 @@ def best_splits(tally: Tally, leaf_count: int, feature_count: int) -> Splits:
     return splits
 
 
+def _drawn_by_cell(block: Block, work: Work) -> tuple[np.ndarray, np.ndarray]:
+    """For each growing tree and cell, the number of drawn rows and the sum of their targets.
+
+    Trees with one salt draw nested samples, so the rows are read once for all of them. A row that
+    one tree leaves out is also left out by all with lower limits, and is taken off their totals.
+    """
+    counts, sums = (
+        np.tile(block[name], (len(work.salts), 1)) for name in ("fitted_counts", "fitted_sums")
+    )
+    cell_count, descending = counts.shape[1], np.argsort(work.limits)[::-1]
+    for salt in np.unique(work.salts):
+        trees = descending[work.salts[descending] == salt]
+        lots, limits = block["draws"] * salt, work.limits[trees]
+        left_out = np.flatnonzero(lots > limits[-1])
+        takers = (lots.take(left_out) <= limits[:-1, None]).sum(axis=0)
+        keys = takers * cell_count + block["cell_numbers"].take(left_out)
+        for totals, weights in ((counts, None), (sums, block["targets"].take(left_out))):
+            missed = np.bincount(keys, weights, len(trees) * cell_count).astype(np.int64)
+            totals[trees] -= missed.reshape(len(trees), -1).cumsum(axis=0)
+    return counts, sums
+
+
 def _starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
