@@ -1,5 +1,6 @@
 """The learner against plain boosting, and what sharing the passes must not change."""
 
+import pickle
 import random
 from dataclasses import replace
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tests.support import setting
@@ -148,6 +150,22 @@ def test_trees_that_share_a_salt_each_get_their_own_sample():
     assert np.array_equal(sums, (is_drawn * targets) @ in_cell)
 
 
+def test_a_search_fetches_splits_and_no_histograms(rows, short_model, passes, monkeypatch):
+    fetched, collect = [], RDD.collect
+
+    def recorded(rdd):
+        results = collect(rdd)
+        fetched.append(len(pickle.dumps(results)))
+        return results
+
+    folds = rows.withColumn("fold_no", F.explode(F.lit([0, 1, 2, 3, 4])))
+    monkeypatch.setattr(RDD, "collect", recorded)
+    models = fit_forecasters(folds, [SHORT] * 13)
+    assert len(fetched) == len(passes) and max(fetched) < 25_000
+    for model in sum(models.values(), []):
+        assert_same_model(model, short_model)
+
+
 def test_no_tree_is_begun_after_the_tenth_round_without_gain(rows, table, passes):
     model = fit_forecaster(rows, Boosting(tree_count=300, learning_rate=0.6, max_depth=5))
     held_out = table[table.row_no % 10 == 0]

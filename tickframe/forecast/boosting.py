@@ -1,7 +1,7 @@
 """Gradient boosting in which any number of models share each Spark pass over the rows.
 
 The rows stay on the executors, binned and cached. A pass sums residuals by leaf, feature and bin
-for every model at once, and only those sums, whose size the settings bound, come back.
+for every model at once. The sums of a few leaves come back as they are; of many, only the splits.
 
 Consecutive trees of a model overlap as well: each pass adds one level to all its unfinished trees
 and begins a new one, so 300 trees take about 300 passes at any depth. An upper split is chosen on
@@ -14,7 +14,7 @@ import math
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count, groupby, pairwise
 from operator import attrgetter
 
@@ -45,6 +45,8 @@ QUANTILE_ROWS = 50_000
 # Counted as rows times trials: the least that repays a task, and the most that one should cache.
 _LEAST_TASK_LOAD, _MOST_TASK_LOAD = 40_000, 10_000_000
 _TALLIES_PER_MERGE = 16
+# A tally of this many leaves has 2 MB at most, which is cheaper to fetch than to shuffle.
+_FEW_LEAVES = 64
 # Finished trees travel with each pass until they are added to the cached predictions.
 _PASSES_PER_REFRESH = 16
 _PASSES_PER_CHECKPOINT = 4 * _PASSES_PER_REFRESH
@@ -151,11 +153,11 @@ def _boost(blocks: RDD, fits: list[_Fit]) -> None:
         for pass_no in count(1):
             for fit in fits:
                 fit.begin_tree()
-            work, leaf_count = _plan_pass(fits)
+            work = _plan_pass(fits)
             if not work:
                 logger.info("Fitted %d model(s) in %d passes", len(fits), pass_no - 1)
                 return
-            tally = _run_pass(cached[-1], work, len(fits))
+            splits, held_gains = _run_pass(cached[-1], work, len(fits))
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             if pass_no % _PASSES_PER_REFRESH == 0:
@@ -166,8 +168,8 @@ def _boost(blocks: RDD, fits: list[_Fit]) -> None:
                 for fit in fits:
                     fit.absorbed = fit.finished
 
-            splits, first_leaf = histograms.best_splits(tally, leaf_count, len(FEATURES)), 0
-            for fit, held_gain in zip(fits, tally["held_gains"]):
+            first_leaf = 0
+            for fit, held_gain in zip(fits, held_gains):
                 fit.judge(held_gain)
                 first_leaf = fit.grow(splits, first_leaf)
     finally:
@@ -175,8 +177,8 @@ def _boost(blocks: RDD, fits: list[_Fit]) -> None:
             held.unpersist()
 
 
-def _plan_pass(fits: list[_Fit]) -> tuple[dict[int, Work], int]:
-    """The work of each fold that has any, and the number of leaves to split in all."""
+def _plan_pass(fits: list[_Fit]) -> dict[int, Work]:
+    """The work of each fold that has any."""
     work, leaf_count = {}, 0
     busy = [(fit_no, fit) for fit_no, fit in enumerate(fits) if fit.is_busy()]
     for fold_no, of_fold in groupby(busy, lambda entry: entry[1].fold.number):
@@ -205,19 +207,41 @@ def _plan_pass(fits: list[_Fit]) -> tuple[dict[int, Work], int]:
             to_judge=np.array(to_judge, np.intp),
             judged_fits=np.array(judged_fits, np.intp),
         )
-        leaf_count += int((2 ** work[fold_no].depths[growing]).sum())
-    return work, leaf_count
+        leaf_count += work[fold_no].leaf_count
+    return work
 
 
-def _run_pass(blocks: RDD, work: dict[int, Work], fit_count: int) -> Tally:
-    """Tally all blocks. On many partitions the tallies are added up in stages, on executors."""
+def _run_pass(blocks: RDD, work: dict[int, Work], fit_count: int) -> tuple[Splits, np.ndarray]:
+    """Tally all blocks, and return the split of every leaf and the held-out gain of every model.
+
+    Many leaves are shared out among tasks, each of which adds up the tallies of its own and chooses
+    their splits. The tallies of few leaves are added up in stages and fetched.
+    """
+    leaf_count = sum(of_fold.leaf_count for of_fold in work.values())
+    width = max(_FEW_LEAVES, math.ceil(leaf_count / blocks.context.defaultParallelism))
+    shares = [range(leaf_count)[first : first + width] for first in range(0, leaf_count, width)]
 
     def tally(block: Block) -> Iterator[Tally]:
         if block["fold_no"] in work:
             yield histograms.tally_block(block, work[block["fold_no"]], fit_count)
 
-    stages = max(1, math.ceil(math.log(blocks.getNumPartitions(), _TALLIES_PER_MERGE)))
-    return blocks.flatMap(tally).treeReduce(histograms.add_tallies, stages)
+    def share_out(tallies: Iterator[Tally]) -> Iterator[tuple[int, Tally]]:
+        if (first := next(tallies, None)) is not None:
+            total = reduce(histograms.add_tallies, tallies, first)
+            for no, leaves in enumerate(shares):
+                yield no, histograms.of_leaves(total, leaves, len(FEATURES))
+
+    def choose(no: int, parts: Iterator[tuple[int, Tally]]) -> Iterator[tuple[Splits, np.ndarray]]:
+        total = reduce(histograms.add_tallies, (part for _, part in parts))
+        yield histograms.best_splits(total, len(shares[no]), len(FEATURES)), total["held_gains"]
+
+    if leaf_count <= _FEW_LEAVES:
+        stages = max(1, math.ceil(math.log(blocks.getNumPartitions(), _TALLIES_PER_MERGE)))
+        total = blocks.flatMap(tally).treeReduce(histograms.add_tallies, stages)
+        return histograms.best_splits(total, leaf_count, len(FEATURES)), total["held_gains"]
+    shared = blocks.flatMap(tally).mapPartitions(share_out).partitionBy(len(shares), int)
+    splits, held_gains = zip(*shared.mapPartitionsWithIndex(choose).collect())
+    return Splits(*map(np.concatenate, zip(*splits))), held_gains[0]
 
 
 def _absorb(work: dict[int, Work], block: Block) -> Iterator[Block]:

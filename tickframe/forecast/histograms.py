@@ -48,6 +48,11 @@ class Work(NamedTuple):
     to_judge: np.ndarray
     judged_fits: np.ndarray
 
+    @property
+    def leaf_count(self) -> int:
+        """The number of leaves to split."""
+        return int((2 ** self.depths[self.growing]).sum())
+
 
 class Tally(TypedDict):
     """Row counts and residual sums of the occupied (leaf, feature, bin) keys, which ascend.
@@ -154,6 +159,14 @@ def add_tallies(one: Tally, other: Tally) -> Tally:
     return Tally(keys=keys, counts=counts, sums=sums, held_gains=held_gains)
 
 
+def of_leaves(tally: Tally, leaves: range, feature_count: int) -> Tally:
+    """The part of a tally for some leaves, now numbered from 0. It keeps all ``held_gains``."""
+    first, end = (leaf * feature_count * BINS for leaf in (leaves.start, leaves.stop))
+    part = slice(*np.searchsorted(tally["keys"], [first, end]))
+    keys, counts, sums = (tally[name][part] for name in ("keys", "counts", "sums"))
+    return Tally(keys=keys - first, counts=counts, sums=sums, held_gains=tally["held_gains"])
+
+
 def absorb_finished(block: Block, work: Work) -> Block:
     """The block with the finished trees of ``work`` added to its predictions."""
     finished = np.delete(np.arange(len(work.trees)), work.growing)
