@@ -310,6 +310,27 @@ def test_watcher_resumes_and_retries_rejected_files(spark, store, warehouse, del
         assert_holds(warehouse, [1, 2, 3, 4, 5, 6, 9], [*loaded, "A-trades-2.csv"])
 
 
+def test_the_watcher_fetches_no_row_per_file(
+    spark, store, warehouse, deliver, tmp_path, monkeypatch
+):
+    kind = type(spark.range(0))
+    fetched, collect = [], kind.collect
+
+    def recorded(rows):
+        results = collect(rows)
+        fetched.append(len(results))
+        return results
+
+    files = {f"A-trades-{no}.csv": [no] for no in range(50)}
+    for path, ids in files.items():
+        deliver(path, ids, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(kind, "collect", recorded)
+        watch_tick_files(store, warehouse, StreamRun(f"{tmp_path}/progress")).awaitTermination()
+    assert max(fetched) < 10
+    assert_holds(warehouse, range(50), files)
+
+
 def test_an_idle_poll_opens_no_unchanged_rejected_file(
     spark, store, warehouse, deliver, opened, tmp_path
 ):
