@@ -4,10 +4,11 @@ import csv
 import random
 from itertools import product
 
+from tickframe.sources import small_files
 from tickframe.sources.collector_files import read_bar_files, read_live_bars
-from tickframe.sources.csv_files import Header, measure_headers
+from tickframe.sources.csv_files import Header, measure_headers, read_by_name
 from tickframe.sources.folders import Folder
-from tickframe.sources.listing import BatchLimit
+from tickframe.sources.listing import BatchLimit, list_files
 
 WANTED = ["timestamp", "human_time", "open_price"]
 AWKWARD = ["", "", "x", "a,b", "\r", "a\r\nb", "a\n\nb,", '"', ',"\n",', "Open_price"]
@@ -57,3 +58,37 @@ def test_live_bars_of_both_layouts_are_read_together(spark, tmp_path):
         ("B", 60.5, None, None, 4, 3),
         ("B", None, None, None, None, 5),
     ]
+
+
+def test_tasks_read_regular_small_files_as_the_csv_reader_does(spark, tmp_path, monkeypatch):
+    scanned, scan_paths = set(), Folder.scan_paths
+
+    def recorded(folder, paths):
+        scanned.update(paths)
+        return scan_paths(folder, paths)
+
+    draw, cells = random.Random(4), [*AWKWARD, " ", " x\t", "#", "\\", '\\"', "é\u2028"]
+    for no in range(60):
+        header = draw.choices(WANTED * 4 + cells, k=draw.choice([2, 3, 8, 9, 17, 1100]))
+        widths = [0, 1, 2, len(header), len(header), len(header) + 9]
+        records = [draw.choices(cells, k=draw.choice(widths)) for _ in range(6)]
+        write(tmp_path / f"{no}.csv", [header, *records], draw.choice(["\n", "\r\n"]))
+    (tmp_path / "marked.csv").write_bytes(b'\xef\xbb\xbf"open_price"\n1\n')
+    (tmp_path / "empty.csv").write_bytes(b"")
+    # Made-up files, most of them deliberately damaged.
+    irregular = {
+        "quote.csv": b'open_price\n"1"2\n',
+        "torn.csv": b'open_price\n"1\n',
+        "mixed.csv": b"open_price\n1\r\n",
+        "latin.csv": b"open_price\n\xe9\n",
+        "long.csv": b"open_price\n" + b"1" * 200_000 + b"\n",
+        "_hidden.csv": b"open_price\n1\n",
+    }
+    for name, content in irregular.items():
+        (tmp_path / name).write_bytes(content)
+    folder = Folder(spark, str(tmp_path))
+    monkeypatch.setattr(Folder, "scan_paths", recorded)
+    found = sorted(read_by_name(folder, list_files(folder), WANTED).collect())
+    assert scanned == set(irregular)
+    monkeypatch.setattr(small_files, "SMALL_BYTES", -1)
+    assert found == sorted(read_by_name(folder, list_files(folder), WANTED).collect())

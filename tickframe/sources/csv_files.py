@@ -3,25 +3,38 @@
 Spark's CSV reader needs one width and one line ending for all files of a scan. It drops the cells
 beyond that width, and would guess the line ending from a line break inside quotes. A first pass
 therefore measures every header, and files that are alike are then read together.
+
+Both passes are planned file by file on one machine. Small files that keep strictly to the format,
+on which all parsers agree, need neither: tasks read them straight from the listing.
 """
 
+import csv
+import io
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickframe.schemas import INT, STRING, struct_of
-from tickframe.session import empty_frame, materialize
+from tickframe.session import materialize
 from tickframe.sources.folders import Folder
 from tickframe.sources.listing import BatchLimit, in_batches
+from tickframe.sources.small_files import read_small_files
 from tickframe.sources.tables import CSV_READ_OPTIONS
 
 # A quote opens a cell only at the start of one, and stands for itself anywhere else.
 _QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"'
 _PLAIN_CELLS = r'(?s)\A((?:[^"\r]++|(?<=[^,])")*+)(.{0,2})'
+_STRICT_CELL = r'(?:"(?:[^"\0]++|"")*+"|[^",\r\n\0]*+)'
+_STRICT_RECORD = f"{_STRICT_CELL}(?:,{_STRICT_CELL})*+"
+_STRICT_FILE = re.compile(rf"(?:{_STRICT_RECORD}\n)*+|(?:{_STRICT_RECORD}\r\n)*+")
+# Whether a file of such a name is hidden is left to Spark's reader.
+_MAYBE_HIDDEN = r"(?<![^/])[_.][^/]*\z"
 _NARROWEST_SCAN = 8
 # The parser fails on a record that is wider than its header by more than this.
 _SPARE_CELLS = 1 << 16
@@ -43,13 +56,23 @@ def read_by_name(
     cell is null. The header is record 0, so it shows which of the names a file has; a file without
     a header gives no row.
     """
-    schema = struct_of(file_path=STRING, record_no=INT, **dict.fromkeys(names, STRING))
+    listed, kind = files.select("file_path", "size_bytes"), ArrayType(ArrayType(STRING))
+    small, others = read_small_files(folder, listed, partial(_strict_records, names), kind)
+    small = materialize(small)
+    is_read = F.isnotnull("content") & ~F.col("file_path").rlike(_MAYBE_HIDDEN)
+    cells = [F.col("cells")[no].alias(name) for no, name in enumerate(names)]
+    records = (
+        small.where(is_read)
+        .select("file_path", F.posexplode("content").alias("record_no", "cells"))
+        .select("file_path", "record_no", *cells)
+    )
+    rest = materialize(others.union(small.where(~is_read).drop("content")))
     parts = [
         _named_cells(_read_records(folder, headers), names)
-        for paths in in_batches(files, [], limit)
+        for paths in in_batches(rest, [], limit)
         if (headers := measure_headers(folder, paths))
     ]
-    return reduce(DataFrame.union, parts, empty_frame(folder.spark, schema))
+    return reduce(DataFrame.union, parts, records)
 
 
 def measure_headers(folder: Folder, paths: Iterable[str]) -> dict[str, Header]:
@@ -64,6 +87,20 @@ def measure_headers(folder: Folder, paths: Iterable[str]) -> dict[str, Header]:
     return {path: Header(commas + 1, end or "\n") for path, (commas, end) in found.items()}
 
 
+def _strict_records(names: Sequence[str], data: bytes) -> list[list[str | None]] | None:
+    """The cells ``names`` of each record of a file, or None if parsers could differ about it."""
+    try:
+        text = data.decode("utf-8-sig")
+        if not _STRICT_FILE.fullmatch(text):
+            return None
+        records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+    except (UnicodeDecodeError, csv.Error):
+        return None
+    header = records[0] if records else []
+    places = [header.index(name) if name in header else -1 for name in names]
+    return [[row[at] or None if 0 <= at < len(row) else None for at in places] for row in records]
+
+
 def _lines(folder: Folder, paths: Iterable[str], in_blocks: Column) -> DataFrame:
     lines = folder.spark.read.text(folder.scan_paths(paths), lineSep="\n").select(
         folder.relative_path(F.col("_metadata.file_path")).alias("file_path"),
