@@ -466,6 +466,27 @@ def test_a_stray_id_does_not_bring_the_stored_keys_into_the_shuffle(spark, monke
     assert shuffled[0] < 2_000
 
 
+def test_many_repeats_do_not_bring_all_ticks_into_a_second_shuffle(spark, monkeypatch):
+    kind = type(spark.range(0))
+    shuffled, group = [], kind.groupBy
+
+    def recorded(rows, *keys):
+        if list(map(str, keys)) == ["symbol", "trade_id", "file_path"]:
+            shuffled.append(rows.count())
+        return group(rows, *keys)
+
+    files = {f"A-trades-{no}.csv": range(no * 200, no * 200 + 200) for no in range(50)}
+    files |= {"A-trades-again.csv": range(200), "A-trades-twice.csv": [-1, -1]}
+    rows = [{"file_path": path, "line_text": f"{no},,,,,,"} for path in files for no in files[path]]
+    lines = parse_lines(frame(spark, FILE_LINES, rows).selectExpr("*", "0 AS turn"))
+    stored = frame(spark, LOADED_TICKS, [])
+    monkeypatch.setattr(admission, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(kind, "groupBy", recorded)
+    found = statuses(admission.judge_files(lines, lambda ranges: stored, "turn"))
+    assert found == plain.judge_files(files.items())
+    assert shuffled[0] < 2_000
+
+
 @pytest.mark.parametrize("most", [1, 4, 100])
 def test_covering_ranges_leave_the_widest_gaps_open(spark, most):
     draw, given, expected = random.Random(2), [], []

@@ -1,8 +1,15 @@
 """Files that tasks write under names from the data: each is whole, or not there at all."""
 
+import posixpath
+from itertools import product
+from types import SimpleNamespace
+
+import pandas as pd
 import pytest
 from pyarrow.fs import LocalFileSystem
+from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tickframe.schemas import LONG, STRING, struct_of
 from tickframe.session import local_frame
@@ -28,6 +35,43 @@ def test_files_are_replaced_singly_and_no_draft_stays(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["2", "a", "empty"]
 
 
+def test_tasks_draft_apart_and_make_each_folder_once(spark, tmp_path, monkeypatch):
+    def recorded(method):
+        def call(path, *others, **options):
+            with open(tmp_path / "calls.csv", "a") as log:
+                log.write(f"{TaskContext.get().taskAttemptId()},{method},{path}\n")
+            return getattr(LocalFileSystem(), method)(path, *others, **options)
+
+        return call
+
+    methods, root = ["get_file_info", "open_output_stream", "create_dir", "move"], tmp_path / "out"
+    system = SimpleNamespace(**{method: recorded(method) for method in methods})
+    monkeypatch.setattr(Folder, "arrow_location", lambda folder: (system, str(root)))
+    paths = [f"{no % 2}/{no}" for no in range(100)]
+    write(spark, root, *[(path, 1, path) for path in paths])
+    assert contents(root) == {path: f"{path}\n" for path in paths}
+
+    calls = pd.read_csv(tmp_path / "calls.csv", names=["task", "method", "path"])
+    drafts = calls.query("method == 'open_output_stream'")
+    tasks_per_folder = drafts.groupby(drafts.path.map(posixpath.dirname)).task.nunique()
+    assert len(tasks_per_folder) > 1 and set(tasks_per_folder) == {1}
+    assert not calls.query("method == 'create_dir'").duplicated().any()
+
+
+def test_only_odd_keys_meet_the_patterns_and_none_is_missed(spark, monkeypatch):
+    # Made-up keys; the first is deliberately not UTF-8.
+    keys = [b"\xff", *(bytes(key) for size in range(5) for key in product(b"a./_%+:", repeat=size))]
+    key = escaped = F.col("key").cast(STRING)
+    for pattern, escape in named_files._ESCAPES:
+        escaped = F.regexp_replace(escaped, pattern, escape)
+    rows = spark.createDataFrame(zip(keys), "key binary")
+    assert rows.where(named_files.stored_path(key) == escaped).count() == len(keys)
+
+    monkeypatch.setattr(named_files, "_ESCAPES", [(".+", "met")])
+    paths = [named_files.stored_path(F.lit(name)) for name in ("in box/a_1.csv", "in:box")]
+    assert spark.range(1).select(paths).first() == ("in box/a_1.csv", "met")
+
+
 @pytest.mark.parametrize("path", ["kept", "another"])
 def test_a_task_that_fails_amid_a_file_changes_nothing(spark, tmp_path, monkeypatch, path):
     def cut_short(batches):

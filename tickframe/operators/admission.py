@@ -83,6 +83,8 @@ def judge_files(
     ranges = materialize(covering_ranges(well_formed))
     ticks, (tick_count,) = lines.where("is_valid"), files.agg(F.sum("tick_count")).first()
     stored_keys = _stored_keys_in(ranges, read_stored(ranges))
+    # One stray id stretches a file's range over the symbol's history, so ranges alone can let most
+    # of the tick table through.
     claims = _contested_claims(ticks, _possibly_among(stored_keys, ticks, tick_count or 0))
     claims = claims.join(well_formed.select("file_path", turn), "file_path")
     losers = sweep(claims, "symbol", [turn, "file_path"], _first_come_first_served)
@@ -145,11 +147,7 @@ def _stored_keys_in(ranges: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _possibly_among(keys: DataFrame, ticks: DataFrame, tick_count: int) -> DataFrame:
-    """All ``keys`` that ``ticks`` have, and the few others that hash to the same bits.
-
-    One stray id stretches a file's range over the symbol's history, so ranges alone can let most
-    of the tick table through.
-    """
+    """All ``keys`` that ``ticks`` have, and the few others that hash to the same bits."""
     code = F.xxhash64(*TICK_KEY)
     word = F.pmod(F.shiftright(code, 6), min(tick_count // _KEYS_PER_WORD + 1, _MOST_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
@@ -174,10 +172,9 @@ def _repeats_per_file(ticks: DataFrame, stored_keys: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
-    # Repeats are usually rare, and then the other ticks need not be shuffled a second time.
-    if repeats.count() <= BROADCAST_ROWS:
-        ticks = ticks.join(F.broadcast(repeats), TICK_KEY, "left_semi")
-    return ticks.groupBy(*TICK_KEY, "file_path").count().join(repeats, TICK_KEY)
+    # Ticks without a repeat need no second shuffle, even if the repeats are too many to broadcast.
+    suspects = _possibly_among(ticks, repeats, repeats.count())
+    return suspects.groupBy(*TICK_KEY, "file_path").count().join(repeats, TICK_KEY)
 
 
 def _contested_claims(ticks: DataFrame, stored_keys: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ Tasks reach the folder through Arrow's file systems: a shared mount, S3, GCS, Az
 import posixpath
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial, reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,15 +30,20 @@ _ESCAPES = (
     (r"(?<![^/])_(?=[^/]*\z)", "%5F"),
     (r"(?<![^/])(?![^/])", "%00"),
 )
+# A key that needs an escape holds one of these once it is put between two slashes.
+_SIGNS = ("%", "+", ":", "/.", "/_", "//")
 # Tasks that do not find this file among the drafts see another folder under the same path.
 _SHARED = ".shared"
 
 
 def stored_path(key: Column) -> Column:
     """The path, inside the folder, of the file with this key."""
+    enclosed, escaped = F.concat(F.lit("/"), key, F.lit("/")), key
     for pattern, escape in _ESCAPES:
-        key = F.regexp_replace(key, pattern, escape)
-    return key
+        escaped = F.regexp_replace(escaped, pattern, escape)
+    # The patterns cost far more than writing a line does, so plain keys are spared them.
+    is_odd = reduce(or_, map(enclosed.contains, _SIGNS), ~F.is_valid_utf8(key))
+    return F.when(is_odd, escaped).otherwise(key)
 
 
 def object_key(path: Column) -> Column:
@@ -58,12 +63,15 @@ def write_files(lines: DataFrame, folder: Folder) -> None:
     def write(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not system.get_file_info(f"{root}/{drafts}/{_SHARED}").is_file:
             raise FileNotFoundError(f"{root} is not shared by all executors")
-        for path, parts in groupby(_runs(batches), itemgetter(0)):
-            draft = f"{root}/{drafts}/.{uuid.uuid4().hex}"
+        # Creating a file locks its folder, so tasks that shared one would wait for each other.
+        own, make_folder = f"{root}/{drafts}/{uuid.uuid4().hex}", lru_cache(system.create_dir)
+        for no, (path, parts) in enumerate(groupby(_runs(batches), itemgetter(0))):
+            make_folder(own)
+            draft = f"{own}/.{no}"
             with system.open_output_stream(draft, compression=None) as file:
                 for _, texts in parts:
                     file.write("".join(f"{text}\n" for text in texts).encode())
-            system.create_dir(posixpath.dirname(f"{root}/{path}"))
+            make_folder(posixpath.dirname(f"{root}/{path}"))
             system.move(draft, f"{root}/{path}")
         return iter(())
 
@@ -78,6 +86,6 @@ def write_files(lines: DataFrame, folder: Folder) -> None:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
-        ends = runs.run_ends.to_pylist()
+        ends, texts = runs.run_ends.to_pylist(), batch["line_text"].to_numpy(zero_copy_only=False)
         for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield path, batch["line_text"][start:end].drop_null().to_pylist()
+            yield path, [text for text in texts[start:end] if text is not None]
